@@ -1,0 +1,106 @@
+"""Compound sentiment with the special cases of the published model: phrases that override single words."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketsignals.functions.text import WHITE_SPACE_CLASS
+from marketsignals.operators.sentiment import (
+    BOOSTER_FADE,
+    COMPOUND_NEGATION,
+    COMPOUND_TOKEN,
+    Scorer,
+    capitals_gain,
+    contrast_weight,
+    look_up,
+    saturate,
+    token_rows,
+    with_compound_words,
+)
+from marketsignals.operators.skew import collect_bounded
+
+# Idioms whose valence replaces that of a rated word inside them, and phrases that weaken the next word.
+IDIOMS = {
+    "bad ass": 1.5,
+    "cut the mustard": 2.0,
+    "hand to mouth": -2.0,
+    "kiss of death": -1.5,
+    "the bomb": 3.0,
+    "the shit": 3.0,
+    "yeah right": -2.0,
+}
+HEDGES = ("just enough", "kind of", "sort of")
+HEDGE_GAIN = -0.293
+# 'never so good' and 'never this good' are praise: the factor for a 'never' two or three words back.
+NEVER_SO = {2: 1.5, 3: 1.25}
+
+_MAX_EMOTICONS = 5_000
+_CONTEXT = {"back_3": -3, "back_2": -2, "back_1": -1, "next_1": 1, "next_2": 2}
+
+
+def _phrase(*words: str) -> Column:
+    return F.expr(" || ' ' || ".join(words))
+
+
+def _token_pattern(lexicon: DataFrame) -> str:
+    """Lexicon entries with outer punctuation, such as ':)', stay whole where they stand alone."""
+    punctuated = lexicon.select("token").where(F.col("token").rlike(r"\A\p{Punct}|\p{Punct}\z"))
+    emoticons = sorted(row.token for row in collect_bounded(punctuated, _MAX_EMOTICONS, "emoticons"))
+    if not emoticons:
+        return COMPOUND_TOKEN
+    listed = "|".join(r"\Q" + emoticon.replace(r"\E", r"\E\\E\Q") + r"\E" for emoticon in emoticons)
+    return rf"(?<![^{WHITE_SPACE_CLASS}])(?iu:{listed})(?![^{WHITE_SPACE_CLASS}])|{COMPOUND_TOKEN}"
+
+
+def _idiom_valence() -> Column:
+    """The valence of an idiom that covers the word, preferring longer ones."""
+    line = ("back_2", "back_1", "word", "next_1", "next_2")
+    spans = [line[start : start + length] for length in (3, 2) for start in range(3 - length, 3)]
+    idioms = F.create_map(*(F.lit(part) for entry in IDIOMS.items() for part in entry))
+    return F.coalesce(*(F.try_element_at(idioms, _phrase(*span)) for span in spans))
+
+
+def _negation_factor(steps: int) -> Column:
+    word = F.col(f"back_{steps}")
+    factor = F.when(F.col(f"back_{steps}_is_negation") | word.rlike("n['’]t"), COMPOUND_NEGATION).otherwise(1.0)
+    if steps not in NEVER_SO:
+        return factor
+    is_stressed = F.expr(" OR ".join(f"back_{between} IN ('so', 'this')" for between in range(1, steps)))
+    return F.when((word == "never") & is_stressed, NEVER_SO[steps]).otherwise(factor)
+
+
+def full_compound_scorer(lexicon: DataFrame) -> Scorer:
+    """The ``compound_scorer`` with these rules added; texts that trigger none score the same in both.
+
+    * Emoticons of the lexicon count as words.
+    * A booster in capitals boosts more, and a hedge such as 'kind of' weakens.
+    * Any contraction in n't negates, and so does 'least' except in 'at least' and 'very least'.
+    * 'never so' and 'never this' strengthen instead of negating.
+    * An idiom gives its own valence to a rated word inside it.
+    """
+    rated = lexicon.where("valence != 0").select("token", "valence")
+    shifters = lexicon.where("booster IS NOT NULL OR is_negation").select("token", "booster", "is_negation")
+    token_pattern = _token_pattern(lexicon)
+
+    def score_tokens(articles: DataFrame) -> DataFrame:
+        rows = token_rows(with_compound_words(articles, token_pattern), _CONTEXT)
+        rows = rows.withColumns({f"token_{back}": F.expr(f"get(tokens, place - {back})") for back in range(4)})
+        rows = look_up(rows, rated, "word").where("word_valence IS NOT NULL OR place = 0")
+
+        opens_hedge = F.coalesce(_phrase("word", "next_1").isin(*HEDGES), F.lit(False))
+        is_hit = F.col("word_valence").isNotNull() & ~opens_hedge
+        rows = rows.withColumn("valence", F.when(is_hit, F.coalesce(_idiom_valence(), "word_valence")))
+
+        is_hedged = _phrase("back_2", "back_1").isin(*HEDGES) | _phrase("back_3", "back_2").isin(*HEDGES)
+        size = F.abs("valence") + capitals_gain("token_0") + F.when(is_hedged, HEDGE_GAIN).otherwise(0.0)
+        after_least = F.expr("back_1 = 'least' AND coalesce(back_2, '') NOT IN ('at', 'very')")
+        direction = F.signum("valence") * F.when(after_least, COMPOUND_NEGATION).otherwise(1.0)
+        for steps, fade in BOOSTER_FADE.items():
+            rows = look_up(rows, shifters, f"back_{steps}")
+            booster = F.col(f"back_{steps}_booster")
+            size += F.coalesce(booster + F.signum(booster) * capitals_gain(f"token_{steps}"), F.lit(0.0)) * fade
+            direction *= _negation_factor(steps)
+        return rows.withColumn("score", size * direction * contrast_weight())
+
+    return Scorer("compound", score_tokens, saturate)
