@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from marketsignals.jobs.reporting import JobResult, finish
 from marketsignals.operators.corpus import CORPUS_COLUMNS, LINK, corpus_candidates, is_on_topic, row_outcomes
 from marketsignals.operators.corpus_merge import LINK_STATE_SCHEMA, corpus_of, link_changes
-from marketsignals.operators.feeds import API_FEED, ARTICLE_COLUMNS, WEB_FEED
+from marketsignals.operators.feeds import ARTICLE_COLUMNS
 from marketsignals.settings import STUDY_PERIOD, Period
 from marketsignals.sources.csv_files import write_news_csv
 from marketsignals.sources.keyed_table import KeyedTable
-from marketsignals.sources.news_files import read_feed
+from marketsignals.sources.news_files import read_feeds
 from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import read_checked, write_table
 
@@ -21,7 +21,7 @@ def build_news_corpus(
     spark: SparkSession, api_feed: str, web_feed: str, keywords: str, output: str, period: Period = STUDY_PERIOD
 ) -> JobResult:
     """Combine both feeds, each a table or CSV files, into the corpus: CSV files in symbol and time order."""
-    articles = read_feed(spark, api_feed, API_FEED).unionByName(read_feed(spark, web_feed, WEB_FEED))
+    articles = read_feeds(spark, api_feed, web_feed)
     candidates = corpus_candidates(articles, read_checked(spark, keywords, "topic_keywords"), period)
     candidates = materialize(candidates.select(*CORPUS_COLUMNS), "corpus-candidates")
     corpus = candidates.where(is_on_topic())

@@ -13,8 +13,7 @@ MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_KEYS = 100_000
 LOOKUP_SALTS = 32
 GROUP_SALTS = 1024
-
-_SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -37,7 +36,7 @@ def spread(frame: DataFrame, *row_id: str) -> DataFrame:
     large enough to fill the cluster are returned as they are, without a shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or estimated_bytes(frame) > cores * _SMALL_INPUT_BYTES_PER_CORE:
+    if frame.isStreaming or estimated_bytes(frame) > cores * SMALL_INPUT_BYTES_PER_CORE:
         return frame
     return frame.repartition(cores, *row_id)
 

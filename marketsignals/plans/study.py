@@ -13,7 +13,7 @@ from marketsignals.operators.regression import coefficient_rows
 from marketsignals.operators.splits import by_feature_set
 from marketsignals.plans import inputs
 from marketsignals.sources.scratch import materialize, scratch_path
-from marketsignals.sources.tables import read_table, table_path
+from marketsignals.sources.tables import read_table, table_path, write_table
 
 
 def _rows(spark: SparkSession, data_dir: str, *news_kinds: str) -> DataFrame:
@@ -68,11 +68,12 @@ def fit_linear_models(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def score_saved_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Test and holdout closes predicted by the nine models as read back from ``output``."""
+    """Test and holdout closes predicted from the stored models. Models and predictions go to ``output``."""
+    output = output or scratch_path(spark, "scoring")
     rows = materialize(_rows(spark, data_dir, *study.NEWS_FEATURES), "study-rows")
-    store = ModelStore(spark, output or scratch_path(spark, "models"))
+    store = ModelStore(spark, f"{output}/models")
     store.save(study.fit_models(rows))
-    return store.score(rows).drop("train_rows")
+    return write_table(store.score(rows).drop("train_rows"), f"{output}/predictions")
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsignals.operators.feeds import FeedLayout, find_column, standardize_feed, with_published_at
+from marketsignals.operators.feeds import API_FEED, WEB_FEED, FeedLayout, find_column, standardize_feed, with_published_at
 from marketsignals.operators.rows import union_all
 from marketsignals.sources.csv_files import scan_layouts
 from marketsignals.sources.tables import SCHEMAS, require_columns
@@ -20,6 +20,11 @@ def read_feed(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
     return union_all(standardize_feed(rows, layout) for rows in _layouts_or_empty(spark, path, f"{layout.source}_feed"))
 
 
+def read_feeds(spark: SparkSession, api_feed: str, web_feed: str) -> DataFrame:
+    """The rows of both feeds in the common article form."""
+    return read_feed(spark, api_feed, API_FEED).unionByName(read_feed(spark, web_feed, WEB_FEED))
+
+
 def _as_articles(rows: DataFrame) -> DataFrame:
     require_columns(rows, ["symbol", "title", "summary"], "the news")
     identity = find_column(rows, ["article_id", "url"], "the news")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -46,6 +48,13 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in collected]
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of every table that the folder holds."""
     connection = duckdb.connect()
