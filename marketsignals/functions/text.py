@@ -1,4 +1,4 @@
-"""White space handling and tokenising."""
+"""White space handling and tokenising. The functions take column names."""
 
 from __future__ import annotations
 
@@ -9,39 +9,55 @@ from pyspark.sql import functions as F
 
 # Unicode white space, no-break spaces included. Spark's own trim and \s know only a few of these.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WHITE_SPACE_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
+# The same for a regex class. Java looks single characters up in a table, but tests ranges one by one.
+WHITE_SPACE_CLASS = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
 _WORD = r"[\p{L}\p{N}_]{2,}"
 
 
-def strip_text(text: Column | str) -> Column:
+def sql_string(value: str) -> str:
+    """Quote a value as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _starts_with_visible_ascii(column: str) -> str:
+    return f"({column} >= '!' AND {column} < '~')"
+
+
+def _stripped(column: str) -> str:
+    """Trimming a set of characters decodes the whole text, so text with plainly visible ends skips it."""
+    last_byte = f"substring(binary({column}), -1)"
+    is_stripped = f"{_starts_with_visible_ascii(column)} AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"IF({is_stripped}, {column}, btrim({column}, {sql_string(WHITE_SPACE)}))"
+
+
+def _has_text(column: str) -> str:
+    return f"({_starts_with_visible_ascii(column)} OR trim(LEADING {sql_string(WHITE_SPACE)} FROM {column}) != '')"
+
+
+def strip_text(column: str) -> Column:
     """Remove outer white space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.expr(_stripped(column))
 
 
-def fill_empty_text(text: Column | str) -> Column:
+def fill_empty_text(text: Column) -> Column:
     """Turn null into the empty string."""
     return F.coalesce(text, F.lit(""))
 
 
-def clean_text(text: Column | str) -> Column:
+def clean_text(column: str) -> Column:
     """Collapse runs of white space to one space and strip the ends. Blank text becomes null."""
-    return F.nullif(F.trim(F.regexp_replace(text, f"[{WHITE_SPACE_CLASS}]+", " ")), F.lit(""))
+    return F.nullif(F.trim(F.regexp_replace(column, f"[{WHITE_SPACE_CLASS}]+", " ")), F.lit(""))
 
 
-def has_text(text: Column | str) -> Column:
-    """Whether there is anything but white space. Stops at the first such character."""
-    return F.ltrim(fill_empty_text(text), F.lit(WHITE_SPACE)) != ""
+def has_text(column: str) -> Column:
+    """Whether there is anything but white space; null for null. Stops at the first such character."""
+    return F.expr(_has_text(column))
 
 
-def article_text(title: Column | str, summary: Column | str) -> Column:
+def article_text(title: str, summary: str) -> Column:
     """Stripped title and stripped summary, joined by one space when both are there."""
-    return F.concat_ws(" ", *(F.nullif(strip_text(part), F.lit("")) for part in (title, summary)))
-
-
-def sql_string(value: str) -> str:
-    """Quote a value as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return F.concat_ws(" ", *(F.expr(f"IF({_has_text(part)}, {_stripped(part)}, NULL)") for part in (title, summary)))
 
 
 def content_words(column: str, stop_words: Sequence[str] = ()) -> Column:
@@ -52,8 +68,7 @@ def content_words(column: str, stop_words: Sequence[str] = ()) -> Column:
     return F.expr(f"filter({words}, word -> word NOT IN ({', '.join(map(sql_string, stop_words))}))")
 
 
-def words_and_pairs(words: Column | str, word_before: Column | str | None = None) -> Column:
+def words_and_pairs(words: str, word_before: str = "NULL") -> Column:
     """Every word and every neighbouring pair. ``word_before`` pairs with the first word, if not null."""
-    shifted = F.concat(F.array(F.lit(None) if word_before is None else word_before), words)
-    pairs = F.zip_with(shifted, words, lambda left, right: F.concat(left, F.lit(" "), right))
-    return F.concat(words, F.array_compact(pairs))
+    pairs = f"zip_with(concat(array({word_before}), {words}), {words}, (before, word) -> before || ' ' || word)"
+    return F.expr(f"concat({words}, array_compact({pairs}))")

@@ -46,7 +46,7 @@ def search_archive(
     phrase = F.lower(F.replace("query_text", F.lit('"'), F.lit("")))
     searches = queries.select("query_id", phrase.alias("phrase"))
     articles = (
-        with_published_at(spread(filter_facets(archive, facets), "ingest_seq"), "pub_date")
+        with_published_at(spread(filter_facets(archive, facets)), "pub_date")
         .where(period.contains("published_at"))
         .selectExpr("ingest_seq", "published_at", "web_url", "lower(headline) AS headline", "lower(snippet) AS snippet")
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketsignals.functions.prices import finite, high_low_range, open_close_diff, squared_range
 from marketsignals.operators.rows import is_complete
 from marketsignals.operators.series import moving_features, pct_change
+from marketsignals.operators.skew import spread
 from marketsignals.settings import STUDY_PERIOD, Period
 
 BAR = ("symbol", "trade_date")
@@ -63,7 +64,7 @@ def closed_bars(bars: DataFrame, period: Period | None = STUDY_PERIOD) -> DataFr
 def price_features(bars: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     """Add the ten ``PRICE_FEATURES`` to the trading days of the period. Earlier bars have no influence."""
     open_price, high, low, close = map(F.col, PRICES)
-    same_day = closed_bars(bars, period).withColumns(
+    same_day = spread(closed_bars(bars, period), "symbol").withColumns(
         {
             "open_close_diff": open_close_diff(open_price, close),
             "high_low_range": high_low_range(high, low),

@@ -142,7 +142,7 @@ def parse_pages(pages: DataFrame, layout: CardLayout = DEFAULT_LAYOUT) -> DataFr
 
     no_cards = F.lit(None).cast(f"array<struct<{', '.join(f'{name}: string' for name in CARD_FIELDS)}>>")
     schema = pages.drop("html").withColumn("cards", no_cards).schema
-    return spread(pages, "crawl_id", "page_no").mapInArrow(parse, schema)
+    return spread(pages).mapInArrow(parse, schema)
 
 
 def _explode_cards(parsed: DataFrame) -> DataFrame:

@@ -64,16 +64,16 @@ def standardize_feed(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     what = f"the {layout.source} feed"
     require_columns(feed, ["symbol"], what)
     title, url, time = (find_column(feed, names, what) for names in (layout.title, layout.url, layout.time))
-    summary = next((name for name in layout.summary if name in feed.columns), F.lit(""))
+    summary = next((strip_text(name) for name in layout.summary if name in feed.columns), F.lit(""))
     is_numbered = "ingest_seq" in feed.columns
-    return with_published_at(spread(feed, "ingest_seq" if is_numbered else url), time).select(
+    return with_published_at(spread(feed), time).select(
         F.lit(layout.source).alias("source"),
         (F.col("ingest_seq") if is_numbered else F.lit(None)).cast("bigint").alias("ingest_seq"),
         "symbol",
         "published_at",
-        strip_text(fill_empty_text(title)).alias("title"),
-        strip_text(fill_empty_text(summary)).alias("summary"),
-        strip_text(fill_empty_text(url)).alias("url"),
+        fill_empty_text(strip_text(title)).alias("title"),
+        fill_empty_text(summary).alias("summary"),
+        fill_empty_text(strip_text(url)).alias("url"),
         (F.lit(None) if is_numbered else F.col(url)).cast("string").alias("raw_url"),
     )
 

@@ -7,30 +7,52 @@ from pyspark.sql import functions as F
 
 from marketsignals.operators.phrases import find_phrases
 from marketsignals.operators.rows import compute_once
-from marketsignals.operators.skew import join_lookup
+from marketsignals.operators.skew import join_lookup, spread
 from marketsignals.sources.scratch import materialize
 
+MAX_SHORT_LIST = 100
+
 
 def _keyword_phrases(keywords: DataFrame) -> DataFrame:
     return keywords.where(F.col("keyword") != "").select("symbol", "topic", F.lower("keyword").alias("phrase"))
 
 
-def tag_topics(articles: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Add ``topics``: those of the article's own symbol with a keyword in ``text_for_nlp``."""
-    lists = (
-        _keyword_phrases(keywords).groupBy("symbol").agg(F.collect_set(F.struct("topic", "phrase")).alias("_keywords"))
-    )
-    lowered = articles.withColumn("_text", F.lower("text_for_nlp"))
+def _tag_from_short_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Set each symbol's list beside its articles and try its keywords one by one."""
+    lists = phrases.groupBy("symbol").agg(F.collect_set(F.struct("topic", "phrase")).alias("_keywords"))
     joined = join_lookup(lowered, lists, ["symbol"], "left", salt_by=["published_at", "_text"])
-    found = F.filter("_keywords", lambda keyword: F.col("_text").contains(keyword["phrase"]))
-    topics = F.coalesce(F.sort_array(F.array_distinct(found["topic"])), F.array())
-    return compute_once(joined, topics=topics).drop("_text", "_keywords")
+    found = F.expr("filter(_keywords, keyword -> contains(_text, keyword.phrase)).topic")
+    return joined.withColumn("topics", F.array_distinct(found)).drop("_keywords")
+
+
+def _tag_from_long_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Search each distinct text once for all keywords, and join the topics found back to the articles."""
+    text_id = ["symbol", "_digest"]
+    rows = materialize(lowered.withColumn("_digest", F.sha2("_text", 256)), "texts")
+    found = find_phrases(rows.select(*text_id, "_text").distinct(), text_id, ["_text"], phrases)
+    own = join_lookup(found, phrases, ["symbol", "phrase"], salt_by=["_digest"])
+    topics = materialize(own.groupBy(*text_id).agg(F.collect_set("topic").alias("topics")), "topics")
+    return rows.join(topics, text_id, "left").drop("_digest")
+
+
+def tag_topics(articles: DataFrame, keywords: DataFrame, max_short_list: int = MAX_SHORT_LIST) -> DataFrame:
+    """Add ``topics``: the sorted topics of the article's own symbol that have a keyword in ``text_for_nlp``."""
+    lowered = articles.withColumn("_text", F.lower("text_for_nlp"))
+    short_lists, long_lists = split_crowded(_keyword_phrases(keywords), ["symbol"], max_short_list)
+    if long_lists is None:
+        tagged = _tag_from_short_lists(lowered, short_lists)
+    else:
+        owners = materialize(long_lists.select("symbol").distinct(), "symbols")
+        tagged = _tag_from_short_lists(lowered.join(owners, "symbol", "left_anti"), short_lists).unionByName(
+            _tag_from_long_lists(lowered.join(owners, "symbol", "left_semi"), long_lists)
+        )
+    return compute_once(tagged, topics=F.coalesce(F.sort_array("topics"), F.array())).drop("_text")
 
 
 def _mentions(articles: DataFrame, keywords: DataFrame) -> DataFrame:
     """One or more rows per article and keyword of any symbol that its text holds."""
     phrases = _keyword_phrases(keywords).withColumnRenamed("symbol", "tagged_symbol").distinct()
-    texts = articles.select("article_id", "symbol", F.lower("text_for_nlp").alias("text"))
+    texts = spread(articles).select("article_id", "symbol", F.lower("text_for_nlp").alias("text"))
     found = find_phrases(texts, ["article_id", "symbol"], ["text"], phrases)
     return join_lookup(found, phrases, ["phrase"], salt_by=["article_id"])
 

@@ -10,9 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from marketsignals.operators.articles import NEWS_DAY
+from marketsignals.operators.skew import spread
 
 COMPONENTS = 10
 MIN_SINGULAR_VALUE = 1e-6
@@ -82,8 +83,8 @@ def _decompose(postings: pa.Table, components: int) -> _Decomposition:
     return _Decomposition(days.dictionary, postings["term"], weights, singular_values[present], axes)
 
 
-def _matrix_columns(postings: DataFrame) -> DataFrame:
-    return postings.select("symbol", "term", "idf", "documents", "counts")
+def _matrices(postings: DataFrame) -> GroupedData:
+    return spread(postings.select("symbol", "term", "idf", "documents", "counts"), "symbol").groupBy("symbol")
 
 
 def term_loadings(postings: DataFrame, components: int = COMPONENTS) -> DataFrame:
@@ -103,7 +104,7 @@ def term_loadings(postings: DataFrame, components: int = COMPONENTS) -> DataFram
         )
 
     schema = "symbol string, component int, term string, loading double, singular_value double"
-    return _matrix_columns(postings).groupBy("symbol").applyInArrow(loadings, schema)
+    return _matrices(postings).applyInArrow(loadings, schema)
 
 
 def latent_components(postings: DataFrame, components: int = COMPONENTS) -> DataFrame:
@@ -114,7 +115,7 @@ def latent_components(postings: DataFrame, components: int = COMPONENTS) -> Data
         keys = {"symbol": pa.repeat(table["symbol"][0], len(found.days)), "news_date": found.days}
         return pa.table(keys | projected_columns(found.weights, found.axes, components))
 
-    return _matrix_columns(postings).groupBy("symbol").applyInArrow(project, features_schema(components))
+    return _matrices(postings).applyInArrow(project, features_schema(components))
 
 
 def with_text_features(daily: DataFrame, postings: DataFrame, components: int = COMPONENTS) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.functions.stats import r_squared
+from marketsignals.operators.skew import spread
 from marketsignals.sources.tables import require_columns
 
 MODEL_SCHEMA = (
@@ -55,12 +56,13 @@ def least_squares(features: np.ndarray, target: np.ndarray) -> tuple[float, np.n
     Lags and averages of one price are nearly collinear, so this decomposes the centred rows themselves.
     Normal equations would square the condition number and blur weak directions with absent ones.
     """
-    shifted, shifted_target = features - features[0], target - target[0]
-    left, strengths, right = np.linalg.svd(shifted - shifted.mean(axis=0), full_matrices=False)
-    real = strengths > _NOISE_FLOOR * np.linalg.norm(features)
-    coefficients = right[real].T @ (left[:, real].T @ (shifted_target - shifted_target.mean()) / strengths[real])
-    coefficients[~shifted.any(axis=0)] = 0.0
-    return float(target[0] + shifted_target.mean() - features.mean(axis=0) @ coefficients), coefficients
+    # Subtracting the first row before the mean makes a constant column exactly zero.
+    centred, centred_target = (shifted - shifted.mean(axis=0) for shifted in (features - features[0], target - target[0]))
+    noise, variation = _NOISE_FLOOR * np.linalg.norm(features), np.linalg.norm(centred)
+    coefficients, varies = np.zeros(features.shape[1]), centred.any(axis=0)
+    if variation > noise:
+        coefficients[varies] = np.linalg.lstsq(centred[:, varies], centred_target, rcond=noise / variation)[0]
+    return float(target.mean() - features.mean(axis=0) @ coefficients), coefficients
 
 
 def fit_ols(
@@ -96,7 +98,8 @@ def fit_ols(
         F.expr(f"double({target}) AS _target"),
         *(condition.eqNullSafe(True).alias(flags[sample]) for sample, condition in samples.items()),
     )
-    return training.where(" OR ".join(flags.values())).groupBy("symbol").applyInArrow(fit, MODEL_SCHEMA)
+    in_any_sample = training.where(" OR ".join(flags.values()))
+    return spread(in_any_sample, "symbol").groupBy("symbol").applyInArrow(fit, MODEL_SCHEMA)
 
 
 def predict(rows: DataFrame, models: DataFrame, features: Sequence[str], how: str = "inner") -> DataFrame:

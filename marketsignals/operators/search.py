@@ -54,9 +54,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``rate_limited``, ``failed``, ``malformed`` or ``exhausted``. No body makes the job fail.
     """
     status, document = F.col("http_status"), F.col("document")
-    parsed = compute_once(
-        spread(responses, "response_id"), document=F.when(status == _OK, parse_document(F.col("body")))
-    )
+    parsed = compute_once(spread(responses), document=F.when(status == _OK, parse_document(F.col("body"))))
     docs = json_field(document, "response.docs")
     doc_count = F.array_size(json_field(document, "response.docs", "array<variant>"))
     verdict = (

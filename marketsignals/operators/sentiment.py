@@ -9,8 +9,11 @@ lookups and the partial sums share one generated loop, and only one narrow row p
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +41,9 @@ SATURATION = 15
 
 _POLARITY_TOKEN = r"[\p{L}\p{N}']+|!"
 # What lies between white space, less outer ASCII punctuation, if two or more characters are left.
-COMPOUND_TOKEN = rf"[^{WHITE_SPACE_CLASS}\p{{Punct}}][^{WHITE_SPACE_CLASS}]*[^{WHITE_SPACE_CLASS}\p{{Punct}}]"
+_TOKEN_END = f"[^{re.escape(string.punctuation)}{WHITE_SPACE_CLASS}]"
+COMPOUND_TOKEN = f"{_TOKEN_END}[^{WHITE_SPACE_CLASS}]*{_TOKEN_END}"
+_SPELLINGS_OF_BUT = ["".join(letters) for letters in product("bB", "uU", "tT")]
 
 
 @dataclass(frozen=True)
@@ -55,13 +60,13 @@ class Scorer:
 
 
 def token_rows(articles: DataFrame, neighbours: Mapping[str, int]) -> DataFrame:
-    """One row per entry of ``words``, as ``word`` at ``place``, with the words at the given offsets.
+    """One row per ``token`` of ``tokens``: its ``place``, its lower-cased ``word``, and the words at given offsets.
 
-    An article without words keeps one row, so every article has exactly one row at place 0.
+    An article without tokens keeps one row, so every article has exactly one row at place 0.
     """
-    rows = articles.select("*", F.posexplode_outer("words").alias("place", "word"))
-    context = {name: F.expr(f"get(words, place + {offset})") for name, offset in neighbours.items()}
-    return rows.withColumns(context | {"place": F.coalesce("place", F.lit(0))})
+    rows = articles.selectExpr("*", "posexplode_outer(tokens) AS (index, token)")
+    context = (f"lower(get(tokens, index + {offset})) AS {name}" for name, offset in neighbours.items())
+    return rows.selectExpr("*", "coalesce(index, 0) AS place", "lower(token) AS word", *context)
 
 
 def look_up(rows: DataFrame, entries: DataFrame, word: str) -> DataFrame:
@@ -78,8 +83,8 @@ def polarity_scorer(lexicon: DataFrame) -> Scorer:
     )
 
     def score_tokens(articles: DataFrame) -> DataFrame:
-        words = F.regexp_extract_all(F.lower("text_for_nlp"), F.lit(_POLARITY_TOKEN), 0)
-        rows = token_rows(articles.withColumn("words", words), {"back_1": -1, "back_2": -2, "next": 1})
+        tokens = F.regexp_extract_all(F.lower("text_for_nlp"), F.lit(_POLARITY_TOKEN), 0)
+        rows = token_rows(articles.withColumn("tokens", tokens), {"back_1": -1, "back_2": -2, "next": 1})
         rows = look_up(rows, rated, "word").where("word_polarity IS NOT NULL OR place = 0")
         rows = look_up(look_up(rows, shifters, "back_1"), shifters, "back_2")
         is_negated = F.expr("back_1_is_negation OR (back_1_intensity IS NOT NULL AND back_2_is_negation)")
@@ -101,18 +106,15 @@ def _punctuation_emphasis() -> Column:
     return F.least(exclamations, F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_GAIN + doubt
 
 
-def with_compound_words(articles: DataFrame, token_pattern: str = COMPOUND_TOKEN) -> DataFrame:
-    """Add ``tokens`` as written, lower-cased ``words``, and what the compound rules know of the whole text."""
-    return (
-        articles.withColumn("tokens", F.regexp_extract_all("text_for_nlp", F.lit(token_pattern), 0))
-        .withColumn("words", F.expr("transform(tokens, token -> lower(token))"))
-        .withColumns(
-            {
-                "but_place": F.array_position("words", "but") - 1,
-                "has_small_letters": F.col("text_for_nlp").rlike(r"\p{Ll}"),
-                "emphasis": _punctuation_emphasis(),
-            }
-        )
+def with_compound_tokens(articles: DataFrame, token_pattern: str = COMPOUND_TOKEN) -> DataFrame:
+    """Add the ``tokens`` as written, and what the compound rules need to know of the whole text."""
+    buts = ", ".join(f"nullif(array_position(tokens, '{spelling}'), 0)" for spelling in _SPELLINGS_OF_BUT)
+    return articles.withColumn("tokens", F.regexp_extract_all("text_for_nlp", F.lit(token_pattern), 0)).withColumns(
+        {
+            "but_place": F.expr(f"least({buts}) - 1"),
+            "has_small_letters": F.col("text_for_nlp").rlike(r"\p{Ll}"),
+            "emphasis": _punctuation_emphasis(),
+        }
     )
 
 
@@ -125,7 +127,7 @@ def capitals_gain(token: str) -> Column:
 def contrast_weight() -> Column:
     """What follows the first 'but' outweighs what precedes it."""
     place, but = F.col("place"), F.col("but_place")
-    return F.when(place < but, BEFORE_BUT).when((but >= 0) & (place > but), AFTER_BUT).otherwise(1.0)
+    return F.when(place < but, BEFORE_BUT).when(place > but, AFTER_BUT).otherwise(1.0)
 
 
 def saturate(total: Column, _hits: Column, emphasis: Column) -> Column:
@@ -140,8 +142,7 @@ def compound_scorer(lexicon: DataFrame) -> Scorer:
     shifters = lexicon.where("booster IS NOT NULL OR is_negation").select("token", "booster", "is_negation")
 
     def score_tokens(articles: DataFrame) -> DataFrame:
-        rows = token_rows(with_compound_words(articles), {f"back_{steps}": -steps for steps in BOOSTER_FADE})
-        rows = rows.withColumn("token", F.expr("get(tokens, place)"))
+        rows = token_rows(with_compound_tokens(articles), {f"back_{steps}": -steps for steps in BOOSTER_FADE})
         rows = look_up(rows, rated, "word").where("word_valence IS NOT NULL OR place = 0")
         size, direction = F.abs("word_valence") + capitals_gain("token"), F.signum("word_valence")
         for steps, fade in BOOSTER_FADE.items():
@@ -160,7 +161,7 @@ def score_articles(articles: DataFrame, scorers: Sequence[Scorer], keep: Sequenc
     the sums, which is cheaper than shuffling all texts to remove them first.
     """
     keys = [*ARTICLE, *keep]
-    texts = spread(articles.select(*keys, "text_for_nlp"), "article_id")
+    texts = spread(articles.select(*keys, "text_for_nlp"))
     tokens = union_all(
         scorer.score_tokens(texts).select(*keys, F.lit(number).alias("scorer"), "place", "score", "emphasis")
         for number, scorer in enumerate(scorers)

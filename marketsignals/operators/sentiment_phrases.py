@@ -16,7 +16,7 @@ from marketsignals.operators.sentiment import (
     look_up,
     saturate,
     token_rows,
-    with_compound_words,
+    with_compound_tokens,
 )
 from marketsignals.operators.skew import collect_bounded
 
@@ -84,8 +84,8 @@ def full_compound_scorer(lexicon: DataFrame) -> Scorer:
     token_pattern = _token_pattern(lexicon)
 
     def score_tokens(articles: DataFrame) -> DataFrame:
-        rows = token_rows(with_compound_words(articles, token_pattern), _CONTEXT)
-        rows = rows.withColumns({f"token_{back}": F.expr(f"get(tokens, place - {back})") for back in range(4)})
+        rows = token_rows(with_compound_tokens(articles, token_pattern), _CONTEXT)
+        rows = rows.withColumns({f"token_{back}": F.expr(f"get(tokens, place - {back})") for back in BOOSTER_FADE})
         rows = look_up(rows, rated, "word").where("word_valence IS NOT NULL OR place = 0")
 
         opens_hedge = F.coalesce(_phrase("word", "next_1").isin(*HEDGES), F.lit(False))
@@ -93,7 +93,7 @@ def full_compound_scorer(lexicon: DataFrame) -> Scorer:
         rows = rows.withColumn("valence", F.when(is_hit, F.coalesce(_idiom_valence(), "word_valence")))
 
         is_hedged = _phrase("back_2", "back_1").isin(*HEDGES) | _phrase("back_3", "back_2").isin(*HEDGES)
-        size = F.abs("valence") + capitals_gain("token_0") + F.when(is_hedged, HEDGE_GAIN).otherwise(0.0)
+        size = F.abs("valence") + capitals_gain("token") + F.when(is_hedged, HEDGE_GAIN).otherwise(0.0)
         after_least = F.expr("back_1 = 'least' AND coalesce(back_2, '') NOT IN ('at', 'very')")
         direction = F.signum("valence") * F.when(after_least, COMPOUND_NEGATION).otherwise(1.0)
         for steps, fade in BOOSTER_FADE.items():

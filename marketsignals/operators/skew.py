@@ -15,10 +15,13 @@ LOOKUP_SALTS = 32
 GROUP_SALTS = 1024
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
+_MIN_BYTES_PER_TASK = 256 << 10
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """Spark's own size estimate: file sizes for a scan, and a generous guess after joins."""
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of all that ``frame`` reads, without running it. A source of unknown size counts as huge."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -29,16 +32,16 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(frame: DataFrame, *row_id: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input out to the cores ahead of costly work, evenly or by ``keys`` of bounded groups.
 
-    A few megabytes of Parquet are one row group and would be parsed by one task. Inputs that are
-    large enough to fill the cluster are returned as they are, without a shuffle.
+    Spark sizes tasks by bytes, so a few megabytes go to one task however long each row takes. Inputs
+    that are large enough to fill the cluster are returned as they are, without a shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or estimated_bytes(frame) > cores * SMALL_INPUT_BYTES_PER_CORE:
-        return frame
-    return frame.repartition(cores, *row_id)
+    size = 0 if frame.isStreaming else input_bytes(frame)
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return frame.repartition(tasks, *keys) if tasks > 1 and size <= cores * SMALL_INPUT_BYTES_PER_CORE else frame
 
 
 def join_lookup(
@@ -46,10 +49,11 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join to a much smaller table, on a key that may be hot in ``rows``.
 
-    The lookup is broadcast while it is under ``MAX_BROADCAST_BYTES``. Beyond that, each of its rows is
-    copied ``LOOKUP_SALTS`` times and ``rows`` pick a copy by the hash of their ``salt_by`` columns.
+    The lookup must be a stored table, or a selection or summary of one. It is broadcast while that table
+    is within ``MAX_BROADCAST_BYTES``. Beyond that, each of its rows is copied ``LOOKUP_SALTS`` times, and
+    ``rows`` pick a copy by the hash of their ``salt_by`` columns.
     """
-    if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if input_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(LOOKUP_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))

@@ -19,7 +19,7 @@ from marketsignals.functions.text import content_words, words_and_pairs
 from marketsignals.functions.times import floor_month
 from marketsignals.operators.articles import NEWS_DAY, READING_ORDER, daily_text
 from marketsignals.operators.rows import top_per_group
-from marketsignals.operators.skew import collect_bounded, number_rows, split_crowded
+from marketsignals.operators.skew import collect_bounded, number_rows, split_crowded, spread
 from marketsignals.sources.scratch import materialize
 
 MAX_ARTICLES_PER_PASSAGE = 10_000
@@ -46,7 +46,7 @@ def news_passages(
     """
     texts = articles.select(*NEWS_DAY, *READING_ORDER, "text_for_nlp")
     ordinary, crowded = split_crowded(texts, NEWS_DAY, max_articles)
-    whole_days = tokenized(daily_text(ordinary), stop_words).withColumns(
+    whole_days = tokenized(daily_text(spread(ordinary, *NEWS_DAY)), stop_words).withColumns(
         {"part": F.lit(None).cast("bigint"), "word_before": F.lit(None).cast("string")}
     )
     if crowded is None:
@@ -75,8 +75,22 @@ def term_occurrences(passages: DataFrame) -> DataFrame:
 
 
 def term_counts(passages: DataFrame) -> DataFrame:
-    """How often each term occurs on each of a symbol's news days."""
-    return term_occurrences(passages).groupBy(*NEWS_DAY, "term").agg(F.count("*").alias("term_count"))
+    """How often each term occurs on each of a symbol's news days.
+
+    Most terms occur once a day, so an aggregation would hold nearly all occurrences in memory. A whole
+    day is counted within its own row instead, as runs of its sorted terms. Only cut days are aggregated.
+    """
+    run_starts = "filter(sequence(0, size(terms)), place -> get(terms, place) IS DISTINCT FROM get(terms, place - 1))"
+    whole_days = (
+        passages.where("part IS NULL")
+        .select(*NEWS_DAY, F.sort_array(passage_terms()).alias("terms"))
+        .withColumn("starts", F.expr(run_starts))
+        .selectExpr("*", "posexplode_outer(starts) AS (run, start)")
+        .where("start < size(terms)")
+        .selectExpr(*NEWS_DAY, "terms[start] AS term", "starts[run + 1] - start AS term_count")
+    )
+    cut_days = term_occurrences(passages.where("part IS NOT NULL")).groupBy(*NEWS_DAY, "term")
+    return whole_days.unionByName(cut_days.agg(F.count("*").alias("term_count")))
 
 
 def postings_of_counts(counts: DataFrame, block: str, document: str) -> DataFrame:

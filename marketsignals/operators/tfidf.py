@@ -9,16 +9,8 @@ from pyspark.sql import functions as F
 
 from marketsignals.operators.articles import NEWS_DAY, READING_ORDER, daily_text
 from marketsignals.operators.rows import top_per_group
-from marketsignals.operators.skew import join_lookup, split_crowded
-from marketsignals.operators.terms import (
-    news_passages,
-    postings_of_blocks,
-    postings_of_counts,
-    term_counts,
-    term_occurrences,
-    tokenized,
-)
-from marketsignals.sources.scratch import materialize
+from marketsignals.operators.skew import split_crowded, spread
+from marketsignals.operators.terms import news_passages, postings_of_blocks, postings_of_counts, term_counts, tokenized
 
 VOCABULARY_SIZE = 300
 MAX_ARTICLES_PER_TASK = 50_000
@@ -29,20 +21,15 @@ def smooth_idf(documents: Column, documents_with_term: Column) -> Column:
     return F.log((documents + 1) / (documents_with_term + 1)) + 1
 
 
-def _most_frequent(terms: DataFrame, size: int) -> DataFrame:
-    return top_per_group(terms, ["symbol"], [F.desc("total_count"), "term"], size, "term_rank")
+def _by_frequency() -> list[Column]:
+    return [F.desc("total_count"), F.asc("term")]
 
 
 def _busy_symbol_postings(articles: DataFrame, stop_words: Sequence[str], size: int) -> DataFrame:
     """Vocabulary postings by shuffles on day and term. A term's list has at most one entry per calendar day."""
-    passages = materialize(news_passages(articles, stop_words), "passages")
-    occurrences = term_occurrences(passages)
-    totals = occurrences.groupBy("symbol", "term").agg(F.count("*").alias("total_count"))
-    vocabulary = materialize(_most_frequent(totals, size).select("symbol", "term"), "vocabulary")
-    chosen = join_lookup(occurrences, vocabulary, ["symbol", "term"], salt_by=["news_date"])
-    counts = chosen.groupBy(*NEWS_DAY, "term").agg(F.count("*").alias("term_count"))
-    days = passages.groupBy("symbol").agg(F.count_distinct("news_date").alias("block_documents"))
-    return postings_of_counts(counts, "symbol", "news_date").join(days, "symbol")
+    postings = postings_of_counts(term_counts(news_passages(articles, stop_words)), "symbol", "news_date")
+    days = articles.groupBy("symbol").agg(F.count_distinct("news_date").alias("block_documents"))
+    return top_per_group(postings, ["symbol"], _by_frequency(), size, "rank").drop("rank").join(days, "symbol")
 
 
 def vocabulary_postings(
@@ -58,7 +45,7 @@ def vocabulary_postings(
     """
     texts = articles.select(*NEWS_DAY, *READING_ORDER, "text_for_nlp")
     ordinary, busy = split_crowded(texts, ["symbol"], max_articles)
-    documents = tokenized(daily_text(ordinary.repartition("symbol")), stop_words)
+    documents = tokenized(daily_text(spread(ordinary.repartition("symbol"), "symbol")), stop_words)
     postings = postings_of_blocks(documents, "symbol", "news_date", top=size)
     if busy is not None:
         postings = postings.unionByName(_busy_symbol_postings(busy, stop_words, size))
@@ -67,9 +54,9 @@ def vocabulary_postings(
 
 def top_vocabulary(postings: DataFrame) -> DataFrame:
     """The terms of ``vocabulary_postings``, ranked by total count and then by text."""
-    ranking = Window.partitionBy("symbol").orderBy(F.desc("total_count"), "term")
-    terms = postings.select("symbol", "term", "total_count", F.size("documents").cast("bigint").alias("day_count"), "idf")
-    return terms.select("symbol", "term", F.row_number().over(ranking).alias("term_rank"), *terms.columns[2:])
+    term_rank = F.row_number().over(Window.partitionBy("symbol").orderBy(*_by_frequency())).alias("term_rank")
+    day_count = F.size("documents").cast("bigint").alias("day_count")
+    return postings.select("symbol", "term", term_rank, "total_count", day_count, "idf")
 
 
 def _unit_length(weights: DataFrame) -> DataFrame:

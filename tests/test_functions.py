@@ -68,8 +68,9 @@ def test_finite(spark):
 
 
 def test_pairs_span_stop_words_and_punctuation(spark):
-    terms = words_and_pairs(content_words("value", ["of", "the", "it's", "back\\slash"]))
-    assert evaluate(spark, terms, ["Battery of the plant", "A Café_1, x2!", "of the", ""]) == [
+    texts = ["Battery of the plant", "A Café_1, x2!", "of the", ""]
+    words = evaluate(spark, content_words("value", ["of", "the", "it's", "back\\slash"]), texts)
+    assert evaluate(spark, words_and_pairs("value"), words, "array<string>") == [
         ["battery", "plant", "battery plant"],
         ["café_1", "x2", "café_1 x2"],
         [],

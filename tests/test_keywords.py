@@ -2,9 +2,9 @@ import random
 
 import pytest
 
-from marketsignals.operators.keywords import co_mentions, tag_all_symbols
+from marketsignals.operators.keywords import co_mentions, tag_all_symbols, tag_topics
 from marketsignals.operators.phrases import MAX_AUTOMATON_PHRASES, find_phrases
-from tests.builders import article, articles
+from tests.builders import KEYWORDS, article, articles
 from tests.support import frame, values
 
 
@@ -42,3 +42,11 @@ def test_tags_and_shared_news_count_each_article_and_keyword_once(spark):
         (3, "C", 1, False),
     ]
     assert [tuple(row) for row in co_mentions(news, keywords).collect()] == [("A", "B", 1, 2, 1, 0.5)]
+
+
+@pytest.mark.parametrize("max_short_list", [100, 2])
+def test_own_topics_do_not_depend_on_the_length_of_the_list(spark, max_short_list):
+    both = article(1, "Vole leaves ACME")
+    rows = [both, both, article(2, "b.z"), article(3, "Acme and b.z", symbol="B"), article(4, "Acme", symbol="C")]
+    tagged = tag_topics(articles(spark, rows), frame(spark, "topic_keywords", KEYWORDS), max_short_list)
+    assert values(tagged, "article_id", "topics") == [*[(1, ["company", "leader"])] * 2, (2, []), (3, ["company"]), (4, [])]
