@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketsignals.operators.phrases import find_phrases
 from marketsignals.operators.rows import compute_once
-from marketsignals.operators.skew import join_lookup, spread
+from marketsignals.operators.skew import join_lookup, split_crowded, spread
 from marketsignals.sources.scratch import materialize
 
 MAX_SHORT_LIST = 100
