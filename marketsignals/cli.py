@@ -172,7 +172,7 @@ def build_parser() -> ArgumentParser:
 
     stream = command("stream", _stream, "landing", "data", "output")
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; else stop when caught up")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, stop when caught up")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--models", metavar="PATH", help="model store for predictions (default <data>/models)")
 

@@ -1,31 +1,29 @@
-"""Arithmetic on the prices of one bar."""
+"""Arithmetic on prices."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def finite(value: Column) -> Column:
+def finite(column: str) -> Column:
     """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(f"IF(abs({column}) < double('inf'), {column}, NULL)")
 
 
-def open_close_diff(open_price: Column, close_price: Column) -> Column:
-    """Open minus close: positive on a down day."""
-    return open_price - close_price
+def open_close_diff() -> Column:
+    """A bar's open minus its close: positive on a down day."""
+    return F.expr("open_price - close_price")
 
 
-def high_low_range(high_price: Column, low_price: Column) -> Column:
-    """The day's trading range."""
-    return high_price - low_price
+def high_low_range() -> Column:
+    """A bar's trading range."""
+    return F.expr("high_price - low_price")
 
 
-def squared_range(high_price: Column, low_price: Column) -> Column:
+def squared_range() -> Column:
     """The squared trading range, a proxy for the day's variance."""
-    return high_low_range(high_price, low_price) ** 2
+    return high_low_range() ** 2
 
 
 def simple_return(earlier: Column, later: Column) -> Column:

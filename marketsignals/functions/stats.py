@@ -1,4 +1,7 @@
-"""Aggregate expressions for error measures and correlation, defined for constant input too."""
+"""Aggregate expressions for error measures and correlation, defined for constant input too.
+
+The arguments are column names or SQL expressions.
+"""
 
 from __future__ import annotations
 
@@ -11,28 +14,51 @@ NEGLIGIBLE = 1e-9
 PERFECT_FIT = 1e-12
 
 
-def round_metric(value: Column | str) -> Column:
+def round_metric(value: str) -> Column:
     """Four decimals, for display."""
-    return F.bround(value, 4)
+    return F.expr(f"bround({value}, 4)")
+
 
+def _varies(value: str) -> str:
+    return f"max({value}) - min({value}) >= {NEGLIGIBLE}"
 
-def varies(value: Column | str) -> Column:
+
+def varies(value: str) -> Column:
     """Whether a group's values differ by more than noise."""
-    return F.max(value) - F.min(value) >= NEGLIGIBLE
+    return F.expr(_varies(value))
+
 
+def correlation(left: str, right: str) -> Column:
+    """Pearson correlation of two non-null values; null where either is constant."""
+    pearson = f"try_divide(covar_pop({left}, {right}), stddev_pop({left}) * stddev_pop({right}))"
+    return F.expr(f"IF({_varies(left)} AND {_varies(right)}, {pearson}, NULL)")
 
-def correlation(left: Column | str, right: Column | str) -> Column:
-    """Pearson correlation of two non-null columns; null where either is constant."""
-    pearson = F.try_divide(F.covar_pop(left, right), F.stddev_pop(left) * F.stddev_pop(right))
-    return F.when(varies(left) & varies(right), pearson)
 
+def _mean_squared_error(actual: str, predicted: str) -> str:
+    return f"avg(pow(({predicted}) - ({actual}), 2))"
 
-def explained_share(actual: Column, predicted: Column) -> Column:
+
+def _explained_share(actual: str, predicted: str) -> str:
+    unexplained = f"try_divide({_mean_squared_error(actual, predicted)}, var_pop({actual}))"
+    return f"IF(max({actual}) > min({actual}), 1 - {unexplained}, NULL)"
+
+
+def explained_share(actual: str, predicted: str) -> Column:
     """``1 - SSE / SST`` about the group's own mean; null where ``actual`` is constant."""
-    return F.when(F.max(actual) > F.min(actual), 1 - F.try_divide(F.avg((predicted - actual) ** 2), F.var_pop(actual)))
+    return F.expr(_explained_share(actual, predicted))
+
 
+def regression_metrics(actual: str, predicted: str, prefix: str = "") -> dict[str, Column]:
+    """The aggregates ``r2``, ``mse``, ``rmse`` and ``mae``, named with the prefix. Null actuals are skipped.
 
-def r_squared(actual: Column, predicted: Column) -> Column:
-    """R², which may be negative. Null below two rows; for a constant target 1 if hit exactly, else 0."""
-    is_exact = F.avg((predicted - actual) ** 2) < PERFECT_FIT
-    return F.when(F.count(actual) >= 2, F.coalesce(explained_share(actual, predicted), is_exact.cast("double")))
+    R² may be negative. It is null below two rows, and for a constant target 1 if hit exactly, else 0.
+    """
+    mse = _mean_squared_error(actual, predicted)
+    r2 = f"coalesce({_explained_share(actual, predicted)}, double({mse} < {PERFECT_FIT}))"
+    metrics = {
+        "r2": f"IF(count({actual}) >= 2, {r2}, NULL)",
+        "mse": mse,
+        "rmse": f"sqrt({mse})",
+        "mae": f"avg(abs(({predicted}) - ({actual})))",
+    }
+    return {name: F.expr(f"{metric} AS {prefix}{name}") for name, metric in metrics.items()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The same for a regex class. Java looks single characters up in a table, but tests ranges one by one.
 WHITE_SPACE_CLASS = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
-_WORD = r"[\p{L}\p{N}_]{2,}"
+# The listed ASCII characters spare most of a text the slower test of Unicode categories.
+_SEPARATOR = rf"[[^{string.ascii_lowercase}{string.digits}_ ]&&[^\p{{L}}\p{{N}}]]"
 
 
 def sql_string(value: str) -> str:
@@ -60,15 +61,6 @@ def article_text(title: str, summary: str) -> Column:
     return F.concat_ws(" ", *(F.expr(f"IF({_has_text(part)}, {_stripped(part)}, NULL)") for part in (title, summary)))
 
 
-def content_words(column: str, stop_words: Sequence[str] = ()) -> Column:
-    """Lower-cased runs of two or more letters, digits or underscores, without the stop words."""
-    words = f"regexp_extract_all(lower({column}), {sql_string(_WORD)}, 0)"
-    if not stop_words:
-        return F.expr(words)
-    return F.expr(f"filter({words}, word -> word NOT IN ({', '.join(map(sql_string, stop_words))}))")
-
-
-def words_and_pairs(words: str, word_before: str = "NULL") -> Column:
-    """Every word and every neighbouring pair. ``word_before`` pairs with the first word, if not null."""
-    pairs = f"zip_with(concat(array({word_before}), {words}), {words}, (before, word) -> before || ' ' || word)"
-    return F.expr(f"concat({words}, array_compact({pairs}))")
+def spaced_words(column: str) -> Column:
+    """The lower-cased text with a space for every character that is no letter, digit or underscore."""
+    return F.regexp_replace(F.lower(column), _SEPARATOR, " ")

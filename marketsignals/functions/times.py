@@ -19,28 +19,23 @@ _DATE_FORMS = {
 }
 
 
-def _wall_clock(iso_text: Column) -> Column:
-    return F.substring(iso_text, 1, 19).try_cast("timestamp_ntz")
-
-
-def to_utc_naive(iso_text: Column) -> Column:
-    """Move an ISO time that ends in ``±HHmm`` or ``±HH:mm`` to UTC and drop the zone."""
-    minutes = F.substring(iso_text, 21, 2).try_cast("int") * 60 + F.substring(iso_text, -2, 2).try_cast("int")
-    offset = F.when(F.substring(iso_text, 20, 1) == "-", -minutes).otherwise(minutes)
-    return _wall_clock(iso_text) - F.make_dt_interval(mins=offset)
-
-
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(column: str) -> Column:
     """Read stripped time text as a zoneless UTC timestamp, or null if it is unreadable or impossible.
 
-    Accepts ``2023-01-05``, optionally with a time of day and a zone; ``Jan 5, 2023``;
-    ``January 5, 2023``; and ``01/05/2023``. The shape is checked first, because Spark's casts would
-    also accept fragments such as ``2023`` and so invent a date.
+    Accepts ``2023-01-05``, optionally with a time of day and ``Z``, ``±HHmm`` or ``±HH:mm``;
+    ``Jan 5, 2023``; ``January 5, 2023``; and ``01/05/2023``. The shape is checked first, because
+    Spark's casts would also accept fragments such as ``2023`` and so invent a date.
     """
-    parsed = F.when(text.rlike(_ISO_IN_UTC), _wall_clock(text)).when(text.rlike(_ISO_WITH_OFFSET), to_utc_naive(text))
-    for shape, pattern in _DATE_FORMS.items():
-        parsed = parsed.when(text.rlike(shape), F.try_to_date(text, pattern).cast("timestamp_ntz"))
-    return parsed
+    wall_clock = f"try_cast(left({column}, 19) AS timestamp_ntz)"
+    hours, minutes = (f"try_cast(substr({column}, {start}, 2) AS int)" for start in (21, -2))
+    offset = f"IF(substr({column}, 20, 1) = '-', -1, 1) * (60 * {hours} + {minutes})"
+    readers = {
+        _ISO_IN_UTC: wall_clock,
+        _ISO_WITH_OFFSET: f"{wall_clock} - make_dt_interval(0, 0, {offset})",
+        **{shape: f"try_to_date({column}, '{pattern}')::timestamp_ntz" for shape, pattern in _DATE_FORMS.items()},
+    }
+    branches = (f"WHEN {column} RLIKE r'{shape}' THEN {reader}" for shape, reader in readers.items())
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
 def floor_day(time: str) -> Column:

@@ -66,7 +66,11 @@ def run_all(spark: SparkSession, data_dir: str, output: str, settings: StudySett
         queries=table_path(data_dir, "search_queries"),
     )
     web = _run_stage(
-        spark, collect_web_articles, f"{output}/web_feed", pages=table_path(data_dir, "web_pages"), period=settings.period
+        spark,
+        collect_web_articles,
+        f"{output}/web_feed",
+        pages=table_path(data_dir, "web_pages"),
+        period=settings.period,
     )
     corpus = _run_stage(
         spark,

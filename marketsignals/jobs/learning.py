@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from marketsignals.jobs.reporting import JobResult, finish
 from marketsignals.operators import learners, pooled
 from marketsignals.operators.bars import BAR
+from marketsignals.operators.rows import small_table
+from marketsignals.operators.terms import Documents, count_vectors
+from marketsignals.sources.folders import Folder
 from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import write_table
 
+VOCABULARY_FILE = "vocabulary.json"
+
 _SPLITS = ("train", "holdout")
 
 
@@ -25,6 +30,12 @@ def _stored(model: PipelineModel, output: str) -> PipelineModel:
     return PipelineModel.load(f"{output}/model")
 
 
+def _stored_vocabulary(train: Documents, size: int, output: str) -> list[str]:
+    folder = Folder(train.rows.sparkSession, output)
+    folder.write_json(VOCABULARY_FILE, learners.model_vocabulary(train, size))
+    return folder.read_json(VOCABULARY_FILE)
+
+
 def _means_by_split(predictions: DataFrame, name: str, value: Column) -> dict[str, float | None]:
     means = (F.avg(F.when(F.col("split") == split, value)).alias(f"{split}_{name}") for split in _SPLITS)
     return predictions.agg(*means).first().asDict()
@@ -35,7 +46,7 @@ def train_pooled_models(examples: DataFrame, output: str) -> DataFrame:
     examples = materialize(examples, "examples")
     fitted = pooled.fit_pooled_models(examples)
     rows = [(model, term, value) for model, coefficients in fitted.items() for term, value in coefficients.items()]
-    coefficients = examples.sparkSession.createDataFrame(rows, "model string, term string, coefficient double")
+    coefficients = small_table(examples.sparkSession, rows, "model string, term string, coefficient double")
     write_table(coefficients, f"{output}/model")
     return pooled.score_pooled_models(examples, fitted)
 
@@ -51,16 +62,17 @@ def train_boosted_returns(examples: DataFrame, output: str) -> JobResult:
     return finish(output, predictions, _means_by_split(predictions, "mse", squared_error))
 
 
-def train_direction_classifier(passages: DataFrame, examples: DataFrame, output: str) -> JobResult:
+def train_direction_classifier(documents: Documents, examples: DataFrame, output: str) -> JobResult:
     """Learn from a day's wording whether the next close is higher, and report the area under the ROC curve."""
-    passages = materialize(learners.passages_with_direction(passages, examples), "passages")
-    if _train_rows(passages).isEmpty():
-        return finish(output, passages.selectExpr(*BAR, "split", "went_up", "0D AS up_probability").limit(0), {})
-    # Without any term, one that never occurs leaves a model of the base rate.
-    vocabulary = learners.direction_vocabulary(passages) or [""]
-    days = materialize(learners.direction_examples(passages, vocabulary), "examples")
-    model = _stored(learners.fit_direction_model(_train_rows(days), vocabulary), output)
-    predictions = write_table(learners.predict_direction(days, model), f"{output}/predictions")
+    days = learners.direction_examples(documents, examples).stored()
+    train = days.transform(_train_rows)
+    if train.rows.isEmpty():
+        nothing = examples.selectExpr(*BAR, "split", "false AS went_up", "0D AS up_probability").limit(0)
+        return finish(output, nothing, {})
+    vocabulary = _stored_vocabulary(train, learners.DIRECTION_VOCABULARY_SIZE, output)
+    vectors = materialize(count_vectors(days, vocabulary, binary=True), "examples")
+    model = _stored(learners.fit_direction_model(_train_rows(vectors)), output)
+    predictions = write_table(learners.predict_direction(vectors, model), f"{output}/predictions")
 
     labelled = predictions.withColumn("label", F.col("went_up").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="up_probability")
@@ -74,8 +86,9 @@ def train_direction_classifier(passages: DataFrame, examples: DataFrame, output:
 def train_tone_scorer(articles: DataFrame, output: str) -> JobResult:
     """Learn the editors' tone labels, predict every article's tone, and report the accuracy per split."""
     examples = learners.tone_examples(articles)
-    train = _train_rows(examples)
-    model = None if train.isEmpty() else _stored(learners.fit_tone_model(train), output)
-    predictions = write_table(learners.predict_tone(examples, model), f"{output}/predictions")
+    train = examples.transform(lambda rows: _train_rows(rows).distinct()).stored()
+    vocabulary = _stored_vocabulary(train, learners.TONE_VOCABULARY_SIZE, output)
+    model = None if train.rows.isEmpty() else _stored(learners.fit_tone_model(train, vocabulary), output)
+    predictions = write_table(learners.predict_tone(examples, vocabulary, model), f"{output}/predictions")
     is_right = (F.col("predicted_tone") == F.col("tone_label")).cast("double")
     return finish(output, predictions, _means_by_split(predictions, "accuracy", is_right))

@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 
 from marketsignals.jobs.reporting import JobResult, finish
 from marketsignals.operators import study
-from marketsignals.operators.articles import dated_articles
 from marketsignals.operators.news_joins import daily_news_features
-from marketsignals.operators.regression import MODEL_SCHEMA, ModelSpec, features_of
-from marketsignals.operators.sentiment import compound_scorer, polarity_scorer
+from marketsignals.operators.regression import MODEL_SCHEMA, ModelSpec
+from marketsignals.operators.sentiment_rules import compound_scorer, polarity_scorer
 from marketsignals.operators.skew import collect_bounded
 from marketsignals.operators.terms import stop_word_list
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.csv_files import write_news_csv
 from marketsignals.sources.keyed_table import KeyedTable
 from marketsignals.sources.news_files import read_articles
-from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import read_checked, table_path, write_table
 
 _MAX_MODEL_FEATURES = 1_000
@@ -40,15 +38,9 @@ class WordLists:
         return cls(*(table_path(data_dir, name) for name in ("polarity_lexicon", "valence_lexicon", "stop_words")))
 
 
-def fit_and_score(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """The test and holdout predictions of freshly fitted models, computing the ``study_rows`` once."""
-    rows = materialize(study.model_columns(rows, specs), "study-rows")
-    return study.score_models(rows, study.fit_models(rows, specs), features_of(specs))
-
-
 def evaluate_models(rows: DataFrame, specs: Sequence[ModelSpec], output: str) -> DataFrame:
     """Write the models' test and holdout predictions beside the actual closes, and return their metrics."""
-    return study.model_metrics(write_table(fit_and_score(rows, specs), output))
+    return study.model_metrics(write_table(study.fit_and_score(rows, specs), output))
 
 
 def run_study(
@@ -59,7 +51,7 @@ def run_study(
     Writes ``predictions``, ``comparisons`` and ``metrics`` as Parquet, and ``summary`` as CSV in model order.
     """
     bars = read_checked(spark, prices, "price_bars")
-    articles = dated_articles(read_articles(spark, news))
+    articles = read_articles(spark, news)
     scorers = [
         polarity_scorer(read_checked(spark, words.polarity_lexicon, "polarity_lexicon")),
         compound_scorer(read_checked(spark, words.valence_lexicon, "valence_lexicon")),
@@ -67,11 +59,11 @@ def run_study(
     stop_words = stop_word_list(read_checked(spark, words.stop_words, "stop_words"))
 
     rows = study.study_rows(bars, daily_news_features(articles, scorers, stop_words), settings)
-    predictions = write_table(fit_and_score(rows, study.STUDY_MODELS), f"{output}/predictions")
+    predictions = write_table(study.fit_and_score(rows), f"{output}/predictions")
     write_table(study.compare_predictions(predictions), f"{output}/comparisons")
     metrics = write_table(study.numbered_metrics(predictions), f"{output}/metrics")
     write_news_csv(study.model_summary(metrics), f"{output}/summary", ["symbol", "model_no"])
-    return finish(output, metrics, {"rows": metrics.count(), "predictions": predictions.count()})
+    return finish(output, metrics, {"rows": metrics.count()})
 
 
 class ModelStore:

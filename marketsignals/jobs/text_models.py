@@ -9,33 +9,30 @@ from pyspark.sql import DataFrame
 from marketsignals.operators.clustering import CLUSTERS, cluster_days
 from marketsignals.operators.latent import feature_names
 from marketsignals.operators.market_themes import fit_market_themes
-from marketsignals.operators.terms import news_passages
-from marketsignals.operators.tfidf import apply_vocabulary, top_vocabulary, vocabulary_postings
+from marketsignals.operators.terms import Documents, daily_documents
+from marketsignals.operators.tfidf import SymbolMatrices, apply_vocabulary, top_vocabulary
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.tables import write_table
 
 
 def weigh_holdout_news(
-    articles: DataFrame, stop_words: Sequence[str], output: str, settings: StudySettings = DEFAULT_STUDY
+    news: DataFrame, stop_words: Sequence[str], output: str, settings: StudySettings = DEFAULT_STUDY
 ) -> DataFrame:
     """Write each symbol's ``vocabulary`` of the fit period, and weigh the holdout news by the stored copy."""
-    postings = vocabulary_postings(articles.where(settings.fit.contains("published_at")), stop_words)
-    vocabulary = write_table(top_vocabulary(postings), f"{output}/vocabulary")
-    holdout = articles.where(settings.holdout.contains("published_at"))
-    return apply_vocabulary(news_passages(holdout, stop_words), vocabulary)
+    fit, holdout = (news.where(period.contains("published_at")) for period in (settings.fit, settings.holdout))
+    vocabulary = write_table(top_vocabulary(SymbolMatrices(fit, stop_words)), f"{output}/vocabulary")
+    return apply_vocabulary(daily_documents(holdout, stop_words), vocabulary)
 
 
-def learn_market_themes(articles: DataFrame, stop_words: Sequence[str], output: str) -> DataFrame:
+def learn_market_themes(documents: Documents, output: str) -> DataFrame:
     """Write the shared vocabulary, its idf and its loadings to ``themes``, and return each news day's coordinates."""
-    themes, days = fit_market_themes(news_passages(articles, stop_words))
-    write_table(themes.to_table(articles.sparkSession).coalesce(1), f"{output}/themes")
+    themes, days = fit_market_themes(documents)
+    write_table(themes.to_table(days.sparkSession).coalesce(1), f"{output}/themes")
     return days
 
 
-def cluster_news_days(
-    articles: DataFrame, stop_words: Sequence[str], output: str, clusters: int = CLUSTERS, seed: int = 42
-) -> DataFrame:
+def cluster_news_days(documents: Documents, output: str, clusters: int = CLUSTERS, seed: int = 42) -> DataFrame:
     """Write the market ``themes`` and the ``centres`` of the clusters in their space, and return each day's cluster."""
-    days, centres = cluster_days(learn_market_themes(articles, stop_words, output), feature_names(), clusters, seed)
+    days, centres = cluster_days(learn_market_themes(documents, output), feature_names(), clusters, seed)
     write_table(centres, f"{output}/centres")
     return days

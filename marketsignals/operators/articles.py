@@ -1,7 +1,7 @@
 """Stored articles as dated texts, and as one document per symbol and day.
 
-An article may be delivered more than once. All text and sentiment operators count an ``article_id``
-once and remove the copies inside a shuffle they need anyway, so they take ``dated_articles``.
+An article may be delivered more than once. The text and sentiment operators count an ``article_id``
+once and remove the copies inside a shuffle they need anyway, so callers need not deduplicate first.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ NEWS_DAY = ("symbol", "news_date")
 READING_ORDER = ("published_at", "article_id")
 
 
+def with_news_date(news: DataFrame) -> DataFrame:
+    """Add ``news_date``, the UTC day, and drop undated articles. This reads no text."""
+    return news.where("published_at IS NOT NULL").withColumn("news_date", floor_day("published_at"))
+
+
 def dated_articles(news: DataFrame) -> DataFrame:
-    """Add ``news_date`` (the UTC day) and ``text_for_nlp``, and drop undated and empty articles."""
-    usable = news.where(F.col("published_at").isNotNull() & (has_text("title") | has_text("summary")))
-    return usable.withColumns(
-        {"news_date": floor_day("published_at"), "text_for_nlp": article_text("title", "summary")}
-    ).drop("title", "summary")
+    """The dated, non-empty articles with ``news_date``, and ``text_for_nlp`` in place of title and summary."""
+    usable = with_news_date(news).where(has_text("title") | has_text("summary"))
+    return usable.withColumn("text_for_nlp", article_text("title", "summary")).drop("title", "summary")
 
 
 def prepare_news(news: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def trading_days() -> WindowSpec:
 
 def with_finite_prices(bars: DataFrame) -> DataFrame:
     """Turn NaN and infinite prices into null."""
-    return bars.withColumns({name: finite(F.col(name)) for name in PRICES})
+    return bars.withColumns({name: finite(name) for name in PRICES})
 
 
 def select_bars(bars: DataFrame, period: Period | None = None, symbols: Sequence[str] | None = None) -> DataFrame:
@@ -53,29 +53,33 @@ def select_bars(bars: DataFrame, period: Period | None = None, symbols: Sequence
         bars = bars.where(period.contains("trade_date"))
     if symbols is not None:
         bars = bars.where(F.col("symbol").isin(list(symbols)))
-    return with_finite_prices(bars).distinct()
+    return with_finite_prices(bars).dropDuplicates(list(BAR))
 
 
 def closed_bars(bars: DataFrame, period: Period | None = STUDY_PERIOD) -> DataFrame:
     """The trading days: ``select_bars`` that have a close."""
-    return select_bars(bars, period).where(F.col("close_price").isNotNull())
+    return select_bars(bars.where(finite("close_price").isNotNull()), period)
 
 
-def price_features(bars: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Add the ten ``PRICE_FEATURES`` to the trading days of the period. Earlier bars have no influence."""
-    open_price, high, low, close = map(F.col, PRICES)
-    same_day = spread(closed_bars(bars, period), "symbol").withColumns(
+def with_price_features(days: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Add the ten ``PRICE_FEATURES`` to the ``closed_bars`` of the period. The result is partitioned by symbol."""
+    same_day = spread(days, "symbol").withColumns(
         {
-            "open_close_diff": open_close_diff(open_price, close),
-            "high_low_range": high_low_range(high, low),
+            "open_close_diff": open_close_diff(),
+            "high_low_range": high_low_range(),
             "volume_change_pct": pct_change("volume", trading_days()),
-            "squared_high_low_range": squared_range(high, low),
+            "squared_high_low_range": squared_range(),
         }
     )
     moving = moving_features(same_day, "close_price", keys=["symbol"], order=["trade_date"], max_rows=period.days)
     return moving.withColumnsRenamed({name.removeprefix("close_"): name for name in LAG_FEATURES}).drop("row_no")
 
 
+def price_features(bars: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """The trading days of the period with their ``PRICE_FEATURES``. Earlier bars have no influence."""
+    return with_price_features(closed_bars(bars, period), period)
+
+
 def _is_impossible() -> Column:
     return F.expr(" OR ".join(f"({fault})" for fault in _FAULTS.values()))
 
@@ -122,7 +126,7 @@ def audit_bars(bars: DataFrame) -> DataFrame:
 
 def is_acceptable_revision() -> Column:
     """A revision may replace a bar only if its close is finite and positive."""
-    return F.coalesce(finite(F.col("close_price")) > 0, F.lit(False))
+    return F.coalesce(finite("close_price") > 0, F.lit(False))
 
 
 def latest_revisions(revisions: DataFrame) -> DataFrame:
@@ -162,5 +166,9 @@ def first_changed_dates(changed_bars: DataFrame) -> DataFrame:
 
 
 def refreshed_features(bars: DataFrame, stale: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    """The feature rows of the ``stale`` symbols from their ``stale_from`` on. Other symbols cost a scan only."""
-    return price_features(bars.join(stale, "symbol"), period).where("trade_date >= stale_from")
+    """The feature rows of the ``stale`` symbols from their ``stale_from`` on, given one clean row per bar.
+
+    Other symbols cost a scan only.
+    """
+    days = bars.where(period.contains("trade_date")).dropna(subset=["close_price"])
+    return with_price_features(days.join(stale, "symbol"), period).where("trade_date >= stale_from")

@@ -67,10 +67,8 @@ class _CardReader(HTMLParser):
         self._scopes = [_Scope()]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _VOID_TAGS:
-            if tag == "br":
-                self.handle_data(" ")
-            return
+        if tag == "br":
+            self.handle_data(" ")
         attributes = dict(reversed(attrs))
         selectors = {tag, f"#{attributes.get('id')}"}
         for name in (attributes.get("class") or "").split():
@@ -92,7 +90,8 @@ class _CardReader(HTMLParser):
         if tag in ("script", "style"):
             open_fields = ()
         in_results = in_results or self._layout.results in selectors
-        self._scopes.append(_Scope(tag, in_results, cards, cards_in_text_block, open_fields))
+        if tag not in _VOID_TAGS:
+            self._scopes.append(_Scope(tag, in_results, cards, cards_in_text_block, open_fields))
 
     def handle_endtag(self, tag: str) -> None:
         """Close the nearest open element of that name, and with it all unclosed ones inside."""
@@ -168,7 +167,7 @@ def clean_web_cards(
     parsed = parse_pages(pages.where(is_within(page_numbers)), layout)
     cards = _explode_cards(cut_page_chain(parsed, ["crawl_id"], F.size("cards") > 0, page_numbers))
     first_links = dedup_by_url(cards.dropna(subset=["url"]), CARD_ORDER)
-    dated = compute_once(first_links, published_at=parse_timestamp(F.col("date_text")))
+    dated = compute_once(first_links, published_at=parse_timestamp("date_text"))
     whole = dated.where(F.col("title").isNotNull() & period.contains("published_at"))
     return dedup_by_title_time(whole, CARD_ORDER).select(
         "symbol", "url", "title", "date_text", "summary", "published_at"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketsignals.functions.stats import NEGLIGIBLE
 from marketsignals.operators.articles import NEWS_DAY
-from marketsignals.operators.rows import compute_once
+from marketsignals.operators.rows import compute_once, small_table
 from marketsignals.sources.scratch import materialize
 
 CLUSTERS = 8
@@ -23,11 +23,17 @@ _MAX_SETTLING_STEPS = 100
 _DECIMALS = 12
 
 
+def _axes(dimensions: int) -> list[str]:
+    return [f"axis_{number}" for number in range(dimensions)]
+
+
 def _distances(centres: np.ndarray) -> Column:
-    """The distances from ``point`` to each centre."""
-    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in centre)})" for centre in centres.tolist())
-    squared = "aggregate(zip_with(point, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)"
-    return F.expr(f"transform(array({listed}), centre -> sqrt({squared}))")
+    """The distances from a point to each centre."""
+    squared = (
+        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_axes(len(centre)), centre, strict=True))
+        for centre in centres.tolist()
+    )
+    return F.array(*(F.expr(f"sqrt({total})") for total in squared))
 
 
 def _assign(points: DataFrame, centres: np.ndarray, name: str = "nearest") -> DataFrame:
@@ -38,11 +44,12 @@ def _assign(points: DataFrame, centres: np.ndarray, name: str = "nearest") -> Da
 
 def _describe(assigned: DataFrame, dimensions: int) -> list[Row]:
     """Per used centre, in order: the size, mean, first member and outermost point of its cluster."""
+    axes = _axes(dimensions)
     clusters = assigned.groupBy("nearest").agg(
         F.count("*").alias("members"),
-        F.expr(f"array({', '.join(f'avg(point[{axis}])' for axis in range(dimensions))}) AS mean"),
+        F.array(*map(F.avg, axes)).alias("mean"),
         F.min(F.struct(*NEWS_DAY)).alias("first"),
-        F.max(F.struct(F.array_min("distances").alias("distance"), "point")).alias("outermost"),
+        F.max(F.struct(F.array_min("distances").alias("distance"), F.array(*axes).alias("point"))).alias("outermost"),
     )
     return sorted(clusters.collect())
 
@@ -75,14 +82,16 @@ def cluster_days(
 
     Clusters are numbered from 1 by falling size, ties going by their first member.
     """
-    point = F.array(*(F.rint(F.col(name) * 10**_DECIMALS) / 10**_DECIMALS for name in features))
-    points = materialize(days.select(*NEWS_DAY, point.alias("point")), "points")
+    axes = _axes(len(features))
+    coordinates = (f"rint({name} * 1e{_DECIMALS}) / 1e{_DECIMALS}" for name in features)
+    points = materialize(days.selectExpr(*NEWS_DAY, *coordinates).toDF(*NEWS_DAY, *axes), "points")
     centres_schema = "cluster int, members bigint, centre array<double>"
     if points.isEmpty():
         no_days = points.selectExpr(*NEWS_DAY, "0 AS cluster", "0D AS distance")
-        return no_days, days.sparkSession.createDataFrame([], centres_schema)
+        return no_days, small_table(days.sparkSession, [], centres_schema)
 
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points.select(array_to_vector("point").alias("features")))
+    vectors = points.select(array_to_vector(F.array(*axes)).alias("features"))
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
     assigned, found = _settle(points, np.array(model.clusterCenters()), clusters)
     by_size = sorted(found, key=lambda cluster: (-cluster.members, cluster.first))
     numbers = [by_size.index(cluster) + 1 for cluster in found]
@@ -92,4 +101,4 @@ def cluster_days(
         F.get(_distances(np.array([cluster.mean for cluster in found])), "nearest").alias("distance"),
     )
     centres = [(number, cluster.members, cluster.mean) for number, cluster in enumerate(by_size, start=1)]
-    return memberships, days.sparkSession.createDataFrame(centres, centres_schema)
+    return memberships, small_table(days.sparkSession, centres, centres_schema)

@@ -77,17 +77,14 @@ def news_bursts(
     """Trading days with at least ``factor`` times the usual news, with the returns on and after them."""
     before = trading_days().rowsBetween(-usual_days, -1)
     has_history = F.row_number().over(trading_days()) > usual_days
-    returns_after = (
-        simple_return(F.col("close_price"), F.lead("close_price", days).over(trading_days())).alias(f"return_after_{days}")
-        for days in days_after
-    )
+    later_closes = {f"return_after_{days}": F.lead("close_price", days).over(trading_days()) for days in days_after}
     days = bars_with_news.select(
         *BAR,
         "article_count",
         F.when(has_history, F.avg("article_count").over(before)).alias("usual_count"),
         "compound_avg",
         _day_return().alias("day_return"),
-        *returns_after,
+        *(simple_return(F.col("close_price"), close).alias(name) for name, close in later_closes.items()),
     )
     count = F.col("article_count")
     return days.where((count >= min_articles) & (count >= factor * F.col("usual_count")))

@@ -50,7 +50,7 @@ def with_published_at(frame: DataFrame, time: str) -> DataFrame:
     data_type = dict(frame.dtypes)[time]
     if data_type == "string":
         stripped = frame.withColumn("published_at", strip_text(time))
-        return compute_once(stripped, published_at=parse_timestamp(F.col("published_at")))
+        return compute_once(stripped, published_at=parse_timestamp("published_at"))
     wall_clock = F.col(time).cast("timestamp_ntz")
     in_utc = F.convert_timezone(None, F.lit("UTC"), wall_clock) if data_type == "timestamp" else wall_clock
     return frame.withColumn("published_at", in_utc)

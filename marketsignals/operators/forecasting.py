@@ -1,6 +1,6 @@
 """Stricter tests of the study's models: true forecasts, monthly refits, ablation and the naive yardstick.
 
-The ``rows`` arguments are ``study_rows`` with the news that the models need.
+The ``rows`` arguments are ``feature_rows`` with the news that the models need.
 """
 
 from __future__ import annotations
@@ -8,16 +8,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketsignals.functions.stats import regression_metrics
 from marketsignals.functions.times import floor_month
-from marketsignals.operators.bars import BAR, trading_days
-from marketsignals.operators.regression import ModelSpec, features_of, fit_ols, predict, regression_metrics
+from marketsignals.operators.bars import trading_days
+from marketsignals.operators.regression import ModelSpec, features_of, fit_and_predict
 from marketsignals.operators.rows import is_complete
-from marketsignals.operators.study import MODELS, fit_models, model_columns
+from marketsignals.operators.splits import split_column
+from marketsignals.operators.study import MODELS
 from marketsignals.settings import DEFAULT_STUDY, STUDY_PERIOD, Period, StudySettings
-from marketsignals.sources.scratch import materialize
 
 WITH_AND_WITHOUT_NEWS = (MODELS["ema"], MODELS["compound_ema"])
 MIN_BACKTEST_ROWS = 40
@@ -28,12 +29,12 @@ _ALL_FEATURES = "all features"
 def naive_forecast_metrics(features: DataFrame, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
     """Per symbol and period, the errors of predicting every close by the one before it."""
     period = F.when(settings.fit.contains("trade_date"), "fit").when(settings.holdout.contains("trade_date"), "holdout")
-    metrics = regression_metrics(F.col("close_price"), F.col("close_lag_1"))
+    metrics = regression_metrics("close_price", "close_lag_1")
     return (
         features.withColumn("period", period)
         .dropna(subset=["close_lag_1", "period"])
         .groupBy("symbol", "period")
-        .agg(F.count("*").alias("scored_rows"), *(metrics[name].alias(name) for name in ("mae", "mse", "rmse", "r2")))
+        .agg(F.count("*").alias("scored_rows"), *(metrics[name] for name in ("mae", "mse", "rmse", "r2")))
     )
 
 
@@ -43,16 +44,20 @@ def with_next_bar(features: DataFrame) -> DataFrame:
     return features.withColumns({name: F.lead(column).over(trading_days()) for name, column in ahead.items()})
 
 
+def target_split(settings: StudySettings) -> Column:
+    """``train`` or ``holdout`` by the period of ``target_date``, so that no holdout close leaks into training."""
+    in_fit, in_holdout = settings.fit.contains("target_date"), settings.holdout.contains("target_date")
+    return F.when(in_fit, "train").when(in_holdout, "holdout")
+
+
 def next_day_forecast(
     rows: DataFrame, specs: Sequence[ModelSpec] = WITH_AND_WITHOUT_NEWS, settings: StudySettings = DEFAULT_STUDY
 ) -> DataFrame:
     """Forecast each holdout close from the trading day before, by models that saw only the fit period."""
-    features = features_of(specs)
-    examples = with_next_bar(rows.select(*BAR, "close_price", *features)).where(is_complete([*features, "next_close"]))
-    examples = materialize(examples, "examples").withColumn("sample", F.lit("fit"))
-    specs = [replace(spec, sample="fit") for spec in specs]
-    models = fit_ols(examples, specs, {"fit": settings.fit.contains("target_date")}, "next_close")
-    return predict(examples.where(settings.holdout.contains("target_date")), models, features).selectExpr(
+    complete = with_next_bar(rows).where(is_complete([*features_of(specs), "next_close"]))
+    examples = complete.withColumn(split_column("next_day"), target_split(settings))
+    specs = [replace(spec, sample="next_day") for spec in specs]
+    return fit_and_predict(examples, specs, "next_close", keep=["target_date", "close_price"]).selectExpr(
         "symbol",
         "model",
         "target_date",
@@ -69,30 +74,29 @@ def walk_forward_backtest(
     min_rows: int = MIN_BACKTEST_ROWS,
 ) -> DataFrame:
     """Each month's errors, under models refitted on all of the symbol's complete rows before that month."""
-    features = features_of(specs)
-    usable = materialize(rows.select(*BAR, "close_price", *features).where(is_complete(features)), "examples")
-    usable = usable.withColumn("month_start", floor_month("trade_date"))
-    samples = {str(month): F.col("trade_date") < month for month in period.months}
-    refits = [replace(spec, sample=month) for spec in specs for month in samples]
-    models = fit_ols(usable, refits, samples, "close_price", min_rows)
-    predictions = predict(usable.withColumn("sample", F.col("month_start").cast("string")), models, features)
-    metrics = regression_metrics(F.col("close_price"), F.col("prediction"))
+    splits, refits = {}, []
+    for month in period.months:
+        sample = f"{month:%Y_%m}"
+        split = f"CASE WHEN month_start < DATE '{month}' THEN 'train' WHEN month_start = DATE '{month}' THEN 'test' END"
+        splits[split_column(sample)] = F.expr(split)
+        refits += [replace(spec, sample=sample) for spec in specs]
+    usable = rows.where(is_complete(features_of(specs))).withColumn("month_start", floor_month("trade_date"))
+    predictions = fit_and_predict(usable.withColumns(splits), refits, "close_price", ["month_start"], min_rows)
+    metrics = regression_metrics("close_price", "prediction")
     return predictions.groupBy("symbol", "model", "month_start", "train_rows").agg(
-        F.count("*").alias("scored_rows"), metrics["mae"].alias("mae"), metrics["mse"].alias("mse")
+        F.count("*").alias("scored_rows"), metrics["mae"], metrics["mse"]
     )
 
 
 def feature_ablation(rows: DataFrame, spec: ModelSpec = MODELS["compound_ema"]) -> DataFrame:
-    """Per symbol and feature of a study model, its holdout MSE with and without that feature."""
+    """Per symbol and feature of a study model, its holdout MSE on ``study_rows`` with and without the feature."""
     variants = [replace(spec, name=_ALL_FEATURES)] + [
         replace(spec, name=left_out, features=tuple(name for name in spec.features if name != left_out))
         for left_out in spec.features
     ]
-    rows = materialize(model_columns(rows, [spec]), "study-rows")
-    holdout = rows.where(F.col(f"split_{spec.sample}") == "holdout").withColumn("sample", F.lit(spec.sample))
-    predictions = predict(holdout, fit_models(rows, variants), spec.features)
-    mse = regression_metrics(F.col("close_price"), F.col("prediction"))["mse"]
-    errors = predictions.groupBy("symbol", F.col("model").alias("feature")).agg(mse.alias("mse_without"))
+    holdout = fit_and_predict(rows, variants, "close_price").where("split = 'holdout'")
+    mse = regression_metrics("close_price", "prediction")["mse"]
+    errors = holdout.groupBy("symbol", "model").agg(mse).toDF("symbol", "feature", "mse_without")
     is_full = F.col("feature") == _ALL_FEATURES
     full_mse = F.max(F.when(is_full, F.col("mse_without"))).over(Window.partitionBy("symbol"))
     return errors.select("symbol", "feature", full_mse.alias("full_mse"), "mse_without").where(~is_full)

@@ -1,19 +1,15 @@
-"""Each symbol's latent news themes: an exact truncated SVD of its uncentred TF-IDF matrix.
-
-However much news a symbol has, its matrix has one row per calendar day and one column per vocabulary
-term. Spark reduces the articles to that matrix, and each symbol's is decomposed in one task.
-"""
+"""Each symbol's latent news themes: an exact truncated SVD of its uncentred TF-IDF matrix."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame
 
-from marketsignals.operators.articles import NEWS_DAY
-from marketsignals.operators.skew import spread
+from marketsignals.operators.matrices import unit_rows
+from marketsignals.operators.tfidf import SymbolMatrices, SymbolMatrix
 
 COMPONENTS = 10
 MIN_SINGULAR_VALUE = 1e-6
@@ -21,17 +17,19 @@ _SIGN_TIE = 1e-9
 
 
 def feature_names(components: int = COMPONENTS) -> list[str]:
+    """The columns that hold a day's coordinates on the themes."""
     return [f"tfidf_feature_{number}" for number in range(1, components + 1)]
 
 
 def features_schema(components: int) -> str:
-    return f"symbol string, news_date date, {', '.join(f'{name} double' for name in feature_names(components))}"
+    """The ``feature_names`` with their types."""
+    return ", ".join(f"{name} double" for name in feature_names(components))
 
 
 def leading_eigenvectors(gram: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The largest eigenvalues of a symmetric matrix, falling, and their vectors as columns."""
     values, vectors = np.linalg.eigh(gram)
-    return values[::-1][:count], vectors[:, ::-1][:, :count]
+    return values[::-1][:count], np.ascontiguousarray(vectors[:, ::-1][:, :count])
 
 
 def with_fixed_signs(axes: np.ndarray) -> np.ndarray:
@@ -42,36 +40,19 @@ def with_fixed_signs(axes: np.ndarray) -> np.ndarray:
     return axes * np.sign(axes[decisive, np.arange(axes.shape[1])])
 
 
-def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Scale each non-zero row to Euclidean length 1."""
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
-
 def projected_columns(matrix: np.ndarray, axes: np.ndarray, components: int) -> dict[str, np.ndarray]:
     """The rows' coordinates on the axes as feature columns, with zeros for absent components."""
-    projected = np.pad(matrix @ axes, ((0, 0), (0, components - axes.shape[1])))
-    return dict(zip(feature_names(components), projected.T, strict=True))
-
+    projected = np.zeros((components, len(matrix)))
+    projected[: axes.shape[1]] = (matrix @ axes).T
+    return dict(zip(feature_names(components), projected, strict=True))
 
-class _Decomposition(NamedTuple):
-    days: pa.Array
-    terms: pa.ChunkedArray
-    weights: np.ndarray
-    singular_values: np.ndarray
-    axes: np.ndarray
 
+def _decompose(weights: np.ndarray, components: int) -> tuple[np.ndarray, np.ndarray]:
+    """The leading singular values, and the right singular vectors as columns.
 
-def _decompose(postings: pa.Table, components: int) -> _Decomposition:
-    postings = postings.sort_by("term")
-    documents = postings["documents"].combine_chunks()
-    days, term_no = documents.flatten().dictionary_encode(), documents.value_parent_indices().to_numpy()
-    counts = np.zeros((len(days.dictionary), postings.num_rows))
-    counts[days.indices.to_numpy(), term_no] = postings["counts"].combine_chunks().flatten().to_numpy()
-    weights = unit_rows(counts * postings["idf"].to_numpy())
-
-    # Decompose the smaller Gram matrix, and measure the singular values on the weights themselves:
-    # square roots of eigenvalues could not tell a tiny singular value from none.
+    The smaller Gram matrix gives the vectors. The values are measured on the weights themselves, since
+    square roots of eigenvalues could not tell a tiny singular value from none.
+    """
     if weights.shape[0] < weights.shape[1]:
         axes = weights.T @ leading_eigenvectors(weights @ weights.T, components)[1]
         singular_values = np.linalg.norm(axes, axis=0)
@@ -79,46 +60,39 @@ def _decompose(postings: pa.Table, components: int) -> _Decomposition:
         axes = leading_eigenvectors(weights.T @ weights, components)[1]
         singular_values = np.linalg.norm(weights @ axes, axis=0)
     present = singular_values >= MIN_SINGULAR_VALUE
-    axes = with_fixed_signs(unit_rows(axes[:, present].T).T)
-    return _Decomposition(days.dictionary, postings["term"], weights, singular_values[present], axes)
-
-
-def _matrices(postings: DataFrame) -> GroupedData:
-    return spread(postings.select("symbol", "term", "idf", "documents", "counts"), "symbol").groupBy("symbol")
-
+    return singular_values[present], with_fixed_signs(unit_rows(axes[:, present].T).T)
 
-def term_loadings(postings: DataFrame, components: int = COMPONENTS) -> DataFrame:
-    """Per symbol, component and term of ``vocabulary_postings``: the loading and the singular value."""
 
-    def loadings(table: pa.Table) -> pa.Table:
-        found = _decompose(table, components)
-        term_no, component = np.indices(found.axes.shape, dtype=np.int32).reshape(2, -1)
-        return pa.table(
-            {
-                "symbol": pa.repeat(table["symbol"][0], found.axes.size),
-                "component": component + 1,
-                "term": found.terms.take(term_no),
-                "loading": found.axes[term_no, component],
-                "singular_value": found.singular_values[component],
-            }
-        )
+def term_loadings(matrices: SymbolMatrices, components: int = COMPONENTS) -> DataFrame:
+    """Per symbol, component and vocabulary term: the term's loading and the component's singular value."""
 
-    schema = "symbol string, component int, term string, loading double, singular_value double"
-    return _matrices(postings).applyInArrow(loadings, schema)
+    def loadings(matrix: SymbolMatrix) -> Mapping[str, ArrayLike]:
+        singular_values, axes = _decompose(matrix.weights, components)
+        term, component = np.indices(axes.shape, dtype=np.int32).reshape(2, -1)
+        return {
+            "component": component + 1,
+            "term": matrix.terms.take(term),
+            "loading": axes[term, component],
+            "singular_value": singular_values[component],
+        }
 
+    return matrices.describe(loadings, "component int, term string, loading double, singular_value double")
 
-def latent_components(postings: DataFrame, components: int = COMPONENTS) -> DataFrame:
-    """The coordinates on its symbol's themes of every day that has a vocabulary term."""
 
-    def project(table: pa.Table) -> pa.Table:
-        found = _decompose(table, components)
-        keys = {"symbol": pa.repeat(table["symbol"][0], len(found.days)), "news_date": found.days}
-        return pa.table(keys | projected_columns(found.weights, found.axes, components))
+def daily_text_features(matrices: SymbolMatrices, components: int = COMPONENTS) -> DataFrame:
+    """Per symbol and news day: its articles, those of the news day before, and its coordinates on the themes.
 
-    return _matrices(postings).applyInArrow(project, features_schema(components))
+    A day without vocabulary terms gets zeros, as do components beyond the rank of the symbol's matrix.
+    """
 
+    def features(matrix: SymbolMatrix) -> Mapping[str, ArrayLike]:
+        weights = matrix.weights
+        return {
+            "news_date": matrix.news_dates,
+            "article_count": matrix.article_counts,
+            "article_count_lag_1": np.append(0, matrix.article_counts[:-1]),
+            **projected_columns(weights, _decompose(weights, components)[1], components),
+        }
 
-def with_text_features(daily: DataFrame, postings: DataFrame, components: int = COMPONENTS) -> DataFrame:
-    """Add the ``latent_components`` to a table of news days. A day without vocabulary terms gets zeros."""
-    joined = daily.join(latent_components(postings, components), list(NEWS_DAY), "left")
-    return joined.fillna(0.0, subset=feature_names(components))
+    counts = "article_count bigint, article_count_lag_1 bigint"
+    return matrices.describe(features, f"news_date date, {counts}, {features_schema(components)}")

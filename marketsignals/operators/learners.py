@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, IndexToString, Normalizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, Normalizer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsignals.functions.text import content_words, sql_string, words_and_pairs
+from marketsignals.functions.text import spaced_words
+from marketsignals.operators.articles import NEWS_DAY
 from marketsignals.operators.bars import BAR
 from marketsignals.operators.pooled import SIGNALS, TARGET
-from marketsignals.operators.terms import passage_terms, term_occurrences
+from marketsignals.operators.skew import spread
+from marketsignals.operators.terms import Documents, count_vectors, frequent_terms
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 
 TONES = (-1, 0, 1)
 DIRECTION_VOCABULARY_SIZE = 1_000
+TONE_VOCABULARY_SIZE = 20_000
 
 
 def fit_boosted_trees(train: DataFrame, trees: int = 10, depth: int = 3, seed: int = 42) -> PipelineModel:
     """Gradient-boosted trees for the next return. Returns are mostly noise, so the trees are few and shallow."""
-    booster = GBTRegressor(labelCol=TARGET, maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=20, seed=seed)
+    booster = GBTRegressor(
+        labelCol=TARGET, maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=20, seed=seed
+    )
     return Pipeline(stages=[VectorAssembler(inputCols=list(SIGNALS), outputCol="features"), booster]).fit(train)
 
 
@@ -33,67 +36,58 @@ def predict_returns(examples: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(examples).select(*BAR, "split", TARGET, F.col("prediction").alias("predicted_return"))
 
 
-def passages_with_direction(passages: DataFrame, examples: DataFrame) -> DataFrame:
-    """The news passages of the days that have a return example, with its ``split`` and ``went_up``."""
-    outcomes = examples.select(*BAR, "split", (F.col(TARGET) > 0).alias("went_up"))
-    return passages.withColumnRenamed("news_date", "trade_date").join(outcomes, list(BAR))
-
+def model_vocabulary(train: Documents, size: int) -> list[str]:
+    """The most frequent terms. Without any, one that never occurs leaves a model of the base rate."""
+    return [entry.term for entry in frequent_terms(train, size)] or [""]
 
-def direction_vocabulary(passages: DataFrame, size: int = DIRECTION_VOCABULARY_SIZE) -> list[str]:
-    """The most frequent terms of the train days."""
-    counts = term_occurrences(passages.where(F.col("split") == "train")).groupBy("term").count()
-    return [row.term for row in counts.orderBy(F.desc("count"), "term").limit(size).collect()]
 
-
-def direction_examples(passages: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """One row per day with the vocabulary ``terms`` it holds, which bounds the row however crowded the day."""
-    known = F.expr(f"array_distinct(filter(terms, term -> term IN ({', '.join(map(sql_string, vocabulary))})))")
-    return (
-        passages.withColumn("terms", passage_terms())
-        .select(*BAR, "split", "went_up", known.alias("terms"))
-        .groupBy(*BAR, "split", "went_up")
-        .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("terms"))
-    )
+def direction_examples(days: Documents, examples: DataFrame) -> Documents:
+    """The daily documents that have a return example, with its ``split`` and whether the price ``went_up``."""
+    outcomes = examples.selectExpr("symbol", "trade_date AS news_date", "split", f"{TARGET} > 0 AS went_up")
+    return days.transform(lambda table: table.join(outcomes, list(NEWS_DAY)))
 
 
-def fit_direction_model(train: DataFrame, vocabulary: Sequence[str], penalty: float = 0.3) -> PipelineModel:
-    """Ridge logistic regression on which terms occur, scaled so that a heavy news day counts like any other."""
+def fit_direction_model(train: DataFrame, penalty: float = 0.3) -> PipelineModel:
+    """Ridge logistic regression on term vectors, scaled so that a heavy news day counts like any other."""
     stages = [
-        CountVectorizerModel.from_vocabulary(list(vocabulary), inputCol="terms", outputCol="present"),
-        Normalizer(inputCol="present", outputCol="features"),
-        LogisticRegression(family="binomial", regParam=penalty, maxIter=20, tol=1e-4),
+        Normalizer(inputCol="features", outputCol="scaled"),
+        LogisticRegression(featuresCol="scaled", family="binomial", regParam=penalty, maxIter=20, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(train.withColumn("label", F.col("went_up").cast("double")))
 
 
-def predict_direction(examples: DataFrame, model: PipelineModel) -> DataFrame:
+def predict_direction(vectors: DataFrame, model: PipelineModel) -> DataFrame:
     """Each day's outcome and ``up_probability``."""
     up_probability = (1 - vector_to_array(F.col("probability"))[0]).alias("up_probability")
-    return model.transform(examples).select(*BAR, "split", "went_up", up_probability)
+    predicted = model.transform(vectors).withColumnRenamed("news_date", "trade_date")
+    return predicted.select(*BAR, "split", "went_up", up_probability)
 
 
-def tone_examples(articles: DataFrame, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
-    """Each article once, with its ``terms``. Labelled ones are ``train`` until the fit period ends, then ``holdout``."""
+def tone_examples(articles: DataFrame, settings: StudySettings = DEFAULT_STUDY) -> Documents:
+    """Every delivery as a document. Labelled ones are ``train`` until the fit period ends, then ``holdout``.
+
+    Stop words stay in, since pairs such as 'not good' carry the tone.
+    """
     if_labelled = F.when(F.col("news_date") < settings.fit.end, "train").otherwise("holdout")
     split = F.when(F.col("tone_label").isin(*TONES), if_labelled).otherwise("unlabelled")
-    distinct = articles.select("article_id", split.alias("split"), "tone_label", "text_for_nlp").distinct()
-    # Stop words stay in, since pairs such as 'not good' carry the tone.
-    worded = distinct.withColumn("words", content_words("text_for_nlp"))
-    return worded.select("article_id", "split", "tone_label", words_and_pairs("words").alias("terms"))
+    rows = spread(articles).select(
+        "article_id", split.alias("split"), "tone_label", spaced_words("text_for_nlp").alias("text")
+    )
+    return Documents(rows, ["article_id"])
 
 
-def fit_tone_model(train: DataFrame, hashed_features: int = 1 << 17) -> PipelineModel:
-    """Multinomial naive Bayes on hashed words and pairs: one pass, and a model of fixed size."""
-    labels = StringIndexer(inputCol="tone_label", outputCol="label").fit(train)
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_features, binary=True),
-        NaiveBayes(),
-        IndexToString(inputCol="prediction", outputCol="predicted_tone", labels=labels.labelsArray[0]),
-    ]
-    return Pipeline(stages=stages).fit(labels.transform(train))
+def fit_tone_model(train: Documents, vocabulary: list[str]) -> PipelineModel:
+    """Multinomial naive Bayes on which terms occur: one pass, and a model of fixed size."""
+    labels = sorted(map(str, train.rows.agg(F.collect_set("tone_label")).first()[0]))
+    numbering = StringIndexerModel.from_labels(labels, inputCol="tone_label", outputCol="label")
+    stages = [NaiveBayes(), IndexToString(inputCol="prediction", outputCol="predicted_tone", labels=labels)]
+    return Pipeline(stages=stages).fit(numbering.transform(count_vectors(train, vocabulary, binary=True)))
 
 
-def predict_tone(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Each article's ``predicted_tone``; neutral everywhere without a model."""
-    predicted = model.transform(examples) if model else examples.withColumn("predicted_tone", F.lit(0))
-    return predicted.select("article_id", "split", "tone_label", F.col("predicted_tone").cast("int"))
+def predict_tone(examples: Documents, vocabulary: list[str], model: PipelineModel | None) -> DataFrame:
+    """Each article once, with its ``predicted_tone``; neutral everywhere without a model."""
+    if model is None:
+        predicted = examples.rows.withColumn("predicted_tone", F.lit(0))
+    else:
+        predicted = model.transform(count_vectors(examples, vocabulary, binary=True))
+    return predicted.select("article_id", "split", "tone_label", F.col("predicted_tone").cast("int")).distinct()

@@ -6,14 +6,12 @@ Tasks sum their share of it, and nothing larger than that sum is ever collected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketsignals.operators.articles import NEWS_DAY
 from marketsignals.operators.latent import (
@@ -22,15 +20,14 @@ from marketsignals.operators.latent import (
     features_schema,
     leading_eigenvectors,
     projected_columns,
-    unit_rows,
     with_fixed_signs,
 )
-from marketsignals.operators.matrices import summed_matrix
-from marketsignals.operators.terms import passage_terms, term_occurrences
+from marketsignals.operators.matrices import dense_rows, summed_matrix, to_lists, unit_rows
+from marketsignals.operators.terms import Documents, count_vectors, frequent_terms
 from marketsignals.operators.tfidf import VOCABULARY_SIZE, smooth_idf
 from marketsignals.sources.scratch import materialize
 
-MAX_VOCABULARY_SIZE = 2_000
+MAX_EXACT_TERMS = 2_000
 
 
 @dataclass(frozen=True)
@@ -43,67 +40,47 @@ class MarketThemes:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per term, with its ``idf`` and its ``loadings`` on the themes."""
-        columns = {
-            "term": pa.array(self.terms, pa.string()),
-            "idf": self.idf,
-            "loadings": pa.array(self.axes.tolist(), pa.list_(pa.float64())),
-        }
+        columns = {"term": pa.array(self.terms, pa.string()), "idf": self.idf, "loadings": to_lists(self.axes)}
         return spark.createDataFrame(pa.table(columns))
 
 
-def count_vectors(passages: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """One sparse vector per news day: positions in ``terms`` and counts, a position repeating per passage."""
-    if not terms:
-        days = passages.select(*NEWS_DAY).distinct()
-        return days.selectExpr("*", "CAST(array() AS array<int>) AS indices", "CAST(array() AS array<double>) AS values")
-    counter = CountVectorizerModel.from_vocabulary(list(terms), inputCol="terms", outputCol="vector")
-    counted = counter.transform(passages.select(*NEWS_DAY, passage_terms().alias("terms")))
-    vectors = F.collect_list(F.unwrap_udt("vector"))
-    return counted.groupBy(*NEWS_DAY).agg(*(F.flatten(vectors[part]).alias(part) for part in ("indices", "values")))
-
-
 def _weights(vectors: pa.RecordBatch, idf: np.ndarray) -> np.ndarray:
-    indices, counts = vectors["indices"], np.zeros((vectors.num_rows, len(idf)))
-    cells = (indices.value_parent_indices().to_numpy(), indices.flatten().to_numpy())
-    np.add.at(counts, cells, vectors["values"].flatten().to_numpy())
-    return unit_rows(counts * idf)
-
+    return unit_rows(dense_rows(vectors["features"], len(idf)) * idf)
 
-def _fit_themes(vectors: DataFrame, terms: list[str], components: int) -> MarketThemes:
-    frequencies = vectors.select(F.explode(F.array_distinct("indices")).alias("index")).groupBy("index").count()
-    by_index = sorted(frequencies.select("index", smooth_idf(F.lit(vectors.count()), F.col("count"))).collect())
-    idf = np.array([value for _, value in by_index], dtype=float)
 
+def _leading_axes(vectors: DataFrame, idf: np.ndarray, components: int) -> np.ndarray:
     def gram(batch: pa.RecordBatch) -> np.ndarray:
         weights = _weights(batch, idf)
         return weights.T @ weights
 
-    total = summed_matrix(vectors.select("indices", "values"), gram, (len(terms), len(terms)))
+    total = summed_matrix(vectors.select("features"), gram, (len(idf), len(idf)))
     energies, axes = leading_eigenvectors(total, components)
-    return MarketThemes(terms, idf, with_fixed_signs(axes[:, energies >= MIN_SINGULAR_VALUE**2]))
+    # Rounding leaves an absent theme some energy, in proportion to that of the first.
+    noise = energies.max(initial=0) * len(idf) * np.finfo(float).eps
+    return with_fixed_signs(axes[:, energies >= max(MIN_SINGULAR_VALUE**2, noise)])
 
 
 def project(vectors: DataFrame, themes: MarketThemes, components: int = COMPONENTS) -> DataFrame:
-    """The theme coordinates of ``count_vectors`` over ``themes.terms``."""
-    idf, axes = themes.idf, themes.axes
+    """The theme coordinates of news days, given as ``count_vectors`` over ``themes.terms``."""
 
     def coordinates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = {name: batch[name] for name in NEWS_DAY}
-            yield pa.record_batch(keys | projected_columns(_weights(batch, idf), axes, components))
+            yield pa.record_batch(keys | projected_columns(_weights(batch, themes.idf), themes.axes, components))
 
-    return vectors.mapInArrow(coordinates, features_schema(components))
+    return vectors.mapInArrow(coordinates, f"symbol string, news_date date, {features_schema(components)}")
 
 
 def fit_market_themes(
-    passages: DataFrame, size: int = VOCABULARY_SIZE, components: int = COMPONENTS
+    documents: Documents, size: int = VOCABULARY_SIZE, components: int = COMPONENTS
 ) -> tuple[MarketThemes, DataFrame]:
     """Learn themes over the ``size`` most frequent terms, and give every news day's coordinates on them."""
-    if size > MAX_VOCABULARY_SIZE:
-        raise ValueError(f"an exact decomposition takes at most {MAX_VOCABULARY_SIZE} terms; see wide_themes")
-    passages = materialize(passages, "passages")
-    frequent = term_occurrences(passages).groupBy("term").count().orderBy(F.desc("count"), "term").limit(size)
-    terms = sorted(row.term for row in frequent.collect())
-    vectors = materialize(count_vectors(passages, terms), "count-vectors")
-    themes = _fit_themes(vectors, terms, components)
+    if size > MAX_EXACT_TERMS:
+        raise ValueError(f"an exact decomposition takes at most {MAX_EXACT_TERMS:,} terms; see wide_themes")
+    documents = documents.stored()
+    vocabulary = frequent_terms(documents, size)
+    terms = [entry.term for entry in vocabulary]
+    vectors = materialize(count_vectors(documents, terms), "count-vectors")
+    idf = smooth_idf(vectors.count(), np.array([entry.document_count for entry in vocabulary]))
+    themes = MarketThemes(terms, idf, _leading_axes(vectors, idf, components))
     return themes, project(vectors, themes, components)

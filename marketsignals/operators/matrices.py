@@ -21,6 +21,37 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
 
+def ragged_lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
+    """A column of lists that take the given numbers of ``values`` in turn."""
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+
+
+def sparse_vectors(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> pa.Array:
+    """The rows of a sparse matrix as a column of MLlib vectors."""
+    order, lengths = np.argsort(rows * shape[1] + columns), np.bincount(rows, minlength=shape[0])
+    parts = {
+        "type": np.zeros(shape[0], np.int8),
+        "size": np.full(shape[0], shape[1], np.int32),
+        "indices": ragged_lists(lengths, columns[order].astype(np.int32)),
+        "values": ragged_lists(lengths, values[order].astype(float)),
+    }
+    return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+
+
+def dense_rows(vectors: pa.StructArray, width: int) -> np.ndarray:
+    """A column of ``sparse_vectors`` as the rows of a matrix."""
+    indices, values = vectors.field("indices"), vectors.field("values")
+    matrix = np.zeros((len(vectors), width))
+    matrix[indices.value_parent_indices().to_numpy(), indices.flatten().to_numpy()] = values.flatten().to_numpy()
+    return matrix
+
+
+def unit_rows(matrix: np.ndarray) -> np.ndarray:
+    """Scale each non-zero row to Euclidean length 1."""
+    lengths = np.sqrt(np.vecdot(matrix, matrix))[:, None]
+    return matrix / np.where(lengths > 0, lengths, 1)
+
+
 def summed_matrix(
     rows: DataFrame, of_batch: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, int]
 ) -> np.ndarray:

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsignals.operators.articles import NEWS_DAY, daily_article_count, lag_news
+from marketsignals.operators.articles import NEWS_DAY, daily_article_count, dated_articles, lag_news
 from marketsignals.operators.bars import BAR
-from marketsignals.operators.latent import with_text_features
+from marketsignals.operators.latent import daily_text_features, feature_names
 from marketsignals.operators.sentiment import Scorer, daily_sentiment, summarize_days
-from marketsignals.operators.tfidf import vocabulary_postings
+from marketsignals.operators.tfidf import SymbolMatrices
 from marketsignals.settings import STUDY_PERIOD, Period
 
 _MARKET_NAMES = {
@@ -25,11 +25,15 @@ _MARKET_NAMES = {
 
 
 def daily_news_features(
-    articles: DataFrame, scorers: Sequence[Scorer] = (), stop_words: Sequence[str] | None = None
+    news: DataFrame, scorers: Sequence[Scorer] = (), stop_words: Sequence[str] | None = None
 ) -> DataFrame:
     """Per symbol and news day: article counts, each scorer's summary and, given stop words, latent features."""
-    daily = daily_sentiment(articles, scorers) if scorers else lag_news(daily_article_count(articles), ["article_count"])
-    return daily if stop_words is None else with_text_features(daily, vocabulary_postings(articles, stop_words))
+    articles = dated_articles(news)
+    themes = None if stop_words is None else daily_text_features(SymbolMatrices(news, stop_words))
+    if not scorers:
+        return lag_news(daily_article_count(articles), ["article_count"]) if themes is None else themes
+    tone = daily_sentiment(articles, scorers)
+    return tone if themes is None else tone.join(themes.select(*NEWS_DAY, *feature_names()), list(NEWS_DAY))
 
 
 def attach_news(bars: DataFrame, daily: DataFrame) -> DataFrame:

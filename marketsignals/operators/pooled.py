@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.functions.prices import simple_return
-from marketsignals.functions.stats import explained_share
+from marketsignals.functions.stats import explained_share, regression_metrics
 from marketsignals.operators.bars import BAR
-from marketsignals.operators.forecasting import with_next_bar
+from marketsignals.operators.forecasting import target_split, with_next_bar
 from marketsignals.operators.news_joins import attach_news
-from marketsignals.operators.regression import regression_metrics
-from marketsignals.operators.rows import is_complete
+from marketsignals.operators.rows import is_complete, small_table
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.scratch import materialize
 
@@ -31,21 +30,22 @@ SIGNALS = (*PRICE_SIGNALS, *NEWS_SIGNALS)
 POOLED_MODELS = {"price": PRICE_SIGNALS, "price_news": SIGNALS}
 PENALTIES = (0.001, 0.01, 0.05)
 
-_CLOSE_RELATIVE_TO = {"return_1": "close_lag_1", "return_5": "close_lag_5", "ema_gap_10": "ema_10", "ema_gap_20": "ema_20"}
+_CLOSE_RELATIVE_TO = {
+    "return_1": "close_lag_1",
+    "return_5": "close_lag_5",
+    "ema_gap_10": "ema_10",
+    "ema_gap_20": "ema_20",
+}
 _NOISE = 1e-12
 _MAX_SWEEPS = 100_000
 
 
 def return_examples(features: DataFrame, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
-    """Scale-free ``PRICE_SIGNALS`` of each trading day and the next day's return, where all prices are positive.
-
-    An example belongs to the period of its target, so no holdout close leaks into training.
-    """
+    """Scale-free ``PRICE_SIGNALS`` of each trading day and the next day's return, where all prices are positive."""
     close = F.col("close_price")
-    split = F.when(settings.fit.contains("target_date"), "train").when(settings.holdout.contains("target_date"), "holdout")
     examples = with_next_bar(features).select(
         *BAR,
-        split.alias("split"),
+        target_split(settings).alias("split"),
         simple_return(close, F.col("next_close")).alias(TARGET),
         *(simple_return(F.col(base), close).alias(name) for name, base in _CLOSE_RELATIVE_TO.items()),
         F.try_divide("high_low_range", close).alias("range_share"),
@@ -132,21 +132,22 @@ def score_pooled_models(examples: DataFrame, fitted: Mapping[str, Mapping[str, f
         terms = (F.col(term) * value for term, value in coefficients.items() if term != "intercept")
         entries += [F.lit(name), sum(terms, F.lit(coefficients["intercept"]))]
     by_model = F.explode(F.create_map(*entries).cast("map<string,double>")).alias("model", "prediction")
-    actual, predicted = F.col(TARGET), F.col("prediction")
-    metrics = regression_metrics(actual, predicted)
+    metrics = regression_metrics(TARGET, "prediction")
     return (
         examples.select("split", TARGET, by_model)
         .groupBy("model", "split")
         .agg(
             F.count("*").alias("scored_rows"),
-            metrics["mae"].alias("mae"),
-            metrics["mse"].alias("mse"),
-            explained_share(actual, predicted).alias("r2"),
+            metrics["mae"],
+            metrics["mse"],
+            explained_share(TARGET, "prediction").alias("r2"),
         )
     )
 
 
-def lasso_path(examples: DataFrame, features: Sequence[str] = SIGNALS, penalties: Sequence[float] = PENALTIES) -> DataFrame:
+def lasso_path(
+    examples: DataFrame, features: Sequence[str] = SIGNALS, penalties: Sequence[float] = PENALTIES
+) -> DataFrame:
     """Each feature's standardised coefficient on the train examples, under each penalty."""
     train = materialize(examples.where(F.col("split") == "train").select(*features, TARGET), "examples")
     moments = column_moments(train, train.columns)
@@ -155,4 +156,5 @@ def lasso_path(examples: DataFrame, features: Sequence[str] = SIGNALS, penalties
         for number, penalty in enumerate(penalties if moments else (), start=1)
         for feature, coefficient in solve_lasso(moments, features, penalty).items()
     ]
-    return examples.sparkSession.createDataFrame(rows, "penalty_no int, feature string, penalty double, coefficient double")
+    schema = "penalty_no int, feature string, penalty double, coefficient double"
+    return small_table(examples.sparkSession, rows, schema)

@@ -1,21 +1,25 @@
-"""Least squares for very many small samples, with prediction and scoring as plain Spark expressions.
+"""Least squares for very many small samples: one fit per symbol and model.
 
 All fits have an intercept, no scaling and no penalty. Dependent features get the coefficients of
 least norm, the intercept excluded, so a feature that is constant in training gets 0.
+
+The input has one row per symbol and day, so the calendar bounds a symbol's group. It is shuffled
+once, however many models it serves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsignals.functions.stats import r_squared
-from marketsignals.operators.skew import spread
+from marketsignals.operators.splits import split_column
 from marketsignals.sources.tables import require_columns
 
 MODEL_SCHEMA = (
@@ -38,7 +42,11 @@ _NOISE_FLOOR = 1e-13
 
 @dataclass(frozen=True)
 class ModelSpec:
-    """A model to fit for every symbol: its name, its feature columns, and the name of its training sample."""
+    """A model to fit for every symbol.
+
+    The column ``split_<sample>`` says what a row is to it: ``train``, any other label for a row to predict,
+    or null for a row to skip. The ``features`` of a row that is not skipped must not be null.
+    """
 
     name: str
     features: tuple[str, ...]
@@ -57,7 +65,8 @@ def least_squares(features: np.ndarray, target: np.ndarray) -> tuple[float, np.n
     Normal equations would square the condition number and blur weak directions with absent ones.
     """
     # Subtracting the first row before the mean makes a constant column exactly zero.
-    centred, centred_target = (shifted - shifted.mean(axis=0) for shifted in (features - features[0], target - target[0]))
+    shifted = features - features[0], target - target[0]
+    centred, centred_target = (values - values.mean(axis=0) for values in shifted)
     noise, variation = _NOISE_FLOOR * np.linalg.norm(features), np.linalg.norm(centred)
     coefficients, varies = np.zeros(features.shape[1]), centred.any(axis=0)
     if variation > noise:
@@ -65,45 +74,91 @@ def least_squares(features: np.ndarray, target: np.ndarray) -> tuple[float, np.n
     return float(target.mean() - features.mean(axis=0) @ coefficients), coefficients
 
 
-def fit_ols(
-    rows: DataFrame, specs: Sequence[ModelSpec], samples: Mapping[str, Column], target: str, min_rows: int = 0
-) -> DataFrame:
+class _Fit(NamedTuple):
+    """One symbol's fitted model, and its predictions for the rows at ``scored``, whose labels are ``splits``."""
+
+    spec: ModelSpec
+    train_rows: int
+    intercept: float
+    slopes: np.ndarray
+    scored: np.ndarray
+    splits: pa.Array
+    predictions: np.ndarray
+
+
+def _fit_symbol(days: pa.Table, specs: Sequence[ModelSpec], target: str, min_rows: int) -> Iterator[_Fit]:
+    features = features_of(specs)
+    values = np.column_stack([days[name].to_numpy() for name in (*features, target)]).astype(float)
+    by_date = pc.sort_indices(days["trade_date"]).to_numpy()
+    for sample in dict.fromkeys(spec.sample for spec in specs):
+        splits = days[split_column(sample)].combine_chunks()
+        is_train = pc.equal(splits.take(by_date), "train")
+        train, scored = (pa.array(by_date).filter(mask).to_numpy() for mask in (is_train, pc.invert(is_train)))
+        known, unknown = values[train], values[scored]
+        for spec in specs:
+            if spec.sample == sample and len(train) > len(spec.features) and len(train) >= min_rows:
+                columns = list(map(features.index, spec.features))
+                intercept, slopes = least_squares(known[:, columns], known[:, -1])
+                predictions = intercept + unknown[:, columns] @ slopes
+                yield _Fit(spec, len(train), intercept, slopes, scored, splits.take(scored), predictions)
+
+
+def _model_input(rows: DataFrame, specs: Sequence[ModelSpec], others: Sequence[str]) -> DataFrame:
+    splits = (split_column(spec.sample) for spec in specs)
+    columns = list(dict.fromkeys(["symbol", "trade_date", *others, *features_of(specs), *splits]))
+    require_columns(rows, columns, "the input of the models")
+    return rows.select(*columns)
+
+
+def fit_ols(rows: DataFrame, specs: Sequence[ModelSpec], target: str, min_rows: int = 0) -> DataFrame:
     """Fit every spec for every symbol, giving one ``MODEL_SCHEMA`` row per fit.
 
-    ``samples`` maps a sample's name to the condition that selects its rows, whose features must not be
-    null. A fit needs more rows than features, and at least ``min_rows``. ``rows`` hold one row per symbol
-    and day, so a group is bounded by the calendar; it is shuffled once however many models it serves.
+    A fit needs more train rows than features, and at least ``min_rows``.
     """
-    features = features_of(specs)
-    require_columns(rows, [*features, target], "the input of the models")
-    flags = {sample: f"_in_sample_{number}" for number, sample in enumerate(samples)}
 
-    def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by("trade_date")
-        values = np.column_stack([table[name].to_numpy() for name in (*features, "_target")])
-        models = []
-        for spec in specs:
-            sample = values[table[flags[spec.sample]].to_numpy()]
-            if len(sample) > len(spec.features) and len(sample) >= min_rows:
-                intercept, slopes = least_squares(sample[:, list(map(features.index, spec.features))], sample[:, -1])
-                coefficients = dict(zip(spec.features, slopes.tolist(), strict=True))
-                model = (table["symbol"][0].as_py(), spec.name, spec.sample, len(sample), intercept, coefficients)
-                models.append(dict(zip(_ARROW_MODEL_SCHEMA.names, model, strict=True)))
-        return pa.Table.from_pylist(models, _ARROW_MODEL_SCHEMA)
-
-    training = rows.select(
-        "symbol",
-        "trade_date",
-        *(F.expr(f"double({name}) AS {name}") for name in features),
-        F.expr(f"double({target}) AS _target"),
-        *(condition.eqNullSafe(True).alias(flags[sample]) for sample, condition in samples.items()),
-    )
-    in_any_sample = training.where(" OR ".join(flags.values()))
-    return spread(in_any_sample, "symbol").groupBy("symbol").applyInArrow(fit, MODEL_SCHEMA)
+    def models(days: pa.Table) -> pa.Table:
+        found = []
+        for spec, train_rows, intercept, slopes, *_ in _fit_symbol(days, specs, target, min_rows):
+            coefficients = dict(zip(spec.features, slopes.tolist(), strict=True))
+            model = (days["symbol"][0].as_py(), spec.name, spec.sample, train_rows, intercept, coefficients)
+            found.append(dict(zip(_ARROW_MODEL_SCHEMA.names, model, strict=True)))
+        return pa.Table.from_pylist(found, _ARROW_MODEL_SCHEMA)
+
+    return _model_input(rows, specs, [target]).groupBy("symbol").applyInArrow(models, MODEL_SCHEMA)
+
+
+def fit_and_predict(
+    rows: DataFrame, specs: Sequence[ModelSpec], target: str, keep: Sequence[str] = (), min_rows: int = 0
+) -> DataFrame:
+    """Fit as ``fit_ols`` does and predict in the same pass, for models that need not be stored.
+
+    Gives one row per model and predicted row: its ``symbol``, target and ``keep`` columns, and ``model``,
+    ``train_rows``, ``split`` and ``prediction``.
+    """
+    kept = ["symbol", *keep, target]
+
+    def predictions(days: pa.Table) -> pa.Table:
+        fits = list(_fit_symbol(days, specs, target, min_rows))
+        if not fits:
+            return pa.table({})
+        fit_no = np.repeat(np.arange(len(fits)), [len(fit.scored) for fit in fits])
+        scored = days.select(kept).take(np.concatenate([fit.scored for fit in fits]))
+        added = {
+            "model": pa.array([fit.spec.name for fit in fits], pa.string()).take(fit_no),
+            "train_rows": np.array([fit.train_rows for fit in fits])[fit_no],
+            "split": pa.concat_arrays([fit.splits for fit in fits]),
+            "prediction": np.concatenate([fit.predictions for fit in fits]),
+        }
+        return pa.table(dict(zip(kept, scored.columns, strict=True)) | added)
+
+    examples = _model_input(rows, specs, kept)
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in examples.select(*kept).dtypes)
+    schema = f"{fields}, model string, train_rows bigint, split string, prediction double"
+    return examples.groupBy("symbol").applyInArrow(predictions, schema)
 
 
 def predict(rows: DataFrame, models: DataFrame, features: Sequence[str], how: str = "inner") -> DataFrame:
-    """Pair each row with the models of its ``symbol`` and ``sample``, adding ``prediction``.
+    """Pair each row with the stored models of its ``symbol`` and ``sample``, adding ``prediction``.
 
     ``features`` are all columns that the models use. A model ignores nulls in those that are not its own.
     With ``how="left"``, rows without a model stay and get a null prediction.
@@ -119,10 +174,3 @@ def coefficient_rows(models: DataFrame) -> DataFrame:
     """One row per symbol, model and ``term``, which is a feature or ``intercept``."""
     terms = F.map_concat(F.create_map(F.lit("intercept"), "intercept"), "coefficients")
     return models.select("symbol", "model", F.explode(terms).alias("term", "coefficient"), "train_rows")
-
-
-def regression_metrics(actual: Column, predicted: Column) -> dict[str, Column]:
-    """The aggregates ``r2``, ``mse``, ``rmse`` and ``mae``. Rows with a null ``actual`` are skipped."""
-    mse = F.avg((predicted - actual) ** 2)
-    mae = F.avg(F.abs(predicted - actual))
-    return {"r2": r_squared(actual, predicted), "mse": mse, "rmse": F.sqrt(mse), "mae": mae}

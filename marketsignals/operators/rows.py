@@ -5,8 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few fitted values as a table. Handed over as Arrow, they need no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    if not rows:
+        return spark.createDataFrame([], fields).limit(0)
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), names=fields.names), fields).coalesce(1)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,10 +30,10 @@ def fan_out(variants: Iterable[Mapping[str, Column]]) -> Column:
 
 
 def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, for costly expressions that later filters test.
+    """Like ``withColumns``, for costly expressions ahead of a filter or an explode.
 
-    Spark pushes a filter below a projection by copying the expression into it, so a parse would run
-    once per condition and once more for the output. Filters stay above the one-row generator used here.
+    Spark copies a projection into each condition that tests it, and defers it into the loop of a later
+    explode, so a parse could run many times per row. Neither happens across the one-row generator used here.
     """
     return frame.select(*(name for name in frame.columns if name not in columns), fan_out([columns]))
 

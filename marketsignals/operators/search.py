@@ -101,7 +101,7 @@ def delivered_docs(responses: DataFrame, queries: DataFrame, max_pages: int = MA
 def usable_docs(docs: DataFrame) -> DataFrame:
     """Documents with a headline, a link and a readable time, which is added as ``published_at``."""
     stripped = compute_once(docs, published_at=strip_text("pub_date"))
-    timed = compute_once(stripped, published_at=parse_timestamp(F.col("published_at")))
+    timed = compute_once(stripped, published_at=parse_timestamp("published_at"))
     return timed.dropna(subset=["headline", "web_url", "published_at"])
 
 

@@ -1,179 +1,113 @@
-"""Word-list sentiment, computed as joins of exploded tokens with a lexicon table.
+"""Word-list sentiment, computed as joins of exploded tokens with lexicon tables.
 
-``polarity`` follows De Smedt and Daelemans, "Pattern for Python" (JMLR 2012), and ``compound`` follows
-Hutto and Gilbert, "A Parsimonious Rule-based Model for Sentiment Analysis" (ICWSM 2014).
-
-A token reads its neighbours from its article's token array, so no window is needed. Tokenising, the
-lookups and the partial sums share one generated loop, and only one narrow row per article is shuffled.
+All scorers share one scan of the articles. A token reads its neighbours from its article's token array,
+so no window is needed. Tokenising, the lookups and the partial sums run in one generated loop, and only
+one narrow row per article is shuffled. The rules themselves are in ``sentiment_rules``.
 """
 
 from __future__ import annotations
 
-import re
-import string
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import product
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsignals.functions.stats import NEGLIGIBLE
-from marketsignals.functions.text import WHITE_SPACE_CLASS
 from marketsignals.operators.articles import NEWS_DAY, lag_news
-from marketsignals.operators.rows import union_all
-from marketsignals.operators.skew import join_lookup, spread
+from marketsignals.operators.rows import compute_once, union_all
+from marketsignals.operators.skew import fits_broadcast, join_lookup, spread
 
 ARTICLE = ("article_id", *NEWS_DAY)
-
-# Constants of the polarity rules.
-POLARITY_NEGATION = -0.5
-POLARITY_EXCLAMATION = 1.25
-
-# Constants of the compound rules, as published.
-CAPITALS_GAIN = 0.733
-BOOSTER_FADE = {1: 1.0, 2: 0.95, 3: 0.9}
-COMPOUND_NEGATION = -0.74
-BEFORE_BUT, AFTER_BUT = 0.5, 1.5
-EXCLAMATION_GAIN, MAX_EXCLAMATIONS = 0.292, 4
-QUESTION_GAIN, MANY_QUESTIONS_GAIN = 0.18, 0.96
-SATURATION = 15
-
-_POLARITY_TOKEN = r"[\p{L}\p{N}']+|!"
-# What lies between white space, less outer ASCII punctuation, if two or more characters are left.
-_TOKEN_END = f"[^{re.escape(string.punctuation)}{WHITE_SPACE_CLASS}]"
-COMPOUND_TOKEN = f"{_TOKEN_END}[^{WHITE_SPACE_CLASS}]*{_TOKEN_END}"
-_SPELLINGS_OF_BUT = ["".join(letters) for letters in product("bB", "uU", "tT")]
+STEPS_BACK = (1, 2, 3)
+# The columns that hold the lower-cased tokens around a hit, by their offset from it.
+WORD_AT = {-3: "back_3", -2: "back_2", -1: "back_1", 0: "word", 1: "next_1", 2: "next_2"}
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """A way to score articles.
-
-    ``score_tokens`` gives the ``token_rows`` of articles a ``score``, null unless the token is a hit,
-    and an ``emphasis``. ``combine`` makes the article's score from their sum, hits and emphasis.
+    """A way to score articles, as a word list and SQL expressions.
+
+    Attributes:
+        name: the column that receives the score.
+        lexicon: one row per ``token``, with a ``rating`` if the token is a hit, and with a ``shift`` and
+            ``is_negation`` for its effect on a hit that follows.
+        tokens: the array of tokens of ``text_for_nlp``.
+        hit_score: one hit's score. It can use ``tokens``, the hit's ``place`` in them, its ``rating``, the
+            ``text_facts``, the ``WORD_AT`` columns, and ``shift_<n>`` and ``is_negation_<n>`` for ``STEPS_BACK``.
+        article_score: a template in ``{total}`` and ``{hits}``, the hits' sum and number, and ``{emphasis}``.
+        rating: what the lexicon's ``rating`` becomes in its context; null for no hit.
+        emphasis: a number that the whole text contributes.
+        text_facts: further columns of the text and its ``tokens``, computed once per article.
     """
 
     name: str
-    score_tokens: Callable[[DataFrame], DataFrame]
-    combine: Callable[[Column, Column, Column], Column]
-
-
-def token_rows(articles: DataFrame, neighbours: Mapping[str, int]) -> DataFrame:
-    """One row per ``token`` of ``tokens``: its ``place``, its lower-cased ``word``, and the words at given offsets.
-
-    An article without tokens keeps one row, so every article has exactly one row at place 0.
-    """
-    rows = articles.selectExpr("*", "posexplode_outer(tokens) AS (index, token)")
-    context = (f"lower(get(tokens, index + {offset})) AS {name}" for name, offset in neighbours.items())
-    return rows.selectExpr("*", "coalesce(index, 0) AS place", "lower(token) AS word", *context)
-
-
-def look_up(rows: DataFrame, entries: DataFrame, word: str) -> DataFrame:
-    """Add the lexicon's columns for the word in column ``word``, as ``<word>_<column>``."""
-    renamed = entries.toDF(*(word if name == "token" else f"{word}_{name}" for name in entries.columns))
-    return join_lookup(rows, renamed, [word], "left", salt_by=["article_id"])
-
-
-def polarity_scorer(lexicon: DataFrame) -> Scorer:
-    """The mean polarity of the known words, each adjusted for a modifier, a negation and a following '!'."""
-    rated = lexicon.where("polarity IS NOT NULL AND NOT is_modifier AND NOT is_negation").select("token", "polarity")
-    shifters = lexicon.where("is_modifier OR is_negation").selectExpr(
-        "token", "IF(is_modifier, coalesce(intensity, 1), NULL) AS intensity", "is_negation"
+    lexicon: DataFrame
+    tokens: str
+    hit_score: str
+    article_score: str
+    rating: str = "rating"
+    emphasis: str = "0D"
+    text_facts: Mapping[str, str] = field(default_factory=dict)
+
+
+def _by_scorer(expressions: Sequence[str]) -> str:
+    return f"CASE scorer {' '.join(f'WHEN {number} THEN {sql}' for number, sql in enumerate(expressions))} END"
+
+
+def _token_rows(texts: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
+    """One row per ``scorer`` and token. Every text has exactly one at ``place`` 0, even without tokens."""
+    split = ", ".join(scorer.tokens for scorer in scorers)
+    tokenized = texts.selectExpr("*", f"posexplode_outer(array({split})) AS (scorer, tokens)")
+    facts = {
+        name: F.expr(_by_scorer([other.text_facts.get(name, "NULL") for other in scorers]))
+        for scorer in scorers
+        for name in scorer.text_facts
+    }
+    return (
+        compute_once(tokenized, emphasis=F.expr(_by_scorer([scorer.emphasis for scorer in scorers])), **facts)
+        .selectExpr("* EXCEPT (text_for_nlp)", "posexplode_outer(tokens) AS (index, token)")
+        .selectExpr("* EXCEPT (index, token)", "coalesce(index, 0) AS place", "lower(token) AS word")
     )
 
-    def score_tokens(articles: DataFrame) -> DataFrame:
-        tokens = F.regexp_extract_all(F.lower("text_for_nlp"), F.lit(_POLARITY_TOKEN), 0)
-        rows = token_rows(articles.withColumn("tokens", tokens), {"back_1": -1, "back_2": -2, "next": 1})
-        rows = look_up(rows, rated, "word").where("word_polarity IS NOT NULL OR place = 0")
-        rows = look_up(look_up(rows, shifters, "back_1"), shifters, "back_2")
-        is_negated = F.expr("back_1_is_negation OR (back_1_intensity IS NOT NULL AND back_2_is_negation)")
-        raw = (
-            F.expr("word_polarity * coalesce(back_1_intensity, 1)")
-            * F.when(is_negated, POLARITY_NEGATION).otherwise(1.0)
-            * F.when(F.col("next") == "!", POLARITY_EXCLAMATION).otherwise(1.0)
-        )
-        return rows.withColumns({"score": F.signum(raw) * F.least(F.abs(raw), F.lit(1.0)), "emphasis": F.lit(0.0)})
-
-    return Scorer("polarity", score_tokens, lambda total, hits, _: F.coalesce(F.try_divide(total, hits), F.lit(0.0)))
-
-
-def _punctuation_emphasis() -> Column:
-    exclamations, questions = (
-        F.expr(f"octet_length(text_for_nlp) - octet_length(replace(text_for_nlp, '{mark}'))") for mark in "!?"
-    )
-    doubt = F.when(questions > 3, MANY_QUESTIONS_GAIN).when(questions > 1, questions * QUESTION_GAIN).otherwise(0.0)
-    return F.least(exclamations, F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_GAIN + doubt
-
-
-def with_compound_tokens(articles: DataFrame, token_pattern: str = COMPOUND_TOKEN) -> DataFrame:
-    """Add the ``tokens`` as written, and what the compound rules need to know of the whole text."""
-    buts = ", ".join(f"nullif(array_position(tokens, '{spelling}'), 0)" for spelling in _SPELLINGS_OF_BUT)
-    return articles.withColumn("tokens", F.regexp_extract_all("text_for_nlp", F.lit(token_pattern), 0)).withColumns(
-        {
-            "but_place": F.expr(f"least({buts}) - 1"),
-            "has_small_letters": F.col("text_for_nlp").rlike(r"\p{Ll}"),
-            "emphasis": _punctuation_emphasis(),
-        }
-    )
-
-
-def capitals_gain(token: str) -> Column:
-    """The extra size of a token that is written in capitals while the text is not."""
-    is_shouted = F.col("has_small_letters") & ~F.col(token).rlike(r"\p{Ll}") & F.col(token).rlike(r"\p{Lu}")
-    return F.when(is_shouted, CAPITALS_GAIN).otherwise(0.0)
-
-
-def contrast_weight() -> Column:
-    """What follows the first 'but' outweighs what precedes it."""
-    place, but = F.col("place"), F.col("but_place")
-    return F.when(place < but, BEFORE_BUT).when(place > but, AFTER_BUT).otherwise(1.0)
 
+def _hit_rows(tokens: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
+    """The ``_token_rows`` that are hits or at place 0, with the lexicon's entries for them and their neighbours."""
+    lexicon = union_all(scorer.lexicon.withColumn("scorer", F.lit(number)) for number, scorer in enumerate(scorers))
+    rated = lexicon.where("rating IS NOT NULL").selectExpr("scorer", "token AS word", "rating")
+    shifters = lexicon.where("shift IS NOT NULL OR is_negation").select("scorer", "token", "shift", "is_negation")
+    if fits_broadcast(rated):
+        # Few tokens are hits. A lookup by number discards the others several times faster than one by text.
+        code = F.hash("scorer", "word")
+        tokens = tokens.where(F.expr("place = 0") | code.isin(F.broadcast(rated.select(code))))
 
-def saturate(total: Column, _hits: Column, emphasis: Column) -> Column:
-    """Move the sum away from zero by the emphasis and squeeze it into (-1, 1), to four decimals."""
-    moved = total + F.signum(total) * emphasis
-    return F.when(F.abs(total) >= NEGLIGIBLE, F.round(moved / F.sqrt(moved * moved + SATURATION), 4)).otherwise(0.0)
-
-
-def compound_scorer(lexicon: DataFrame) -> Scorer:
-    """The saturated sum of valences, adjusted for boosters, negations, capitals, 'but' and punctuation."""
-    rated = lexicon.where("valence != 0").select("token", "valence")
-    shifters = lexicon.where("booster IS NOT NULL OR is_negation").select("token", "booster", "is_negation")
-
-    def score_tokens(articles: DataFrame) -> DataFrame:
-        rows = token_rows(with_compound_tokens(articles), {f"back_{steps}": -steps for steps in BOOSTER_FADE})
-        rows = look_up(rows, rated, "word").where("word_valence IS NOT NULL OR place = 0")
-        size, direction = F.abs("word_valence") + capitals_gain("token"), F.signum("word_valence")
-        for steps, fade in BOOSTER_FADE.items():
-            rows = look_up(rows, shifters, f"back_{steps}")
-            size += F.coalesce(f"back_{steps}_booster", F.lit(0.0)) * fade
-            direction *= F.when(F.col(f"back_{steps}_is_negation"), COMPOUND_NEGATION).otherwise(1.0)
-        return rows.withColumn("score", size * direction * contrast_weight())
-
-    return Scorer("compound", score_tokens, saturate)
+    hits = join_lookup(tokens, rated, ["scorer", "word"], "left", salt_by=["article_id"])
+    neighbours = (f"lower(get(tokens, place + {offset})) AS {name}" for offset, name in WORD_AT.items() if offset)
+    hits = hits.where("rating IS NOT NULL OR place = 0").selectExpr("*", *neighbours)
+    for steps in STEPS_BACK:
+        entries = shifters.toDF("scorer", WORD_AT[-steps], f"shift_{steps}", f"is_negation_{steps}")
+        hits = join_lookup(hits, entries, ["scorer", WORD_AT[-steps]], "left", salt_by=["article_id"])
+    return hits.withColumn("rating", F.expr(_by_scorer([scorer.rating for scorer in scorers])))
 
 
 def score_articles(articles: DataFrame, scorers: Sequence[Scorer], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per article with the ``keep`` columns and each scorer's ``<name>`` and ``<name>_hits``.
+    """One row per article with the ``keep`` columns and each scorer's ``<name>_hits`` and ``<name>``.
 
     Articles without hits score 0. Copies of an article are scored where they lie and divided out of
     the sums, which is cheaper than shuffling all texts to remove them first.
     """
     keys = [*ARTICLE, *keep]
-    texts = spread(articles.select(*keys, "text_for_nlp"))
-    tokens = union_all(
-        scorer.score_tokens(texts).select(*keys, F.lit(number).alias("scorer"), "place", "score", "emphasis")
-        for number, scorer in enumerate(scorers)
-    )
-    scores = []
+    hits = _hit_rows(_token_rows(spread(articles.select(*keys, "text_for_nlp")), scorers), scorers)
+    copies, scores = "count_if(scorer = 0 AND place = 0)", []
     for number, scorer in enumerate(scorers):
-        copies = f"count_if(scorer = {number} AND place = 0)"
-        total = F.expr(f"sum(score) FILTER (WHERE scorer = {number}) / {copies}")
-        hits = F.expr(f"count(score) FILTER (WHERE scorer = {number}) DIV {copies}")
-        emphasis = F.expr(f"max(emphasis) FILTER (WHERE scorer = {number})")
-        scores += [hits.alias(f"{scorer.name}_hits"), scorer.combine(total, hits, emphasis).alias(scorer.name)]
-    return tokens.groupBy(*keys).agg(*scores)
+        own_hits = f"FILTER (WHERE scorer = {number} AND rating IS NOT NULL)"
+        parts = {
+            "total": f"(sum(score) {own_hits} / {copies})",
+            "hits": f"(count(*) {own_hits} DIV {copies})",
+            "emphasis": f"max(emphasis) {own_hits}",
+        }
+        scores += [f"{parts['hits']} AS {scorer.name}_hits", f"{scorer.article_score.format(**parts)} AS {scorer.name}"]
+    scored = hits.withColumn("score", F.expr(_by_scorer([scorer.hit_score for scorer in scorers])))
+    return scored.groupBy(*keys).agg(*map(F.expr, scores))
 
 
 def summarize_days(scored: DataFrame, scores: Sequence[str], keys: Sequence[str] = ("symbol",)) -> DataFrame:

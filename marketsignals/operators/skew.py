@@ -24,6 +24,11 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a stored table, or a selection or summary of one, is within ``MAX_BROADCAST_BYTES``."""
+    return input_bytes(frame) <= MAX_BROADCAST_BYTES
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table that is small by nature, and refuse it if it turns out not to be."""
     rows = frame.limit(limit + 1).collect()
@@ -49,11 +54,10 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join to a much smaller table, on a key that may be hot in ``rows``.
 
-    The lookup must be a stored table, or a selection or summary of one. It is broadcast while that table
-    is within ``MAX_BROADCAST_BYTES``. Beyond that, each of its rows is copied ``LOOKUP_SALTS`` times, and
-    ``rows`` pick a copy by the hash of their ``salt_by`` columns.
+    The lookup is broadcast if it ``fits_broadcast``. Otherwise each of its rows is copied ``LOOKUP_SALTS``
+    times, and ``rows`` pick a copy by the hash of their ``salt_by`` columns.
     """
-    if input_bytes(lookup) <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(LOOKUP_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
@@ -97,26 +101,26 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """Add ``row_no``, counting from 1 within non-null ``keys``, without sending a group to one task.
 
     Rows are sorted into ranges and stored with their place in the range. The sizes of a group's earlier
-    ranges then give the offset. Rows that tie in ``order`` may be split, and are numbered in any order.
+    ranges then give the offset. A row's range depends on its values alone, so a repeated task cannot lose
+    or double it. Rows that tie in ``order`` share a range: where many may, end it with a tie-break.
     """
-    ranged = (
-        rows.withColumn("_place", F.monotonically_increasing_id())
-        .repartitionByRange(*keys, *order, "_place")
-        .sortWithinPartitions(*keys, *order)
-    )
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     placed = materialize(
         ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), "ranges"
     )
     ranges = placed.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
     offsets = ranges.select(*keys, "_range", (rows_so_far - F.col("_last")).alias("_offset"))
-    numbered = placed.join(offsets, [*keys, "_range"])
+    numbered = placed.join(materialize(offsets, "offsets"), [*keys, "_range"])
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias("row_no"))
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The exact ``median`` of a non-null column per group. Spark's own holds a whole group in memory."""
-    numbered = number_rows(rows.select(*keys, column), keys, [column])
+    """The exact ``median`` of a non-null column per group. Spark's own holds a whole group in memory.
+
+    Any further columns of ``rows`` serve to spread equal values over tasks.
+    """
+    numbered = number_rows(rows, keys, [column, *rows.drop(*keys, column).columns])
     sizes = numbered.groupBy(*keys).agg(F.count("*").alias("size"))
     middles = sizes.select(*keys, F.expr("explode(array((size + 1) DIV 2, size DIV 2 + 1)) AS row_no"))
     return numbered.join(middles, [*keys, "row_no"]).groupBy(*keys).agg(F.avg(column).alias("median"))

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.operators.rows import fan_out, is_complete
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 
 _HASH_BUCKETS = 1 << 30
+_SPLIT_PREFIX = "split_"
+
+
+def split_column(sample: str) -> str:
+    """The name of the column that holds the split of a feature set or other sample."""
+    return f"{_SPLIT_PREFIX}{sample}"
 
 
 def split_periods(is_test: Column, settings: StudySettings) -> Column:
@@ -28,24 +33,24 @@ def split_train_test(
     A symbol's n complete rows of the fit period are shuffled by the MD5 of ``seed|symbol|date``, and
     exactly ``ceil(n * test_fraction)`` become test rows. All sets share one sort.
     """
-    draw = F.md5(F.concat_ws("|", F.lit(str(settings.seed)), "symbol", F.col("trade_date").cast("string")))
-    shuffled = Window.partitionBy("symbol").orderBy("_draw", "trade_date")
-    # In binary floating point 35 * 0.2 exceeds 7, which would make one test row too many.
-    test_fraction = F.lit(Decimal(str(settings.test_fraction)))
+    draw = F.expr(f"md5(concat_ws('|', '{settings.seed}', symbol, string(trade_date)))")
+    shuffled = "PARTITION BY symbol ORDER BY _draw, trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    period = split_periods(F.lit(False), settings)
+    periods = {split_column(name): F.when(is_complete(features), period) for name, features in feature_sets.items()}
     splits = {}
-    for name, features in feature_sets.items():
-        eligible = F.count_if(is_complete(features) & settings.fit.contains("trade_date"))
-        drawn_before = eligible.over(shuffled.rowsBetween(Window.unboundedPreceding, -1))
-        total = eligible.over(shuffled.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        split = split_periods(drawn_before < total * test_fraction, settings)
-        splits[f"split_{name}"] = F.when(is_complete(features), split)
-    return rows.withColumn("_draw", draw).withColumns(splits).drop("_draw")
+    for split in periods:
+        drawn_before = f"count_if({split} = 'train') OVER ({shuffled} 1 PRECEDING)"
+        total = f"count_if({split} = 'train') OVER ({shuffled} UNBOUNDED FOLLOWING)"
+        # The fraction is a decimal: in binary floating point 35 * 0.2 exceeds 7, which is one test row too many.
+        is_test = f"{split} = 'train' AND {drawn_before} < {total} * {settings.test_fraction}BD"
+        splits[split] = F.expr(f"IF({is_test}, 'test', {split})")
+    return rows.withColumns({"_draw": draw, **periods}).withColumns(splits).drop("_draw")
 
 
 def by_feature_set(rows: DataFrame) -> DataFrame:
     """The long form of ``split_train_test``: one row per ``feature_set`` that can use a row, with its ``split``."""
-    names = [column.removeprefix("split_") for column in rows.columns if column.startswith("split_")]
-    variants = ({"feature_set": F.lit(name), "split": F.col(f"split_{name}")} for name in names)
+    names = [column.removeprefix(_SPLIT_PREFIX) for column in rows.columns if column.startswith(_SPLIT_PREFIX)]
+    variants = ({"feature_set": F.lit(name), "split": F.col(split_column(name))} for name in names)
     return rows.select("*", fan_out(variants)).dropna(subset=["split"])
 
 

@@ -11,15 +11,23 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsignals.functions.stats import PERFECT_FIT, round_metric
-from marketsignals.operators.bars import BAR, BASE_FEATURES, EMA_FEATURES, LAG_FEATURES, SMA_FEATURES, price_features
+from marketsignals.functions.stats import PERFECT_FIT, regression_metrics, round_metric
+from marketsignals.operators.bars import (
+    BAR,
+    BASE_FEATURES,
+    EMA_FEATURES,
+    LAG_FEATURES,
+    SMA_FEATURES,
+    closed_bars,
+    with_price_features,
+)
 from marketsignals.operators.latent import feature_names
 from marketsignals.operators.news_joins import attach_news
-from marketsignals.operators.regression import ModelSpec, features_of, fit_ols, predict, regression_metrics
-from marketsignals.operators.rows import fan_out, keep_first
+from marketsignals.operators.regression import ModelSpec, fit_and_predict, fit_ols, predict
+from marketsignals.operators.rows import fan_out, keep_first, small_table
 from marketsignals.operators.skew import exact_medians
 from marketsignals.operators.splits import by_feature_set, split_train_test
-from marketsignals.settings import DEFAULT_STUDY, StudySettings
+from marketsignals.settings import DEFAULT_STUDY, STUDY_PERIOD, Period, StudySettings
 from marketsignals.sources.scratch import materialize
 
 FEATURE_SETS = {
@@ -60,33 +68,45 @@ STUDY_MODELS = PRICE_MODELS + NEWS_MODELS
 MODELS = {spec.name: spec for spec in STUDY_MODELS}
 
 
-def study_rows(bars: DataFrame, daily_news: DataFrame | None = None, settings: StudySettings = DEFAULT_STUDY) -> DataFrame:
-    """One row per trading day with its price features, its split for each feature set, and its news."""
-    rows = split_train_test(price_features(bars, settings.period), FEATURE_SETS, settings)
-    return rows if daily_news is None else attach_news(rows, daily_news)
+def feature_rows(bars: DataFrame, daily_news: DataFrame | None = None, period: Period = STUDY_PERIOD) -> DataFrame:
+    """One row per trading day with its news and its price features.
 
+    The news joins while the bars are still partitioned by symbol and date, from removing their copies.
+    One further shuffle by symbol then serves the features, the splits and the fits.
+    """
+    days = closed_bars(bars, period)
+    return with_price_features(days if daily_news is None else attach_news(days, daily_news), period)
 
-def model_columns(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
-    """Only the columns of ``study_rows`` that fitting and scoring these models needs."""
-    splits = dict.fromkeys(f"split_{spec.sample}" for spec in specs)
-    return rows.select(*BAR, "close_price", *features_of(specs), *splits)
+
+def study_rows(
+    bars: DataFrame, daily_news: DataFrame | None = None, settings: StudySettings = DEFAULT_STUDY
+) -> DataFrame:
+    """The ``feature_rows`` with their split for each feature set."""
+    return split_train_test(feature_rows(bars, daily_news, settings.period), FEATURE_SETS, settings)
 
 
 def fit_models(rows: DataFrame, specs: Sequence[ModelSpec] = STUDY_MODELS) -> DataFrame:
     """Fit the close on the train rows of each model's feature set."""
-    samples = {spec.sample: F.col(f"split_{spec.sample}") == "train" for spec in specs}
-    return fit_ols(rows, specs, samples, "close_price")
+    return fit_ols(rows, specs, "close_price")
 
 
-def score_models(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each model's ``predicted_close`` on its test and holdout rows. The holdout uses the same fit."""
-    scored = by_feature_set(rows).where(F.col("split").isin(*SCORED_SPLITS))
-    predictions = predict(scored.withColumnRenamed("feature_set", "sample"), models, features)
+def _as_closes(predictions: DataFrame) -> DataFrame:
     return predictions.selectExpr(
         "symbol", "model", "trade_date", "split", "close_price", "prediction AS predicted_close", "train_rows"
     )
 
 
+def score_models(rows: DataFrame, models: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each stored model's ``predicted_close`` on its test and holdout rows. The holdout uses the same fit."""
+    scored = by_feature_set(rows).where(F.col("split").isin(*SCORED_SPLITS))
+    return _as_closes(predict(scored.withColumnRenamed("feature_set", "sample"), models, features))
+
+
+def fit_and_score(rows: DataFrame, specs: Sequence[ModelSpec] = STUDY_MODELS) -> DataFrame:
+    """What ``score_models`` gives for ``fit_models``, in one pass over the rows."""
+    return _as_closes(fit_and_predict(rows, specs, "close_price", keep=["trade_date"]))
+
+
 def holdout_predictions(predictions: DataFrame) -> DataFrame:
     """Every model's holdout predictions beside the actual closes."""
     holdout = predictions.where(F.col("split") == "holdout")
@@ -97,10 +117,9 @@ def model_metrics(predictions: DataFrame) -> DataFrame:
     """Per symbol and model: the size of each split, and R², MSE, RMSE and MAE on test and holdout rows."""
     sizes, metrics = [], []
     for split in SCORED_SPLITS:
-        actual = F.when(F.col("split") == split, F.col("close_price"))
-        sizes.append(F.count(actual).alias(f"{split}_rows"))
-        measured = regression_metrics(actual, F.col("predicted_close"))
-        metrics += [value.alias(f"{split}_{name}") for name, value in measured.items()]
+        actual = f"IF(split = '{split}', close_price, NULL)"
+        sizes.append(F.expr(f"count({actual}) AS {split}_rows"))
+        metrics += regression_metrics(actual, "predicted_close", prefix=f"{split}_").values()
     return predictions.groupBy("symbol", "model", "train_rows").agg(*sizes, *metrics)
 
 
@@ -163,13 +182,13 @@ def best_models(metrics: DataFrame) -> DataFrame:
 
 def news_gain(metrics: DataFrame) -> DataFrame:
     """Per news model: for how many symbols it beats its price-only baseline on the holdout, and the median gain."""
-    scored = materialize(metrics.dropna(subset=["holdout_r2"]).select("symbol", "model", "holdout_mse", "holdout_r2"), "metrics")
+    scored = materialize(metrics.select("symbol", "model", "holdout_mse", "holdout_r2").dropna(), "metrics")
     baselines = scored.where(F.col("holdout_mse") > PERFECT_FIT).toDF("symbol", "baseline", "base_mse", "base_r2")
     gains = (
         scored.where(F.col("model").isin([spec.name for spec in NEWS_MODELS]))
         .withColumn("baseline", F.substring_index("model", "_", -1))
         .join(baselines, ["symbol", "baseline"])
-        .selectExpr("model", "holdout_mse / base_mse AS mse_ratio", "holdout_r2 - base_r2 AS r2_gain")
+        .selectExpr("symbol", "model", "holdout_mse / base_mse AS mse_ratio", "holdout_r2 - base_r2 AS r2_gain")
     )
     counts = gains.groupBy("model").agg(
         F.count("*").alias("symbols_compared"),
@@ -178,16 +197,18 @@ def news_gain(metrics: DataFrame) -> DataFrame:
     )
     measures = ["mse_ratio", "r2_gain"]
     medians = (
-        exact_medians(gains.unpivot("model", measures, "measure", "value"), ["model", "measure"], "value")
+        exact_medians(gains.unpivot(["symbol", "model"], measures, "measure", "value"), ["model", "measure"], "value")
         .groupBy("model")
         .agg(*(F.expr(f"max(IF(measure = '{name}', median, NULL)) AS median_{name}") for name in measures))
     )
-    listed = ({"model": F.lit(spec.name), "baseline": F.lit(spec.sample)} for spec in NEWS_MODELS)
-    every_model = metrics.sparkSession.range(1).select(fan_out(listed))
+    listed = [(spec.name, spec.sample) for spec in NEWS_MODELS]
+    every_model = small_table(metrics.sparkSession, listed, "model string, baseline string")
     return every_model.join(counts, "model", "left").fillna(0).join(medians, "model", "left")
 
 
-def error_quantiles(predictions: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
+def error_quantiles(
+    predictions: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
+) -> DataFrame:
     """Per model and split, quantiles of the relative error over all symbols, within ``1 / accuracy`` in rank."""
     error = F.abs(F.col("predicted_close") - F.col("close_price")) / F.col("close_price")
     quantiles = F.percentile_approx(error, [percent / 100 for percent in percents], accuracy)

@@ -1,161 +1,201 @@
-"""Counting words and word pairs in daily documents.
+"""Documents, and the counts of their words and word pairs.
 
-A document is one symbol's news of one day, in reading order. Stop words go before pairs are formed,
+A daily document is one symbol's news of one day, in reading order. Stop words go before pairs are formed,
 so a pair can span them, punctuation and the seam between two articles, but never two days.
 Articles are shuffled once, as text; terms are made only afterwards, since they are many times larger.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from marketsignals.functions.text import content_words, words_and_pairs
+from marketsignals.functions.text import spaced_words
 from marketsignals.functions.times import floor_month
-from marketsignals.operators.articles import NEWS_DAY, READING_ORDER, daily_text
+from marketsignals.operators.articles import NEWS_DAY, READING_ORDER, daily_text, dated_articles, with_news_date
+from marketsignals.operators.matrices import sparse_vectors
 from marketsignals.operators.rows import top_per_group
 from marketsignals.operators.skew import collect_bounded, number_rows, split_crowded, spread
+from marketsignals.operators.term_batches import MIN_WORD_LENGTH, count_terms, text_slices
 from marketsignals.sources.scratch import materialize
 
-MAX_ARTICLES_PER_PASSAGE = 10_000
+MAX_ARTICLES_PER_TEXT = 50_000
 MAX_STOP_WORDS = 20_000
+MAX_VOCABULARY_SIZE = 100_000
 
 
-def stop_word_list(stop_words: DataFrame) -> list[str]:
-    """The words of a stop word table, which become a constant set in the plan."""
-    return sorted(row.word for row in collect_bounded(stop_words.select("word"), MAX_STOP_WORDS, "stop words"))
+@dataclass(frozen=True)
+class Documents:
+    """One row per document in ``rows``, identified by ``keys``, with its ``spaced_words`` in ``text``.
 
+    A document that is too long for one task has a null text. Its terms are in ``long_counts`` instead,
+    as rows of the keys, ``term`` and ``term_count``; that is None if there is no such document.
+    """
 
-def tokenized(texts: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """Replace the ``combined_text`` of ``daily_text`` rows by its ``words``."""
-    return texts.withColumn("words", content_words("combined_text", stop_words)).drop("combined_text", "article_count")
+    rows: DataFrame
+    keys: Sequence[str]
+    stop_words: Sequence[str] = ()
+    long_counts: DataFrame | None = None
 
+    @property
+    def texts(self) -> DataFrame:
+        """The rows that hold their text."""
+        return self.rows if self.long_counts is None else self.rows.where("text IS NOT NULL")
 
-def news_passages(
-    articles: DataFrame, stop_words: Sequence[str], max_articles: int = MAX_ARTICLES_PER_PASSAGE
-) -> DataFrame:
-    """The ``words`` of every news day, in passages of at most ``max_articles`` articles.
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Documents:
+        """Apply a step that looks only at the keys, such as a filter or a join, to both tables."""
+        long_counts = None if self.long_counts is None else step(self.long_counts)
+        return replace(self, rows=step(self.rows), long_counts=long_counts)
 
-    An ordinary day is one passage, with a null ``part``. A crowded day is numbered and cut by many
-    tasks, and each ``part`` gets the ``word_before`` it, so that no pair is lost at a cut.
-    """
-    texts = articles.select(*NEWS_DAY, *READING_ORDER, "text_for_nlp")
-    ordinary, crowded = split_crowded(texts, NEWS_DAY, max_articles)
-    whole_days = tokenized(daily_text(spread(ordinary, *NEWS_DAY)), stop_words).withColumns(
-        {"part": F.lit(None).cast("bigint"), "word_before": F.lit(None).cast("string")}
-    )
-    if crowded is None:
-        return whole_days
+    def stored(self) -> Documents:
+        """The same documents from scratch tables, for reading them more than once."""
+        return self.transform(lambda table: materialize(table, "documents"))
 
-    part = [*NEWS_DAY, "part"]
-    numbered = number_rows(crowded.distinct(), NEWS_DAY, READING_ORDER)
-    cut = numbered.withColumn("part", F.expr(f"(row_no - 1) DIV {max_articles}"))
-    parts = materialize(tokenized(daily_text(cut, part), stop_words), "passages")
-    earlier = Window.partitionBy(*NEWS_DAY).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    word_before = F.last(F.try_element_at("words", F.lit(-1)), ignorenulls=True).over(earlier)
-    return whole_days.unionByName(parts.join(parts.select(*part, word_before.alias("word_before")), part))
 
+def stop_word_list(stop_words: DataFrame) -> list[str]:
+    """The words of a stop word table, which travel with the tasks."""
+    return sorted(row.word for row in collect_bounded(stop_words.select("word"), MAX_STOP_WORDS, "stop words"))
 
-def passage_terms() -> Column:
-    """All term occurrences of a ``news_passages`` row, as an array."""
-    return words_and_pairs("words", "word_before")
 
+def article_words(news: DataFrame) -> DataFrame:
+    """The day and place of every dated delivery, with its ``spaced_words`` as ``text_for_nlp``."""
+    return dated_articles(news).select(*NEWS_DAY, *READING_ORDER, spaced_words("text_for_nlp").alias("text_for_nlp"))
 
-def term_occurrences(passages: DataFrame) -> DataFrame:
-    """One row per occurrence of a ``term``. Unlike ``passage_terms``, this runs as generated code."""
-    others = [name for name in passages.columns if name not in ("words", "word_before", "part")]
-    words = passages.select("*", F.posexplode_outer("words").alias("place", "word"))
-    terms = F.expr("explode(array(word, coalesce(get(words, place - 1), word_before) || ' ' || word)) AS term")
-    return words.select(*others, terms).where(F.col("term").isNotNull())
 
+def _joined_texts(articles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return daily_text(articles, keys).withColumnRenamed("combined_text", "text")
 
-def term_counts(passages: DataFrame) -> DataFrame:
-    """How often each term occurs on each of a symbol's news days.
 
-    Most terms occur once a day, so an aggregation would hold nearly all occurrences in memory. A whole
-    day is counted within its own row instead, as runs of its sorted terms. Only cut days are aggregated.
-    """
-    run_starts = "filter(sequence(0, size(terms)), place -> get(terms, place) IS DISTINCT FROM get(terms, place - 1))"
-    whole_days = (
-        passages.where("part IS NULL")
-        .select(*NEWS_DAY, F.sort_array(passage_terms()).alias("terms"))
-        .withColumn("starts", F.expr(run_starts))
-        .selectExpr("*", "posexplode_outer(starts) AS (run, start)")
-        .where("start < size(terms)")
-        .selectExpr(*NEWS_DAY, "terms[start] AS term", "starts[run + 1] - start AS term_count")
+def _pairs_across_cuts(passages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """The pair that each passage's first word forms with the day's last word before it."""
+    words = F.filter(F.split("text", " "), lambda word: (F.length(word) >= MIN_WORD_LENGTH) & ~word.isin(*stop_words))
+    ends = passages.withColumn("words", words).selectExpr(
+        *NEWS_DAY, "passage", "try_element_at(words, 1) AS first", "try_element_at(words, -1) AS last"
     )
-    cut_days = term_occurrences(passages.where("part IS NOT NULL")).groupBy(*NEWS_DAY, "term")
-    return whole_days.unionByName(cut_days.agg(F.count("*").alias("term_count")))
+    earlier = Window.partitionBy(*NEWS_DAY).orderBy("passage").rowsBetween(Window.unboundedPreceding, -1)
+    pair = F.concat(F.last("last", ignorenulls=True).over(earlier), F.lit(" "), "first")
+    return ends.select(*NEWS_DAY, pair.alias("term"), F.lit(1).alias("term_count")).dropna(subset=["term"])
+
 
+def daily_documents(news: DataFrame, stop_words: Sequence[str], max_articles: int = MAX_ARTICLES_PER_TEXT) -> Documents:
+    """The document of every symbol and news day, with its ``article_count``.
 
-def postings_of_counts(counts: DataFrame, block: str, document: str) -> DataFrame:
-    """Per block and term: its ``total_count``, the ``documents`` that hold it and its ``counts`` there."""
-    entries = F.collect_list(F.struct(document, "term_count"))
-    return counts.groupBy(block, "term").agg(
-        F.sum("term_count").alias("total_count"),
-        entries[document].alias("documents"),
-        entries["term_count"].alias("counts"),
+    Days are sized first, from the key columns alone. One with more than ``max_articles`` deliveries is
+    numbered and cut into passages by many tasks, and the passages' counts are added up.
+    """
+    ordinary, crowded = split_crowded(with_news_date(news), NEWS_DAY, max_articles)
+    whole_days = _joined_texts(spread(article_words(ordinary), *NEWS_DAY), NEWS_DAY)
+    if crowded is None:
+        return Documents(whole_days, NEWS_DAY, stop_words)
+
+    numbered = number_rows(article_words(crowded).distinct(), NEWS_DAY, READING_ORDER)
+    cut = numbered.withColumn("passage", F.expr(f"(row_no - 1) DIV {max_articles}"))
+    passages = materialize(_joined_texts(cut, [*NEWS_DAY, "passage"]), "passages")
+    long_counts = (
+        term_counts(Documents(passages, NEWS_DAY, stop_words))
+        .unionByName(_pairs_across_cuts(passages, stop_words))
+        .groupBy(*NEWS_DAY, "term")
+        .agg(F.sum("term_count").alias("term_count"))
     )
+    long_days = passages.groupBy(*NEWS_DAY).agg(F.sum("article_count").alias("article_count"))
+    return Documents(whole_days.unionByName(long_days, allowMissingColumns=True), NEWS_DAY, stop_words, long_counts)
 
 
-def _count_block(documents: pa.Array, texts: pa.Array, top: int | None) -> dict[str, pa.Array]:
-    """Postings of space-separated words and their pairs. Terms are integers that sort as their text does."""
-    word_lists = pc.split_pattern(texts, " ")
-    encoded = word_lists.flatten().dictionary_encode()
-    by_text = pc.sort_indices(encoded.dictionary).to_numpy()
-    words, base = encoded.dictionary.take(by_text), len(by_text) + 1
-    word_no, document_no = np.argsort(by_text)[encoded.indices.to_numpy()], word_lists.value_parent_indices().to_numpy()
-
-    is_pair = document_no[1:] == document_no[:-1]
-    occurrences = np.concatenate([word_no * base, (word_no[:-1] * base + word_no[1:] + 1)[is_pair]])
-    document_no = np.concatenate([document_no, document_no[1:][is_pair]])
-    terms, totals = np.unique(occurrences, return_counts=True)
-    chosen = np.sort(np.argsort(-totals, kind="stable")[:top])
-    terms, totals = terms[chosen], totals[chosen]
-
-    term_no = np.searchsorted(terms, occurrences).clip(max=len(terms) - 1)
-    is_chosen = terms[term_no] == occurrences
-    cells, counts = np.unique((term_no * len(documents) + document_no)[is_chosen], return_counts=True)
-    starts = np.searchsorted(cells, np.arange(len(terms) + 1) * len(documents)).astype(np.int32)
-    second_word = words.take(pa.array(terms % base - 1, mask=terms % base == 0))
-    return {
-        "term": pc.binary_join_element_wise(words.take(terms // base), second_word, " ", null_handling="skip"),
-        "total_count": pa.array(totals),
-        "documents": pa.ListArray.from_arrays(starts, documents.take(cells % len(documents))),
-        "counts": pa.ListArray.from_arrays(starts, counts),
-    }
-
-
-def postings_of_blocks(documents: DataFrame, block: str, document: str, top: int | None = None) -> DataFrame:
-    """What ``postings_of_counts`` gives, for blocks of whole documents that are known to fit one task.
-
-    Counting a block in memory spares the shuffles of one row per term and document. ``top`` keeps
-    each block's most frequent terms, ties going by text. ``block_documents`` is the block's size.
-    """
+def _schema_with(frame: DataFrame, columns: Sequence[str], added: str) -> StructType:
+    return StructType([*frame.select(*columns).schema, *StructType.fromDDL(added)])
+
+
+def term_counts(documents: Documents) -> DataFrame:
+    """How often each ``term`` occurs in each document. Counting adds no shuffle."""
+    keys, stop_words = list(documents.keys), documents.stop_words
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            cells = count_terms(batch["text"], stop_words)
+            found = {"term": cells.terms().take(cells.columns), "term_count": cells.counts}
+            yield pa.record_batch({key: batch[key].take(cells.rows) for key in keys} | found)
+
+    texts = documents.texts.select(*keys, "text")
+    counts = texts.mapInArrow(count, _schema_with(texts, keys, "term string, term_count bigint"))
+    return counts if documents.long_counts is None else counts.union(documents.long_counts.select(counts.columns))
+
+
+def term_totals(documents: Documents, group: str) -> DataFrame:
+    """Per value of a non-null column and ``term``: its ``total_count`` and the ``document_count`` that holds it."""
+    stop_words = documents.stop_words
 
-    def count(table: pa.Table) -> pa.Table:
-        postings = _count_block(table[document].combine_chunks(), table["text"].cast(pa.string()).combine_chunks(), top)
-        shared = {block: table[block][0], "block_documents": table.num_rows}
-        return pa.table({name: pa.repeat(value, len(postings["term"])) for name, value in shared.items()} | postings)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            for value in batch[group].unique():
+                cells = count_terms(batch["text"].filter(pc.equal(batch[group], value)), stop_words)
+                terms = cells.terms()
+                yield pa.record_batch(
+                    [pa.repeat(value, len(terms)), terms, cells.totals(), np.bincount(cells.columns)],
+                    names=[group, "term", "term_count", "documents"],
+                )
 
-    types = dict(documents.dtypes)
-    schema = (
-        f"{block} {types[block]}, block_documents bigint, term string, total_count bigint, "
-        f"documents array<{types[document]}>, counts array<bigint>"
+    texts = documents.texts.select(group, "text")
+    partial = texts.mapInArrow(count, _schema_with(texts, [group], "term string, term_count bigint, documents bigint"))
+    if documents.long_counts is not None:
+        partial = partial.union(documents.long_counts.select(group, "term", "term_count", F.lit(1)))
+    return partial.groupBy(group, "term").agg(
+        F.sum("term_count").alias("total_count"), F.sum("documents").alias("document_count")
     )
-    texts = documents.select(block, document, F.nullif(F.array_join("words", " "), F.lit("")).alias("text"))
-    return texts.groupBy(block).applyInArrow(count, schema)
 
 
-def monthly_top_terms(passages: DataFrame, size: int = 300) -> DataFrame:
+def frequent_terms(documents: Documents, size: int) -> list[Row]:
+    """The ``term`` and ``document_count`` of the most frequent terms, in text order. Ties go by text."""
+    if size > MAX_VOCABULARY_SIZE:
+        raise ValueError(f"a shared vocabulary holds at most {MAX_VOCABULARY_SIZE:,} terms")
+    totals = term_totals(documents.transform(lambda table: table.withColumn("corpus", F.lit(0))), "corpus")
+    return sorted(totals.orderBy(F.desc("total_count"), "term").select("term", "document_count").take(size))
+
+
+def count_vectors(documents: Documents, vocabulary: Sequence[str], *, binary: bool = False) -> DataFrame:
+    """Replace each document's text by ``features``: an MLlib vector of its counts of the vocabulary's terms."""
+    described = documents.rows.drop("text")
+    schema = StructType([*described.schema, StructField("features", VectorUDT())])
+    names, stop_words, known = described.columns, documents.stop_words, pa.array(vocabulary, pa.string())
+
+    def vectors(size: int, rows: np.ndarray, places: pa.Array, counts: np.ndarray) -> pa.Array:
+        columns = places.fill_null(-1).to_numpy()
+        values, is_known = np.ones(len(counts)) if binary else counts, columns >= 0
+        return sparse_vectors(rows[is_known], columns[is_known], values[is_known], (size, len(known)))
+
+    def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            cells = count_terms(batch["text"], stop_words)
+            places = pc.index_in(cells.terms(), known).take(cells.columns)
+            yield batch.select(names).append_column("features", vectors(len(batch), cells.rows, places, cells.counts))
+
+    def from_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, (terms, counts) = batch["cells"].value_parent_indices().to_numpy(), batch["cells"].flatten().flatten()
+            features = vectors(len(batch), rows, pc.index_in(terms, known), counts.to_numpy())
+            yield batch.select(names).append_column("features", features)
+
+    short = documents.texts.mapInArrow(from_texts, schema)
+    if documents.long_counts is None:
+        return short
+    # Only vocabulary terms are collected, which bounds the list however long the document is.
+    in_vocabulary = documents.long_counts.where(F.col("term").isin(*vocabulary))
+    listed = in_vocabulary.groupBy(*documents.keys).agg(F.collect_list(F.struct("term", "term_count")).alias("cells"))
+    long = documents.rows.where("text IS NULL").join(listed, list(documents.keys), "left")
+    return short.union(long.mapInArrow(from_counts, schema))
+
+
+def monthly_top_terms(documents: Documents, size: int = 300) -> DataFrame:
     """Each month's most frequent terms over all symbols, beside the month's total of all terms."""
-    occurrences = term_occurrences(passages.withColumn("month_start", floor_month("news_date")))
-    counts = materialize(occurrences.groupBy("month_start", "term").agg(F.count("*").alias("term_count")), "terms")
-    totals = counts.groupBy("month_start").agg(F.sum("term_count").alias("month_total"))
-    top = top_per_group(counts, ["month_start"], [F.desc("term_count"), "term"], size, "term_rank")
+    by_month = documents.transform(lambda table: table.withColumn("month_start", floor_month("news_date")))
+    counts = materialize(term_totals(by_month, "month_start"), "terms")
+    totals = counts.groupBy("month_start").agg(F.sum("total_count").alias("month_total"))
+    top = top_per_group(counts, ["month_start"], [F.desc("total_count"), "term"], size, "term_rank")
     return top.join(totals, "month_start")

@@ -1,77 +1,159 @@
-"""Each symbol's vocabulary, and TF-IDF weights of its news days."""
+"""Each symbol's vocabulary, and TF-IDF weights of its news days.
+
+However much news a symbol has, its counts fit a matrix of one row per calendar day and one column per
+vocabulary term. Spark reduces the articles to that matrix, and whatever follows from it is computed
+in the task that holds it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.typing import ArrayLike
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsignals.operators.articles import NEWS_DAY, READING_ORDER, daily_text
+from marketsignals.operators.articles import NEWS_DAY, READING_ORDER
+from marketsignals.operators.matrices import unit_rows
 from marketsignals.operators.rows import top_per_group
 from marketsignals.operators.skew import split_crowded, spread
-from marketsignals.operators.terms import news_passages, postings_of_blocks, postings_of_counts, term_counts, tokenized
+from marketsignals.operators.term_batches import count_terms, run_starts
+from marketsignals.operators.terms import Documents, article_words, daily_documents, term_counts
 
 VOCABULARY_SIZE = 300
-MAX_ARTICLES_PER_TASK = 50_000
+MAX_ARTICLES_PER_TASK = 150_000
 
 
-def smooth_idf(documents: Column, documents_with_term: Column) -> Column:
+def smooth_idf(documents: int, documents_with_term: np.ndarray) -> np.ndarray:
     """``ln((1 + N) / (1 + d)) + 1``. Unlike MLlib's IDF, it leaves a term that is in every document some weight."""
-    return F.log((documents + 1) / (documents_with_term + 1)) + 1
+    return np.log((documents + 1) / (documents_with_term + 1)) + 1
+
+
+@dataclass(frozen=True)
+class SymbolMatrix:
+    """One symbol's ``counts``: a row per news day in date order, a column per vocabulary term in text order."""
+
+    news_dates: np.ndarray
+    article_counts: np.ndarray
+    terms: pa.Array
+    counts: np.ndarray
+
+    @property
+    def idf(self) -> np.ndarray:
+        return smooth_idf(len(self.counts), np.count_nonzero(self.counts, axis=0))
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The TF-IDF weights, with each day scaled to Euclidean length 1."""
+        return unit_rows(self.counts * self.idf)
+
+
+def _matrix_from_articles(articles: pa.Table, stop_words: Sequence[str], size: int) -> SymbolMatrix:
+    articles = articles.sort_by([(name, "ascending") for name in READING_ORDER])
+    articles = articles.filter(run_starts(articles["article_id"].to_numpy()))
+    news_dates, article_counts = np.unique(articles["news_date"].to_numpy(), return_counts=True)
+    texts = articles["text_for_nlp"].cast(pa.large_string()).combine_chunks()
+    by_day = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(article_counts)), texts)
+    cells = count_terms(pc.binary_join(by_day, pa.scalar(" ", pa.large_string())), stop_words)
+
+    chosen = np.sort(np.argsort(-cells.totals(), kind="stable")[:size])
+    kept = np.isin(cells.columns, chosen)
+    counts = np.zeros((len(news_dates), len(chosen)), np.int64)
+    counts[cells.rows[kept], np.searchsorted(chosen, cells.columns[kept])] = cells.counts[kept]
+    return SymbolMatrix(news_dates, article_counts, cells.terms(chosen), counts)
 
 
-def _by_frequency() -> list[Column]:
-    return [F.desc("total_count"), F.asc("term")]
+def _vocabulary_postings(documents: Documents, size: int) -> DataFrame:
+    """Each symbol's most frequent terms with their ``cells``, of which there is at most one per calendar day."""
+    postings = (
+        term_counts(documents)
+        .groupBy("symbol", "term")
+        .agg(F.sum("term_count").alias("total"), F.collect_list(F.struct("news_date", "term_count")).alias("cells"))
+    )
+    return top_per_group(postings, ["symbol"], [F.desc("total"), "term"], size, "term_rank")
 
 
-def _busy_symbol_postings(articles: DataFrame, stop_words: Sequence[str], size: int) -> DataFrame:
-    """Vocabulary postings by shuffles on day and term. A term's list has at most one entry per calendar day."""
-    postings = postings_of_counts(term_counts(news_passages(articles, stop_words)), "symbol", "news_date")
-    days = articles.groupBy("symbol").agg(F.count_distinct("news_date").alias("block_documents"))
-    return top_per_group(postings, ["symbol"], _by_frequency(), size, "rank").drop("rank").join(days, "symbol")
+def _matrix_from_postings(days: pa.Table, postings: pa.Table) -> SymbolMatrix:
+    days, postings = days.sort_by("news_date"), postings.sort_by("term")
+    news_dates, cells = days["news_date"].to_numpy(), postings["cells"].combine_chunks()
+    dates, term_count = (np.asarray(field) for field in cells.flatten().flatten())
+    counts = np.zeros((days.num_rows, postings.num_rows), np.int64)
+    counts[np.searchsorted(news_dates, dates), cells.value_parent_indices().to_numpy()] = term_count
+    return SymbolMatrix(news_dates, days["article_count"].to_numpy(), postings["term"].combine_chunks(), counts)
 
 
-def vocabulary_postings(
-    articles: DataFrame,
-    stop_words: Sequence[str],
-    size: int = VOCABULARY_SIZE,
-    max_articles: int = MAX_ARTICLES_PER_TASK,
-) -> DataFrame:
-    """Each symbol's ``size`` most frequent terms with their ``idf``, their days (``documents``) and ``counts``.
+@dataclass(frozen=True)
+class SymbolMatrices:
+    """The ``SymbolMatrix`` of every symbol in the article store ``news``, over its ``size`` most frequent terms.
 
-    This is the symbol's day-by-term matrix, stored by column. Symbols are counted first. One with at
-    most ``max_articles`` articles is a single block; a busier one is spread over all tasks.
+    Symbols are sized first, from the symbol column alone. One with at most ``max_articles`` deliveries is
+    counted by a single task. A busier one is counted day by day in many, and its terms ranked by a shuffle.
     """
-    texts = articles.select(*NEWS_DAY, *READING_ORDER, "text_for_nlp")
-    ordinary, busy = split_crowded(texts, ["symbol"], max_articles)
-    documents = tokenized(daily_text(spread(ordinary.repartition("symbol"), "symbol")), stop_words)
-    postings = postings_of_blocks(documents, "symbol", "news_date", top=size)
-    if busy is not None:
-        postings = postings.unionByName(_busy_symbol_postings(busy, stop_words, size))
-    return postings.withColumn("idf", smooth_idf(F.col("block_documents"), F.size("documents"))).drop("block_documents")
 
+    news: DataFrame
+    stop_words: Sequence[str]
+    size: int = VOCABULARY_SIZE
+    max_articles: int = MAX_ARTICLES_PER_TASK
+
+    def describe(self, columns: Callable[[SymbolMatrix], Mapping[str, ArrayLike]], schema: str) -> DataFrame:
+        """A table of ``symbol`` and the ``columns`` of each symbol's matrix, which have the given schema."""
+        stop_words, size, schema = self.stop_words, self.size, f"symbol string, {schema}"
+
+        def described(symbol: pa.Scalar, matrix: SymbolMatrix) -> pa.Table:
+            table = pa.table(columns(matrix))
+            return table.add_column(0, "symbol", pa.repeat(symbol, table.num_rows))
+
+        def from_articles(articles: pa.Table) -> pa.Table:
+            return described(articles["symbol"][0], _matrix_from_articles(articles, stop_words, size))
+
+        def from_postings(days: pa.Table, postings: pa.Table) -> pa.Table:
+            return described(days["symbol"][0], _matrix_from_postings(days, postings))
+
+        ordinary, busy = split_crowded(self.news, ["symbol"], self.max_articles)
+        rows = spread(article_words(ordinary), "symbol").groupBy("symbol").applyInArrow(from_articles, schema)
+        if busy is None:
+            return rows
+        documents = daily_documents(busy, stop_words).stored()
+        days, postings = documents.rows.drop("text"), _vocabulary_postings(documents, size)
+        by_symbol = days.groupBy("symbol").cogroup(postings.groupBy("symbol"))
+        return rows.union(by_symbol.applyInArrow(from_postings, schema))
+
+
+def top_vocabulary(matrices: SymbolMatrices) -> DataFrame:
+    """Each symbol's vocabulary with its ``idf``, ranked by total count and then by text."""
+
+    def ranked(matrix: SymbolMatrix) -> Mapping[str, ArrayLike]:
+        totals = matrix.counts.sum(axis=0)
+        return {
+            "term": matrix.terms,
+            "term_rank": np.argsort(np.argsort(-totals, kind="stable")).astype(np.int32) + 1,
+            "total_count": totals,
+            "day_count": np.count_nonzero(matrix.counts, axis=0),
+            "idf": matrix.idf,
+        }
 
-def top_vocabulary(postings: DataFrame) -> DataFrame:
-    """The terms of ``vocabulary_postings``, ranked by total count and then by text."""
-    term_rank = F.row_number().over(Window.partitionBy("symbol").orderBy(*_by_frequency())).alias("term_rank")
-    day_count = F.size("documents").cast("bigint").alias("day_count")
-    return postings.select("symbol", "term", term_rank, "total_count", day_count, "idf")
+    return matrices.describe(ranked, "term string, term_rank int, total_count bigint, day_count bigint, idf double")
 
 
-def _unit_length(weights: DataFrame) -> DataFrame:
-    """Scale each day's weights to Euclidean length 1. A day has at most a vocabulary of rows."""
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("news_date", "symbol")))
-    return weights.select(*NEWS_DAY, "term", (F.col("weight") / length).alias("weight"))
+def tfidf(matrices: SymbolMatrices) -> DataFrame:
+    """One TF-IDF ``weight`` per symbol, news day and vocabulary term that occurs on it."""
 
+    def cells(matrix: SymbolMatrix) -> Mapping[str, ArrayLike]:
+        day, term = np.nonzero(matrix.counts)
+        weight = matrix.weights[day, term]
+        return {"news_date": matrix.news_dates[day], "term": matrix.terms.take(term), "weight": weight}
 
-def tfidf(postings: DataFrame) -> DataFrame:
-    """One unit-length TF-IDF ``weight`` per symbol, day and term of ``vocabulary_postings``."""
-    cells = postings.select("symbol", "term", "idf", F.inline(F.arrays_zip("documents", "counts")))
-    return _unit_length(cells.selectExpr("symbol", "documents AS news_date", "term", "counts * idf AS weight"))
+    return matrices.describe(cells, "news_date date, term string, weight double")
 
 
-def apply_vocabulary(passages: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Weight other news by an already fitted ``top_vocabulary``. Unseen terms are ignored."""
-    known = term_counts(passages).join(vocabulary.select("symbol", "term", "idf"), ["symbol", "term"])
-    return _unit_length(known.withColumn("weight", F.col("term_count") * F.col("idf")))
+def apply_vocabulary(documents: Documents, vocabulary: DataFrame) -> DataFrame:
+    """Weight other news days by an already fitted ``top_vocabulary``. Unseen terms are ignored."""
+    known = term_counts(documents).join(vocabulary.select("symbol", "term", "idf"), ["symbol", "term"])
+    weight = F.col("term_count") * F.col("idf")
+    # A day has at most a vocabulary of rows.
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*NEWS_DAY)))
+    return known.select(*NEWS_DAY, "term", (weight / length).alias("weight"))

@@ -47,7 +47,8 @@ def collect_api_articles(spark: SparkSession, data_dir: str, output: str | None
 
 def search_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """All keyword searches answered from the stored API articles: by month, oldest first, ten pages of ten."""
-    return archive.search_archive(read_table(spark, data_dir, "api_feed"), read_table(spark, data_dir, "search_queries"))
+    articles, queries = read_table(spark, data_dir, "api_feed"), read_table(spark, data_dir, "search_queries")
+    return archive.search_archive(articles, queries)
 
 
 def extract_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsignals.operators.articles import dated_articles
 from marketsignals.operators.feeds import union_feeds
 from marketsignals.operators.news_joins import daily_news_features
-from marketsignals.operators.sentiment import Scorer, compound_scorer, polarity_scorer
-from marketsignals.operators.terms import news_passages, stop_word_list
+from marketsignals.operators.sentiment import Scorer
+from marketsignals.operators.sentiment_rules import compound_scorer, polarity_scorer
+from marketsignals.operators.terms import Documents, daily_documents, stop_word_list
 from marketsignals.sources.tables import read_table
 
 _SCORERS = {"polarity": (polarity_scorer, "polarity_lexicon"), "compound": (compound_scorer, "valence_lexicon")}
@@ -19,9 +20,14 @@ def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_feeds(read_table(spark, data_dir, "api_feed"), read_table(spark, data_dir, "web_feed"))
 
 
+def news(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article store."""
+    return read_table(spark, data_dir, "news_articles")
+
+
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated, non-empty deliveries of the article store."""
-    return dated_articles(read_table(spark, data_dir, "news_articles"))
+    return dated_articles(news(spark, data_dir))
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
@@ -29,9 +35,9 @@ def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
     return stop_word_list(read_table(spark, data_dir, "stop_words"))
 
 
-def passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of every symbol's news days."""
-    return news_passages(articles(spark, data_dir), stop_words(spark, data_dir))
+def documents(spark: SparkSession, data_dir: str) -> Documents:
+    """The document of every symbol and news day."""
+    return daily_documents(news(spark, data_dir), stop_words(spark, data_dir))
 
 
 def scorers(spark: SparkSession, data_dir: str, *names: str) -> list[Scorer]:
@@ -46,4 +52,4 @@ def daily_news(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     """Each symbol's news days with the features of the given kinds: ``tfidf``, ``polarity``, ``compound``."""
     sentiment = scorers(spark, data_dir, *(kind for kind in kinds if kind != "tfidf"))
     left_out = stop_words(spark, data_dir) if "tfidf" in kinds else None
-    return daily_news_features(articles(spark, data_dir), sentiment, left_out)
+    return daily_news_features(news(spark, data_dir), sentiment, left_out)

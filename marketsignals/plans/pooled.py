@@ -36,8 +36,8 @@ def boosted_return_forecast(spark: SparkSession, data_dir: str, output: str | No
 
 def news_direction_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The chance of a rise on the next trading day, from the day's wording alone. The model goes to ``output``."""
-    passages, examples = inputs.passages(spark, data_dir), pooled.return_examples(price_features(spark, data_dir))
-    return learning.train_direction_classifier(passages, examples, output or scratch_path(spark, "direction")).rows
+    documents, examples = inputs.documents(spark, data_dir), pooled.return_examples(price_features(spark, data_dir))
+    return learning.train_direction_classifier(documents, examples, output or scratch_path(spark, "direction")).rows
 
 
 def learned_article_tone(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -27,9 +27,10 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def long_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes, lags and moving averages over a few very long series: one per type of event."""
-    events = read_table(spark, data_dir, "events").withColumn("value", finite(F.col("value")))
-    usable = events.dropna(subset=["event_type", "ts", "value"])
-    series = moving_features(usable, "value", keys=["event_type"], order=["ts", "event_id", "value"])
+    events = read_table(spark, data_dir, "events").withColumn("value", finite("value"))
+    # The place in the file decides only between copies, and lets many tasks share a flood of them.
+    usable = events.withColumn("place", F.col("_metadata.row_index")).dropna(subset=["event_type", "ts", "value"])
+    series = moving_features(usable, "value", keys=["event_type"], order=["ts", "event_id", "value", "place"])
     change = (F.try_divide("value", "lag_1") - 1).alias("change_pct")
     return series.select(
         "event_type", "row_no", "event_id", "value", change, "lag_1", "lag_5", *bars.SMA_FEATURES, *bars.EMA_FEATURES
@@ -38,7 +39,8 @@ def long_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_price_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each symbol's repeats, gaps, missing values and impossible prices. The faulty bars are written to ``output``."""
-    return quarantine_faulty_bars(read_table(spark, data_dir, "price_bars"), output or scratch_path(spark, "quarantine"))
+    quarantine = output or scratch_path(spark, "quarantine")
+    return quarantine_faulty_bars(read_table(spark, data_dir, "price_bars"), quarantine)
 
 
 def upsert_price_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from marketsignals.operators import diagnostics, news_joins
 from marketsignals.operators.bars import BAR, closed_bars
 from marketsignals.operators.keywords import tag_topics
 from marketsignals.operators.sentiment import score_articles
-from marketsignals.operators.sentiment_phrases import full_compound_scorer
+from marketsignals.operators.sentiment_rules import full_compound_scorer
 from marketsignals.plans import inputs
 from marketsignals.sources.tables import read_table
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsignals.jobs.end_to_end import run_all
-from marketsignals.jobs.study import ModelStore, WordLists, evaluate_models, fit_and_score, run_study
+from marketsignals.jobs.study import ModelStore, WordLists, evaluate_models, run_study
 from marketsignals.operators import forecasting, study
 from marketsignals.operators.regression import coefficient_rows
 from marketsignals.operators.splits import by_feature_set
@@ -21,8 +21,12 @@ def _rows(spark: SparkSession, data_dir: str, *news_kinds: str) -> DataFrame:
     return study.study_rows(read_table(spark, data_dir, "price_bars"), daily_news)
 
 
+def _unsplit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return study.feature_rows(read_table(spark, data_dir, "price_bars"), inputs.daily_news(spark, data_dir, "compound"))
+
+
 def _all_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_and_score(_rows(spark, data_dir, *study.NEWS_FEATURES), study.STUDY_MODELS)
+    return study.fit_and_score(_rows(spark, data_dir, *study.NEWS_FEATURES))
 
 
 def model_row_splits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predictions of four pairs of models, side by side with the actual close."""
     compared = [spec for spec in study.STUDY_MODELS if any(spec.name in pair for pair in study.COMPARISONS)]
-    return study.compare_predictions(fit_and_score(_rows(spark, data_dir, "tfidf", "compound"), compared))
+    return study.compare_predictions(study.fit_and_score(_rows(spark, data_dir, "tfidf", "compound"), compared))
 
 
 def compare_with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,17 +108,17 @@ def best_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and worst-case relative errors of the price-only models across all symbols."""
-    return study.error_quantiles(fit_and_score(_rows(spark, data_dir), study.PRICE_MODELS))
+    return study.error_quantiles(study.fit_and_score(_rows(spark, data_dir), study.PRICE_MODELS))
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout close forecast from the day before, with and without news."""
-    return forecasting.next_day_forecast(_rows(spark, data_dir, "compound"))
+    return forecasting.next_day_forecast(_unsplit_rows(spark, data_dir))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's errors with and without news, refitting on all earlier days."""
-    return forecasting.walk_forward_backtest(_rows(spark, data_dir, "compound"))
+    return forecasting.walk_forward_backtest(_unsplit_rows(spark, data_dir))
 
 
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:

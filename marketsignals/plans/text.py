@@ -13,8 +13,8 @@ from marketsignals.sources.scratch import scratch_path
 from marketsignals.sources.tables import read_table
 
 
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tfidf.vocabulary_postings(inputs.articles(spark, data_dir), inputs.stop_words(spark, data_dir))
+def _matrices(spark: SparkSession, data_dir: str) -> tfidf.SymbolMatrices:
+    return tfidf.SymbolMatrices(inputs.news(spark, data_dir), inputs.stop_words(spark, data_dir))
 
 
 def prepare_news(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,28 +39,28 @@ def daily_news_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words and word pairs of each symbol's daily document, counted."""
-    return terms.term_counts(inputs.passages(spark, data_dir))
+    return terms.term_counts(inputs.documents(spark, data_dir))
 
 
 def top_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's 300 most frequent terms and their inverse document frequencies."""
-    return tfidf.top_vocabulary(_postings(spark, data_dir))
+    return tfidf.top_vocabulary(_matrices(spark, data_dir))
 
 
 def daily_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily news as unit-length TF-IDF weights over its vocabulary."""
-    return tfidf.tfidf(_postings(spark, data_dir))
+    return tfidf.tfidf(_matrices(spark, data_dir))
 
 
 def frozen_vocabulary_tfidf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The holdout news weighted by a vocabulary that saw only the fit period and is stored at ``output``."""
-    news, stop_words = inputs.articles(spark, data_dir), inputs.stop_words(spark, data_dir)
+    news, stop_words = inputs.news(spark, data_dir), inputs.stop_words(spark, data_dir)
     return text_models.weigh_holdout_news(news, stop_words, output or scratch_path(spark, "vocabulary"))
 
 
 def latent_term_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up each symbol's ten latent news themes."""
-    return latent.term_loadings(_postings(spark, data_dir))
+    return latent.term_loadings(_matrices(spark, data_dir))
 
 
 def daily_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,22 +76,20 @@ def bars_with_text_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_latent_components(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every news day on ten themes that all symbols share and that are stored at ``output``."""
-    news, stop_words = inputs.articles(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return text_models.learn_market_themes(news, stop_words, output or scratch_path(spark, "themes"))
+    return text_models.learn_market_themes(inputs.documents(spark, data_dir), output or scratch_path(spark, "themes"))
 
 
 def cluster_news_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All symbols' news days grouped into eight kinds, whose centres are stored at ``output``."""
-    news, stop_words = inputs.articles(spark, data_dir), inputs.stop_words(spark, data_dir)
-    return text_models.cluster_news_days(news, stop_words, output or scratch_path(spark, "clusters"))
+    return text_models.cluster_news_days(inputs.documents(spark, data_dir), output or scratch_path(spark, "clusters"))
 
 
 def approx_latent_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten approximate themes over the full vocabulary, which is too wide to decompose exactly."""
-    return wide_themes.approx_term_loadings(inputs.passages(spark, data_dir))
+    return wide_themes.approx_term_loadings(inputs.documents(spark, data_dir))
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's 300 most frequent terms over all symbols. Callers may rely on estimates only; these are exact."""
-    top = terms.monthly_top_terms(inputs.passages(spark, data_dir))
-    return top.selectExpr("month_start", "term", "term_count AS estimated_count", "month_total")
+    top = terms.monthly_top_terms(inputs.documents(spark, data_dir))
+    return top.selectExpr("month_start", "term", "total_count AS estimated_count", "month_total")

@@ -6,6 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression costs more than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One study or micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that repeats a key is read with its last value instead of counting as broken.
@@ -26,11 +34,9 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and whatever ``spark-submit`` passed win over the defaults here."""
-    builder = SparkSession.builder.appName("marketsignals").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session. ``settings`` win over all defaults here, and ``spark-submit`` over those not ``_AT_START``."""
+    builder = SparkSession.builder.appName("marketsignals").config(map=_AT_START | dict(settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
 
     local_defaults = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     given = spark.sparkContext.getConf()

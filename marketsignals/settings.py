@@ -42,7 +42,7 @@ class Period:
 
     def contains(self, column: str) -> Column:
         """Whether a date or zoneless timestamp column falls in the period."""
-        return (F.col(column) >= self.start) & (F.col(column) < self.end)
+        return F.expr(f"{column} >= DATE '{self.start}' AND {column} < DATE '{self.end}'")
 
 
 STUDY_PERIOD = Period(date(2023, 1, 1), date(2024, 2, 1))

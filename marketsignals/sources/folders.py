@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -47,10 +48,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_temporary(self, name: str) -> str:
-        """Create a new subfolder that is removed again when this application exits."""
-        if self.exists(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        self._files.mkdirs(self._child(name))
-        self._files.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside ``parent``. It is removed when the application exits, at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._created = self._child("")
+        self._files.mkdirs(self._created)
+        self._files.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._files.delete(self._created, True)
+        self._files.cancelDeleteOnExit(self._created)

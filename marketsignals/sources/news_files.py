@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsignals.operators.feeds import API_FEED, WEB_FEED, FeedLayout, find_column, standardize_feed, with_published_at
+from marketsignals.operators.feeds import (
+    API_FEED,
+    WEB_FEED,
+    FeedLayout,
+    find_column,
+    standardize_feed,
+    with_published_at,
+)
 from marketsignals.operators.rows import union_all
 from marketsignals.sources.csv_files import scan_layouts
 from marketsignals.sources.tables import SCHEMAS, require_columns

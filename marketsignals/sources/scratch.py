@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsignals.session import is_local
-from marketsignals.sources.folders import Folder
+from marketsignals.sources.folders import TemporaryFolder
 from marketsignals.sources.tables import write_table
 
-_run_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -23,13 +27,29 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh location under ``spark.checkpoint.dir`` that lasts as long as the application."""
+def _application_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
-    run = (spark.sparkContext.applicationId, root)
-    if run not in _run_folders:
-        _run_folders[run] = Folder(spark, root).create_temporary(f"marketsignals-{uuid4().hex}")
-    return f"{_run_folders[run]}/{label}-{uuid4().hex[:12]}"
+    application = (spark.sparkContext.applicationId, root)
+    if application not in _application_folders:
+        _application_folders[application] = TemporaryFolder(spark, root, "marketsignals").path
+    return _application_folders[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A fresh location under ``spark.checkpoint.dir``. It lasts until the application or ``scratch_scope`` ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block, so that a long run does not pile them up."""
+    folder = TemporaryFolder(spark, _application_folder(spark), "scope")
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:

@@ -85,7 +85,8 @@ def _merge_days(days: DataFrame, scores: Sequence[str]) -> DataFrame:
     merged = [F.sum(count).alias(count) for count in ("article_count", "late_articles")]
     for name in scores:
         mean = F.sum(F.col(f"{name}_avg") * F.col("article_count")) / F.sum("article_count")
-        merged += [mean.alias(f"{name}_avg"), *(F.expr(f"{how}({name}_{how}) AS {name}_{how}") for how in ("max", "min"))]
+        extremes = (F.expr(f"{how}({name}_{how}) AS {name}_{how}") for how in ("max", "min"))
+        merged += [mean.alias(f"{name}_avg"), *extremes]
     return days.groupBy(*NEWS_DAY).agg(*merged)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsignals.functions.prices import open_close_diff
@@ -11,18 +11,16 @@ from marketsignals.operators.articles import dated_articles
 from marketsignals.operators.bars import (
     BAR,
     closed_bars,
-    first_changed_dates,
     is_acceptable_revision,
     latest_revisions,
-    refreshed_features,
     trading_days,
     with_finite_prices,
+    with_price_features,
 )
 from marketsignals.operators.regression import ModelSpec, predict
 from marketsignals.operators.study import MODELS
 from marketsignals.settings import DEFAULT_STUDY, STUDY_PERIOD, Period, StudySettings
 from marketsignals.sources.keyed_table import KeyedTable
-from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import SCHEMAS
 from marketsignals.streaming.runner import AVAILABLE_NOW, RunningJob, Trigger, start_appending, start_upserts
 
@@ -32,10 +30,20 @@ REVISED_BAR_SCHEMA = (
 SCORED_BAR_SCHEMA = f"{SCHEMAS['price_bars']}, predicted_close double, running_mae double"
 
 
-def _repaired_features(stored: DataFrame, arriving: DataFrame, period: Period) -> DataFrame:
-    """The feature rows of the bars not stored yet, and of all later bars of their symbols."""
-    new_bars = materialize(closed_bars(arriving, period).join(stored, list(BAR), "left_anti"), "new-bars")
-    return refreshed_features(stored.select(*new_bars.columns).union(new_bars), first_changed_dates(new_bars), period)
+def _recomputed_features(stored: DataFrame, batch: DataFrame, period: Period) -> DataFrame:
+    """All feature rows of the symbols that a batch brings a new bar for, with ``stale_from``, the first such date."""
+    arrived = closed_bars(batch, period)
+    held = stored.select(*arrived.columns).join(batch.select("symbol").distinct(), "symbol", "left_semi")
+    # Either side holds a bar once, so the calendar bounds a symbol's rows, and one shuffle serves all steps.
+    days = (
+        arrived.withColumn("is_new", F.lit(True))
+        .union(held.withColumn("is_new", F.lit(False)))
+        .repartition("symbol")
+        .groupBy(*arrived.columns)
+        .agg(F.bool_and("is_new").alias("is_new"))
+        .withColumn("stale_from", F.expr("min(IF(is_new, trade_date, NULL))").over(Window.partitionBy("symbol")))
+    )
+    return with_price_features(days.dropna(subset=["stale_from"]), period)
 
 
 def maintain_price_features(
@@ -45,7 +53,7 @@ def maintain_price_features(
     features = KeyedTable(bars.sparkSession, f"{output}/features", FEATURE_SCHEMA, BAR)
 
     def repaired(batch: DataFrame) -> DataFrame:
-        return _repaired_features(features.read(), batch, period)
+        return _recomputed_features(features.read(), batch, period).where("trade_date >= stale_from")
 
     return RunningJob([start_upserts(bars, output, features, trigger, repaired)], features.read)
 
@@ -66,14 +74,11 @@ def maintain_predictions(
     chosen = models.where(F.col("model") == spec.name)
 
     def rescored(batch: DataFrame) -> DataFrame:
-        stored = predictions.read()
-        new_bars = materialize(closed_bars(batch, settings.period).join(stored, list(BAR), "left_anti"), "new-bars")
-        # The running error needs the whole holdout, also the days before the first new bar.
-        stale = first_changed_dates(new_bars).withColumn("stale_from", F.least("stale_from", F.lit(settings.holdout.start)))
-        rows = refreshed_features(stored.select(*new_bars.columns).union(new_bars), stale, settings.period)
+        rows = _recomputed_features(predictions.read(), batch, settings.period)
         rows = rows.withColumn("sample", F.when(settings.holdout.contains("trade_date"), spec.sample))
         scored = predict(rows, chosen, spec.features, how="left").withColumnRenamed("prediction", "predicted_close")
-        return scored.withColumn("running_mae", F.expr("avg(abs(predicted_close - close_price))").over(trading_days()))
+        running_mae = F.expr("avg(abs(predicted_close - close_price))").over(trading_days())
+        return scored.withColumn("running_mae", running_mae).where("trade_date >= stale_from")
 
     def read() -> DataFrame:
         scored = predictions.read().where(F.col("predicted_close").isNotNull())
@@ -109,7 +114,7 @@ def pair_articles_with_bars(
     closes = (
         with_finite_prices(bars)
         .where(F.col("close_price").isNotNull())
-        .withColumn("open_close_diff", open_close_diff(F.col("open_price"), F.col("close_price")))
+        .withColumn("open_close_diff", open_close_diff())
         .select(*BAR, "close_price", "volume", "open_close_diff")
         .dropDuplicates(list(BAR))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

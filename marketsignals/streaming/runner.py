@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketsignals.sources.keyed_table import KeyedTable
+from marketsignals.sources.scratch import scratch_scope
 from marketsignals.sources.tables import SCHEMAS
 
 # Arguments of DataStreamWriter.trigger, such as {"processingTime": "1 minute"}.
@@ -60,7 +61,12 @@ def start_batches(
     stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:
     """Call ``handle`` with every micro-batch and its number. After a stop it may see its last batch again."""
-    return _writer(stream, f"{output}/_checkpoints/batches", trigger).outputMode(mode).foreachBatch(handle).start()
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_no)
+
+    return _writer(stream, f"{output}/_checkpoints/batches", trigger).outputMode(mode).foreachBatch(run).start()
 
 
 def start_upserts(

@@ -68,10 +68,14 @@ def article(article_id: int, title: str | None, time: str | None = "2023-03-01",
     return {"article_id": article_id, "symbol": "A", "published_at": at, "received_at": at, "title": title, **fields}
 
 
-def articles(spark: SparkSession, rows: Iterable[dict | str]) -> DataFrame:
-    """Dated articles from ``article`` rows, or from bare texts that are numbered in order."""
+def news_store(spark: SparkSession, rows: Iterable[dict | str]) -> DataFrame:
+    """An article store from ``article`` rows, or from bare texts that are numbered in order."""
     complete = [article(number, row) if isinstance(row, str) else row for number, row in enumerate(rows)]
-    return dated_articles(frame(spark, "news_articles", complete))
+    return frame(spark, "news_articles", complete)
+
+
+def articles(spark: SparkSession, rows: Iterable[dict | str]) -> DataFrame:
+    return dated_articles(news_store(spark, rows))
 
 
 def bar(date: str, close: float | None, **fields) -> dict:

@@ -30,7 +30,8 @@ def test_features_skip_copies_missing_closes_and_earlier_years(spark):
 def test_a_period_of_many_years_gives_the_same_features(spark):
     rows = frame(spark, "price_bars", daily_bars("2023-01-01", [10 + number % 17 for number in range(300)]))
     decade = bars.price_features(rows, Period.parse("2020-01-01/2030-01-01"))
-    assert_same_rows(*(features.select(*bars.PRICE_FEATURE_COLUMNS) for features in (decade, bars.price_features(rows))))
+    columns = list(bars.PRICE_FEATURE_COLUMNS)
+    assert_same_rows(decade.select(columns), bars.price_features(rows).select(columns))
 
 
 def test_audit_and_quarantine(spark, tmp_path):
@@ -55,14 +56,16 @@ def test_revisions_give_the_same_bars_and_features_in_any_order(spark, tmp_path,
         "b": [revision(3, "2023-01-03", 32.0), revision(4, "2023-01-09", 91.0), revision(5, "2023-01-01", math.nan)],
     }
     store = PriceStore(spark, str(tmp_path))
-    store.initialize(frame(spark, "price_bars", [*daily_bars("2023-01-01", [1, 2, 3, 4]), bar("2023-01-01", 7.0, symbol="B")]))
+    first_download = [*daily_bars("2023-01-01", [1, 2, 3, 4]), bar("2023-01-01", 7.0, symbol="B")]
+    store.initialize(frame(spark, "price_bars", first_download))
     store.refresh_features()
     for number, name in enumerate(order):
         store.apply_revisions(f"{name}{number}", frame(spark, "bar_revisions", batches[name]))
         if number != 0:
             store.refresh_features()
 
-    assert values(store.bars.read().where("outcome != 'kept'"), "revision_id", "open_price", "close_price", "outcome") == [
+    revised = store.bars.read().where("outcome != 'kept'")
+    assert values(revised, "revision_id", "open_price", "close_price", "outcome") == [
         (1, None, 31.0, "updated"),
         (4, 91.0, 91.0, "inserted"),
     ]

@@ -5,7 +5,6 @@ import re
 from itertools import groupby, takewhile
 from urllib.parse import urljoin
 
-import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -29,7 +28,8 @@ def test_text_is_decoded_and_cleaned(spark):
             <h4>caf&eacute; <span class=hit>unclosed</h4><span class="update">New</span>
             <p class="small date">Jan 5, 2023
           </div>after</A><a href="/second"></a></DIV>"""
-    assert extract(spark, markup) == [("https://news.example/a?x=1&y=2", "Plant & jobs", "café unclosed", "Jan 5, 2023")]
+    expected = ("https://news.example/a?x=1&y=2", "Plant & jobs", "café unclosed", "Jan 5, 2023")
+    assert extract(spark, markup) == [expected]
 
 
 def test_look_alikes_are_not_cards(spark):
@@ -103,7 +103,8 @@ def stored_cards(database):
 
     def text(pattern, markup):
         found = re.search(pattern, markup, re.DOTALL | re.IGNORECASE)
-        return " ".join(html.unescape(re.sub("<.*?>", "", found[1].replace("<br>", " "))).split()) or None if found else None
+        markup = found[1].replace("<br>", " ") if found else ""
+        return " ".join(html.unescape(re.sub("<.*?>", "", markup)).split()) or None
 
     found = []
     for row in run_sql(database, "FROM web_pages ORDER BY crawl_id, page_no").to_pylist():
@@ -133,7 +134,7 @@ def test_web_articles_equal_a_walk_through_the_crawls(spark, tables, database, s
         by_page = {number: list(rows) for number, rows in groupby(crawl, key=lambda row: row["page_no"])}
         reached += [row for number in takewhile(by_page.__contains__, range(1, 16)) for row in by_page[number]]
     database.register("reached", pa.Table.from_pylist(reached))
-    rows: pd.DataFrame = run_sql(database, f"SELECT *, {utc_time('date_text')} AS published_at FROM reached").to_pandas()
+    rows = run_sql(database, f"SELECT *, {utc_time('date_text')} AS published_at FROM reached").to_pandas()
     rows = rows.dropna(subset="url").drop_duplicates(["symbol", "url"]).dropna(subset=["title", "published_at"])
     rows = rows.drop_duplicates(["symbol", "title", "published_at"])
     rows = rows[rows.published_at.between(moment("2023-01-01"), moment("2024-02-01"), inclusive="left")]

@@ -119,6 +119,7 @@ def test_merging_random_batches_equals_a_rebuild(spark, keywords, tmp_path):
 def test_a_chain_of_versions_is_one_story(spark, max_edges):
     chain = [web_row(seq, f"u{seq // 2}", f"title {(seq + 1) // 2}") for seq in range(120)]
     others = [web_row(200, "u0", "title 0", symbol="B"), web_row(201, "alone", "title 0", "2023-04-01")]
-    groups = story_groups(feeds(spark, [api_row(999, "u59", "last")], [*chain, *others, web_row(202, "", "x")]), max_edges)
+    rows = feeds(spark, [api_row(999, "u59", "last")], [*chain, *others, web_row(202, "", "x")])
+    groups = story_groups(rows, max_edges)
     sizes = groups.groupBy("first_source", "first_seq", "group_rows", "group_urls").count()
     assert values(sizes, *sizes.columns) == [("api", 999, 121, 60, 121), ("web", 200, 1, 1, 1), ("web", 201, 1, 1, 1)]

@@ -1,11 +1,10 @@
 import sys
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketsignals.functions.prices import finite
 from marketsignals.functions.stats import correlation
-from marketsignals.functions.text import article_text, clean_text, content_words, strip_text, words_and_pairs
+from marketsignals.functions.text import article_text, clean_text, spaced_words, strip_text
 from marketsignals.functions.times import month_label, parse_timestamp
 from marketsignals.settings import Period, StudySettings
 from tests.support import day, frame, moment
@@ -43,7 +42,7 @@ def test_readable_times(spark):
         "may 31, 2023": "2023-05-31",
         "02/29/2024": "2024-02-29",
     }
-    assert evaluate(spark, parse_timestamp(F.col("value")), expected) == list(map(moment, expected.values()))
+    assert evaluate(spark, parse_timestamp("value"), expected) == list(map(moment, expected.values()))
 
 
 def test_unreadable_and_impossible_times_are_null(spark):
@@ -54,7 +53,7 @@ def test_unreadable_and_impossible_times_are_null(spark):
         *("2023-02-30", "0000-00-00", "0000-01-01", "Feb 29, 2023", "Sept 5, 2023", "Jan 5 2023", "13/01/2023"),
         *("1/5/2023", "٢٠٢٣-01-05"),
     ]
-    assert evaluate(spark, parse_timestamp(F.col("value")), texts) == [None] * len(texts)
+    assert evaluate(spark, parse_timestamp("value"), texts) == [None] * len(texts)
 
 
 def test_month_label_ignores_the_session_zone(spark):
@@ -64,18 +63,12 @@ def test_month_label_ignores_the_session_zone(spark):
 
 def test_finite(spark):
     numbers = [1.5, -0.0, float("nan"), float("inf"), float("-inf"), None]
-    assert evaluate(spark, finite(F.col("value")), numbers, "double") == [1.5, 0.0, None, None, None, None]
+    assert evaluate(spark, finite("value"), numbers, "double") == [1.5, 0.0, None, None, None, None]
 
 
-def test_pairs_span_stop_words_and_punctuation(spark):
-    texts = ["Battery of the plant", "A Café_1, x2!", "of the", ""]
-    words = evaluate(spark, content_words("value", ["of", "the", "it's", "back\\slash"]), texts)
-    assert evaluate(spark, words_and_pairs("value"), words, "array<string>") == [
-        ["battery", "plant", "battery plant"],
-        ["café_1", "x2", "café_1 x2"],
-        [],
-        [],
-    ]
+def test_only_letters_digits_and_underscores_stay_in_words(spark):
+    texts = ["A Café_1, x2!", "𐐀𐐀🚀岚\xa0½\n٣", ""]
+    assert evaluate(spark, spaced_words("value"), texts) == ["a café_1  x2 ", "𐐨𐐨 岚 ½ ٣", ""]
 
 
 def test_correlation_with_a_constant_is_null(spark):

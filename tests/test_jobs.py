@@ -31,8 +31,9 @@ def command(spark, capsys):
 
 def test_the_corpus_is_written_in_order_with_its_counts(tables, database, command, tmp_path):
     inputs = {name: table_path(tables, name) for name in ("api_feed", "web_feed")}
+    inputs["keywords"] = table_path(tables, "topic_keywords")
     for period in ("2023-05-01/2023-06-01", "2023-01-01/2024-02-01"):
-        printed = command("build-corpus", **inputs, keywords=table_path(tables, "topic_keywords"), output=tmp_path, period=period)
+        printed = command("build-corpus", **inputs, output=tmp_path, period=period)
 
     expected = run_sql(database, f"{corpus_sql.NEWS_CORPUS} ORDER BY symbol, published_at, url").to_pandas()
     pd.testing.assert_frame_equal(read_csv_files(tmp_path), expected.astype(str))

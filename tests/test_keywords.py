@@ -26,7 +26,7 @@ def test_phrases_are_found_as_by_brute_force(spark, max_automaton_phrases):
         frame(spark, "phrase string", [(phrase,) for phrase in [*phrases, *phrases]]),
         max_automaton_phrases,
     )
-    expected = [(number, p) for number, *parts in texts for p in phrases if p and any(p in (part or "") for part in parts)]
+    expected = [(n, p) for n, *parts in texts for p in phrases if p and any(p in (part or "") for part in parts)]
     assert values(found, "id", "phrase") == sorted(expected)
 
 
@@ -49,4 +49,5 @@ def test_own_topics_do_not_depend_on_the_length_of_the_list(spark, max_short_lis
     both = article(1, "Vole leaves ACME")
     rows = [both, both, article(2, "b.z"), article(3, "Acme and b.z", symbol="B"), article(4, "Acme", symbol="C")]
     tagged = tag_topics(articles(spark, rows), frame(spark, "topic_keywords", KEYWORDS), max_short_list)
-    assert values(tagged, "article_id", "topics") == [*[(1, ["company", "leader"])] * 2, (2, []), (3, ["company"]), (4, [])]
+    expected = [*[(1, ["company", "leader"])] * 2, (2, []), (3, ["company"]), (4, [])]
+    assert values(tagged, "article_id", "topics") == expected

@@ -8,10 +8,10 @@ from marketsignals.operators import latent
 from marketsignals.operators.clustering import cluster_days
 from marketsignals.operators.market_themes import fit_market_themes
 from marketsignals.operators.news_joins import daily_news_features
-from marketsignals.operators.terms import news_passages
+from marketsignals.operators.terms import daily_documents, monthly_top_terms
 from marketsignals.operators.wide_themes import approx_term_loadings
 from marketsignals.plans import text, text_sql
-from tests.builders import article, articles
+from tests.builders import article, news_store
 from tests.support import assert_same_rows, data_dir, day, frame, run_sql, sql_tables, values
 
 NEWS_DAY = ["symbol", "news_date"]
@@ -47,7 +47,8 @@ def matrices(database):
 
 @pytest.fixture(scope="module")
 def news_days(database):
-    return run_sql(database, f"SELECT * EXCLUDE (combined_text) FROM ({text_sql.DAILY_NEWS_TEXT}) ORDER BY ALL").to_pandas()
+    counted = f"SELECT * EXCLUDE (combined_text) FROM ({text_sql.DAILY_NEWS_TEXT}) ORDER BY ALL"
+    return run_sql(database, counted).to_pandas()
 
 
 def test_loadings(spark, tables, matrices):
@@ -70,7 +71,7 @@ def test_daily_features(spark, tables, matrices, news_days):
 
 def test_components_beyond_the_rank_and_days_without_terms_are_zero(spark):
     rows = [article(n, title, f"2023-03-0{n + 1}") for n, title in enumerate(["aa bb", "aa bb", "aa bb", "aa bb", "x"])]
-    daily = daily_news_features(articles(spark, [*rows, article(9, "y", symbol="B")]), stop_words=[])
+    daily = daily_news_features(news_store(spark, [*rows, article(9, "y", symbol="B")]), stop_words=[])
     found = np.array([row[2:] for row in values(daily, *NEWS_DAY, *FEATURES)])
     np.testing.assert_allclose(found[:, 0], [1, 1, 1, 1, 0, 0])
     assert not found[:, 1:].any()
@@ -107,7 +108,8 @@ def test_clusters_are_settled_and_numbered_by_size(spark, tables, market_days, t
 @pytest.mark.parametrize("distinct_points", [1, 3, 8])
 def test_few_distinct_points_each_get_a_cluster(spark, distinct_points):
     places = [0.0] * 500 + [float(place) for place in range(1, distinct_points)]
-    days = frame(spark, "symbol string, news_date date, x double", [(f"{n:03}", day("2023-01-01"), x) for n, x in enumerate(places)])
+    rows = [(f"{number:03}", day("2023-01-01"), x) for number, x in enumerate(places)]
+    days = frame(spark, "symbol string, news_date date, x double", rows)
     clustered, _ = cluster_days(days, ["x"])
     assert [row[1:] for row in values(clustered, "symbol", "cluster", "distance")] == [(x + 1, 0) for x in places]
 
@@ -129,10 +131,11 @@ def test_wide_themes_capture_nearly_all_of_the_best_ten(spark):
 
 
 def test_shared_themes_with_low_rank_and_crowded_days(spark):
-    titles = {"2023-03-01": "aa bb", "2023-03-02": "aa bb", "2023-03-03": "cc dd", "2023-03-04": "cc dd", "2023-03-05": "cc dd"}
-    news = articles(spark, [article(10 * n + k, title, when) for n, (when, title) in enumerate(titles.items()) for k in range(3)])
-    whole, cut = news_passages(news, []), news_passages(news, [], max_articles=2)
+    titles = enumerate(["aa bb"] * 2 + ["cc dd"] * 3, start=1)
+    news = news_store(spark, [article(10 * n + k, title, f"2023-03-0{n}") for n, title in titles for k in range(3)])
+    whole, cut = daily_documents(news, []), daily_documents(news, [], max_articles=2)
+    assert_same_rows(monthly_top_terms(cut), monthly_top_terms(whole))
     assert_same_rows(fit_market_themes(cut)[1], fit_market_themes(whole)[1])
-    for passages in (whole, cut):
-        themes = approx_term_loadings(passages).select("component", "singular_value").distinct()
+    for documents in (whole, cut):
+        themes = approx_term_loadings(documents).select("component", "singular_value").distinct()
         assert dict(values(themes, "component", "singular_value")) == pytest.approx({1: 3**0.5, 2: 2**0.5})

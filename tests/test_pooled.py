@@ -54,7 +54,8 @@ def test_boosted_trees_beat_the_mean_without_overfitting(spark, tables, examples
     rows = pooled.boosted_return_forecast(spark, tables, str(tmp_path)).toArrow().to_pandas()
     assert len(rows) == len(examples)
     mean = rows[rows.split == "train"].next_return.mean()
-    mse, flat_mse = (((rows.next_return - guess) ** 2).groupby(rows.split).mean() for guess in (rows.predicted_return, mean))
+    errors = (rows.next_return - guess for guess in (rows.predicted_return, mean))
+    mse, flat_mse = ((error**2).groupby(rows.split).mean() for error in errors)
     assert mse["train"] <= 0.99 * flat_mse["train"]
     assert mse["holdout"] <= 1.1 * flat_mse["holdout"]
     assert report(tmp_path) == pytest.approx({"train_mse": mse["train"], "holdout_mse": mse["holdout"]})
@@ -82,5 +83,6 @@ def test_learned_tone_beats_the_commonest_label_on_held_out_articles(spark, tabl
 
 @pytest.mark.parametrize(("train_label", "prediction"), [(None, 0), (7, 0), (1, 1)])
 def test_tone_ignores_holdout_and_invalid_labels(spark, tmp_path, train_label, prediction):
-    rows = [article(1, "fine", tone_label=train_label), article(2, "grim", "2024-01-01", tone_label=-1), article(3, "?")]
+    labelled = [article(1, "fine", tone_label=train_label), article(2, "grim", "2024-01-01", tone_label=-1)]
+    rows = [*labelled, article(3, "?")]
     assert values(train_tone_scorer(articles(spark, rows), str(tmp_path)).rows, "predicted_tone") == [prediction] * 3

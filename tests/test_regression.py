@@ -5,9 +5,10 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from marketsignals.functions.stats import regression_metrics
 from marketsignals.jobs.study import ModelStore
 from marketsignals.operators import pooled
-from marketsignals.operators.regression import ModelSpec, fit_ols, least_squares, regression_metrics
+from marketsignals.operators.regression import ModelSpec, fit_ols, least_squares
 from marketsignals.operators.splits import split_train_test, stable_split
 from marketsignals.settings import StudySettings
 from marketsignals.sources.tables import MissingColumnsError
@@ -20,13 +21,14 @@ LINE = ModelSpec("line", ("x", "twice", "flat"), sample="all")
 @pytest.fixture(scope="module")
 def line(spark):
     """y = 3 + 5x for symbol A, beside a doubled and a constant feature. Symbol B has too few rows to fit."""
-    rows = frame(spark, "price_bars", [*daily_bars("2023-01-01", range(9)), *daily_bars("2023-01-01", range(3), symbol="B")])
-    return rows.selectExpr("symbol", "trade_date", "close_price AS x", "2 * x AS twice", "0.1D AS flat", "3 + 5 * x AS y")
+    bars = [*daily_bars("2023-01-01", range(9)), *daily_bars("2023-01-01", range(3), symbol="B")]
+    variables = ["close_price AS x", "2 * x AS twice", "0.1D AS flat", "3 + 5 * x AS y"]
+    return frame(spark, "price_bars", bars).selectExpr("symbol", "trade_date", *variables, "'train' AS split_all")
 
 
 def test_dependent_features_get_least_norm_coefficients(line):
     expected = {"x": 1, "twice": 2, "flat": 0}
-    (model,) = fit_ols(line, [LINE], {"all": F.lit(True)}, "y").collect()
+    (model,) = fit_ols(line, [LINE], "y").collect()
     assert (model.symbol, model.train_rows, model.intercept) == ("A", 9, pytest.approx(3))
     assert model.coefficients == pytest.approx(expected)
     moments = pooled.column_moments(line, [*LINE.features, "y"])
@@ -52,7 +54,7 @@ def test_metrics(spark):
         "constant and missed": ([2, 2], [2, 4]),
     }
     rows = [(name, *pair) for name, sides in groups.items() for pair in zip(*sides, strict=True)]
-    metrics = regression_metrics(F.col("actual"), F.col("predicted"))
+    metrics = regression_metrics("actual", "predicted")
     found = frame(spark, "name string, actual double, predicted double", rows).groupBy("name").agg(*metrics.values())
     assert {row[0]: row[1:] for row in found.collect()} == {
         "usual": pytest.approx((0.6, 0.5, 0.5**0.5, 0.5)),
@@ -77,7 +79,8 @@ def test_the_test_share_is_exact_and_follows_the_seed(spark):
 
 
 def test_a_bar_keeps_its_side_of_the_stable_split(spark):
-    rows = frame(spark, "price_bars", [row for s in "ABCDEFGH" for row in daily_bars("2023-01-01", range(396), symbol=s)])
+    bars = [row for symbol in "ABCDEFGH" for row in daily_bars("2023-01-01", range(396), symbol=symbol)]
+    rows = frame(spark, "price_bars", bars)
     split = stable_split(rows)
     counts = dict(values(split.groupBy("split").count(), "split", "count"))
     assert counts["holdout"] == 8 * 31
@@ -86,9 +89,9 @@ def test_a_bar_keeps_its_side_of_the_stable_split(spark):
 
 
 def test_saving_replaces_only_the_given_symbols_and_scoring_checks_features(spark, line, tmp_path):
-    store, everything = ModelStore(spark, str(tmp_path)), {"all": F.lit(True)}
-    store.save(fit_ols(line, [ModelSpec("old", ("x",), "all")], everything, "y"))
-    store.save(fit_ols(line, [LINE], everything, "y"))
+    store = ModelStore(spark, str(tmp_path))
+    store.save(fit_ols(line, [ModelSpec("old", ("x",), "all")], "y"))
+    store.save(fit_ols(line, [LINE], "y"))
     assert values(store.read(), "symbol", "model") == [("A", "line"), ("B", "old")]
     rows = line.withColumns({"split_all": F.lit("holdout"), "close_price": F.col("y")})
     assert store.score(rows).where("abs(predicted_close - close_price) < 1e-9").count() == 12

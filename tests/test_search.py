@@ -10,7 +10,8 @@ GOOD = body([doc("u")])
 
 def test_a_field_of_the_wrong_type_is_null_and_spares_the_others(spark):
     docs = [None, 7, {"headline": "flat", "snippet": 5, "web_url": "u"}, doc("v", "café", desk={}, Snippet="other key")]
-    flat = search.flatten_search_json(search.parse_responses(frame(spark, "api_responses", [response(1, 0, body(docs))])))
+    responses = frame(spark, "api_responses", [response(1, 0, body(docs))])
+    flat = search.flatten_search_json(search.parse_responses(responses))
     assert values(flat, "item_no", "headline", "snippet", "web_url", "desk") == [
         (0, None, None, None, None),
         (1, None, None, None, None),

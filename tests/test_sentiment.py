@@ -2,12 +2,14 @@ import math
 
 import pytest
 
+from marketsignals.operators import skew
+from marketsignals.operators.articles import dated_articles
 from marketsignals.operators.bars import closed_bars
 from marketsignals.operators.news_joins import attach_news, daily_news_features, roll_news_forward
-from marketsignals.operators.sentiment import compound_scorer, polarity_scorer, score_articles
-from marketsignals.operators.sentiment_phrases import full_compound_scorer
+from marketsignals.operators.sentiment import score_articles
+from marketsignals.operators.sentiment_rules import compound_scorer, full_compound_scorer, polarity_scorer
 from marketsignals.plans import inputs, sentiment, study
-from tests.builders import POLARITIES, VALENCES, article, articles, bar
+from tests.builders import POLARITIES, VALENCES, article, articles, bar, news_store
 from tests.support import assert_same_rows, frame, values
 
 
@@ -59,7 +61,8 @@ def test_polarity_rules(spark):
         "good's": 0.0,
         "...": 0.0,
     }
-    assert scores(spark, polarity_scorer(frame(spark, "polarity_lexicon", POLARITIES)), expected) == pytest.approx(expected)
+    scorer = polarity_scorer(frame(spark, "polarity_lexicon", POLARITIES))
+    assert scores(spark, scorer, expected) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("make_scorer", [compound_scorer, full_compound_scorer])
@@ -102,7 +105,9 @@ def test_full_rules_change_only_the_articles_that_trigger_one(spark, tables):
     assert_same_rows(full, basic)
 
 
-def test_copies_count_once_and_long_texts_count_whole(spark):
+@pytest.mark.parametrize("max_broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_copies_count_once_and_long_texts_count_whole(spark, monkeypatch, max_broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     scorers = [
         polarity_scorer(frame(spark, "polarity_lexicon", POLARITIES)),
         compound_scorer(frame(spark, "valence_lexicon", VALENCES)),
@@ -119,20 +124,22 @@ def test_copies_count_once_and_long_texts_count_whole(spark):
 def week(spark):
     """News on Friday, Sunday, Monday, Wednesday and the Saturday after; bars on Friday and Monday to Wednesday."""
     counts = {6: 2, 8: 5, 9: 1, 11: 3, 14: 1}
-    news = [article(100 * d + n, "good", f"2023-01-{d:02} 23:59:59") for d, count in counts.items() for n in range(count)]
+    news = [article(100 * d + n, "good", f"2023-01-{d:02} 23:59:59") for d in counts for n in range(counts[d])]
     bars = closed_bars(frame(spark, "price_bars", [bar(f"2023-01-{d:02}", 1.0) for d in (6, 9, 10, 11)]))
-    return bars, articles(spark, news)
+    return bars, news_store(spark, news)
 
 
 def test_weekend_news_shows_only_in_the_lag(week):
     bars, news = week
-    attached = values(attach_news(bars, daily_news_features(news)), "trade_date", "article_count", "article_count_lag_1")
+    days = attach_news(bars, daily_news_features(news))
+    attached = values(days, "trade_date", "article_count", "article_count_lag_1")
     assert [row[1:] for row in attached] == [(2, 0), (1, 5), (0, 0), (3, 1)]
 
 
 def test_weekend_news_can_be_rolled_to_monday(spark, week):
     bars, news = week
-    rolled = roll_news_forward(bars, score_articles(news, [compound_scorer(frame(spark, "valence_lexicon", VALENCES))]))
+    scorer = compound_scorer(frame(spark, "valence_lexicon", VALENCES))
+    rolled = roll_news_forward(bars, score_articles(dated_articles(news), [scorer]))
     assert [row[1:] for row in values(rolled, "trade_date", "article_count", "rolled_articles", "compound_max")] == [
         (2, 0, 0.4588),
         (6, 5, 0.4588),

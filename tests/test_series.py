@@ -45,4 +45,5 @@ def test_a_huge_early_value_fades_through_many_blocks_without_a_restart(spark):
     rows = random_series(long=7_000)
     rows.loc[3, "x"] = 1e290
     features = moving_features(spark.createDataFrame(rows), "x", keys=["name"], order=["t"])
-    assert_same_rows(features.select("t", "ema_10", "ema_20"), by_recurrence(rows, Horizons())[["t", "ema_10", "ema_20"]])
+    columns = ["t", "ema_10", "ema_20"]
+    assert_same_rows(features.select(columns), by_recurrence(rows, Horizons())[columns])

@@ -1,3 +1,7 @@
+from itertools import count
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from marketsignals.operators.feeds import API_FEED, WEB_FEED
 from marketsignals.sources.csv_files import scan_csv_layouts, write_news_csv
 from marketsignals.sources.keyed_table import KeyedTable
 from marketsignals.sources.news_files import read_feed
-from marketsignals.sources.scratch import materialize
+from marketsignals.sources.scratch import materialize, scratch_scope
 from marketsignals.sources.tables import MissingColumnsError, read_checked
 from tests.support import day, frame, moment, values
 
@@ -23,8 +27,9 @@ def write_files(folder, **texts):
 
 def test_awkward_text_survives_csv(spark, tmp_path):
     # Made-up values that tend to break CSV readers.
-    texts = ["a,b", '"q"', '""', "a\nb", "a\r\nb", "\r", "end\\", '\\"', "NA", "null", " x ", "#", "岚 🚀 ", "x" * 50_000]
-    write_news_csv(frame(spark, "text string, id int", [(text, n) for n, text in enumerate(texts)]), str(tmp_path), ["id"])
+    texts = ["a,b", '"q"', '""', "a\nb", "a\r\nb", "\r", "end\\", '\\"', "NA", "null"]
+    texts += [" x ", "#", "岚 🚀\u2028", "x" * 50_000]
+    write_news_csv(frame(spark, "text string, id int", zip(texts, count())), str(tmp_path), ["id"])
     (read_back,) = scan_csv_layouts(spark, str(tmp_path))
     assert values(read_back.withColumn("id", F.col("id").cast("int")), "id", "text") == list(enumerate(texts))
 
@@ -32,7 +37,7 @@ def test_awkward_text_survives_csv(spark, tmp_path):
 def test_feed_files_are_bound_by_their_own_headers(spark, tmp_path):
     files = {
         "old": 'ingest_seq,symbol,headline,snippet,web_url,pub_date\n1,A,"two\nlines",NA,u1,2023-01-05\n',
-        "new [2024] 100%": "﻿Pub_Date,url,symbol,extra,headline,ingest_seq\r\nsoon, u2 ,A,x,,2\r\n",
+        "new [2024] 100%": "\ufeffPub_Date,url,symbol,extra,headline,ingest_seq\r\nsoon, u2 ,A,x,,2\r\n",
         "header only": "symbol,headline,url,pub_date\n",
         "empty": "",
     }
@@ -50,14 +55,16 @@ def test_a_feed_file_without_link_title_or_time_is_refused(spark, tmp_path, head
 
 
 def test_a_feed_table_may_hold_typed_times(spark, tmp_path):
-    spark.sql("SELECT 'A' symbol, 't' title, 'u' url, TIMESTAMP '2023-01-05 23:00:00-05:00' date").write.parquet(str(tmp_path / "t"))
+    feed = spark.sql("SELECT 'A' symbol, 't' title, 'u' url, TIMESTAMP '2023-01-05 23:00:00-05:00' date")
+    feed.write.parquet(str(tmp_path / "t"))
     assert values(read_feed(spark, str(tmp_path / "t"), WEB_FEED), "published_at") == [moment("2023-01-06 04:00:00")]
 
 
 def test_price_files_in_both_layouts(spark, tmp_path):
+    repeated = "A,2023-01-03,1,NaN,-Infinity,0.1,3000000000\n"
     files = write_files(
         tmp_path / "downloads",
-        flat=FLAT_HEADER + "A,2023-01-03,1,NaN,-Infinity,0.1,3000000000\n" * 2 + "A,2022-12-30,1,1,1,1,1\nC,2023-01-03,,,,,\n",
+        flat=FLAT_HEADER + repeated * 2 + "A,2022-12-30,1,1,1,1,1\nC,2023-01-03,,,,,\n",
         two_level="Date,Close,High,Low,Open,Volume,Ticker\n,B,B,B,B,B,\n2023-01-04,4,5,,2,7.0,B\n",
     )
     loaded = load_price_files(spark, files, str(tmp_path / "bars"), symbols=["A", "B"])
@@ -89,6 +96,15 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(shared in file and "/marketsignals-" in file for file in materialize(spark.range(3), "ids").inputFiles())
 
 
+def test_a_scratch_scope_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3), "ids")
+    with scratch_scope(spark):
+        files = [Path(urlparse(file).path) for file in materialize(lasting, "ids").inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert materialize(lasting, "ids").count() == 3
+
+
 class TestKeyedTable:
     SCHEMA = "key int, value string"
 
@@ -105,8 +121,9 @@ class TestKeyedTable:
     def test_a_failed_or_half_written_batch_is_invisible_and_can_be_redone(self, spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"])
         table.upsert("first", frame(spark, self.SCHEMA, [(1, "old")]))
+        failing = spark.range(8).selectExpr("id AS key", "IF(id = 7, raise_error('lost'), '') AS value")
         with pytest.raises(PySparkException, match="lost"):
-            table.upsert("second", spark.range(8).selectExpr("id AS key", "IF(id = 7, raise_error('lost'), '') AS value"))
+            table.upsert("second", failing)
         table.upsert("second", frame(spark, self.SCHEMA, [(1, "half written")]))
         next(tmp_path.glob("*-second-*/_SUCCESS")).unlink()
         assert (table.applied_batches(), values(table.read(), "value")) == (["first"], ["old"])

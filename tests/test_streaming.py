@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketsignals.operators.bars import PRICE_FEATURE_COLUMNS, price_features, trading_days
-from marketsignals.operators.sentiment import compound_scorer
+from marketsignals.operators.sentiment_rules import compound_scorer
 from marketsignals.operators.study import MODELS, fit_models, score_models, study_rows
 from marketsignals.sources.scratch import materialize
 from marketsignals.streaming import news, prices
@@ -56,9 +56,10 @@ def test_search_docs(spark, deliver, tmp_path):
 
 
 def test_a_late_page_can_hold_the_first_sighting(deliver):
+    first = [rows.card("/a", "Later"), rows.card("/a"), rows.card("/b", "B")]
     links = deliver(
         news.track_seen_links,
-        {"web_pages": [rows.page(1, [rows.card("/a", "Later"), rows.card("/a"), rows.card("/b", "B")], 1, "2024-02-02")]},
+        {"web_pages": [rows.page(1, first, 1, "2024-02-02")]},
         {"web_pages": [rows.page(99, [rows.card("/a", None), rows.card(None)], 2, "2024-02-01")]},
     )
     assert values(links, "times_seen", "first_seen_at", "crawl_id", "title", "last_seen_at") == [
@@ -95,13 +96,17 @@ def test_late_and_repeated_articles_count_once(spark, deliver):
 
 
 def test_the_latest_fetch_wins_whenever_it_arrives(spark, deliver, tmp_path):
-    first = [rows.revision(1, "2023-01-03", 10.0, "2024-03-02", open_price=math.inf), rows.revision(2, "2023-01-03", 0.0)]
+    first = [
+        rows.revision(1, "2023-01-03", 10.0, "2024-03-02", open_price=math.inf),
+        rows.revision(2, "2023-01-03", 0.0),
+    ]
     bars = deliver(
         prices.maintain_latest_revisions,
         {"bar_revisions": first},
         {"bar_revisions": [rows.revision(3, "2023-01-03", 12.0), rows.revision(4, "2023-01-04", math.nan)]},
     )
-    assert values(bars, "revision_id", "open_price", "revisions", "lowest_close", "highest_close") == [(1, None, 2, 10, 12)]
+    latest = values(bars, "revision_id", "open_price", "revisions", "lowest_close", "highest_close")
+    assert latest == [(1, None, 2, 10, 12)]
     assert values(quarantined(spark, tmp_path), "revision_id") == [2, 4]
 
 

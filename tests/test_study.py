@@ -73,7 +73,11 @@ def expected(days):
                 part = predictions[-1][scored.split == split]
                 measured = errors(part.close_price, part.predicted_close)
                 metrics[-1] |= {f"{split}_{name}": value for name, value in measured.items()}
-    return {"coefficients": pd.DataFrame(coefficients), "predictions": pd.concat(predictions), "metrics": pd.DataFrame(metrics)}
+    return {
+        "coefficients": pd.DataFrame(coefficients),
+        "predictions": pd.concat(predictions),
+        "metrics": pd.DataFrame(metrics),
+    }
 
 
 def side_by_side(predictions):
@@ -133,7 +137,8 @@ def test_news_gain(spark, tables, expected):
     scored = scored.assign(baseline=scored.model.str[-3:])
     baselines = scored[scored.model.isin(PRICES) & (scored.holdout_mse > 1e-12)]
     pairs = scored[scored.model_no > 3].merge(baselines, on=["symbol", "baseline"], suffixes=("", "_base"))
-    pairs = pairs.assign(ratio=pairs.holdout_mse / pairs.holdout_mse_base, gain=pairs.holdout_r2 - pairs.holdout_r2_base)
+    pairs["ratio"] = pairs.holdout_mse / pairs.holdout_mse_base
+    pairs["gain"] = pairs.holdout_r2 - pairs.holdout_r2_base
     gains = pairs.groupby(["model", "baseline"], as_index=False).agg(
         symbols_compared=("ratio", "size"),
         symbols_better=("ratio", lambda ratio: (ratio < 0.9999).sum()),
@@ -186,9 +191,8 @@ def test_feature_ablation(spark, tables, days):
     for symbol, rows in days.groupby("symbol"):
         train, holdout = rows[rows.ema == "train"], rows[rows.ema == "holdout"]
         if len(train) > len(features) and len(holdout):
-            mse = {
-                left_out: errors(holdout.close_price, predict(holdout, fit(train, [f for f in features if f != left_out])))["mse"]
-                for left_out in (None, *features)
-            }
+            fits = {left_out: fit(train, [f for f in features if f != left_out]) for left_out in (None, *features)}
+            mse = {name: errors(holdout.close_price, predict(holdout, fitted))["mse"] for name, fitted in fits.items()}
             found += [(symbol, name, mse[None], mse[name]) for name in features]
-    assert_close(study.feature_ablation(spark, tables), pd.DataFrame(found, columns=["symbol", "feature", "full_mse", "mse_without"]))
+    expected = pd.DataFrame(found, columns=["symbol", "feature", "full_mse", "mse_without"])
+    assert_close(study.feature_ablation(spark, tables), expected)

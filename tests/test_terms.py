@@ -2,10 +2,11 @@ import random
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
-from marketsignals.operators import terms, tfidf
-from tests.builders import article, articles
+from marketsignals.operators import latent, term_batches, terms, tfidf
+from tests.builders import article, news_store
 from tests.support import assert_same_rows, values
 
 STOP_WORDS = ["of", "the"]
@@ -17,15 +18,27 @@ def messy_rows():
     draw = random.Random(11)
     words = ["aa", "ab", "abc", "zz", "éa", "ｚｚ", "𐐨𐐨", "of", "the", "x"]
     times = ["2023-03-01"] * 6 + ["2023-03-01 08:00:00", "2023-03-02", "2023-03-03"]
-    rows = [
-        article(number, " ".join(draw.choices(words, k=draw.randint(1, 4))), draw.choice(times), symbol=draw.choice("AAAB"))
-        for number in range(200)
-    ]
+    texts = (" ".join(draw.choices(words, k=draw.randint(1, 4))) for _ in range(200))
+    rows = [article(number, text, draw.choice(times), symbol=draw.choice("AAAB")) for number, text in enumerate(texts)]
     rows += [*rows[:30], *[rows[0]] * 50, article(200, "of the", symbol="C"), article(201, "x", "2023-04-01")]
     draw.shuffle(rows)
     return rows
 
 
+def test_pairs_span_stop_words_and_punctuation(spark):
+    texts = {"A": "Battery of the plant", "B": "A Café_1, x2!", "C": "of the", "D": "?"}
+    news = news_store(spark, [article(n, text, symbol=symbol) for n, (symbol, text) in enumerate(texts.items())])
+    counts = terms.term_counts(terms.daily_documents(news, [*STOP_WORDS, "it's", "back\\slash"]))
+    assert values(counts, "term") == ["battery", "battery plant", "café_1", "café_1 x2", "plant", "x2"]
+
+
+def test_large_batches_are_sliced_between_whole_texts():
+    texts = ["word " * 2_000_000, "", *["word " * 300_000] * 9]
+    slices = list(term_batches.text_slices([pa.record_batch({"text": texts})]))
+    assert len(slices) > 2
+    assert [text for piece in slices for text in piece["text"].to_pylist()] == texts
+
+
 @pytest.mark.parametrize("max_articles", [1_000, 7, 1])
 def test_counts_do_not_depend_on_where_a_day_is_cut(spark, messy_rows, max_articles):
     documents = {}
@@ -38,22 +51,24 @@ def test_counts_do_not_depend_on_where_a_day_is_cut(spark, messy_rows, max_artic
         for news_day, words in documents.items()
         for term, count in Counter([*words, *map(" ".join, pairwise(words))]).items()
     ]
-    counts = terms.term_counts(terms.news_passages(articles(spark, messy_rows), STOP_WORDS, max_articles))
+    counts = terms.term_counts(terms.daily_documents(news_store(spark, messy_rows), STOP_WORDS, max_articles))
     assert values(counts, "symbol", "news_date", "term", "term_count") == sorted(expected)
 
 
-def test_busy_and_ordinary_symbols_get_the_same_vocabulary_and_weights(spark, messy_rows):
-    in_one_task, mixed = (
-        tfidf.vocabulary_postings(articles(spark, messy_rows), STOP_WORDS, size=20, max_articles=limit)
-        for limit in (1_000, 100)
+@pytest.mark.parametrize(
+    ("describe", "max_articles"), [(tfidf.top_vocabulary, 100), (tfidf.tfidf, 100), (latent.daily_text_features, 0)]
+)
+def test_busy_and_ordinary_symbols_get_the_same_matrix(spark, messy_rows, describe, max_articles):
+    in_one_task, spread_out = (
+        describe(tfidf.SymbolMatrices(news_store(spark, messy_rows), STOP_WORDS, size=20, max_articles=limit))
+        for limit in (1_000, max_articles)
     )
-    assert_same_rows(tfidf.top_vocabulary(mixed), tfidf.top_vocabulary(in_one_task))
-    assert_same_rows(tfidf.tfidf(mixed), tfidf.tfidf(in_one_task))
+    assert_same_rows(spread_out, in_one_task)
 
 
 def test_a_day_without_terms_still_counts_as_a_document(spark):
     texts = ["Battery of the plant", "battery recall", "of the"]
-    news = articles(spark, [article(number, text, f"2023-03-0{number + 1}") for number, text in enumerate(texts)])
-    weights = tfidf.tfidf(tfidf.vocabulary_postings(news, STOP_WORDS)).where("news_date = '2023-03-01'")
+    news = news_store(spark, [article(number, text, f"2023-03-0{number + 1}") for number, text in enumerate(texts)])
+    weights = tfidf.tfidf(tfidf.SymbolMatrices(news, STOP_WORDS)).where("news_date = '2023-03-01'")
     expected = {"battery": 0.473630, "plant": 0.622766, "battery plant": 0.622766}
     assert dict(values(weights, "term", "weight")) == pytest.approx(expected, abs=1e-6)
