@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsignals.jobs import collect, corpus, end_to_end, prices, study
 from marketsignals.jobs.reporting import JobResult
 from marketsignals.operators import cards, search
+from marketsignals.operators.study import fit_models
 from marketsignals.plans.catalog import QUERIES
 from marketsignals.plans.inputs import scorers
 from marketsignals.session import build_session
@@ -31,11 +32,14 @@ _LOCATIONS = {
     "pages": "Parquet table of stored result pages",
     "api-feed": "the API feed, as a Parquet table or CSV files",
     "web-feed": "the web feed, as a Parquet table or CSV files",
-    "keywords": "Parquet table of each symbol's keywords",
+    "keywords": "each symbol's keywords per topic, as a Parquet table or CSV files",
     "prices": "Parquet table of daily bars",
     "revisions": "Parquet table of later downloads of single bars",
     "news": "article table, or a corpus in CSV files",
     "word-lists": "folder with the two lexicons and the stop words",
+    "polarities": "XML file of word senses with their polarity and intensity",
+    "valences": "tab-separated file of tokens and their valence",
+    "models": "folder of the stored models",
     "files": "folder of downloaded price files",
     "data": "folder that holds the input tables as <name>.parquet",
     "landing": "folder with one subfolder of arriving Parquet files per table",
@@ -61,7 +65,8 @@ def _collect_web(spark: SparkSession, args: Namespace) -> JobResult:
 
 def _build_corpus(spark: SparkSession, args: Namespace) -> JobResult:
     """Combine both feeds into a deduplicated, keyword-filtered corpus."""
-    return corpus.build_news_corpus(spark, args.api_feed, args.web_feed, args.keywords, args.output, args.period)
+    inputs = args.api_feed, args.web_feed, args.keywords
+    return corpus.build_news_corpus(spark, *inputs, args.output, args.period, args.symbol)
 
 
 def _merge_corpus(spark: SparkSession, args: Namespace) -> None:
@@ -84,10 +89,30 @@ def _revise_prices(spark: SparkSession, args: Namespace) -> None:
     store.refresh_features()
 
 
+def _import_word_lists(spark: SparkSession, args: Namespace) -> None:
+    """Turn lexicon and stop word files into the tables that the study reads."""
+    study.import_word_lists(spark, args.polarities, args.valences, args.output, args.stop_words)
+
+
 def _study(spark: SparkSession, args: Namespace) -> JobResult:
     """Fit and score nine closing-price models for every symbol."""
     words = study.WordLists.in_folder(args.word_lists)
-    return study.run_study(spark, args.prices, args.news, words, args.output, _settings(args))
+    return study.run_study(spark, args.prices, args.news, words, args.output, _settings(args), args.symbol)
+
+
+def _study_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    words = study.WordLists.in_folder(args.word_lists)
+    return study.read_study_rows(spark, args.prices, args.news, words, _settings(args), args.symbol)
+
+
+def _fit_models(spark: SparkSession, args: Namespace) -> None:
+    """Fit every symbol's nine models and store them, replacing its earlier ones."""
+    study.ModelStore(spark, args.models).save(fit_models(_study_rows(spark, args)))
+
+
+def _score_models(spark: SparkSession, args: Namespace) -> None:
+    """Predict test and holdout closes from stored models, without fitting again."""
+    write_table(study.ModelStore(spark, args.models).score(_study_rows(spark, args)), args.output)
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> JobResult:
@@ -163,8 +188,17 @@ def build_parser() -> ArgumentParser:
     for dated in (web, build, merge, load, revise):
         dated.add_argument("--period", default=STUDY_PERIOD, help="days to keep (default %(default)s)", **_PERIOD)
 
-    studies = command("study", _study, "prices", "news", "word-lists", "output")
-    for modelled in (studies, command("run-all", _run_all, "data", "output")):
+    lists = command("import-word-lists", _import_word_lists, "polarities", "valences", "output")
+    lists.add_argument("--stop-words", metavar="PATH", help="one word per line; Spark's English list by default")
+
+    studies = [
+        command("study", _study, "prices", "news", "word-lists", "output"),
+        command("fit-models", _fit_models, "prices", "news", "word-lists", "models"),
+        command("score-models", _score_models, "prices", "news", "word-lists", "models", "output"),
+    ]
+    for reading_news in (build, *studies):
+        reading_news.add_argument("--symbol", help="the symbol of the files that have no symbol column")
+    for modelled in (*studies, command("run-all", _run_all, "data", "output")):
         modelled.add_argument("--fit", default=DEFAULT_STUDY.fit, help="default %(default)s", **_PERIOD)
         modelled.add_argument("--holdout", default=DEFAULT_STUDY.holdout, help="default %(default)s", **_PERIOD)
         modelled.add_argument("--seed", type=int, default=DEFAULT_STUDY.seed, help="seed of the train-test split")

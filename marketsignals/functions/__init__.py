@@ -1 +1 @@
-"""Column expressions. All are built from Spark functions and ignore the session time zone."""
+"""Column expressions over columns given by name. All are built from Spark functions and ignore the session's zone."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: str) -> Column:
     """Parse JSON text into a variant for ``json_field`` and ``is_valid_document``.
 
     Spark stops reading after the first complete value and would accept ``{} trailing junk``.
@@ -15,21 +15,21 @@ def parse_document(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')))
 
 
-def is_valid_document(document: Column) -> Column:
+def is_valid_document(document: str) -> Column:
     """Whether the text given to ``parse_document`` was exactly one JSON value."""
-    return F.try_variant_get(document, "$.complete", "boolean").isNotNull()
+    return F.expr(f"try_variant_get({document}, '$.complete', 'boolean') IS NOT NULL")
 
 
-def json_field(document: Column, path: str, data_type: str = "variant") -> Column:
+def json_field(document: str, path: str, data_type: str = "variant") -> Column:
     """The value at a dotted path; null if a key is missing or a parent is not an object."""
     return F.when(is_valid_document(document), F.try_variant_get(document, f"$.document.{path}", data_type))
 
 
-def json_string(value: Column) -> Column:
+def json_string(value: str) -> Column:
     """The text of a variant that holds a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.expr(f"IF(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)")
 
 
-def json_integer(value: Column) -> Column:
+def json_integer(value: str) -> Column:
     """The number in a variant that holds a JSON integer, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.expr(f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)")

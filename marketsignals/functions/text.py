@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,11 @@ def sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_is_in(text: str, values: Sequence[str]) -> str:
+    """SQL for whether ``text`` is one of the values. ``Column.isin`` would call the JVM once for each."""
+    return f"({text} IN ({', '.join(map(sql_string, values))}))" if values else "false"
+
+
 def _starts_with_visible_ascii(column: str) -> str:
     return f"({column} >= '!' AND {column} < '~')"
 

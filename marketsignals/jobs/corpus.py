@@ -12,17 +12,26 @@ from marketsignals.operators.feeds import ARTICLE_COLUMNS
 from marketsignals.settings import STUDY_PERIOD, Period
 from marketsignals.sources.csv_files import write_news_csv
 from marketsignals.sources.keyed_table import KeyedTable
-from marketsignals.sources.news_files import read_feeds
+from marketsignals.sources.news_files import read_feeds, read_keywords
 from marketsignals.sources.scratch import materialize
-from marketsignals.sources.tables import read_checked, write_table
+from marketsignals.sources.tables import write_table
 
 
 def build_news_corpus(
-    spark: SparkSession, api_feed: str, web_feed: str, keywords: str, output: str, period: Period = STUDY_PERIOD
+    spark: SparkSession,
+    api_feed: str,
+    web_feed: str,
+    keywords: str,
+    output: str,
+    period: Period = STUDY_PERIOD,
+    symbol: str | None = None,
 ) -> JobResult:
-    """Combine both feeds, each a table or CSV files, into the corpus: CSV files in symbol and time order."""
-    articles = read_feeds(spark, api_feed, web_feed)
-    candidates = corpus_candidates(articles, read_checked(spark, keywords, "topic_keywords"), period)
+    """Combine both feeds into the corpus: CSV files in symbol and time order.
+
+    The feeds and the keywords are each a table or CSV files. Those without a symbol column belong to ``symbol``.
+    """
+    articles = read_feeds(spark, api_feed, web_feed, symbol)
+    candidates = corpus_candidates(articles, read_keywords(spark, keywords, symbol), period)
     candidates = materialize(candidates.select(*CORPUS_COLUMNS), "corpus-candidates")
     corpus = candidates.where(is_on_topic())
     write_news_csv(corpus, output, ["symbol", "published_at", "url"])

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from marketsignals.jobs.reporting import JobResult, finish
 from marketsignals.operators import learners, pooled
 from marketsignals.operators.bars import BAR
-from marketsignals.operators.rows import small_table
 from marketsignals.operators.terms import Documents, count_vectors
 from marketsignals.sources.folders import Folder
 from marketsignals.sources.scratch import materialize
-from marketsignals.sources.tables import write_table
+from marketsignals.sources.tables import small_table, write_table
 
 VOCABULARY_FILE = "vocabulary.json"
 

@@ -37,9 +37,11 @@ def load_price_files(
 ) -> JobResult:
     """Load downloaded price files into a typed table with one row per bar, replacing the last load.
 
-    The files are read to the end first, so an unreadable date leaves the last load in place.
+    The files are read to the end first, so an unreadable date leaves the last load in place. If ``symbols``
+    names just one, files without a symbol column count as its own.
     """
-    bars = materialize(select_bars(scan_price_files(spark, files), period, symbols), "bars")
+    only_symbol = symbols[0] if symbols and len(symbols) == 1 else None
+    bars = materialize(select_bars(scan_price_files(spark, files, only_symbol), period, symbols), "bars")
     return finish(output, write_table(bars, output), {"rows": bars.count()})
 
 

@@ -21,6 +21,7 @@ from marketsignals.sources.csv_files import write_news_csv
 from marketsignals.sources.keyed_table import KeyedTable
 from marketsignals.sources.news_files import read_articles
 from marketsignals.sources.tables import read_checked, table_path, write_table
+from marketsignals.sources.word_list_files import read_polarity_file, read_stop_word_file, read_valence_file
 
 _MAX_MODEL_FEATURES = 1_000
 
@@ -38,27 +39,57 @@ class WordLists:
         return cls(*(table_path(data_dir, name) for name in ("polarity_lexicon", "valence_lexicon", "stop_words")))
 
 
+def import_word_lists(
+    spark: SparkSession, polarities: str, valences: str, output: str, stop_words: str | None = None
+) -> WordLists:
+    """Turn word list files into the three tables of the folder ``output``."""
+    tables = WordLists.in_folder(output)
+    write_table(read_polarity_file(spark, polarities), tables.polarity_lexicon)
+    write_table(read_valence_file(spark, valences), tables.valence_lexicon)
+    write_table(read_stop_word_file(spark, stop_words), tables.stop_words)
+    return tables
+
+
+def read_study_rows(
+    spark: SparkSession,
+    prices: str,
+    news: str,
+    words: WordLists,
+    settings: StudySettings = DEFAULT_STUDY,
+    symbol: str | None = None,
+) -> DataFrame:
+    """The ``study_rows`` with all news features. ``news`` is an article table or a corpus in CSV files.
+
+    News without a symbol column is filed under ``symbol``.
+    """
+    bars, articles = read_checked(spark, prices, "price_bars"), read_articles(spark, news, symbol)
+    scorers = [
+        polarity_scorer(read_checked(spark, words.polarity_lexicon, "polarity_lexicon")),
+        compound_scorer(read_checked(spark, words.valence_lexicon, "valence_lexicon")),
+    ]
+    stop_words = stop_word_list(read_checked(spark, words.stop_words, "stop_words"))
+    return study.study_rows(bars, daily_news_features(articles, scorers, stop_words), settings)
+
+
 def evaluate_models(rows: DataFrame, specs: Sequence[ModelSpec], output: str) -> DataFrame:
     """Write the models' test and holdout predictions beside the actual closes, and return their metrics."""
     return study.model_metrics(write_table(study.fit_and_score(rows, specs), output))
 
 
 def run_study(
-    spark: SparkSession, prices: str, news: str, words: WordLists, output: str, settings: StudySettings = DEFAULT_STUDY
+    spark: SparkSession,
+    prices: str,
+    news: str,
+    words: WordLists,
+    output: str,
+    settings: StudySettings = DEFAULT_STUDY,
+    symbol: str | None = None,
 ) -> JobResult:
-    """Fit and score the nine models of every symbol. ``news`` is an article table or a corpus in CSV files.
+    """Fit and score the nine models of every symbol, on the inputs that ``read_study_rows`` takes.
 
     Writes ``predictions``, ``comparisons`` and ``metrics`` as Parquet, and ``summary`` as CSV in model order.
     """
-    bars = read_checked(spark, prices, "price_bars")
-    articles = read_articles(spark, news)
-    scorers = [
-        polarity_scorer(read_checked(spark, words.polarity_lexicon, "polarity_lexicon")),
-        compound_scorer(read_checked(spark, words.valence_lexicon, "valence_lexicon")),
-    ]
-    stop_words = stop_word_list(read_checked(spark, words.stop_words, "stop_words"))
-
-    rows = study.study_rows(bars, daily_news_features(articles, scorers, stop_words), settings)
+    rows = read_study_rows(spark, prices, news, words, settings, symbol)
     predictions = write_table(study.fit_and_score(rows), f"{output}/predictions")
     write_table(study.compare_predictions(predictions), f"{output}/comparisons")
     metrics = write_table(study.numbered_metrics(predictions), f"{output}/metrics")
@@ -70,12 +101,16 @@ class ModelStore:
     """Stored linear models. Saving replaces all models of the symbols it covers and keeps the others."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
         self._table = KeyedTable(spark, path, MODEL_SCHEMA, ["symbol"])
 
     def save(self, models: DataFrame) -> None:
         self._table.upsert(uuid4().hex, models)
 
     def read(self) -> DataFrame:
+        """The current models. A location where none were ever saved is refused, as it is likely mistyped."""
+        if not self._table.applied_batches():
+            raise FileNotFoundError(f"no models have been saved at {self._path}")
         return self._table.read()
 
     def features(self) -> list[str]:
@@ -85,4 +120,4 @@ class ModelStore:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Predict the test and holdout ``study_rows``. Rows that lack a model's feature are refused."""
-        return study.score_models(rows, self.read(), self.features())
+        return study.score_models(rows, self.read(), self.features()).drop("train_rows")

@@ -59,6 +59,8 @@ def search_archive(
         "match_no",
     )
     page_no = F.floor((F.col("match_no") - 1) / page_size).cast("int").alias("page_no")
-    return join_lookup(oldest, searches, ["phrase"], salt_by=["ingest_seq"]).select(
+    # Many queries may share one phrase, so its matches are dealt out before they are copied to each.
+    dealt = oldest.repartition(archive.sparkSession.sparkContext.defaultParallelism, "phrase", "ingest_seq")
+    return join_lookup(dealt, searches, ["phrase"], salt_by=["ingest_seq"]).select(
         "query_id", "month_bucket", "match_no", page_no, "ingest_seq", "published_at", "web_url"
     )

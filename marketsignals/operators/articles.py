@@ -7,6 +7,7 @@ once and remove the copies inside a shuffle they need anyway, so callers need no
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import time
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from marketsignals.functions.times import floor_day
 NEWS_DAY = ("symbol", "news_date")
 READING_ORDER = ("published_at", "article_id")
 
+EXCHANGE_ZONE = "America/New_York"
+EXCHANGE_CLOSE = time(16)
+
 
 def with_news_date(news: DataFrame) -> DataFrame:
     """Add ``news_date``, the UTC day, and drop undated articles. This reads no text."""
@@ -29,6 +33,13 @@ def dated_articles(news: DataFrame) -> DataFrame:
     return usable.withColumn("text_for_nlp", article_text("title", "summary")).drop("title", "summary")
 
 
+def by_trading_session(articles: DataFrame, zone: str = EXCHANGE_ZONE, close: time = EXCHANGE_CLOSE) -> DataFrame:
+    """Set ``news_date`` to the exchange's local day, or to the next one for news from the closing time on."""
+    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), "published_at")
+    last_close = local - F.make_dt_interval(hours=F.lit(close.hour), mins=F.lit(close.minute))
+    return articles.withColumn("news_date", F.date_add(last_close.cast("date"), 1))
+
+
 def prepare_news(news: DataFrame) -> DataFrame:
     """One ``dated_articles`` row per article."""
     return dated_articles(news).select("article_id", "symbol", "published_at", "news_date", "text_for_nlp").distinct()

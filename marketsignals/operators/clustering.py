@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from marketsignals.functions.stats import NEGLIGIBLE
 from marketsignals.operators.articles import NEWS_DAY
-from marketsignals.operators.rows import compute_once, small_table
+from marketsignals.operators.matrices import to_lists, to_matrix
 from marketsignals.sources.scratch import materialize
+from marketsignals.sources.tables import small_table
 
 CLUSTERS = 8
 MAX_UNSETTLED_SHARE = 0.005
@@ -23,33 +25,30 @@ _MAX_SETTLING_STEPS = 100
 _DECIMALS = 12
 
 
-def _axes(dimensions: int) -> list[str]:
-    return [f"axis_{number}" for number in range(dimensions)]
+def _distances(centres: np.ndarray) -> Column:
+    """The distances from ``point`` to each centre. Spelled out in SQL, they are too much code to compile."""
 
+    @F.arrow_udf("array<double>")
+    def distances(points: pa.Array) -> pa.Array:
+        rows = to_matrix(points, centres.shape[1])
+        return to_lists(np.column_stack([np.linalg.norm(rows - centre, axis=1) for centre in centres]))
 
-def _distances(centres: np.ndarray) -> Column:
-    """The distances from a point to each centre."""
-    squared = (
-        " + ".join(f"pow({axis} - {value!r}D, 2)" for axis, value in zip(_axes(len(centre)), centre, strict=True))
-        for centre in centres.tolist()
-    )
-    return F.array(*(F.expr(f"sqrt({total})") for total in squared))
+    return distances("point")
 
 
 def _assign(points: DataFrame, centres: np.ndarray, name: str = "nearest") -> DataFrame:
     """Add the ``distances`` to the centres and the place of the nearest one."""
-    measured = compute_once(points, distances=_distances(centres))
+    measured = points.withColumn("distances", _distances(centres))
     return measured.withColumn(name, F.expr("int(array_position(distances, array_min(distances)) - 1)"))
 
 
 def _describe(assigned: DataFrame, dimensions: int) -> list[Row]:
     """Per used centre, in order: the size, mean, first member and outermost point of its cluster."""
-    axes = _axes(dimensions)
     clusters = assigned.groupBy("nearest").agg(
         F.count("*").alias("members"),
-        F.array(*map(F.avg, axes)).alias("mean"),
+        F.array(*(F.expr(f"avg(point[{axis}])") for axis in range(dimensions))).alias("mean"),
         F.min(F.struct(*NEWS_DAY)).alias("first"),
-        F.max(F.struct(F.array_min("distances").alias("distance"), F.array(*axes).alias("point"))).alias("outermost"),
+        F.max(F.struct(F.array_min("distances").alias("distance"), "point")).alias("outermost"),
     )
     return sorted(clusters.collect())
 
@@ -82,15 +81,14 @@ def cluster_days(
 
     Clusters are numbered from 1 by falling size, ties going by their first member.
     """
-    axes = _axes(len(features))
-    coordinates = (f"rint({name} * 1e{_DECIMALS}) / 1e{_DECIMALS}" for name in features)
-    points = materialize(days.selectExpr(*NEWS_DAY, *coordinates).toDF(*NEWS_DAY, *axes), "points")
+    point = F.array(*(F.expr(f"rint({name} * 1e{_DECIMALS}) / 1e{_DECIMALS}") for name in features))
+    points = materialize(days.select(*NEWS_DAY, point.alias("point")), "points")
     centres_schema = "cluster int, members bigint, centre array<double>"
     if points.isEmpty():
         no_days = points.selectExpr(*NEWS_DAY, "0 AS cluster", "0D AS distance")
         return no_days, small_table(days.sparkSession, [], centres_schema)
 
-    vectors = points.select(array_to_vector(F.array(*axes)).alias("features"))
+    vectors = points.select(array_to_vector("point").alias("features"))
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
     assigned, found = _settle(points, np.array(model.clusterCenters()), clusters)
     by_size = sorted(found, key=lambda cluster: (-cluster.members, cluster.first))

@@ -67,6 +67,20 @@ def next_day_forecast(
     )
 
 
+def forecast_skill(forecasts: DataFrame) -> DataFrame:
+    """Per symbol and model of ``next_day_forecast``: how it fares against 'same as the last close' on the same days.
+
+    ``skill`` is the share of that naive forecast's squared error that the model removes, and negative if it
+    does worse. ``direction_hit_rate`` is the share of the price moves whose sign it called.
+    """
+    mse = regression_metrics("actual_close", "predicted_close")["mse"]
+    naive_mse = regression_metrics("actual_close", "last_close", prefix="naive_")["mse"]
+    move, called = (F.signum(F.col(close) - F.col("last_close")) for close in ("actual_close", "predicted_close"))
+    hit_rate = F.avg(F.when(move != 0, (called == move).cast("double"))).alias("direction_hit_rate")
+    errors = forecasts.groupBy("symbol", "model").agg(F.count("*").alias("forecasts"), mse, naive_mse, hit_rate)
+    return errors.withColumn("skill", 1 - F.try_divide("mse", "naive_mse"))
+
+
 def walk_forward_backtest(
     rows: DataFrame,
     specs: Sequence[ModelSpec] = WITH_AND_WITHOUT_NEWS,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketsignals.functions.text import spaced_words
 from marketsignals.operators.phrases import find_phrases
 from marketsignals.operators.rows import compute_once
 from marketsignals.operators.skew import join_lookup, split_crowded, spread
@@ -17,36 +18,63 @@ def _keyword_phrases(keywords: DataFrame) -> DataFrame:
     return keywords.where(F.col("keyword") != "").select("symbol", "topic", F.lower("keyword").alias("phrase"))
 
 
-def _tag_from_short_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
+def _match_short_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
     """Set each symbol's list beside its articles and try its keywords one by one."""
-    lists = phrases.groupBy("symbol").agg(F.collect_set(F.struct("topic", "phrase")).alias("_keywords"))
+    lists = phrases.groupBy("symbol").agg(F.collect_set(F.struct("topic", "phrase")).alias("matches"))
     joined = join_lookup(lowered, lists, ["symbol"], "left", salt_by=["published_at", "_text"])
-    found = F.expr("filter(_keywords, keyword -> contains(_text, keyword.phrase)).topic")
-    return joined.withColumn("topics", F.array_distinct(found)).drop("_keywords")
+    return joined.withColumn("matches", F.expr("filter(matches, keyword -> contains(_text, keyword.phrase))"))
 
 
-def _tag_from_long_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Search each distinct text once for all keywords, and join the topics found back to the articles."""
+def _match_long_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Search each distinct text once for all keywords, and join those found back to the articles."""
     text_id = ["symbol", "_digest"]
     rows = materialize(lowered.withColumn("_digest", F.sha2("_text", 256)), "texts")
     found = find_phrases(rows.select(*text_id, "_text").distinct(), text_id, ["_text"], phrases)
     own = join_lookup(found, phrases, ["symbol", "phrase"], salt_by=["_digest"])
-    topics = materialize(own.groupBy(*text_id).agg(F.collect_set("topic").alias("topics")), "topics")
-    return rows.join(topics, text_id, "left").drop("_digest")
+    matches = own.groupBy(*text_id).agg(F.collect_set(F.struct("topic", "phrase")).alias("matches"))
+    return rows.join(materialize(matches, "matches"), text_id, "left").drop("_digest")
 
 
-def tag_topics(articles: DataFrame, keywords: DataFrame, max_short_list: int = MAX_SHORT_LIST) -> DataFrame:
-    """Add ``topics``: the sorted topics of the article's own symbol that have a keyword in ``text_for_nlp``."""
+def _with_own_matches(articles: DataFrame, keywords: DataFrame, max_short_list: int) -> DataFrame:
+    """Add ``matches``: the topic and phrase of each keyword of the article's own symbol that its text holds."""
     lowered = articles.withColumn("_text", F.lower("text_for_nlp"))
     short_lists, long_lists = split_crowded(_keyword_phrases(keywords), ["symbol"], max_short_list)
     if long_lists is None:
-        tagged = _tag_from_short_lists(lowered, short_lists)
-    else:
-        owners = materialize(long_lists.select("symbol").distinct(), "symbols")
-        tagged = _tag_from_short_lists(lowered.join(owners, "symbol", "left_anti"), short_lists).unionByName(
-            _tag_from_long_lists(lowered.join(owners, "symbol", "left_semi"), long_lists)
+        return _match_short_lists(lowered, short_lists).drop("_text")
+    owners = materialize(long_lists.select("symbol").distinct(), "symbols")
+    with_few, with_many = (lowered.join(owners, "symbol", how) for how in ("left_anti", "left_semi"))
+    return _match_short_lists(with_few, short_lists).unionByName(_match_long_lists(with_many, long_lists)).drop("_text")
+
+
+def tag_topics(articles: DataFrame, keywords: DataFrame, max_short_list: int = MAX_SHORT_LIST) -> DataFrame:
+    """Add ``topics``: the sorted topics of the article's own symbol that have a keyword in ``text_for_nlp``."""
+    topics = F.expr("coalesce(sort_array(array_distinct(matches.topic)), array())")
+    return compute_once(_with_own_matches(articles, keywords, max_short_list), topics=topics).drop("matches")
+
+
+def keyword_audit(articles: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Per keyword, in lower case: how many of its symbol's articles it matches, and how it does so.
+
+    ``inside_word_only`` counts those in which it never stands as whole words, like 'model y' in 'model year'.
+    ``only_keyword`` counts those that no other keyword matches, which the corpus would lose without it.
+    """
+    matched = _with_own_matches(spread(articles), keywords, MAX_SHORT_LIST)
+    words, phrase_words = (F.concat(F.lit(" "), spaced_words(text), F.lit(" ")) for text in ("text_for_nlp", "phrase"))
+    counts = (
+        compute_once(matched, words=words, is_alone=F.size(F.array_distinct("matches.phrase")) == 1)
+        .select("article_id", "symbol", "words", "is_alone", F.inline_outer("matches"))
+        .withColumn("whole", F.col("words").contains(phrase_words))
+        .drop("words")
+        .distinct()
+        .groupBy("symbol", "topic", "phrase")
+        .agg(
+            F.count("*").alias("articles"),
+            F.count_if(~F.col("whole")).alias("inside_word_only"),
+            F.count_if("is_alone").alias("only_keyword"),
         )
-    return compute_once(tagged, topics=F.coalesce(F.sort_array("topics"), F.array())).drop("_text")
+    )
+    listed = _keyword_phrases(keywords).distinct()
+    return listed.join(counts, listed.columns, "left").fillna(0).withColumnRenamed("phrase", "keyword")
 
 
 def _mentions(articles: DataFrame, keywords: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ from marketsignals.functions.stats import explained_share, regression_metrics
 from marketsignals.operators.bars import BAR
 from marketsignals.operators.forecasting import target_split, with_next_bar
 from marketsignals.operators.news_joins import attach_news
-from marketsignals.operators.rows import is_complete, small_table
+from marketsignals.operators.rows import is_complete
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.scratch import materialize
+from marketsignals.sources.tables import small_table
 
 TARGET = "next_return"
 PRICE_SIGNALS = ("return_1", "return_5", "ema_gap_10", "ema_gap_20", "range_share")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsignals.functions.json import is_valid_document, json_field, json_integer, json_string, parse_document
@@ -26,6 +26,14 @@ DOCS_SCHEMA = f"array<struct<headline: struct<main: variant>, {', '.join(f'{f}:
 
 _OK = 200
 _TOO_MANY_REQUESTS = 429
+_VERDICT = f"""CASE
+    WHEN http_status = {_TOO_MANY_REQUESTS} THEN 'rate_limited'
+    WHEN http_status != {_OK} THEN 'failed'
+    WHEN NOT is_json THEN 'malformed'
+    WHEN doc_count > 0 THEN 'ok'
+    WHEN doc_count = 0 OR raw_docs IS NULL OR is_variant_null(raw_docs) THEN 'exhausted'
+    ELSE 'malformed' END"""
+_REPORTED_HITS = "IF(meta IS NULL OR to_json(meta) IN ('null', '{}'), metadata_hits, meta_hits)"
 
 
 def month_windows(queries: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
@@ -41,45 +49,33 @@ def month_windows(queries: DataFrame, period: Period = STUDY_PERIOD) -> DataFram
     )
 
 
-def _reported_hits(document: Column) -> Column:
-    meta = json_field(document, "response.meta")
-    hits = F.when(meta.isNull() | F.to_json(meta).isin("null", "{}"), json_field(document, "response.metadata.hits"))
-    return json_integer(hits.otherwise(json_field(document, "response.meta.hits")))
-
-
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Parse each body once, adding ``is_json``, ``docs``, ``doc_count``, ``hits`` and ``verdict``.
 
     The verdict is ``ok`` for a page with documents, else why paging cannot go on after it:
     ``rate_limited``, ``failed``, ``malformed`` or ``exhausted``. No body makes the job fail.
     """
-    status, document = F.col("http_status"), F.col("document")
-    parsed = compute_once(spread(responses), document=F.when(status == _OK, parse_document(F.col("body"))))
-    docs = json_field(document, "response.docs")
-    doc_count = F.array_size(json_field(document, "response.docs", "array<variant>"))
-    verdict = (
-        F.when(status == _TOO_MANY_REQUESTS, "rate_limited")
-        .when(status != _OK, "failed")
-        .when(doc_count > 0, "ok")
-        .when(~is_valid_document(document), "malformed")
-        .when(docs.isNull() | F.is_variant_null(docs) | (doc_count == 0), "exhausted")
-        .otherwise("malformed")
-    )
-    return parsed.withColumns(
-        {
-            "is_json": is_valid_document(document),
-            "docs": json_field(document, "response.docs", DOCS_SCHEMA),
-            "doc_count": F.coalesce(doc_count, F.lit(0)),
-            "hits": _reported_hits(document),
-            "verdict": verdict,
-        }
-    ).drop("document")
+    document = F.when(F.col("http_status") == _OK, parse_document("body"))
+    paths = {"raw_docs": "docs", "meta": "meta", "meta_hits": "meta.hits", "metadata_hits": "metadata.hits"}
+    fields = {
+        "is_json": is_valid_document("document"),
+        "docs": json_field("document", "response.docs", DOCS_SCHEMA),
+        "doc_count": F.array_size(json_field("document", "response.docs", "array<variant>")),
+        **{name: json_field("document", f"response.{path}") for name, path in paths.items()},
+    }
+    findings = {
+        "doc_count": F.zeroifnull("doc_count"),
+        "hits": json_integer(_REPORTED_HITS),
+        "verdict": F.expr(_VERDICT),
+    }
+    parsed = compute_once(spread(responses), document=document)
+    return parsed.withColumns(fields).withColumns(findings).drop("document", *paths)
 
 
 def flatten_search_json(parsed: DataFrame) -> DataFrame:
     """One row per document of ``parse_responses`` rows, with ``item_no``, ``month_bucket`` and its fields."""
     items = parsed.select("*", F.posexplode_outer("docs").alias("item_no", "doc")).where("item_no IS NOT NULL")
-    fields = {"headline": F.col("doc.headline.main")} | {name: F.col(f"doc.{name}") for name in _FLAT_FIELDS}
+    fields = {"headline": "doc.headline.main"} | {name: f"doc.{name}" for name in _FLAT_FIELDS}
     texts = {name: json_string(value) for name, value in fields.items()}
     return items.withColumns({"month_bucket": month_label("month_start"), **texts}).drop("docs", "doc")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.functions.stats import NEGLIGIBLE
-from marketsignals.functions.text import WHITE_SPACE_CLASS, sql_string
+from marketsignals.functions.text import WHITE_SPACE_CLASS, sql_is_in, sql_string
 from marketsignals.operators.sentiment import STEPS_BACK, WORD_AT, Scorer
 from marketsignals.operators.skew import collect_bounded
 
@@ -123,7 +123,7 @@ def _phrase(first: int, last: int) -> str:
 
 
 def _opens_hedge(offset: int) -> str:
-    return f"({_phrase(offset, offset + 1)}) IN ({', '.join(map(sql_string, HEDGES))})"
+    return sql_is_in(_phrase(offset, offset + 1), HEDGES)
 
 
 def _idiom_valence() -> str:

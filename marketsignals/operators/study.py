@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsignals.functions.stats import PERFECT_FIT, regression_metrics, round_metric
+from marketsignals.functions.stats import PERFECT_FIT, regression_metrics, round_metric, varies
 from marketsignals.operators.bars import (
     BAR,
     BASE_FEATURES,
@@ -24,11 +24,12 @@ from marketsignals.operators.bars import (
 from marketsignals.operators.latent import feature_names
 from marketsignals.operators.news_joins import attach_news
 from marketsignals.operators.regression import ModelSpec, fit_and_predict, fit_ols, predict
-from marketsignals.operators.rows import fan_out, keep_first, small_table
+from marketsignals.operators.rows import fan_out, keep_first
 from marketsignals.operators.skew import exact_medians
 from marketsignals.operators.splits import by_feature_set, split_train_test
 from marketsignals.settings import DEFAULT_STUDY, STUDY_PERIOD, Period, StudySettings
 from marketsignals.sources.scratch import materialize
+from marketsignals.sources.tables import small_table
 
 FEATURE_SETS = {
     "base": BASE_FEATURES,
@@ -206,6 +207,22 @@ def news_gain(metrics: DataFrame) -> DataFrame:
     return every_model.join(counts, "model", "left").fillna(0).join(medians, "model", "left")
 
 
+def news_gain_significance(predictions: DataFrame) -> DataFrame:
+    """Per symbol and news model: its holdout ``mse_gain`` over its baseline, and that gain in standard errors.
+
+    The ``statistic`` is that of Diebold and Mariano (1995) for one-day errors, to be read against Student's t
+    with ``days - 1`` degrees of freedom. It is null if the daily gain never varies, as for a symbol without news.
+    """
+    paired = compare_predictions(predictions, [(spec.name, spec.sample) for spec in NEWS_MODELS])
+    gain = "pow(predicted_b - close_price, 2) - pow(predicted_a - close_price, 2) AS gain"
+    statistic = F.when(varies("gain"), F.try_divide(F.avg("gain"), F.stddev("gain") / F.sqrt(F.count("*"))))
+    return (
+        paired.selectExpr("symbol", "model_a AS model", "model_b AS baseline", gain)
+        .groupBy("symbol", "model", "baseline")
+        .agg(F.count("*").alias("days"), F.avg("gain").alias("mse_gain"), statistic.alias("statistic"))
+    )
+
+
 def error_quantiles(
     predictions: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from marketsignals.functions.text import spaced_words
+from marketsignals.functions.text import spaced_words, sql_is_in
 from marketsignals.functions.times import floor_month
 from marketsignals.operators.articles import NEWS_DAY, READING_ORDER, daily_text, dated_articles, with_news_date
 from marketsignals.operators.matrices import sparse_vectors
@@ -76,8 +76,8 @@ def _joined_texts(articles: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _pairs_across_cuts(passages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """The pair that each passage's first word forms with the day's last word before it."""
-    words = F.filter(F.split("text", " "), lambda word: (F.length(word) >= MIN_WORD_LENGTH) & ~word.isin(*stop_words))
-    ends = passages.withColumn("words", words).selectExpr(
+    is_word = f"length(piece) >= {MIN_WORD_LENGTH} AND NOT {sql_is_in('piece', stop_words)}"
+    ends = passages.withColumn("words", F.expr(f"filter(split(text, ' '), piece -> {is_word})")).selectExpr(
         *NEWS_DAY, "passage", "try_element_at(words, 1) AS first", "try_element_at(words, -1) AS last"
     )
     earlier = Window.partitionBy(*NEWS_DAY).orderBy("passage").rowsBetween(Window.unboundedPreceding, -1)
@@ -186,7 +186,7 @@ def count_vectors(documents: Documents, vocabulary: Sequence[str], *, binary: bo
     if documents.long_counts is None:
         return short
     # Only vocabulary terms are collected, which bounds the list however long the document is.
-    in_vocabulary = documents.long_counts.where(F.col("term").isin(*vocabulary))
+    in_vocabulary = documents.long_counts.where(sql_is_in("term", vocabulary))
     listed = in_vocabulary.groupBy(*documents.keys).agg(F.collect_list(F.struct("term", "term_count")).alias("cells"))
     long = documents.rows.where("text IS NULL").join(listed, list(documents.keys), "left")
     return short.union(long.mapInArrow(from_counts, schema))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketsignals.operators import diagnostics, news_joins
+from marketsignals.operators.articles import by_trading_session
 from marketsignals.operators.bars import BAR, closed_bars
 from marketsignals.operators.keywords import tag_topics
 from marketsignals.operators.sentiment import score_articles
@@ -58,6 +59,13 @@ def roll_news_to_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return news_joins.roll_news_forward(_closes(spark, data_dir), article_compound(spark, data_dir))
 
 
+def session_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trading day's sentiment from the last close to its own, so that no close is explained by later news."""
+    articles = by_trading_session(inputs.articles(spark, data_dir))
+    scored = score_articles(articles, inputs.scorers(spark, data_dir, "compound"))
+    return news_joins.roll_news_forward(_closes(spark, data_dir), scored).drop("rolled_articles")
+
+
 def sentiment_return_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol's news sentiment leads or follows its price moves, by up to five trading days."""
     return diagnostics.sentiment_lead_lag(bars_with_sentiment(spark, data_dir))

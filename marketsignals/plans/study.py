@@ -77,7 +77,7 @@ def score_saved_models(spark: SparkSession, data_dir: str, output: str | None =
     rows = materialize(_rows(spark, data_dir, *study.NEWS_FEATURES), "study-rows")
     store = ModelStore(spark, f"{output}/models")
     store.save(study.fit_models(rows))
-    return write_table(store.score(rows).drop("train_rows"), f"{output}/predictions")
+    return write_table(store.score(rows), f"{output}/predictions")
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +101,11 @@ def news_gain_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.news_gain(study.model_metrics(_all_predictions(spark, data_dir)))
 
 
+def news_gain_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol's holdout gain from news is larger than its day-to-day noise."""
+    return study.news_gain_significance(_all_predictions(spark, data_dir))
+
+
 def best_model_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model that did best in each symbol's holdout month."""
     return study.best_models(study.numbered_metrics(_all_predictions(spark, data_dir)))
@@ -116,6 +121,11 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.next_day_forecast(_unsplit_rows(spark, data_dir))
 
 
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol's next-day forecasts beat 'same as the last close', in size and in direction."""
+    return forecasting.forecast_skill(next_day_forecast(spark, data_dir))
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's errors with and without news, refitting on all earlier days."""
     return forecasting.walk_forward_backtest(_unsplit_rows(spark, data_dir))

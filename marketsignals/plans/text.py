@@ -27,6 +27,11 @@ def tag_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.tag_all_symbols(inputs.articles(spark, data_dir), read_table(spark, data_dir, "topic_keywords"))
 
 
+def keyword_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each keyword contributes, to find those that match nothing or mostly match inside other words."""
+    return keywords.keyword_audit(inputs.articles(spark, data_dir), read_table(spark, data_dir, "topic_keywords"))
+
+
 def symbol_co_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols share news, and how much of it."""
     return keywords.co_mentions(inputs.articles(spark, data_dir), read_table(spark, data_dir, "topic_keywords"))

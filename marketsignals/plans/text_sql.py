@@ -19,6 +19,19 @@ FROM (SELECT *, lower(text_for_nlp) AS text FROM ({PREPARED_NEWS})) n
 JOIN topic_keywords k ON keyword <> '' AND contains(text, lower(keyword)) GROUP BY ALL
 """
 
+KEYWORD_AUDIT = rf"""
+WITH listed AS (SELECT DISTINCT symbol, topic, lower(keyword) AS keyword FROM topic_keywords WHERE keyword <> ''),
+found AS (
+    SELECT symbol, topic, keyword, article_id, count(DISTINCT keyword) OVER (PARTITION BY article_id) AS keywords,
+           contains(regexp_replace(' ' || text || ' ', '[^\pL\pN_]', ' ', 'g'),
+                    regexp_replace(' ' || keyword || ' ', '[^\pL\pN_]', ' ', 'g')) AS is_whole
+    FROM (SELECT *, lower(text_for_nlp) AS text FROM ({PREPARED_NEWS})) JOIN listed USING (symbol)
+    WHERE contains(text, keyword))
+SELECT symbol, topic, keyword, count(article_id) AS articles, count(*) FILTER (NOT is_whole) AS inside_word_only,
+       count(*) FILTER (keywords = 1) AS only_keyword
+FROM listed LEFT JOIN found USING (symbol, topic, keyword) GROUP BY ALL
+"""
+
 SYMBOL_CO_MENTIONS = f"""
 WITH mentions AS (
     SELECT *, count(*) OVER (PARTITION BY symbol) AS articles

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketsignals.sources.folders import Folder
+from marketsignals.sources.tables import empty_table
 
 _BATCH_NAME = r"[\w.-]+"
 _FOLDER_NAME = re.compile(rf"\d+-(?P<kind>full|changes)-(?P<batch>{_BATCH_NAME})-[0-9a-f]{{8}}")
@@ -31,71 +32,62 @@ class _Commit(NamedTuple):
 
 
 class KeyedTable:
-    """A table in which a batch replaces all rows of the ``keys`` it holds. Without keys, batches append.
+    """A table in which a batch replaces all rows of the non-null ``keys`` it holds.
 
-    After ``max_changes`` batches the next one writes the table in full, which keeps reads short.
+    Once there are more than ``max_changes`` batches of changes, the table is written in full, which keeps reads short.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), max_changes: int = 16
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
         self._keys = list(keys)
         self._max_changes = max_changes
+        self._committed: set[str] = set()
 
     def applied_batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
-        return [commit.batch for commit in self._commits()]
+        return list(dict.fromkeys(commit.batch for commit in self._commits()))
 
     def has_applied(self, batch: str | int) -> bool:
         return str(batch) in self.applied_batches()
 
     def read(self) -> DataFrame:
-        """The rows as of the last committed batch."""
-        return self._overlay(self._layers(self._commits()))
+        """The rows as of the last committed batch: each key's rows from the last folder that has it."""
+        layers = [self._spark.read.schema(self._schema).parquet(commit.path) for commit in self._live_commits()]
+        if len(layers) < 2:
+            return layers[0] if layers else empty_table(self._spark, self._schema)
+        numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
+        newest = reduce(DataFrame.union, numbered[1:]).groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
+        older = reduce(DataFrame.union, numbered[:-1]).join(newest, self._keys, "left")
+        return older.where("_layer = coalesce(_newest, 0)").select(*layers[-1].columns).union(layers[-1])
 
     def upsert(self, batch: str | int, rows: DataFrame) -> None:
         """Commit ``rows`` under the name ``batch``, unless a batch of that name is committed already."""
         if not re.fullmatch(_BATCH_NAME, str(batch)):
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-', got {batch!r}")
-        commits = self._commits()
-        if any(commit.batch == str(batch) for commit in commits):
+        if self.has_applied(batch):
             return
-        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self._schema))
-        is_full = not commits or (bool(self._keys) and len(self._live(commits)) > self._max_changes)
-        if is_full:
-            rows = self._overlay([*self._layers(commits), rows])
-        name = f"{len(commits):08d}-{'full' if is_full else 'changes'}-{batch}-{uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._folder.path}/{name}")
+        earlier = self._live_commits()
+        self._commit("changes" if earlier else "full", batch, rows)
+        if len(earlier) > self._max_changes:
+            self._commit("full", batch, self.read())
+
+    def _commit(self, kind: str, batch: str | int, rows: DataFrame) -> None:
+        fields = StructType.fromDDL(self._schema)
+        typed = rows.selectExpr(*(f"{field.name}::{field.dataType.simpleString()} AS {field.name}" for field in fields))
+        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self._folder.path}/{len(self._commits()):08d}-{kind}-{batch}-{uuid4().hex[:8]}")
 
     def _commits(self) -> list[_Commit]:
-        folders = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.names()))
+        unconfirmed = filter(_FOLDER_NAME.fullmatch, set(self._folder.names()) - self._committed)
+        self._committed.update(name for name in unconfirmed if self._folder.exists(f"{name}/_SUCCESS"))
         return [
             _Commit(f"{self._folder.path}/{folder[0]}", folder["batch"], folder["kind"] == "full")
-            for folder in folders
-            if self._folder.exists(f"{folder[0]}/_SUCCESS")
+            for folder in map(_FOLDER_NAME.fullmatch, sorted(self._committed))
         ]
 
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
+    def _live_commits(self) -> list[_Commit]:
+        """The last full copy of the table and the changes since."""
+        commits = self._commits()
         return commits[max((number for number, commit in enumerate(commits) if commit.is_full), default=0) :]
-
-    def _layers(self, commits: list[_Commit]) -> list[DataFrame]:
-        paths = [commit.path for commit in self._live(commits)]
-        if paths and not self._keys:
-            return [self._spark.read.schema(self._schema).parquet(*paths)]
-        return [self._spark.read.schema(self._schema).parquet(path) for path in paths]
-
-    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
-        """Each key's rows from the last layer that has it. Only the changes are aggregated."""
-        if not layers:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        if len(layers) == 1:
-            return layers[0]
-        stacked = reduce(DataFrame.union, (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)))
-        newest = stacked.where("_layer > 0").groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
-        current = stacked.join(newest, self._keys, "left").where("_layer = coalesce(_newest, 0)")
-        return current.select(*self._schema.names)

@@ -1,4 +1,7 @@
-"""Feeds and article stores, from a Parquet table or from headed CSV files."""
+"""Feeds and article stores, from a Parquet table or from headed CSV files.
+
+Files without a symbol column are filed under the ``symbol`` argument, and refused without one.
+"""
 
 from __future__ import annotations
 
@@ -15,21 +18,29 @@ from marketsignals.operators.feeds import (
 )
 from marketsignals.operators.rows import union_all
 from marketsignals.sources.csv_files import scan_layouts
-from marketsignals.sources.tables import SCHEMAS, require_columns
+from marketsignals.sources.tables import SCHEMAS, empty_table, require_columns, table_columns, with_symbol
 
 
-def _layouts_or_empty(spark: SparkSession, path: str, table: str) -> list[DataFrame]:
-    return scan_layouts(spark, path) or [spark.createDataFrame([], SCHEMAS[table])]
+def _layouts(spark: SparkSession, path: str, table: str, symbol: str | None) -> list[DataFrame]:
+    return [with_symbol(rows, symbol) for rows in scan_layouts(spark, path)] or [empty_table(spark, SCHEMAS[table])]
 
 
-def read_feed(spark: SparkSession, path: str, layout: FeedLayout) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, layout: FeedLayout, symbol: str | None = None) -> DataFrame:
     """All rows of a feed in the common article form. Its files may differ in their columns and their order."""
-    return union_all(standardize_feed(rows, layout) for rows in _layouts_or_empty(spark, path, f"{layout.source}_feed"))
+    return union_all(standardize_feed(rows, layout) for rows in _layouts(spark, path, f"{layout.source}_feed", symbol))
 
 
-def read_feeds(spark: SparkSession, api_feed: str, web_feed: str) -> DataFrame:
+def read_feeds(spark: SparkSession, api_feed: str, web_feed: str, symbol: str | None = None) -> DataFrame:
     """The rows of both feeds in the common article form."""
-    return read_feed(spark, api_feed, API_FEED).unionByName(read_feed(spark, web_feed, WEB_FEED))
+    return read_feed(spark, api_feed, API_FEED, symbol).unionByName(read_feed(spark, web_feed, WEB_FEED, symbol))
+
+
+def read_keywords(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
+    """Keyword lists in the ``topic_keywords`` schema."""
+    columns, layouts = table_columns("topic_keywords"), _layouts(spark, path, "topic_keywords", symbol)
+    for rows in layouts:
+        require_columns(rows, columns, f"the keyword list at {path}")
+    return union_all(rows.select(*columns) for rows in layouts)
 
 
 def _as_articles(rows: DataFrame) -> DataFrame:
@@ -40,6 +51,6 @@ def _as_articles(rows: DataFrame) -> DataFrame:
     return dated.select(article_id, "symbol", "published_at", "title", "summary")
 
 
-def read_articles(spark: SparkSession, path: str) -> DataFrame:
+def read_articles(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
     """An article store or a built corpus. A corpus has no ids, and its links identify a symbol's articles."""
-    return union_all(map(_as_articles, _layouts_or_empty(spark, path, "news_articles")))
+    return union_all(map(_as_articles, _layouts(spark, path, "news_articles", symbol)))

@@ -1,4 +1,4 @@
-"""Downloaded price files, with one header line or with a second one that names the ticker."""
+"""Downloaded price files, with one header line or with further ones that name the ticker."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketsignals.sources.csv_files import scan_csv_layouts
-from marketsignals.sources.tables import SCHEMAS, require_columns, table_columns
+from marketsignals.sources.tables import SCHEMAS, empty_table, require_columns, table_columns, with_symbol
 
 # The names that download tools give the columns, and ours.
 _USUAL_NAMES = {
@@ -22,18 +22,23 @@ _USUAL_NAMES = {
 _PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 
-def _typed_bars(text: DataFrame) -> DataFrame:
+def _typed_bars(text: DataFrame, symbol: str | None) -> DataFrame:
     text = text.withColumnsRenamed({name: ours for name, ours in _USUAL_NAMES.items() if ours not in text.columns})
+    if "trade_date" not in text.columns:
+        # Saved with its index, a two-level table has 'Price', 'Ticker' and 'Date' above the dates.
+        text = text.withColumnRenamed("price", "trade_date")
+    mark_of_a_bar = F.col("symbol") if "symbol" in text.columns else F.col("close_price").try_cast("double")
+    text = with_symbol(text, symbol)
     require_columns(text, table_columns("price_bars"), "a price file")
     date_text = F.col("trade_date")
-    is_ticker_line = F.col("symbol").isNull() & date_text.isNull()
+    is_header_line = mark_of_a_bar.isNull() & (date_text.isNull() | date_text.isin("Ticker", "Date"))
     trade_date = F.coalesce(
         F.when(date_text.rlike(r"^\s*\d{4}-\d\d-\d\d"), date_text.try_cast("date")),
         F.raise_error(F.format_string("unreadable trade date '%s' for %s", date_text, "symbol")),
     )
     # A download that lacks some volumes writes the others as floats.
     volume = F.coalesce(F.col("volume").try_cast("bigint"), F.col("volume").try_cast("double").try_cast("bigint"))
-    return text.where(~is_ticker_line).select(
+    return text.where(~is_header_line).select(
         "symbol",
         trade_date.alias("trade_date"),
         *(F.col(name).try_cast("double").alias(name) for name in _PRICES),
@@ -41,11 +46,11 @@ def _typed_bars(text: DataFrame) -> DataFrame:
     )
 
 
-def scan_price_files(spark: SparkSession, path: str) -> DataFrame:
+def scan_price_files(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:
     """All bars of the CSV files under ``path``, in the ``price_bars`` schema.
 
     An unreadable price or volume becomes null. An unreadable date fails the job, because a bar that
-    cannot be placed would shift every later lag and average.
+    cannot be placed would shift every later lag and average. Files without a symbol column need ``symbol``.
     """
-    layouts = [_typed_bars(text) for text in scan_csv_layouts(spark, path, multi_line=False)]
-    return reduce(DataFrame.unionByName, layouts) if layouts else spark.createDataFrame([], SCHEMAS["price_bars"])
+    layouts = [_typed_bars(text, symbol) for text in scan_csv_layouts(spark, path, multi_line=False)]
+    return reduce(DataFrame.unionByName, layouts) if layouts else empty_table(spark, SCHEMAS["price_bars"])

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _BAR = (
     "symbol string, trade_date date, open_price double, high_price double, low_price double, "
@@ -73,6 +76,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that Spark knows to be empty, so that it drops out of any plan that uses it."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few constants or fitted values as a table. Handed over as Arrow, they need no Python worker to be read."""
+    if not rows:
+        return empty_table(spark, schema)
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(zip(*rows, strict=True)), names=fields.names), fields).coalesce(1)
+
+
+def with_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
+    """File rows that name no symbol, as in the files of a single stock, under ``symbol`` if one is given."""
+    return rows if symbol is None or "symbol" in rows.columns else rows.withColumn("symbol", F.lit(symbol))
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return the stored copy."""
     frame.write.mode("overwrite").parquet(path)

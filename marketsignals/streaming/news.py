@@ -12,27 +12,25 @@ from marketsignals.operators import search
 from marketsignals.operators.articles import NEWS_DAY, dated_articles
 from marketsignals.operators.cards import extract_result_cards, link_sightings
 from marketsignals.operators.corpus import LINK, defect
-from marketsignals.operators.feeds import union_feeds
+from marketsignals.operators.feeds import ARTICLE_COLUMNS, union_feeds
 from marketsignals.operators.sentiment import ARTICLE, Scorer, score_articles
 from marketsignals.settings import STUDY_PERIOD, Period
 from marketsignals.sources.keyed_table import KeyedTable
 from marketsignals.sources.scratch import materialize
-from marketsignals.sources.tables import SCHEMAS
-from marketsignals.streaming.runner import AVAILABLE_NOW, RunningJob, Trigger, start_batches, start_upserts
-
-SEARCH_DOC_SCHEMA = (
-    "response_id bigint, item_no int, symbol string, published_at timestamp_ntz, headline string, "
-    "snippet string, web_url string"
+from marketsignals.streaming.runner import (
+    AVAILABLE_NOW,
+    RunningJob,
+    Trigger,
+    read_appended,
+    start_appending,
+    start_batches,
+    start_upserts,
 )
-BROKEN_RESPONSE_SCHEMA = f"{SCHEMAS['api_responses']}, verdict string"
+
 SEEN_LINK_SCHEMA = (
     "symbol string, url string, first_seen_at timestamp_ntz, crawl_id bigint, page_no int, title string, "
     "last_seen_at timestamp_ntz, times_seen bigint"
 )
-BROKEN_FEED_ROW_SCHEMA = (
-    "source string, ingest_seq bigint, symbol string, published_at timestamp_ntz, title string, summary string, "
-    "url string, reason string"
-)
 
 LATE_AFTER_HOURS = 24
 
@@ -41,15 +39,14 @@ def append_search_docs(
     responses: DataFrame, queries: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW
 ) -> RunningJob:
     """Append the usable documents of each response to ``articles``, and failed or non-JSON ones to ``quarantine``."""
-    articles = KeyedTable(responses.sparkSession, f"{output}/articles", SEARCH_DOC_SCHEMA)
-    quarantine = KeyedTable(responses.sparkSession, f"{output}/quarantine", BROKEN_RESPONSE_SCHEMA)
-
-    def append(batch: DataFrame, batch_no: int) -> None:
-        parsed = search.parse_responses(batch)
-        quarantine.upsert(batch_no, parsed.where(~F.col("is_json")))
-        articles.upsert(batch_no, search.usable_docs(search.flatten_search_json(search.with_query(parsed, queries))))
-
-    return RunningJob([start_batches(responses, output, append, trigger)], articles.read)
+    parsed = search.parse_responses(responses)
+    broken = parsed.where(~F.col("is_json")).select(*responses.columns, "verdict")
+    articles = search.usable_docs(search.flatten_search_json(search.with_query(parsed, queries))).select(
+        "response_id", "item_no", "symbol", "published_at", "headline", "snippet", "web_url"
+    )
+    sinks = {"articles": articles, "quarantine": broken}
+    started = [start_appending(rows, output, name, trigger) for name, rows in sinks.items()]
+    return RunningJob(started, lambda: read_appended(articles, output, "articles"))
 
 
 def track_seen_links(pages: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW) -> RunningJob:
@@ -71,13 +68,13 @@ def maintain_corpus(
     Repeats are decided by ingest order, never by arrival, so the pace of the streams does not matter.
     """
     corpus = CorpusStore(keywords.sparkSession, f"{output}/corpus")
-    quarantine = KeyedTable(keywords.sparkSession, f"{output}/quarantine", BROKEN_FEED_ROW_SCHEMA)
-
-    def merge(batch: DataFrame, batch_no: int) -> None:
-        quarantine.upsert(batch_no, batch.withColumn("reason", defect()).dropna(subset=["reason"]))
-        corpus.merge(batch_no, batch, keywords, period)
-
-    return RunningJob([start_batches(union_feeds(api_feed, web_feed), output, merge, trigger)], corpus.read)
+    rows = union_feeds(api_feed, web_feed)
+    incomplete = rows.select(*ARTICLE_COLUMNS, defect().alias("reason")).dropna(subset=["reason"])
+    queries = [
+        start_batches(rows, output, lambda batch, batch_no: corpus.merge(batch_no, batch, keywords, period), trigger),
+        start_appending(incomplete, output, "quarantine", trigger),
+    ]
+    return RunningJob(queries, corpus.read)
 
 
 def _merge_days(days: DataFrame, scores: Sequence[str]) -> DataFrame:
@@ -104,7 +101,7 @@ def maintain_daily_sentiment(
     days = KeyedTable(news.sparkSession, f"{output}/days", schema, NEWS_DAY)
 
     def changed_days(batch: DataFrame) -> DataFrame:
-        scored = score_articles(materialize(batch, "new-articles"), scorers, keep=["late_articles"])
+        scored = score_articles(batch, scorers, keep=["late_articles"])
         arrived = materialize(_merge_days(scored.withColumns({"article_count": F.lit(1), **summaries}), scores), "days")
         return _merge_days(days.read().join(arrived, list(NEWS_DAY), "left_semi").unionByName(arrived), scores)
 

@@ -22,7 +22,14 @@ from marketsignals.operators.study import MODELS
 from marketsignals.settings import DEFAULT_STUDY, STUDY_PERIOD, Period, StudySettings
 from marketsignals.sources.keyed_table import KeyedTable
 from marketsignals.sources.tables import SCHEMAS
-from marketsignals.streaming.runner import AVAILABLE_NOW, RunningJob, Trigger, start_appending, start_upserts
+from marketsignals.streaming.runner import (
+    AVAILABLE_NOW,
+    RunningJob,
+    Trigger,
+    read_appended,
+    start_appending,
+    start_upserts,
+)
 
 REVISED_BAR_SCHEMA = (
     f"{SCHEMAS['price_bars']}, revision_id bigint, revisions bigint, lowest_close double, highest_close double"
@@ -122,8 +129,4 @@ def pair_articles_with_bars(
     pairs = articles.join(closes, [*BAR, "salt"]).select(
         "article_id", "symbol", "published_at", "trade_date", "close_price", "volume", "open_close_diff"
     )
-
-    def read() -> DataFrame:
-        return news.sparkSession.read.schema(pairs.schema).parquet(f"{output}/pairs")
-
-    return RunningJob([start_appending(pairs, output, "pairs", trigger)], read)
+    return RunningJob([start_appending(pairs, output, "pairs", trigger)], lambda: read_appended(pairs, output, "pairs"))

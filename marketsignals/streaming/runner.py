@@ -57,6 +57,11 @@ def start_appending(stream: DataFrame, output: str, name: str, trigger: Trigger)
     return _writer(stream, f"{output}/_checkpoints/{name}", trigger).start(f"{output}/{name}", format="parquet")
 
 
+def read_appended(stream: DataFrame, output: str, name: str) -> DataFrame:
+    """What ``start_appending`` has committed so far."""
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{output}/{name}")
+
+
 def start_batches(
     stream: DataFrame, output: str, handle: Callable[[DataFrame, int], None], trigger: Trigger, mode: str = "append"
 ) -> StreamingQuery:

@@ -4,14 +4,15 @@ import json
 
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from marketsignals import cli
 from marketsignals.jobs.end_to_end import STAGE_FILE, run_all
 from marketsignals.jobs.study import WordLists, run_study
 from marketsignals.plans import collection, corpus_sql
 from marketsignals.plans.catalog import QUERIES
-from marketsignals.sources.tables import table_path
-from tests.support import assert_same_rows, data_dir, run_sql, sql_tables
+from marketsignals.sources.tables import SCHEMAS, read_checked, table_path
+from tests.support import assert_same_rows, data_dir, run_sql, sql_tables, values
 
 
 def read_csv_files(folder):
@@ -90,6 +91,68 @@ def test_a_restart_redoes_only_the_half_written_stage_and_those_after_it(spark,
     assert resumed.report == written | {"study_rows": unbroken.num_rows}
 
 
+def test_a_study_of_one_stock_from_files_without_a_symbol_column(spark, tables, database, command, tmp_path):
+    symbol = run_sql(database, "SELECT mode(symbol) FROM api_feed")[0][0].as_py()
+    for name in ("api_feed", "web_feed", "topic_keywords", "price_bars"):
+        rows = f"SELECT * EXCLUDE (symbol) FROM {name} WHERE symbol = '{symbol}'"
+        database.execute(f"COPY ({rows}) TO '{tmp_path / name}.csv'")
+    feeds = {name: tmp_path / f"{name}.csv" for name in ("api_feed", "web_feed")}
+    keywords = tmp_path / "topic_keywords.csv"
+    command("build-corpus", **feeds, keywords=keywords, symbol=symbol, output=tmp_path / "corpus")
+    expected = run_sql(database, f"SELECT url FROM ({corpus_sql.NEWS_CORPUS}) WHERE symbol = '{symbol}' ORDER BY url")
+    assert sorted(read_csv_files(tmp_path / "corpus").url) == expected["url"].to_pylist()
+
+    command("load-prices", files=tmp_path / "price_bars.csv", symbols=symbol, output=tmp_path / "bars")
+    inputs = {"prices": tmp_path / "bars", "news": tmp_path / "corpus", "word_lists": tables}
+    assert json.loads(command("study", **inputs, output=tmp_path / "study")) == {"rows": 9}
+    with pytest.raises(FileNotFoundError, match="no models"):
+        command("score-models", **inputs, models=tmp_path / "models", output=tmp_path / "scored")
+    command("fit-models", **inputs, models=tmp_path / "models")
+    command("score-models", **inputs, models=tmp_path / "models", output=tmp_path / "scored")
+    fresh, from_store = (spark.read.parquet(str(tmp_path / name)) for name in ("study/predictions", "scored"))
+    assert_same_rows(from_store, fresh.drop("train_rows"))
+
+
+def test_word_list_files_become_the_three_tables(spark, command, tmp_path):
+    # Made-up entries in the published file formats.
+    (tmp_path / "valences.txt").write_text("good\t1.9\t0.9\t[2, 1]\n:D\t2\t0\n:d\t1\t0\nvery\t1\n\nbroken line\n")
+    (tmp_path / "polarities.xml").write_text("""<?xml version="1.0" encoding="utf-8"?>
+        <sentiment>
+        <word form="good" pos="JJ" polarity="0.5" intensity="1.0" /> <word form="Good" pos="JJ" polarity="1.0" />
+        <word form="very" pos="RB" polarity="0.2" intensity="1.3" sense="to a high degree" />
+        </sentiment>""")
+    files = {"polarities": tmp_path / "polarities.xml", "valences": tmp_path / "valences.txt"}
+    command("import-word-lists", **files, output=tmp_path)
+
+    def entries(name, *words):
+        path = table_path(str(tmp_path), name)
+        assert spark.read.parquet(path).schema == StructType.fromDDL(SCHEMAS[name])
+        table = read_checked(spark, path, name)
+        return values(table.where(table[0].isin(*words)), *table.columns)
+
+    assert entries("valence_lexicon", ":d", "broken line", "good", "not", "very") == [
+        (":d", 1.5, None, False),
+        ("good", 1.9, None, False),
+        ("not", None, None, True),
+        ("very", None, 0.293, False),
+    ]
+    assert entries("polarity_lexicon", "good", "not", "very") == [
+        ("good", 0.75, 1.0, False, False),
+        ("not", None, None, False, True),
+        ("very", 0.2, 1.3, True, False),
+    ]
+    assert entries("stop_words", "good", "the") == ["the"]
+
+
+def test_a_stream_by_name(spark, tables, database, command, tmp_path):
+    (tmp_path / "bar_revisions").mkdir()
+    database.execute(f"COPY bar_revisions TO '{tmp_path / 'bar_revisions' / 'all.parquet'}'")
+    command("stream", "revisions", landing=tmp_path, data=tables, output=tmp_path / "output")
+    accepted = "SELECT DISTINCT symbol, trade_date FROM bar_revisions WHERE isfinite(close_price) AND close_price > 0"
+    stored = spark.read.parquet(str(tmp_path / "output" / "bars" / "*"))
+    assert_same_rows(stored.select("symbol", "trade_date"), run_sql(database, accepted))
+
+
 def test_a_query_by_name(spark, command, tmp_path):
     command("query", "audit_price_bars", data=data_dir("sf0.001"), output=tmp_path)
     assert "missing_days" in spark.read.parquet(str(tmp_path / "result")).columns

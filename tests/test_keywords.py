@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from marketsignals.operators.keywords import co_mentions, tag_all_symbols, tag_topics
+from marketsignals.operators.keywords import co_mentions, keyword_audit, tag_all_symbols, tag_topics
 from marketsignals.operators.phrases import MAX_AUTOMATON_PHRASES, find_phrases
 from tests.builders import KEYWORDS, article, articles
 from tests.support import frame, values
@@ -44,6 +44,18 @@ def test_tags_and_shared_news_count_each_article_and_keyword_once(spark):
     assert [tuple(row) for row in co_mentions(news, keywords).collect()] == [("A", "B", 1, 2, 1, 0.5)]
 
 
+def test_the_audit_tells_whole_words_from_accidental_matches(spark):
+    accident = article(1, "A new model year")
+    news = articles(spark, [accident, accident, article(2, "Model Y: benevolent"), article(3, "b.z")])
+    audit = keyword_audit(news, frame(spark, "topic_keywords", KEYWORDS))
+    assert values(audit, "keyword", "articles", "inside_word_only", "only_keyword") == [
+        ("acme", 0, 0, 0),
+        ("b.z", 0, 0, 0),
+        ("model y", 2, 1, 1),
+        ("vole", 1, 1, 0),
+    ]
+
+
 @pytest.mark.parametrize("max_short_list", [100, 2])
 def test_own_topics_do_not_depend_on_the_length_of_the_list(spark, max_short_list):
     both = article(1, "Vole leaves ACME")

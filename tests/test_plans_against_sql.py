@@ -46,6 +46,7 @@ STATEMENTS = {
     prices.feature_correlations: prices_sql.FEATURE_CORRELATIONS,
     text.prepare_news: text_sql.PREPARED_NEWS,
     text.tag_all_symbols: text_sql.SYMBOL_TAGS,
+    text.keyword_match_audit: text_sql.KEYWORD_AUDIT,
     text.symbol_co_mentions: text_sql.SYMBOL_CO_MENTIONS,
     text.daily_news_text: text_sql.DAILY_NEWS_TEXT,
     text.daily_term_counts: text_sql.DAILY_TERM_COUNTS,
@@ -59,6 +60,7 @@ STATEMENTS = {
     sentiment.bars_with_sentiment: sentiment_sql.BARS_WITH_SENTIMENT,
     sentiment.bars_with_market_news: sentiment_sql.BARS_WITH_MARKET_NEWS,
     sentiment.roll_news_to_trading_days: sentiment_sql.ROLLED_NEWS,
+    sentiment.session_sentiment: sentiment_sql.SESSION_SENTIMENT,
     sentiment.sentiment_return_lead_lag: sentiment_sql.SENTIMENT_LEAD_LAG,
     sentiment.news_burst_returns: sentiment_sql.NEWS_BURSTS,
     sentiment.scorer_agreement: sentiment_sql.SCORER_AGREEMENT,

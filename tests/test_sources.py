@@ -11,6 +11,7 @@ from marketsignals.operators.feeds import API_FEED, WEB_FEED
 from marketsignals.sources.csv_files import scan_csv_layouts, write_news_csv
 from marketsignals.sources.keyed_table import KeyedTable
 from marketsignals.sources.news_files import read_feed
+from marketsignals.sources.price_files import scan_price_files
 from marketsignals.sources.scratch import materialize, scratch_scope
 from marketsignals.sources.tables import MissingColumnsError, read_checked
 from tests.support import day, frame, moment, values
@@ -76,6 +77,18 @@ def test_price_files_in_both_layouts(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "bars")), "symbol") == ["C"]
 
 
+def test_price_files_of_a_single_stock_need_its_symbol(spark, tmp_path):
+    files = write_files(
+        tmp_path,
+        flat="Date,Open,High,Low,Close,Adj Close,Volume\n2023-01-03,1,2,1,2,1.9,10\n",
+        indexed="Price,Close,High,Low,Open,Volume\nTicker,A,A,A,A,A\nDate,,,,,\n2023-01-04,3,3,2,2,20\n",
+    )
+    bars = scan_price_files(spark, files, "A")
+    assert values(bars, "symbol", "trade_date", "close_price") == [("A", day(f"2023-01-0{n}"), n - 1) for n in (3, 4)]
+    with pytest.raises(MissingColumnsError, match="symbol"):
+        scan_price_files(spark, files)
+
+
 @pytest.mark.parametrize("date_text", ["soon", "2023", "2023-02-30", ""])
 def test_an_unreadable_trade_date_fails_the_load_and_spares_the_last_one(spark, tmp_path, date_text):
     output = str(tmp_path / "bars")

@@ -149,6 +149,18 @@ def test_news_gain(spark, tables, expected):
     assert_close(study.news_gain_by_model(spark, tables), gains)
 
 
+def test_significance_of_the_news_gain(spark, tables, expected):
+    holdout = expected["predictions"].query("split == 'holdout'").eval("loss = (predicted_close - close_price) ** 2")
+    found = []
+    for symbol, losses in holdout.pivot(index=BAR, columns="model", values="loss").groupby("symbol"):
+        for model in list(MODELS)[3:]:
+            gain = (losses[model[-3:]] - losses[model]).dropna()
+            statistic = gain.mean() / gain.sem() if gain.max() - gain.min() >= 1e-9 else np.nan
+            found.append((symbol, model, model[-3:], len(gain), gain.mean(), statistic))
+    tested = study.news_gain_significance(spark, tables)
+    assert_close(tested, pd.DataFrame(found, columns=tested.columns).query("days > 0"))
+
+
 def test_error_quantiles(spark, tables, expected):
     predictions = expected["predictions"].query("close_price > 0")
     quantiles = study.approx_error_quantiles(spark, tables).collect()
@@ -161,7 +173,8 @@ def test_error_quantiles(spark, tables, expected):
             assert (relative <= row[f"error_p{percent}"]).mean() == pytest.approx(percent / 100, abs=1.5 / len(rows))
 
 
-def test_next_day_forecast(spark, tables, days):
+@pytest.fixture(scope="module")
+def forecasts(days):
     forecasts = []
     for _, rows in days.groupby("symbol"):
         rows = rows.assign(target_date=rows.trade_date.shift(-1), actual_close=rows.close_price.shift(-1))
@@ -171,7 +184,22 @@ def test_next_day_forecast(spark, tables, days):
             if len(train) > len(MODELS[model]):
                 predicted = predict(later, fit(train, MODELS[model], "actual_close"))
                 forecasts.append(later.assign(last_close=later.close_price, predicted_close=predicted))
-    assert_close(study.next_day_forecast(spark, tables), pd.concat(forecasts))
+    return pd.concat(forecasts, ignore_index=True)
+
+
+def test_next_day_forecast(spark, tables, forecasts):
+    assert_close(study.next_day_forecast(spark, tables), forecasts)
+
+
+def test_forecast_skill(spark, tables, forecasts):
+    found = []
+    for key, rows in forecasts.groupby(["symbol", "model"]):
+        move, called = rows.actual_close - rows.last_close, rows.predicted_close - rows.last_close
+        mse, naive_mse = ((called - move) ** 2).mean(), (move**2).mean()
+        skill = 1 - mse / naive_mse if naive_mse else np.nan
+        found.append((*key, len(rows), mse, naive_mse, (move * called > 0)[move != 0].mean(), skill))
+    skills = study.forecast_skill(spark, tables)
+    assert_close(skills, pd.DataFrame(found, columns=skills.columns))
 
 
 def test_walk_forward_backtest(spark, tables, days):
