@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,9 +12,6 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The same for a regex class. Java looks single characters up in a table, but tests ranges one by one.
 WHITE_SPACE_CLASS = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 
-# The listed ASCII characters spare most of a text the slower test of Unicode categories.
-_SEPARATOR = rf"[[^{string.ascii_lowercase}{string.digits}_ ]&&[^\p{{L}}\p{{N}}]]"
-
 
 def sql_string(value: str) -> str:
     """Quote a value as a Spark SQL string literal."""
@@ -69,4 +65,4 @@ def article_text(title: str, summary: str) -> Column:
 
 def spaced_words(column: str) -> Column:
     """The lower-cased text with a space for every character that is no letter, digit or underscore."""
-    return F.regexp_replace(F.lower(column), _SEPARATOR, " ")
+    return F.regexp_replace(F.lower(column), r"[^\p{L} \p{N}_]", " ")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketsignals.functions.text import spaced_words
 from marketsignals.operators.phrases import find_phrases
 from marketsignals.operators.rows import compute_once
-from marketsignals.operators.skew import join_lookup, split_crowded, spread
+from marketsignals.operators.skew import join_large_lookup, join_lookup, split_crowded, spread
 from marketsignals.sources.scratch import materialize
 
 MAX_SHORT_LIST = 100
@@ -32,7 +32,10 @@ def _match_long_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
     found = find_phrases(rows.select(*text_id, "_text").distinct(), text_id, ["_text"], phrases)
     own = join_lookup(found, phrases, ["symbol", "phrase"], salt_by=["_digest"])
     matches = own.groupBy(*text_id).agg(F.collect_set(F.struct("topic", "phrase")).alias("matches"))
-    return rows.join(materialize(matches, "matches"), text_id, "left").drop("_digest")
+    # Copies of one text differ only in their place in the stored table.
+    placed = rows.withColumn("_place", F.col("_metadata.row_index"))
+    joined = join_large_lookup(placed, materialize(matches, "matches"), text_id, salt_by=["_place"])
+    return joined.drop("_digest", "_place")
 
 
 def _with_own_matches(articles: DataFrame, keywords: DataFrame, max_short_list: int) -> DataFrame:
@@ -41,9 +44,10 @@ def _with_own_matches(articles: DataFrame, keywords: DataFrame, max_short_list:
     short_lists, long_lists = split_crowded(_keyword_phrases(keywords), ["symbol"], max_short_list)
     if long_lists is None:
         return _match_short_lists(lowered, short_lists).drop("_text")
-    owners = materialize(long_lists.select("symbol").distinct(), "symbols")
-    with_few, with_many = (lowered.join(owners, "symbol", how) for how in ("left_anti", "left_semi"))
-    return _match_short_lists(with_few, short_lists).unionByName(_match_long_lists(with_many, long_lists)).drop("_text")
+    owners = long_lists.select("symbol", F.lit(True).alias("_is_long")).distinct()
+    marked = join_lookup(lowered, owners, ["symbol"], "left", salt_by=["published_at", "_text"])
+    with_few = _match_short_lists(marked.where("_is_long IS NULL"), short_lists)
+    return with_few.unionByName(_match_long_lists(marked.where("_is_long"), long_lists)).drop("_text", "_is_long")
 
 
 def tag_topics(articles: DataFrame, keywords: DataFrame, max_short_list: int = MAX_SHORT_LIST) -> DataFrame:

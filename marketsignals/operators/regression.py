@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketsignals.operators.matrices import to_matrix
 from marketsignals.operators.splits import split_column
 from marketsignals.sources.tables import require_columns
 
@@ -86,28 +87,38 @@ class _Fit(NamedTuple):
     predictions: np.ndarray
 
 
-def _fit_symbol(days: pa.Table, specs: Sequence[ModelSpec], target: str, min_rows: int) -> Iterator[_Fit]:
-    features = features_of(specs)
-    values = np.column_stack([days[name].to_numpy() for name in (*features, target)]).astype(float)
-    by_date = pc.sort_indices(days["trade_date"]).to_numpy()
-    for sample in dict.fromkeys(spec.sample for spec in specs):
-        splits = days[split_column(sample)].combine_chunks()
-        is_train = pc.equal(splits.take(by_date), "train")
-        train, scored = (pa.array(by_date).filter(mask).to_numpy() for mask in (is_train, pc.invert(is_train)))
-        known, unknown = values[train], values[scored]
+def _samples_of(specs: Iterable[ModelSpec]) -> list[str]:
+    return list(dict.fromkeys(spec.sample for spec in specs))
+
+
+def _model_input(rows: DataFrame, specs: Sequence[ModelSpec], target: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Pack the numbers and the splits into two arrays. Handing a group to Python has a fixed cost per column."""
+    numbers, splits = [*features_of(specs), target], list(map(split_column, _samples_of(specs)))
+    require_columns(rows, [*numbers, *splits], "the input of the models")
+    return rows.selectExpr(
+        *dict.fromkeys(["symbol", "trade_date", *keep]),
+        f"array({', '.join(f'double({name})' for name in numbers)}) AS _numbers",
+        f"array({', '.join(splits)}) AS _splits",
+    )
+
+
+def _fit_symbol(days: pa.Table, specs: Sequence[ModelSpec], min_rows: int) -> Iterator[_Fit]:
+    features, samples = features_of(specs), _samples_of(specs)
+    numbers, labels = to_matrix(days["_numbers"], len(features) + 1), days["_splits"].combine_chunks().flatten()
+    by_date = np.argsort(days["trade_date"].to_numpy())
+    is_train, is_scored = (
+        np.asarray(compare(labels, "train").fill_null(False)).reshape(-1, len(samples))[by_date]
+        for compare in (pc.equal, pc.not_equal)
+    )
+    for place, sample in enumerate(samples):
+        train, scored = numbers[by_date[is_train[:, place]]], by_date[is_scored[:, place]]
+        splits = labels.take(scored * len(samples) + place)
         for spec in specs:
             if spec.sample == sample and len(train) > len(spec.features) and len(train) >= min_rows:
                 columns = list(map(features.index, spec.features))
-                intercept, slopes = least_squares(known[:, columns], known[:, -1])
-                predictions = intercept + unknown[:, columns] @ slopes
-                yield _Fit(spec, len(train), intercept, slopes, scored, splits.take(scored), predictions)
-
-
-def _model_input(rows: DataFrame, specs: Sequence[ModelSpec], others: Sequence[str]) -> DataFrame:
-    splits = (split_column(spec.sample) for spec in specs)
-    columns = list(dict.fromkeys(["symbol", "trade_date", *others, *features_of(specs), *splits]))
-    require_columns(rows, columns, "the input of the models")
-    return rows.select(*columns)
+                intercept, slopes = least_squares(train[:, columns], train[:, -1])
+                predictions = intercept + numbers[scored][:, columns] @ slopes
+                yield _Fit(spec, len(train), intercept, slopes, scored, splits, predictions)
 
 
 def fit_ols(rows: DataFrame, specs: Sequence[ModelSpec], target: str, min_rows: int = 0) -> DataFrame:
@@ -118,13 +129,13 @@ def fit_ols(rows: DataFrame, specs: Sequence[ModelSpec], target: str, min_rows:
 
     def models(days: pa.Table) -> pa.Table:
         found = []
-        for spec, train_rows, intercept, slopes, *_ in _fit_symbol(days, specs, target, min_rows):
+        for spec, train_rows, intercept, slopes, *_ in _fit_symbol(days, specs, min_rows):
             coefficients = dict(zip(spec.features, slopes.tolist(), strict=True))
             model = (days["symbol"][0].as_py(), spec.name, spec.sample, train_rows, intercept, coefficients)
             found.append(dict(zip(_ARROW_MODEL_SCHEMA.names, model, strict=True)))
         return pa.Table.from_pylist(found, _ARROW_MODEL_SCHEMA)
 
-    return _model_input(rows, specs, [target]).groupBy("symbol").applyInArrow(models, MODEL_SCHEMA)
+    return _model_input(rows, specs, target).groupBy("symbol").applyInArrow(models, MODEL_SCHEMA)
 
 
 def fit_and_predict(
@@ -138,7 +149,7 @@ def fit_and_predict(
     kept = ["symbol", *keep, target]
 
     def predictions(days: pa.Table) -> pa.Table:
-        fits = list(_fit_symbol(days, specs, target, min_rows))
+        fits = list(_fit_symbol(days, specs, min_rows))
         if not fits:
             return pa.table({})
         fit_no = np.repeat(np.arange(len(fits)), [len(fit.scored) for fit in fits])
@@ -151,7 +162,7 @@ def fit_and_predict(
         }
         return pa.table(dict(zip(kept, scored.columns, strict=True)) | added)
 
-    examples = _model_input(rows, specs, kept)
+    examples = _model_input(rows, specs, target, kept)
     fields = ", ".join(f"{name} {data_type}" for name, data_type in examples.select(*kept).dtypes)
     schema = f"{fields}, model string, train_rows bigint, split string, prediction double"
     return examples.groupBy("symbol").applyInArrow(predictions, schema)

@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_KEYS = 100_000
 LOOKUP_SALTS = 32
 GROUP_SALTS = 1024
+MAX_VALUES_PER_MEDIAN = 1_000_000
 SMALL_INPUT_BYTES_PER_CORE = 16 << 20
 
 _MIN_BYTES_PER_TASK = 256 << 10
@@ -49,6 +50,10 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(tasks, *keys) if tasks > 1 and size <= cores * SMALL_INPUT_BYTES_PER_CORE else frame
 
 
+def _salted(rows: DataFrame, salt_by: Sequence[str], salts: int) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(salts)))
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: Sequence[str]
 ) -> DataFrame:
@@ -59,9 +64,20 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(LOOKUP_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return _salted(rows, salt_by, LOOKUP_SALTS).join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def join_large_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, salt_by: Sequence[str]) -> DataFrame:
+    """A left ``join_lookup`` for a lookup that may be nearly as long as ``rows``, and so too long to copy in full.
+
+    Unless it can be broadcast, each of its rows goes only to the salts that its key uses. That reads ``rows`` twice.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    salted = _salted(rows, salt_by, GROUP_SALTS)
+    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
+    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
 
 
 def with_group_aggregates(
@@ -73,7 +89,7 @@ def with_group_aggregates(
     is sent back once to each salt that the group's rows use. Groups that fail ``having`` get nulls.
     ``rows`` is read twice, so it should be cheap to compute or materialized.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(GROUP_SALTS)))
+    salted = _salted(rows, salt_by, GROUP_SALTS)
     groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("_salt").alias("_salt"))
     if having is not None:
         groups = groups.where(having)
@@ -116,11 +132,16 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """The exact ``median`` of a non-null column per group. Spark's own holds a whole group in memory.
+    """The exact ``median`` of a non-null column per group.
 
+    Spark's own holds a whole group in memory, so a very large group is numbered by ranges instead.
     Any further columns of ``rows`` serve to spread equal values over tasks.
     """
-    numbered = number_rows(rows, keys, [column, *rows.drop(*keys, column).columns])
+    ordinary, crowded = split_crowded(rows, keys, MAX_VALUES_PER_MEDIAN)
+    medians = ordinary.groupBy(*keys).agg(F.median(column).alias("median"))
+    if crowded is None:
+        return medians
+    numbered = number_rows(crowded, keys, [column, *rows.drop(*keys, column).columns])
     sizes = numbered.groupBy(*keys).agg(F.count("*").alias("size"))
     middles = sizes.select(*keys, F.expr("explode(array((size + 1) DIV 2, size DIV 2 + 1)) AS row_no"))
-    return numbered.join(middles, [*keys, "row_no"]).groupBy(*keys).agg(F.avg(column).alias("median"))
+    return medians.union(numbered.join(middles, [*keys, "row_no"]).groupBy(*keys).agg(F.avg(column)))

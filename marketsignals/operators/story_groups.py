@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.operators.corpus import LINK, STORY, drop_incomplete
-from marketsignals.operators.skew import split_crowded, with_group_aggregates
+from marketsignals.operators.skew import join_large_lookup, split_crowded, with_group_aggregates
 from marketsignals.sources.scratch import materialize
 
 MAX_EDGES_PER_TASK = 500_000
@@ -31,8 +31,9 @@ def _union_find(edges: pa.Table) -> pa.Table:
 
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the links in ``column`` by their labels, where they have one."""
-    joined = frame.join(labels.toDF("symbol", column, "_label"), ["symbol", column], "left")
+    """Replace the links in ``column`` by their stored labels, where they have one."""
+    renamed = labels.toDF("symbol", column, "_label")
+    joined = join_large_lookup(frame, renamed, ["symbol", column], salt_by=frame.columns)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)
 
 
@@ -46,12 +47,13 @@ def connected_links(edges: DataFrame, max_edges: int = MAX_EDGES_PER_TASK, depth
     small, large = split_crowded(materialize(edges.where("url != other").distinct(), "edges"), ["symbol"], max_edges)
     labels = small.groupBy("symbol").applyInArrow(_union_find, "symbol string, url string, label string")
     if large is None:
-        return labels
+        return materialize(labels, "labels")
     lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("label")) for end in ("url", "other")))
     ends = large.select("symbol", F.explode(F.array("url", "other")).alias("url"), lowest.alias("lowest"))
     hooks = materialize(ends.groupBy(*LINK).agg(F.min("lowest")["label"].alias("label")), "hooks")
     contracted = _relabel(_relabel(large, "url", hooks), "other", hooks)
-    return labels.unionByName(_relabel(hooks, "label", connected_links(contracted, max_edges, depth + 1)))
+    merged = _relabel(hooks, "label", connected_links(contracted, max_edges, depth + 1))
+    return materialize(labels.unionByName(merged), "labels")
 
 
 def story_groups(articles: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> DataFrame:
@@ -70,7 +72,7 @@ def story_groups(articles: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> Da
         having=F.col("other") != F.col("last"),
     )
     labels = connected_links(edges.select(*LINK, "other"), max_edges)
-    labelled = materialize(_relabel(rows.withColumn("group", F.col("url")), "group", labels).drop("title"), "groups")
+    labelled = _relabel(rows.select("source", "ingest_seq", *LINK, F.col("url").alias("group")), "group", labels)
     groups = with_group_aggregates(
         labelled,
         ["symbol", "group"],

@@ -21,6 +21,7 @@ from marketsignals.streaming.runner import (
     AVAILABLE_NOW,
     RunningJob,
     Trigger,
+    first_arrivals,
     read_appended,
     start_appending,
     start_batches,
@@ -106,5 +107,5 @@ def maintain_daily_sentiment(
         return _merge_days(days.read().join(arrived, list(NEWS_DAY), "left_semi").unionByName(arrived), scores)
 
     is_late = F.expr(f"int(received_at > published_at + INTERVAL {LATE_AFTER_HOURS} HOURS) AS late_articles")
-    new_articles = dated_articles(news).select(*ARTICLE, "text_for_nlp", is_late).dropDuplicates(["article_id"])
+    new_articles = first_arrivals(dated_articles(news).select(*ARTICLE, "text_for_nlp", is_late), "article_id")
     return RunningJob([start_upserts(new_articles, output, days, trigger, changed_days)], days.read)

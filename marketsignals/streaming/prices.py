@@ -26,6 +26,7 @@ from marketsignals.streaming.runner import (
     AVAILABLE_NOW,
     RunningJob,
     Trigger,
+    first_arrivals,
     read_appended,
     start_appending,
     start_upserts,
@@ -112,21 +113,15 @@ def pair_articles_with_bars(
     A live batch is mostly one day, so a busy symbol is a hot join key. Each bar is kept ``salts`` times
     and its articles are divided among the copies. The number must stay the same across restarts.
     """
-    articles = (
-        dated_articles(news)
-        .selectExpr("article_id", "symbol", "published_at", "news_date AS trade_date")
-        .dropDuplicates(["article_id"])
-        .withColumn("salt", F.pmod(F.hash("article_id"), salts))
-    )
+    articles = dated_articles(news).selectExpr("article_id", "symbol", "published_at", "news_date AS trade_date")
     closes = (
         with_finite_prices(bars)
-        .where(F.col("close_price").isNotNull())
-        .withColumn("open_close_diff", open_close_diff())
-        .select(*BAR, "close_price", "volume", "open_close_diff")
-        .dropDuplicates(list(BAR))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .dropna(subset=["close_price"])
+        .select(*BAR, "close_price", "volume", open_close_diff().alias("open_close_diff"))
     )
-    pairs = articles.join(closes, [*BAR, "salt"]).select(
+    salted = first_arrivals(articles, "article_id").withColumn("salt", F.pmod(F.hash("article_id"), salts))
+    copies = first_arrivals(closes, *BAR).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    pairs = salted.join(copies, [*BAR, "salt"]).select(
         "article_id", "symbol", "published_at", "trade_date", "close_price", "volume", "open_close_diff"
     )
     return RunningJob([start_appending(pairs, output, "pairs", trigger)], lambda: read_appended(pairs, output, "pairs"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -48,6 +50,22 @@ def read_landing(spark: SparkSession, path: str, table: str, files_per_batch: in
     return reader.parquet(path, recursiveFileLookup=True)
 
 
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """Each row once, however often and late it is delivered. Rows equal in ``keys`` must be copies.
+
+    Spark's streaming deduplication has no map-side step and would send a flood of copies to one task,
+    so they are first thinned within each Arrow batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table({key: batch[key] for key in keys} | {"_place": np.arange(batch.num_rows)})
+            firsts = places.group_by(list(keys), use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
+
+
 def _writer(stream: DataFrame, checkpoint: str, trigger: Trigger) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from marketsignals.operators import skew
+from marketsignals.operators import skew, terms, tfidf
 from marketsignals.plans import collection, corpus, prices, sentiment, study, text
 from tests.support import plan_text
 
@@ -22,11 +22,14 @@ def large_inputs(monkeypatch):
         (collection.extract_result_cards, 0),
         (corpus.standardize_feeds, 0),
         (text.daily_term_counts, 1),
+        (text.daily_tfidf, 1),
+        (text.daily_text_features, 1),
         (sentiment.article_polarity, 1),
         (sentiment.article_compound, 1),
         (prices.price_features, 2),
         (prices.feature_correlations, 2),
         (study.model_row_splits, 2),
+        (study.approx_error_quantiles, 3),
     ],
 )
 def test_shuffles(spark, tables, query, shuffles):
@@ -35,11 +38,26 @@ def test_shuffles(spark, tables, query, shuffles):
     assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop|SinglePartition", plan)
 
 
-def test_sentiment_shuffles_no_text(spark, tables):
+def test_both_scorers_share_one_scan_and_shuffle_no_text(spark, tables):
     plan = plan_text(sentiment.daily_sentiment(spark, tables))
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled
-    assert not any(re.search("text_for_nlp|title|words", columns) for columns in shuffled)
+    assert plan.count("news_articles.parquet") == 1
+    assert not any(re.search("text_for_nlp|title|tokens", columns) for columns in shuffled)
+
+
+@pytest.mark.parametrize(("module", "query"), [(terms, text.daily_term_counts), (tfidf, text.top_vocabulary)])
+def test_size_checks_read_no_text(spark, tables, monkeypatch, module, query):
+    plans = []
+
+    def recording(rows, keys, limit):
+        plans.append(plan_text(rows.groupBy(*keys).count()))
+        return skew.split_crowded(rows, keys, limit)
+
+    monkeypatch.setattr(module, "split_crowded", recording)
+    query(spark, tables)
+    assert len(plans) == 1
+    assert not re.search("title|summary", plans[0])
 
 
 def test_repeats_are_thinned_before_each_shuffle(spark, tables):

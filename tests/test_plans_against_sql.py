@@ -2,6 +2,7 @@
 
 import pytest
 
+from marketsignals.operators import skew
 from marketsignals.plans import (
     collection,
     collection_sql,
@@ -77,6 +78,17 @@ def test_query_matches_its_sql(spark, tables, database, query):
     assert_same_rows(query(spark, tables), expected)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [collection.search_archive, corpus.duplicate_story_groups, text.tag_all_symbols, text.keyword_match_audit],
+    ids=lambda query: query.__name__,
+)
+def test_query_matches_its_sql_when_nothing_is_small_enough_to_broadcast(spark, tables, database, monkeypatch, query):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES_PER_CORE", 0)
+    assert_same_rows(query(spark, tables), run_sql(database, STATEMENTS[query]))
+
+
 def test_distinct_links_are_estimated_within_five_percent(spark, tables, database):
     estimated = corpus.approx_distinct_urls(spark, tables)
     as_number = estimated.withColumn("distinct_urls", estimated.distinct_urls.cast("double"))

@@ -23,6 +23,14 @@ def test_a_lookup_beyond_the_broadcast_limit_is_salted(spark, rows, monkeypatch,
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+def test_a_large_lookup_goes_to_the_salts_in_use(spark, rows, monkeypatch):
+    lookup = frame(spark, "key string, name string", [("hot", "a"), ("3", "c"), ("unused", "d")])
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    joined = skew.join_large_lookup(rows, lookup, ["key"], salt_by=["id"])
+    assert "_salt" in plan_text(joined)
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+
+
 def test_group_aggregates_equal_a_window_without_being_one(rows):
     attached = skew.with_group_aggregates(rows, ["key"], F.sum("id").alias("total"), salt_by=["id"])
     assert "Window" not in plan_text(attached)
@@ -43,7 +51,9 @@ def test_rows_are_numbered_across_ranges_even_when_they_tie(rows):
     assert_same_rows(skew.number_rows(tied, ["key"], ["value"]), expected)
 
 
-def test_exact_medians(spark):
+@pytest.mark.parametrize("max_values", [0, 2, 1_000])
+def test_exact_medians(spark, monkeypatch, max_values):
+    monkeypatch.setattr(skew, "MAX_VALUES_PER_MEDIAN", max_values)
     draw = random.Random(1)
     groups = {size: [draw.random() for _ in range(size)] for size in (1, 2, 7, 500)}
     rows = frame(spark, "size_of int, x double", [(size, x) for size, numbers in groups.items() for x in numbers])
