@@ -17,7 +17,7 @@ from marketsignals.operators.study import fit_models
 from marketsignals.plans.catalog import QUERIES
 from marketsignals.plans.inputs import scorers
 from marketsignals.session import build_session
-from marketsignals.settings import DEFAULT_STUDY, STUDY_PERIOD, Period, StudySettings
+from marketsignals.settings import DEFAULT_STUDY, SHUFFLES, STUDY_PERIOD, Period, StudySettings
 from marketsignals.sources.news_files import read_feeds
 from marketsignals.sources.tables import read_checked, read_table, write_table
 from marketsignals.streaming import news as news_streams
@@ -50,7 +50,7 @@ _PERIOD = {"type": Period.parse, "metavar": "START/END"}
 
 
 def _settings(args: Namespace) -> StudySettings:
-    return StudySettings(args.fit, args.holdout, args.seed, args.test_fraction)
+    return StudySettings(args.fit, args.holdout, args.seed, args.test_fraction, args.shuffle)
 
 
 def _collect_api(spark: SparkSession, args: Namespace) -> JobResult:
@@ -203,6 +203,7 @@ def build_parser() -> ArgumentParser:
         modelled.add_argument("--holdout", default=DEFAULT_STUDY.holdout, help="default %(default)s", **_PERIOD)
         modelled.add_argument("--seed", type=int, default=DEFAULT_STUDY.seed, help="seed of the train-test split")
         modelled.add_argument("--test-fraction", type=float, default=DEFAULT_STUDY.test_fraction)
+        modelled.add_argument("--shuffle", choices=SHUFFLES, default=DEFAULT_STUDY.shuffle, help="of the split")
 
     stream = command("stream", _stream, "landing", "data", "output")
     stream.add_argument("name", choices=STREAMS)

@@ -147,10 +147,12 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 def bar_changes(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """The ``latest_revisions`` that beat what is stored, with ``outcome`` ``updated`` or ``inserted``.
 
-    A stored bar remembers the revision it came from, so batches may be applied in any order.
+    A stored bar remembers the revision it came from, so batches may be applied in any order. The stored
+    bars are first narrowed to the revised ones, which for a small batch is a scan without a shuffle.
     """
     version = F.struct("fetched_at", "revision_id")
-    held = stored.select(*BAR, version.alias("held_version"), F.col("outcome").alias("held_outcome"))
+    revised = stored.join(revisions.select(*BAR).distinct(), list(BAR), "left_semi")
+    held = revised.select(*BAR, version.alias("held_version"), F.col("outcome").alias("held_outcome"))
     outcome = F.when(F.col("held_outcome").isin("kept", "updated"), "updated").otherwise("inserted")
     return (
         latest_revisions(revisions)

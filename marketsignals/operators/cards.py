@@ -30,6 +30,7 @@ CARD_FIELDS = ("url", *TEXT_FIELDS)
 # HTML elements that never have an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ABSOLUTE_LINK = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,8 @@ def _resolve_link(page_url: str, href: str | None) -> str | None:
 
 def _read_cards(html: str | None, page_url: str, layout: CardLayout) -> list[tuple]:
     reader = _CardReader(layout)
-    reader.feed(html or "")
+    # Python's parser raises on these two. A browser reads them as a comment and as an unknown character.
+    reader.feed(_OVERLONG_REFERENCE.sub("&#0", (html or "").replace("<![", "<! [")))
     reader.close()
     return [
         (_resolve_link(page_url, card.get("href")), *("".join(card.get(field, ())) for field in TEXT_FIELDS))

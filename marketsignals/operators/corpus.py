@@ -17,7 +17,7 @@ from marketsignals.functions.times import floor_day, month_label
 from marketsignals.operators.feeds import INGEST_ORDER
 from marketsignals.operators.keywords import tag_topics
 from marketsignals.operators.rows import fan_out, keep_first, top_per_group
-from marketsignals.operators.skew import with_group_aggregates
+from marketsignals.operators.skew import spread, with_group_aggregates
 from marketsignals.settings import STUDY_PERIOD, Period
 from marketsignals.sources.scratch import materialize
 
@@ -100,7 +100,7 @@ def _mark_repeats(rows: DataFrame, keys: Sequence[str], outcome: str) -> DataFra
 def row_outcomes(articles: DataFrame, keywords: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     """For every numbered feed row, the first rule that drops it or ``kept``, and the row that beat a repeat."""
     if_distinct = F.when(~period.contains("published_at"), "out_of_period").when(~is_on_topic(), "off_topic")
-    rows = flag_topics(articles, keywords).select(
+    rows = flag_topics(spread(articles), keywords).select(
         "source", "ingest_seq", "url", *STORY, defect().alias("outcome"), if_distinct.alias("if_distinct")
     )
     rows = materialize(rows, "feed-rows").withColumn("winner", F.lit(None))

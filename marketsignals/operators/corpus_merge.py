@@ -41,20 +41,16 @@ def link_changes(
 ) -> DataFrame:
     """The rows of the link state that a batch of standardized feed rows adds or changes.
 
-    Only the titles that the batch touches are decided again.
+    Only the titles that the batch touches are decided again. The stored state is narrowed by semi joins
+    first, so a small batch scans it but does not shuffle it.
     """
-    story = F.struct("title", "published_at")
-    holders = links.select(*LINK, F.struct(*INGEST_ORDER).alias("held_place"), story.alias("held_story"))
-    winners = (
-        dedup_by_url(drop_incomplete(arriving))
-        .join(holders, list(LINK), "left")
-        .where(F.col("held_place").isNull() | (F.struct(*INGEST_ORDER) < F.col("held_place")))
-    )
-    winners = materialize(flag_topics(winners, keywords).drop("text_for_nlp", "held_place"), "new-links")
-
-    touched = winners.select("symbol", F.inline(F.array(story, "held_story"))).distinct()
-    bystanders = links.join(touched, list(STORY), "left_semi").join(winners, list(LINK), "left_anti")
-    rivals = winners.withColumn("is_new", F.lit(True)).unionByName(bystanders, allowMissingColumns=True)
+    flagged = flag_topics(dedup_by_url(drop_incomplete(arriving)), keywords).drop("text_for_nlp")
+    arrived = materialize(flagged, "arrived-links").withColumn("is_new", F.lit(True))
+    holders = links.join(arrived, list(LINK), "left_semi")
+    touched = materialize(arrived.select(*STORY).union(holders.select(*STORY)).distinct(), "touched-stories")
+    contested = links.join(touched, list(STORY), "left_semi").unionByName(arrived, allowMissingColumns=True)
+    # A row that is delivered again ties with its stored self, which wins.
+    rivals = dedup_by_url(contested, [*INGEST_ORDER, "is_new"])
 
     eligible = period.contains("published_at") & is_on_topic()
     members = dedup_by_title_time(rivals).where(eligible).select(*LINK, F.lit(True).alias("is_member"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from marketsignals.functions.text import fill_empty_text, strip_text
 from marketsignals.functions.times import parse_timestamp
 from marketsignals.operators.rows import compute_once
-from marketsignals.operators.skew import spread
 from marketsignals.sources.tables import MissingColumnsError, require_columns
 
 # The order that decides between repeats; 'api' sorts before 'web'. Files that carry no ingest_seq were
@@ -66,7 +65,7 @@ def standardize_feed(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     title, url, time = (find_column(feed, names, what) for names in (layout.title, layout.url, layout.time))
     summary = next((strip_text(name) for name in layout.summary if name in feed.columns), F.lit(""))
     is_numbered = "ingest_seq" in feed.columns
-    return with_published_at(spread(feed), time).select(
+    return with_published_at(feed, time).select(
         F.lit(layout.source).alias("source"),
         (F.col("ingest_seq") if is_numbered else F.lit(None)).cast("bigint").alias("ingest_seq"),
         "symbol",

@@ -14,7 +14,8 @@ MAX_BROADCAST_KEYS = 100_000
 LOOKUP_SALTS = 32
 GROUP_SALTS = 1024
 MAX_VALUES_PER_MEDIAN = 1_000_000
-SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+# By default, Spark cuts no file into pieces smaller than this.
+SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 _MIN_BYTES_PER_TASK = 256 << 10
 

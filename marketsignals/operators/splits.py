@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,25 +28,44 @@ def split_periods(is_test: Column, settings: StudySettings) -> Column:
     return F.when(settings.holdout.contains("trade_date"), "holdout").when(settings.fit.contains("trade_date"), in_fit)
 
 
+def _permuted_place(place: Column, total: Column, seed: int) -> Column:
+    """Where the row at ``place`` of ``total`` rows stands after a seeded permutation."""
+
+    @F.arrow_udf("bigint")
+    def permuted(places: pa.Array, totals: pa.Array) -> pa.Array:
+        before, sizes = places.to_numpy(), totals.to_numpy()
+        after = before.copy()
+        for size in np.unique(sizes):
+            of_size = (sizes == size) & (before < size)
+            after[of_size] = np.argsort(np.random.RandomState(seed).permutation(size))[before[of_size]]
+        return pa.array(after)
+
+    return permuted(place, total)
+
+
 def split_train_test(
     rows: DataFrame, feature_sets: Mapping[str, Sequence[str]], settings: StudySettings = DEFAULT_STUDY
 ) -> DataFrame:
     """Add ``split_<name>`` for every feature set; it is null where one of the set's features is.
 
-    A symbol's n complete rows of the fit period are shuffled by the MD5 of ``seed|symbol|date``, and
-    exactly ``ceil(n * test_fraction)`` become test rows. All sets share one sort.
+    A symbol's n complete rows of the fit period are shuffled, by default by the MD5 of ``seed|symbol|date``,
+    and exactly the first ``ceil(n * test_fraction)`` become test rows. All sets share one sort.
     """
-    draw = F.expr(f"md5(concat_ws('|', '{settings.seed}', symbol, string(trade_date)))")
+    by_hash = settings.shuffle == "hash"
+    draw = F.expr(f"md5(concat_ws('|', '{settings.seed}', symbol, string(trade_date)))" if by_hash else "trade_date")
+    # In binary floating point 100 * 0.07 exceeds 7, which would make one test row too many.
+    test_fraction = F.lit(Decimal(str(settings.test_fraction)))
     shuffled = "PARTITION BY symbol ORDER BY _draw, trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND"
     period = split_periods(F.lit(False), settings)
     periods = {split_column(name): F.when(is_complete(features), period) for name, features in feature_sets.items()}
     splits = {}
     for split in periods:
-        drawn_before = f"count_if({split} = 'train') OVER ({shuffled} 1 PRECEDING)"
-        total = f"count_if({split} = 'train') OVER ({shuffled} UNBOUNDED FOLLOWING)"
-        # The fraction is a decimal: in binary floating point 35 * 0.2 exceeds 7, which is one test row too many.
-        is_test = f"{split} = 'train' AND {drawn_before} < {total} * {settings.test_fraction}BD"
-        splits[split] = F.expr(f"IF({is_test}, 'test', {split})")
+        place, total = (
+            F.expr(f"count_if({split} = 'train') OVER ({shuffled} {end})")
+            for end in ("1 PRECEDING", "UNBOUNDED FOLLOWING")
+        )
+        is_drawn = (place if by_hash else _permuted_place(place, total, settings.seed)) < total * test_fraction
+        splits[split] = F.when(F.expr(f"{split} = 'train'") & is_drawn, "test").otherwise(F.col(split))
     return rows.withColumns({"_draw": draw, **periods}).withColumns(splits).drop("_draw")
 
 

@@ -48,22 +48,31 @@ class Period:
 STUDY_PERIOD = Period(date(2023, 1, 1), date(2024, 2, 1))
 FIT_PERIOD = Period(date(2023, 1, 1), date(2024, 1, 1))
 HOLDOUT_PERIOD = Period(date(2024, 1, 1), date(2024, 2, 1))
+SHUFFLES = ("hash", "permutation")
 
 
 @dataclass(frozen=True)
 class StudySettings:
-    """Models learn on ``fit``, less a seeded ``test_fraction`` of it, and are judged on ``holdout``."""
+    """Models learn on ``fit``, less a seeded ``test_fraction`` of it, and are judged on ``holdout``.
+
+    ``shuffle`` is how the test rows are drawn. ``hash`` orders a symbol's days by a hash of seed, symbol and
+    date. ``permutation`` applies NumPy's seeded legacy permutation to the days in date order, as single-machine
+    tools commonly do, so that a study made with one of them can be repeated on the same rows.
+    """
 
     fit: Period = FIT_PERIOD
     holdout: Period = HOLDOUT_PERIOD
     seed: int = 42
     test_fraction: float = 0.2
+    shuffle: str = "hash"
 
     def __post_init__(self) -> None:
         if self.holdout.start < self.fit.end:
             raise ValueError("the holdout period must come after the fit period")
         if not 0 < self.test_fraction < 1:
             raise ValueError("test_fraction must lie strictly between 0 and 1")
+        if self.shuffle not in SHUFFLES:
+            raise ValueError(f"shuffle must be one of {SHUFFLES}, got {self.shuffle!r}")
 
     @property
     def period(self) -> Period:

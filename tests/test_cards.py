@@ -38,6 +38,11 @@ def test_look_alikes_are_not_cards(spark):
     assert [row[0] for row in extract(spark, *markup, f"</div><aside>{decoy}")] == ["https://news.example/real"]
 
 
+def test_markup_that_the_parser_would_refuse_loses_no_card(spark):
+    titles = {"a<![odd]>b": "ab", "a<![ >b": "ab", f"a&#{'9' * 5_000};b": "a\ufffdb"}
+    assert [row[1] for row in extract(spark, *(card("/a", title) for title in titles))] == list(titles.values())
+
+
 def test_links_are_resolved_and_keep_their_case(spark):
     links = {
         "../Story": "https://news.example/Story",

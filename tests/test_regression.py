@@ -78,6 +78,15 @@ def test_the_test_share_is_exact_and_follows_the_seed(spark):
     assert test_rows(rows.repartition(5), 42) == chosen != test_rows(rows, 43)
 
 
+def test_the_permutation_split_draws_the_rows_that_numpy_draws(spark):
+    bars = [*daily_bars("2023-01-01", range(-2, 10)), *daily_bars("2023-06-01", range(230), symbol="B")]
+    rows = frame(spark, "price_bars", bars).withColumn("x", F.expr("IF(close_price >= 0, close_price, NULL)"))
+    split = split_train_test(rows, {"any": ["x"]}, StudySettings(shuffle="permutation"))
+    of_214_days = sorted(np.random.RandomState(42).permutation(214)[:43])
+    expected = [("A", 1), ("A", 8), *(("B", place) for place in of_214_days)]
+    assert values(split.where("split_any = 'test'"), "symbol", "x") == expected
+
+
 def test_a_bar_keeps_its_side_of_the_stable_split(spark):
     bars = [row for symbol in "ABCDEFGH" for row in daily_bars("2023-01-01", range(396), symbol=symbol)]
     rows = frame(spark, "price_bars", bars)
