@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from marketsignals.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import data_dir, sql_tables
 
 
@@ -27,11 +28,16 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def tables() -> str:
-    return data_dir("sf0.01")
+@pytest.fixture(scope="module")
+def tables(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder: the given tables or, for tests that are ``also_on_odd_tables``, small built ones."""
+    if getattr(request, "param", "given") == "given":
+        return data_dir("sf0.01")
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(spark, folder)
+    return folder
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def database(tables: str) -> duckdb.DuckDBPyConnection:
     return sql_tables(tables)

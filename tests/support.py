@@ -13,12 +13,15 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketsignals.sources.tables import SCHEMAS, table_path
 
+also_on_odd_tables = pytest.mark.parametrize("tables", ["given", "odd"], indirect=True)
+
 
 def data_dir(scale: str) -> str:
     """The folder of the test tables at one scale."""

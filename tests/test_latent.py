@@ -12,7 +12,7 @@ from marketsignals.operators.terms import daily_documents, monthly_top_terms
 from marketsignals.operators.wide_themes import approx_term_loadings
 from marketsignals.plans import text, text_sql
 from tests.builders import article, news_store
-from tests.support import assert_same_rows, data_dir, day, frame, run_sql, sql_tables, values
+from tests.support import also_on_odd_tables, assert_same_rows, data_dir, day, frame, run_sql, sql_tables, values
 
 NEWS_DAY = ["symbol", "news_date"]
 FEATURES = latent.feature_names()
@@ -51,6 +51,7 @@ def news_days(database):
     return run_sql(database, counted).to_pandas()
 
 
+@also_on_odd_tables
 def test_loadings(spark, tables, matrices):
     expected = [
         (symbol, number, term, loading, singular_value)
@@ -63,6 +64,7 @@ def test_loadings(spark, tables, matrices):
     assert_same_rows(loadings, pd.DataFrame(expected, columns=loadings.columns))
 
 
+@also_on_odd_tables
 def test_daily_features(spark, tables, matrices, news_days):
     counted = news_days.assign(article_count_lag_1=news_days.groupby("symbol").article_count.shift(fill_value=0))
     expected = counted.merge(pd.concat(map(coordinates, matrices.values())), how="left").fillna(0)
@@ -85,6 +87,7 @@ def market_days(database, news_days):
     return news_days[NEWS_DAY].merge(coordinates(matrix), how="left").fillna(0)
 
 
+@also_on_odd_tables
 def test_market_themes(spark, tables, market_days, tmp_path):
     assert_same_rows(text.market_latent_components(spark, tables, str(tmp_path)), market_days)
     stored = np.array(values(spark.read.parquet(str(tmp_path / "themes")), "loadings"))
@@ -92,6 +95,7 @@ def test_market_themes(spark, tables, market_days, tmp_path):
     np.testing.assert_allclose(stored.T @ stored, np.eye(10), atol=1e-9)
 
 
+@also_on_odd_tables
 def test_clusters_are_settled_and_numbered_by_size(spark, tables, market_days, tmp_path):
     days = market_days.merge(text.cluster_news_days(spark, tables, str(tmp_path)).toArrow().to_pandas())
     assert len(days) == len(market_days)

@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketsignals.jobs.learning import train_tone_scorer
+from marketsignals.jobs.learning import train_boosted_returns, train_direction_classifier, train_tone_scorer
 from marketsignals.operators.pooled import PRICE_SIGNALS, SIGNALS
+from marketsignals.operators.terms import daily_documents
 from marketsignals.plans import pooled, pooled_sql
-from tests.builders import article, articles
-from tests.support import assert_same_rows, data_dir, run_sql, values
+from tests.builders import article, articles, news_store
+from tests.support import also_on_odd_tables, assert_same_rows, data_dir, day, frame, run_sql, values
 
 
 @pytest.fixture(scope="module")
@@ -22,6 +23,7 @@ def report(folder):
     return json.loads((folder / "_report.json").read_text())
 
 
+@also_on_odd_tables
 def test_pooled_least_squares(spark, tables, examples, tmp_path):
     rows, scores, coefficients = examples.assign(intercept=1.0), [], []
     train = rows[rows.split == "train"]
@@ -38,6 +40,7 @@ def test_pooled_least_squares(spark, tables, examples, tmp_path):
     assert_same_rows(stored, pd.DataFrame(coefficients, columns=stored.columns))
 
 
+@also_on_odd_tables
 def test_lasso_meets_the_optimality_conditions(spark, tables, examples):
     train = examples[examples.split == "train"][[*SIGNALS, "next_return"]]
     train = (train - train.mean()) / train.std(ddof=0)
@@ -61,6 +64,32 @@ def test_boosted_trees_beat_the_mean_without_overfitting(spark, tables, examples
     assert report(tmp_path) == pytest.approx({"train_mse": mse["train"], "holdout_mse": mse["holdout"]})
 
 
+def test_holdout_rows_and_partitioning_have_no_effect_on_the_boosted_trees(spark, tmp_path):
+    def train_predictions(rows, partitions):
+        signals = (f"sin(id * {number}.7) AS {name}" for number, name in enumerate(SIGNALS))
+        split = "IF(id < 12000, 'train', 'holdout') AS split"
+        days = ["string(id) AS symbol", "DATE '2023-01-03' AS trade_date", split]
+        examples = spark.range(0, rows, 1, partitions).selectExpr(*days, *signals, "return_1 + cos(id) AS next_return")
+        return train_boosted_returns(examples, str(tmp_path / str(rows))).rows.where("split = 'train'")
+
+    assert_same_rows(train_predictions(15_000, 5), train_predictions(12_000, 2))
+
+
+def test_wording_is_learned_from_crowded_days_and_days_without_terms(spark, tmp_path):
+    titles, dates = ["orders soar", "plant fire", "?"], {"train": "2023-03-01", "holdout": "2024-01-03"}
+    days = [(f"S{number}", split, titles[number % 3]) for number in range(12) for split in dates]
+    rows = [
+        article(10 * number + copy, title, dates[split], symbol=symbol)
+        for number, (symbol, split, title) in enumerate(days)
+        for copy in range(1 + 2 * (number % 5 == 0))
+    ]
+    outcomes = [(symbol, day(dates[split]), split, float(title == titles[0])) for symbol, split, title in days]
+    examples = frame(spark, "symbol string, trade_date date, split string, next_return double", outcomes)
+    documents = daily_documents(news_store(spark, rows), [], max_articles=2)
+    result = train_direction_classifier(documents, examples, str(tmp_path))
+    assert (result.rows.count(), result.report["holdout_auc"]) == (len(days), 1)
+
+
 def test_wording_predicts_direction_on_held_out_days(spark, tmp_path):
     rows = pooled.news_direction_classifier(spark, data_dir("sf0.1"), str(tmp_path)).toArrow().to_pandas()
     assert rows.up_probability.between(0, 1).all()

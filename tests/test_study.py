@@ -7,7 +7,9 @@ import pandas as pd
 import pytest
 
 from marketsignals.plans import prices_sql, sentiment_sql, study, study_sql, text
-from tests.support import assert_same_rows, day, run_sql
+from tests.support import also_on_odd_tables, assert_same_rows, day, run_sql
+
+pytestmark = also_on_odd_tables
 
 BAR = ["symbol", "trade_date"]
 BASE = ["open_close_diff", "high_low_range", "volume_change_pct", "squared_high_low_range"]
