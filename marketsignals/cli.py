@@ -162,6 +162,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """All subcommands. Each stores its handler as ``run``, whose docstring is also its help text."""
     parser = ArgumentParser(prog="marketsignals", description="News and price analytics on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")

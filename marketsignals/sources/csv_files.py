@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from marketsignals.sources.folders import Folder
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _GLOB_ESCAPES = str.maketrans({special: "\\" + special for special in "\\*?[]{}"})
 
@@ -19,6 +21,7 @@ def write_news_csv(frame: DataFrame, path: str, order: Sequence[str] = ()) -> No
 
     The sort is by ranges, so a symbol with a large share of the rows is written by many tasks.
     """
+    Folder(frame.sparkSession, path).require_replaceable()
     ordered = frame.orderBy(*order) if order else frame
     ordered.write.mode("overwrite").options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
 

@@ -29,6 +29,13 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._child("")))
 
+    def require_replaceable(self) -> None:
+        """Refuse a location that holds anything but Spark's own output, which overwriting would destroy."""
+        if self.exists():
+            spark_files = self._files.globStatus(self._child("{part-,_,.}*")) or ()
+            if len(spark_files) < len(self._files.listStatus(self._child(""))):
+                raise FileExistsError(f"{self.path} holds files that are not an earlier output; choose another folder")
+
     def write_json(self, name: str, content: Any) -> None:
         stream = self._files.create(self._child(name), True)
         try:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketsignals.operators.bars import PRICES
+from marketsignals.operators.rows import union_all
 from marketsignals.sources.csv_files import scan_csv_layouts
 from marketsignals.sources.tables import SCHEMAS, empty_table, require_columns, table_columns, with_symbol
 
@@ -19,7 +19,6 @@ _USUAL_NAMES = {
     "low": "low_price",
     "close": "close_price",
 }
-_PRICES = ("open_price", "high_price", "low_price", "close_price")
 
 
 def _typed_bars(text: DataFrame, symbol: str | None) -> DataFrame:
@@ -41,7 +40,7 @@ def _typed_bars(text: DataFrame, symbol: str | None) -> DataFrame:
     return text.where(~is_header_line).select(
         "symbol",
         trade_date.alias("trade_date"),
-        *(F.col(name).try_cast("double").alias(name) for name in _PRICES),
+        *(F.col(name).try_cast("double").alias(name) for name in PRICES),
         volume.alias("volume"),
     )
 
@@ -53,4 +52,4 @@ def scan_price_files(spark: SparkSession, path: str, symbol: str | None = None)
     cannot be placed would shift every later lag and average. Files without a symbol column need ``symbol``.
     """
     layouts = [_typed_bars(text, symbol) for text in scan_csv_layouts(spark, path, multi_line=False)]
-    return reduce(DataFrame.unionByName, layouts) if layouts else empty_table(spark, SCHEMAS["price_bars"])
+    return union_all(layouts) if layouts else empty_table(spark, SCHEMAS["price_bars"])

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketsignals.session import is_local
 from marketsignals.sources.folders import TemporaryFolder
-from marketsignals.sources.tables import write_table
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
@@ -58,4 +57,6 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets each reader prune columns, and gives Spark the true size for planning
     joins. Unlike a cache, it holds no executor memory and nobody has to release it.
     """
-    return write_table(frame, scratch_path(frame.sparkSession, label))
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketsignals.sources.folders import Folder
+
 _BAR = (
     "symbol string, trade_date date, open_price double, high_price double, low_price double, "
     "close_price double, volume bigint"
@@ -97,5 +99,6 @@ def with_symbol(rows: DataFrame, symbol: str | None) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return the stored copy."""
+    Folder(frame.sparkSession, path).require_replaceable()
     frame.write.mode("overwrite").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

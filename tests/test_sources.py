@@ -13,7 +13,7 @@ from marketsignals.sources.keyed_table import KeyedTable
 from marketsignals.sources.news_files import read_feed
 from marketsignals.sources.price_files import scan_price_files
 from marketsignals.sources.scratch import materialize, scratch_scope
-from marketsignals.sources.tables import MissingColumnsError, read_checked
+from marketsignals.sources.tables import MissingColumnsError, read_checked, write_table
 from tests.support import day, frame, moment, values
 
 FLAT_HEADER = "symbol,trade_date,open_price,high_price,low_price,close_price,volume\n"
@@ -104,6 +104,17 @@ def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path):
         read_checked(spark, str(tmp_path / "keywords"), "topic_keywords")
 
 
+@pytest.mark.parametrize("write", [write_table, write_news_csv])
+def test_only_an_earlier_output_is_overwritten(spark, tmp_path, write):
+    for _ in range(2):
+        write(spark.range(3), str(tmp_path))
+    (tmp_path / "prices.txt").write_text("kept")
+    for path in (tmp_path, tmp_path / "prices.txt"):
+        with pytest.raises(FileExistsError, match="not an earlier output"):
+            write(spark.range(3), str(path))
+    assert (tmp_path / "prices.txt").read_text() == "kept"
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", "")
     assert all(shared in file and "/marketsignals-" in file for file in materialize(spark.range(3), "ids").inputFiles())
