@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketsignals.functions.text import spaced_words
 from marketsignals.operators.phrases import find_phrases
 from marketsignals.operators.rows import compute_once
-from marketsignals.operators.skew import join_large_lookup, join_lookup, split_crowded, spread
+from marketsignals.operators.skew import join_lookup, split_crowded, spread
 from marketsignals.sources.scratch import materialize
 
 MAX_SHORT_LIST = 100
@@ -34,7 +34,7 @@ def _match_long_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
     matches = own.groupBy(*text_id).agg(F.collect_set(F.struct("topic", "phrase")).alias("matches"))
     # Copies of one text differ only in their place in the stored table.
     placed = rows.withColumn("_place", F.col("_metadata.row_index"))
-    joined = join_large_lookup(placed, materialize(matches, "matches"), text_id, salt_by=["_place"])
+    joined = join_lookup(placed, materialize(matches, "matches"), text_id, "left", salt_by=["_place"])
     return joined.drop("_digest", "_place")
 
 

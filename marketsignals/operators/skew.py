@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from marketsignals.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_KEYS = 100_000
-LOOKUP_SALTS = 32
+ROWS_PER_SALT = 50_000
+STREAM_SALTS = 32
 GROUP_SALTS = 1024
 MAX_VALUES_PER_MEDIAN = 1_000_000
 # By default, Spark cuts no file into pieces smaller than this.
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 _MIN_BYTES_PER_TASK = 256 << 10
+_MAX_MEASURED_BYTES = 64 << 20
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -27,8 +31,16 @@ def input_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a stored table, or a selection or summary of one, is within ``MAX_BROADCAST_BYTES``."""
-    return input_bytes(frame) <= MAX_BROADCAST_BYTES
+    """Whether a table has at most ``MAX_BROADCAST_ROWS`` rows and, written out as text, ``MAX_BROADCAST_BYTES``.
+
+    The rows themselves are measured, as compressed files understate them and a table in memory has no known
+    size. A table that is computed from far larger files is refused unread; materialize it if it may be small.
+    """
+    if _MAX_MEASURED_BYTES < input_bytes(frame) < _UNKNOWN_BYTES:
+        return False
+    row_bytes = F.octet_length(F.struct("*").cast("string"))
+    rows, size = frame.select(row_bytes.alias("size")).agg(F.count("*"), F.sum("size")).first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) < MAX_BROADCAST_BYTES
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
@@ -55,30 +67,45 @@ def _salted(rows: DataFrame, salt_by: Sequence[str], salts: int) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.lit(salts)))
 
 
-def join_lookup(
+def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with over ``ROWS_PER_SALT`` rows, and as ``_salts`` the number of parts that each must be cut into.
+
+    Only the ``MAX_BROADCAST_KEYS`` largest are listed. Any other holds too small a share to unbalance a shuffle.
+    """
+    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
+    hot = salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_BROADCAST_KEYS)
+    return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
+
+
+def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: Sequence[str]
 ) -> DataFrame:
-    """Inner or left join to a much smaller table, on a key that may be hot in ``rows``.
+    """A shuffle join that cuts each hot key of ``rows`` into parts, by the hash of their ``salt_by`` columns.
 
-    The lookup is broadcast if it ``fits_broadcast``. Otherwise each of its rows is copied ``LOOKUP_SALTS``
-    times, and ``rows`` pick a copy by the hash of their ``salt_by`` columns.
+    Only the lookup rows of hot keys are copied, once per part. The keys of ``rows`` are counted first; a stream
+    cannot be counted, so all its keys get ``STREAM_SALTS`` parts.
     """
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return _salted(rows, salt_by, LOOKUP_SALTS).join(copies, [*on, "_salt"], how).drop("_salt")
+    if rows.isStreaming:
+        rows, lookup = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup))
+    else:
+        hot = F.broadcast(hot_key_salts(rows, on).select(F.struct(*on).alias("_hot"), "_salts"))
+        is_hot = F.struct(*on) == F.col("_hot")
+        rows, lookup = (side.join(hot, is_hot, "left").drop("_hot").fillna({"_salts": 1}) for side in (rows, lookup))
+    parts = rows.withColumn("_salt", F.pmod(F.hash(*salt_by), F.col("_salts"))).drop("_salts")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
+    return parts.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def join_large_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, salt_by: Sequence[str]) -> DataFrame:
-    """A left ``join_lookup`` for a lookup that may be nearly as long as ``rows``, and so too long to copy in full.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, salt_by: Sequence[str]
+) -> DataFrame:
+    """Inner, left, semi or anti join on a key that may be hot in ``rows``.
 
-    Unless it can be broadcast, each of its rows goes only to the salts that its key uses. That reads ``rows`` twice.
+    The lookup is broadcast if it ``fits_broadcast``, and otherwise goes through ``salted_join``.
     """
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), "left")
-    salted = _salted(rows, salt_by, GROUP_SALTS)
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, salt_by=salt_by)
 
 
 def with_group_aggregates(

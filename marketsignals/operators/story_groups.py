@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.operators.corpus import LINK, STORY, drop_incomplete
-from marketsignals.operators.skew import join_large_lookup, split_crowded, with_group_aggregates
+from marketsignals.operators.skew import join_lookup, split_crowded, with_group_aggregates
 from marketsignals.sources.scratch import materialize
 
 MAX_EDGES_PER_TASK = 500_000
@@ -33,7 +33,7 @@ def _union_find(edges: pa.Table) -> pa.Table:
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the links in ``column`` by their stored labels, where they have one."""
     renamed = labels.toDF("symbol", column, "_label")
-    joined = join_large_lookup(frame, renamed, ["symbol", column], salt_by=frame.columns)
+    joined = join_lookup(frame, renamed, ["symbol", column], "left", salt_by=frame.columns)
     return joined.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)
 
 
@@ -74,7 +74,7 @@ def story_groups(articles: DataFrame, max_edges: int = MAX_EDGES_PER_TASK) -> Da
     labels = connected_links(edges.select(*LINK, "other"), max_edges)
     labelled = _relabel(rows.select("source", "ingest_seq", *LINK, F.col("url").alias("group")), "group", labels)
     groups = with_group_aggregates(
-        labelled,
+        materialize(labelled, "labelled-rows"),
         ["symbol", "group"],
         F.min(F.struct("source", "ingest_seq")).alias("first"),
         F.count("*").alias("group_rows"),

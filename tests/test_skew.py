@@ -14,21 +14,36 @@ def rows(spark):
     return spark.range(3000).selectExpr("id", "IF(id % 2 = 0, 'hot', string(id % 7)) AS key", "id % 5 AS value")
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_beyond_the_broadcast_limit_is_salted(spark, rows, monkeypatch, how):
     lookup = frame(spark, "key string, name string", [("hot", "a"), ("hot", "b"), ("3", "c"), ("unused", "d")])
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 300)
     joined = skew.join_lookup(rows, lookup, ["key"], how, salt_by=["id"])
     assert "_salt" in plan_text(joined)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
-def test_a_large_lookup_goes_to_the_salts_in_use(spark, rows, monkeypatch):
-    lookup = frame(spark, "key string, name string", [("hot", "a"), ("3", "c"), ("unused", "d")])
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
-    joined = skew.join_large_lookup(rows, lookup, ["key"], salt_by=["id"])
-    assert "_salt" in plan_text(joined)
-    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+def test_rows_without_a_key_survive_a_salted_left_join(spark, rows, monkeypatch):
+    lookup = frame(spark, "key string, name string", [(None, "a"), ("3", "c"), ("unused", "d")])
+    keyless = rows.withColumn("key", F.nullif("key", F.lit("hot")))
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 300)
+    joined = skew.salted_join(keyless, lookup, ["key"], "left", salt_by=["id"])
+    assert_same_rows(joined, keyless.join(lookup, "key", "left"))
+
+
+@pytest.mark.parametrize(("rows_per_salt", "salts"), [(1500, []), (500, [("hot", 3)]), (250, [("hot", 6)])])
+def test_only_hot_keys_are_salted_and_their_salts_grow_with_them(rows, monkeypatch, rows_per_salt, salts):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", rows_per_salt)
+    assert values(skew.hot_key_salts(rows, ["key"]), "key", "_salts") == salts
+
+
+def test_a_broadcast_is_sized_by_its_rows_and_not_by_its_files(spark, tmp_path):
+    assert skew.fits_broadcast(spark.createDataFrame([("a", 1)], "word string, rating int"))
+    spark.range(40).selectExpr("repeat('a', 500000) AS text").write.parquet(str(tmp_path / "packed"))
+    packed = spark.read.parquet(str(tmp_path / "packed"))
+    assert skew.input_bytes(packed) < skew.MAX_BROADCAST_BYTES
+    assert not skew.fits_broadcast(packed)
 
 
 def test_group_aggregates_equal_a_window_without_being_one(rows):
