@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import inf
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 
 from marketsignals.llm.arrays import count_cells, offsets_of, row_sums, steps_within
@@ -15,6 +13,9 @@ from marketsignals.llm.texts import Words
 
 BAD, ABSTAIN, GOOD = 0, 1, 2
 
+# Shares of fewer words are mostly chance, so all labellers abstain.
+MIN_WORDS = 12
+
 # What a word can look like. Each trait is one bit of its shape, and its share of a text's words is a signal.
 _TRAITS = {
     "plain": r"^[\p{Ps}\p{Pi}\"'¿¡]?\pL[\p{Ll}\p{Lo}\pM'’-]*[\p{Pe}\p{Pf}\"']?[.,;:!?]?$",
@@ -44,8 +45,8 @@ class Labeller:
 
 # Ranges for running prose in a language that is written with spaces.
 PROSE_LABELLERS = (
-    Labeller("words", good=(50, inf), tolerable=(15, inf)),
-    Labeller("distinct_words", good=(30, inf), tolerable=(10, inf)),
+    Labeller("variety", good=(0.85, 1), tolerable=(0.7, 1)),
+    Labeller("used_once", good=(0.15, 1), tolerable=(0.08, 1)),
     Labeller("top_word", good=(0, 0.15), tolerable=(0, 0.3)),
     Labeller("repeat", good=(0, 0.05), tolerable=(0, 0.25)),
     Labeller("plain", good=(0.85, 1), tolerable=(0.65, 1)),
@@ -73,15 +74,16 @@ def measure_signals(words: Words) -> dict[str, np.ndarray]:
     signals = {name: row_sums(shapes >> bit & 1, words.lengths) / total for bit, name in enumerate(SHAPE_BITS)}
     counts = count_cells(words.rows, words.codes, len(total), max(len(words.distinct), 1))
     most = np.maximum.reduceat(np.append(counts.values, 0), offsets_of(counts.lengths)[:-1]) * (counts.lengths > 0)
-    return signals | {"words": words.lengths, "distinct_words": counts.lengths, "top_word": most / total}
+    return signals | {
+        "top_word": most / total,
+        "used_once": row_sums(counts.values == 1, counts.lengths) / total,
+        # Distinct words grow as a power of all words, so unlike their share, this hardly depends on the length.
+        "variety": np.log1p(counts.lengths) / np.log1p(total),
+    }
 
 
 def cast_votes(words: Words, labellers: Sequence[Labeller]) -> np.ndarray:
     """The votes, texts by labellers."""
     signals = measure_signals(words)
-    return np.column_stack([labeller.vote(signals[labeller.signal]) for labeller in labellers])
-
-
-def vote_patterns(votes: np.ndarray) -> pa.Array:
-    """Each text's votes as the digits of one number in base 3."""
-    return pa.array(votes @ 3 ** np.arange(votes.shape[1]))
+    votes = np.column_stack([labeller.vote(signals[labeller.signal]) for labeller in labellers])
+    return np.where(words.lengths[:, None] >= MIN_WORDS, votes, ABSTAIN)

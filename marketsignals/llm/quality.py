@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.llm.arrays import SparseRows, count_cells, scramble, sigmoid, steps_within
-from marketsignals.llm.labellers import BAD, GOOD, PROSE_LABELLERS, Labeller, cast_votes, vote_patterns, word_shapes
+from marketsignals.llm.labellers import ABSTAIN, BAD, GOOD, PROSE_LABELLERS, Labeller, cast_votes, word_shapes
 from marketsignals.llm.sampling import MAX_SAMPLE_BYTES, draw_rows, fetch_sample
 from marketsignals.llm.texts import Words, hash_words, slice_bounds, split_words, text_function, whole_text
 from marketsignals.operators.skew import spread
@@ -55,7 +55,10 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The shares of bad and good texts, and the ``chances`` of each vote by true class, labeller and vote."""
+    """The shares of bad and good texts, and the ``chances`` of a cast vote by true class, labeller and vote.
+
+    Abstaining is no evidence, since labellers tend to abstain together. Its chance is 1 in both classes.
+    """
 
     shares: np.ndarray
     chances: np.ndarray
@@ -77,11 +80,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     cast = np.eye(3)[votes]
     posterior = 0.25 ** (votes == BAD).sum(axis=1)
     # Imagined votes of labellers that are better than chance. They name the classes where data is scarce.
-    imagined = np.array([[[1.0, 0.5, 0.5]], [[0.1, 0.5, 1.4]]])
+    imagined = np.array([[[1.0, 0.0, 1.0]], [[0.01, 0.0, 2.0]]])
     for _ in range(_MAX_STEPS):
         members = np.stack([1 - posterior, posterior]) * counts
         tallies = np.tensordot(members, cast, axes=1) + imagined
-        model = LabelModel((members.sum(axis=1) + 1) / (counts.sum() + 2), tallies / tallies.sum(axis=2, keepdims=True))
+        tallies[:, :, ABSTAIN] = tallies[:, :, BAD] + tallies[:, :, GOOD]
+        model = LabelModel((members.sum(axis=1) + 1) / (counts.sum() + 2), tallies / tallies[:, :, [ABSTAIN]])
         previous, posterior = posterior, model.posterior(votes)
         if np.allclose(posterior, previous, rtol=0, atol=_TOLERANCE):
             return model
@@ -139,9 +143,11 @@ def fit_quality_model(docs: DataFrame, settings: QualitySettings = QualitySettin
     A model of an empty table scores every text with words 0.5.
     """
     texts = docs.select(whole_text("text").alias("text"))
-    pattern = text_function(lambda some: vote_patterns(cast_votes(split_words(some), settings.labellers)), "long")
+    # A text's votes are counted as the digits of one number in base 3.
+    digits = 3 ** np.arange(len(settings.labellers))
+    pattern = text_function(lambda some: pa.array(cast_votes(split_words(some), settings.labellers) @ digits), "long")
     counted = spread(texts).groupBy(pattern("text").alias("pattern")).count().toArrow().sort_by("pattern")
-    votes = np.asarray(counted["pattern"])[:, None] // 3 ** np.arange(len(settings.labellers)) % 3
+    votes = np.asarray(counted["pattern"])[:, None] // digits % 3
     label_model = fit_label_model(votes, np.asarray(counted["count"]))
 
     drawn = draw_rows(texts, ["text"], settings.max_examples).distinct()
