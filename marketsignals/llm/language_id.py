@@ -55,7 +55,7 @@ class LanguageSettings:
     l2: float = 0.01
 
 
-def _count_ngrams(texts: pa.Array, settings: LanguageSettings) -> SparseRows:
+def count_ngrams(texts: pa.Array, settings: LanguageSettings) -> SparseRows:
     """Count the hashed n-grams of each text, with every run of other characters than letters as one space."""
     codes, lengths = letter_codes(texts)
     rows = np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
@@ -88,7 +88,7 @@ class LanguageModel:
 
     def vectors(self, texts: pa.Array) -> SparseRows:
         """Unit TF-IDF vectors, with logarithmic term frequencies."""
-        counts = _count_ngrams(texts, self.settings)
+        counts = count_ngrams(texts, self.settings)
         return counts.normalised((1 + np.log(counts.values.astype(np.float32))) * self.idf.take(counts.columns))
 
     def _predict(self, texts: pa.Array) -> pa.Array:
@@ -118,7 +118,7 @@ def _inverse_frequencies(labelled: DataFrame, settings: LanguageSettings) -> np.
         # One further feature, which every text has, counts the texts.
         counts = np.zeros(width + 1, np.int64)
         for rows in row_slices(batches):
-            counts[:width] += np.bincount(_count_ngrams(rows["text"], settings).columns, minlength=width)
+            counts[:width] += np.bincount(count_ngrams(rows["text"], settings).columns, minlength=width)
             counts[width] += len(rows)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
 

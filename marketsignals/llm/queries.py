@@ -38,11 +38,16 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def load_piece_model(path: str | None = None) -> PieceModel:
-    """The SentencePiece model at ``path``, by default ``PIECE_MODEL_FILE`` in the folder named by TOKENIZER_DIR."""
-    if path is None and "TOKENIZER_DIR" not in os.environ:
+def piece_model_path() -> str:
+    """Where the default SentencePiece model is: ``PIECE_MODEL_FILE`` in the folder that TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
         raise ValueError("pass the path of a SentencePiece model, or set TOKENIZER_DIR")
-    return PieceModel(Path(path or Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)).read_bytes())
+    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+
+
+def load_piece_model(path: str | None = None) -> PieceModel:
+    """The SentencePiece model in a local file, by default that at ``piece_model_path``."""
+    return PieceModel(Path(path or piece_model_path()).read_bytes())
 
 
 def _marked(result: DataFrame, held_out: Column) -> DataFrame:
