@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from marketsignals.jobs.reporting import JobResult, finish
 from marketsignals.operators import learners, pooled
 from marketsignals.operators.bars import BAR
-from marketsignals.operators.terms import Documents, count_vectors
-from marketsignals.sources.folders import Folder
+from marketsignals.operators.terms import Documents
 from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import small_table, write_table
 
-VOCABULARY_FILE = "vocabulary.json"
-
 _SPLITS = ("train", "holdout")
 
 
@@ -29,12 +26,6 @@ def _stored(model: PipelineModel, output: str) -> PipelineModel:
     return PipelineModel.load(f"{output}/model")
 
 
-def _stored_vocabulary(train: Documents, size: int, output: str) -> list[str]:
-    folder = Folder(train.rows.sparkSession, output)
-    folder.write_json(VOCABULARY_FILE, learners.model_vocabulary(train, size))
-    return folder.read_json(VOCABULARY_FILE)
-
-
 def _means_by_split(predictions: DataFrame, name: str, value: Column) -> dict[str, float | None]:
     means = (F.avg(F.when(F.col("split") == split, value)).alias(f"{split}_{name}") for split in _SPLITS)
     return predictions.agg(*means).first().asDict()
@@ -68,13 +59,11 @@ def train_direction_classifier(documents: Documents, examples: DataFrame, output
     if train.rows.isEmpty():
         nothing = examples.selectExpr(*BAR, "split", "false AS went_up", "0D AS up_probability").limit(0)
         return finish(output, nothing, {})
-    vocabulary = _stored_vocabulary(train, learners.DIRECTION_VOCABULARY_SIZE, output)
-    vectors = materialize(count_vectors(days, vocabulary, binary=True), "examples")
-    model = _stored(learners.fit_direction_model(_train_rows(vectors)), output)
-    predictions = write_table(learners.predict_direction(vectors, model), f"{output}/predictions")
+    model = write_table(learners.fit_direction_model(train), f"{output}/model")
+    predictions = write_table(learners.predict_direction(days, model), f"{output}/predictions")
 
     labelled = predictions.withColumn("label", F.col("went_up").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="up_probability")
+    area = BinaryClassificationEvaluator(rawPredictionCol="up_probability", numBins=0)
     report = _means_by_split(labelled, "up_share", F.col("label"))
     for split in _SPLITS:
         has_both_outcomes = 0 < (report[f"{split}_up_share"] or 0) < 1
@@ -84,10 +73,8 @@ def train_direction_classifier(documents: Documents, examples: DataFrame, output
 
 def train_tone_scorer(articles: DataFrame, output: str) -> JobResult:
     """Learn the editors' tone labels, predict every article's tone, and report the accuracy per split."""
-    examples = learners.tone_examples(articles)
-    train = examples.transform(lambda rows: _train_rows(rows).distinct()).stored()
-    vocabulary = _stored_vocabulary(train, learners.TONE_VOCABULARY_SIZE, output)
-    model = None if train.rows.isEmpty() else _stored(learners.fit_tone_model(train, vocabulary), output)
-    predictions = write_table(learners.predict_tone(examples, vocabulary, model), f"{output}/predictions")
+    examples = learners.tone_examples(articles).stored()
+    model = write_table(learners.fit_tone_model(examples.transform(_train_rows)), f"{output}/model")
+    predictions = write_table(learners.predict_tone(examples, model), f"{output}/predictions")
     is_right = (F.col("predicted_tone") == F.col("tone_label")).cast("double")
     return finish(output, predictions, _means_by_split(predictions, "accuracy", is_right))

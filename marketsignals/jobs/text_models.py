@@ -20,8 +20,8 @@ def weigh_holdout_news(
 ) -> DataFrame:
     """Write each symbol's ``vocabulary`` of the fit period, and weigh the holdout news by the stored copy."""
     fit, holdout = (news.where(period.contains("published_at")) for period in (settings.fit, settings.holdout))
-    vocabulary = write_table(top_vocabulary(SymbolMatrices(fit, stop_words)), f"{output}/vocabulary")
-    return apply_vocabulary(daily_documents(holdout, stop_words), vocabulary)
+    vocabulary = write_table(top_vocabulary(SymbolMatrices(fit, stop_words, settings.text)), f"{output}/vocabulary")
+    return apply_vocabulary(daily_documents(holdout, stop_words, settings.text), vocabulary)
 
 
 def learn_market_themes(documents: Documents, output: str) -> DataFrame:

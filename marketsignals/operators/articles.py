@@ -50,17 +50,15 @@ def daily_article_count(articles: DataFrame) -> DataFrame:
     return articles.groupBy(*NEWS_DAY).agg(F.count_distinct("article_id").alias("article_count"))
 
 
-def daily_text(articles: DataFrame, keys: Sequence[str] = NEWS_DAY) -> DataFrame:
+def daily_text(articles: DataFrame) -> DataFrame:
     """Each day's texts joined with spaces in reading order, and their number.
 
-    A day's text is one value and has to fit in one task. The term operators do not depend on that:
-    they cut a crowded day into passages first.
+    Copies are removed first, over all tasks. A day's text is then one value and has to fit in one task. The term
+    operators do not depend on that: they cut a crowded day into passages.
     """
-    in_order = F.sort_array(F.collect_set(F.struct(*READING_ORDER, "text_for_nlp")))
-    return articles.groupBy(*keys).agg(
-        F.size(in_order).cast("bigint").alias("article_count"),
-        F.array_join(in_order["text_for_nlp"], " ").alias("combined_text"),
-    )
+    distinct = articles.select(*NEWS_DAY, *READING_ORDER, "text_for_nlp").distinct()
+    combined = f"listagg(text_for_nlp, ' ') WITHIN GROUP (ORDER BY {', '.join(READING_ORDER)}) AS combined_text"
+    return distinct.groupBy(*NEWS_DAY).agg(F.count("*").alias("article_count"), F.expr(combined))
 
 
 def lag_news(daily: DataFrame, columns: Sequence[str], keys: Sequence[str] = ("symbol",)) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from marketsignals.operators.matrices import unit_rows
 from marketsignals.operators.tfidf import SymbolMatrices, SymbolMatrix
+from marketsignals.settings import DEFAULT_TEXT
 
-COMPONENTS = 10
+COMPONENTS = DEFAULT_TEXT.components
 MIN_SINGULAR_VALUE = 1e-6
 _SIGN_TIE = 1e-9
 
@@ -63,8 +64,9 @@ def _decompose(weights: np.ndarray, components: int) -> tuple[np.ndarray, np.nda
     return singular_values[present], with_fixed_signs(unit_rows(axes[:, present].T).T)
 
 
-def term_loadings(matrices: SymbolMatrices, components: int = COMPONENTS) -> DataFrame:
+def term_loadings(matrices: SymbolMatrices) -> DataFrame:
     """Per symbol, component and vocabulary term: the term's loading and the component's singular value."""
+    components = matrices.settings.components
 
     def loadings(matrix: SymbolMatrix) -> Mapping[str, ArrayLike]:
         singular_values, axes = _decompose(matrix.weights, components)
@@ -79,11 +81,12 @@ def term_loadings(matrices: SymbolMatrices, components: int = COMPONENTS) -> Dat
     return matrices.describe(loadings, "component int, term string, loading double, singular_value double")
 
 
-def daily_text_features(matrices: SymbolMatrices, components: int = COMPONENTS) -> DataFrame:
+def daily_text_features(matrices: SymbolMatrices) -> DataFrame:
     """Per symbol and news day: its articles, those of the news day before, and its coordinates on the themes.
 
     A day without vocabulary terms gets zeros, as do components beyond the rank of the symbol's matrix.
     """
+    components = matrices.settings.components
 
     def features(matrix: SymbolMatrix) -> Mapping[str, ArrayLike]:
         weights = matrix.weights

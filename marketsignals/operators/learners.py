@@ -1,11 +1,15 @@
-"""MLlib models that all symbols share: boosted returns, next-day direction from wording, and article tone."""
+"""Models that all symbols share: boosted returns, next-day direction from wording, and article tone.
+
+The two text models are tables with a row for every term of their training texts, however rare. They are fitted by
+an aggregate and applied by a join. Their one row without a term holds the intercepts.
+"""
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import IndexToString, Normalizer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +18,14 @@ from marketsignals.functions.text import spaced_words
 from marketsignals.operators.articles import NEWS_DAY
 from marketsignals.operators.bars import BAR
 from marketsignals.operators.pooled import SIGNALS, TARGET
-from marketsignals.operators.skew import spread
-from marketsignals.operators.terms import Documents, count_vectors, frequent_terms
+from marketsignals.operators.skew import join_lookup, spread
+from marketsignals.operators.terms import Documents, term_counts, term_totals
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
+from marketsignals.sources.scratch import materialize
+from marketsignals.sources.tables import small_table
 
-TONES = (-1, 0, 1)
-DIRECTION_VOCABULARY_SIZE = 1_000
-TONE_VOCABULARY_SIZE = 20_000
+# The editors' labels. Of equally likely tones, the earlier one is predicted.
+TONES = {0: "neutral", 1: "positive", -1: "negative"}
 
 _MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 20_000, 1_000_000
 
@@ -45,9 +50,16 @@ def predict_returns(examples: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(examples).select(*BAR, "split", TARGET, F.col("prediction").alias("predicted_return"))
 
 
-def model_vocabulary(train: Documents, size: int) -> list[str]:
-    """The most frequent terms. Without any, one that never occurs leaves a model of the base rate."""
-    return [entry.term for entry in frequent_terms(train, size)] or [""]
+def _summed_weights(documents: Documents, model: DataFrame) -> DataFrame:
+    """Beside each document's other columns: its number of distinct ``terms``, and their sum of each of the weights.
+
+    The sums are decimal, so that equal texts get equal sums in whatever order their terms are added.
+    """
+    keys, weights = list(documents.keys), model.drop("term").columns
+    weighted = join_lookup(term_counts(documents), model, ["term"], "left", salt_by=keys)
+    sums = (F.sum(F.col(name).cast("decimal(8, 6)")).cast("double").alias(name) for name in weights)
+    summed = weighted.groupBy(*keys).agg(F.count("*").alias("terms"), *sums)
+    return documents.rows.drop("text").join(summed, keys, "left").fillna(0, ["terms", *weights])
 
 
 def direction_examples(days: Documents, examples: DataFrame) -> Documents:
@@ -56,47 +68,69 @@ def direction_examples(days: Documents, examples: DataFrame) -> Documents:
     return days.transform(lambda table: table.join(outcomes, list(NEWS_DAY)))
 
 
-def fit_direction_model(train: DataFrame, penalty: float = 0.3) -> PipelineModel:
-    """Ridge logistic regression on term vectors, scaled so that a heavy news day counts like any other."""
-    stages = [
-        Normalizer(inputCol="features", outputCol="scaled"),
-        LogisticRegression(featuresCol="scaled", family="binomial", regParam=penalty, maxIter=20, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(train.withColumn("label", F.col("went_up").cast("double")))
-
+def fit_direction_model(train: Documents, penalty: float = 20.0) -> DataFrame:
+    """Each term's ``weight`` in the log odds of a rise: one diagonal Newton step of ridge logistic regression.
 
-def predict_direction(vectors: DataFrame, model: PipelineModel) -> DataFrame:
+    A day is the unit vector of the terms that it holds, so that a heavy news day counts like any other.
+    """
+    keys = list(train.keys)
+    ups, size = train.rows.agg(F.count_if("went_up"), F.count("*")).first()
+    rate = (ups + 0.5) / (size + 1)
+    terms = materialize(term_counts(train).drop("term_count"), "train-terms")
+    days = terms.groupBy(*keys).agg((1 / F.sqrt(F.count("*"))).alias("value"))
+    days = days.join(train.rows.select(*keys, (F.col("went_up").cast("double") - rate).alias("surprise")), keys)
+    examples = join_lookup(terms, materialize(days, "train-days"), keys, salt_by=["term"])
+    weight = F.expr("sum(value * surprise)") / (rate * (1 - rate) * F.expr("sum(value * value)") + penalty)
+    intercept = small_table(terms.sparkSession, [(None, log(rate / (1 - rate)))], "term string, weight double")
+    return examples.groupBy("term").agg(weight.alias("weight")).union(intercept)
+
+
+def predict_direction(days: Documents, model: DataFrame) -> DataFrame:
     """Each day's outcome and ``up_probability``."""
-    up_probability = (1 - vector_to_array(F.col("probability"))[0]).alias("up_probability")
-    predicted = model.transform(vectors).withColumnRenamed("news_date", "trade_date")
-    return predicted.select(*BAR, "split", "went_up", up_probability)
+    log_odds = model.where("term IS NULL").first().weight + F.expr("weight / sqrt(greatest(terms, 1))")
+    predicted = _summed_weights(days, model).withColumnRenamed("news_date", "trade_date")
+    return predicted.select(*BAR, "split", "went_up", (1 / (1 + F.exp(-log_odds))).alias("up_probability"))
 
 
 def tone_examples(articles: DataFrame, settings: StudySettings = DEFAULT_STUDY) -> Documents:
-    """Every delivery as a document. Labelled ones are ``train`` until the fit period ends, then ``holdout``.
+    """Every article as a document. Labelled ones are ``train`` until the fit period ends, then ``holdout``.
 
     Stop words stay in, since pairs such as 'not good' carry the tone.
     """
     if_labelled = F.when(F.col("news_date") < settings.fit.end, "train").otherwise("holdout")
     split = F.when(F.col("tone_label").isin(*TONES), if_labelled).otherwise("unlabelled")
-    rows = spread(articles).select(
+    rows = spread(articles, "article_id").select(
         "article_id", split.alias("split"), "tone_label", spaced_words("text_for_nlp").alias("text")
     )
-    return Documents(rows, ["article_id"])
-
+    return Documents(rows.distinct(), ["article_id"])
 
-def fit_tone_model(train: Documents, vocabulary: list[str]) -> PipelineModel:
-    """Multinomial naive Bayes on which terms occur: one pass, and a model of fixed size."""
-    labels = sorted(map(str, train.rows.agg(F.collect_set("tone_label")).first()[0]))
-    numbering = StringIndexerModel.from_labels(labels, inputCol="tone_label", outputCol="label")
-    stages = [NaiveBayes(), IndexToString(inputCol="prediction", outputCol="predicted_tone", labels=labels)]
-    return Pipeline(stages=stages).fit(numbering.transform(count_vectors(train, vocabulary, binary=True)))
 
+def fit_tone_model(train: Documents, smoothing: float = 3.0) -> DataFrame:
+    """Multinomial naive Bayes on which terms occur: a column of log weights for each tone that was seen.
 
-def predict_tone(examples: Documents, vocabulary: list[str], model: PipelineModel | None) -> DataFrame:
-    """Each article once, with its ``predicted_tone``; neutral everywhere without a model."""
-    if model is None:
-        predicted = examples.rows.withColumn("predicted_tone", F.lit(0))
-    else:
-        predicted = model.transform(count_vectors(examples, vocabulary, binary=True))
-    return predicted.select("article_id", "split", "tone_label", F.col("predicted_tone").cast("int")).distinct()
+    Each term's ``smoothing`` count is shared among the tones by their sizes, so a rare term does not favour a rare
+    tone for its rarity alone.
+    """
+    counts = materialize(term_totals(train, "tone_label"), "tone-terms")
+    articles = dict(train.rows.groupBy("tone_label").count().collect())
+    sizes = dict(counts.groupBy("tone_label").agg(F.sum("document_count")).collect())
+    seen = {tone: name for tone, name in TONES.items() if tone in articles} or {0: TONES[0]}
+    weights = []
+    for tone, name in seen.items():
+        count = F.sum(F.when(F.col("tone_label") == tone, F.col("document_count")).otherwise(0))
+        weights.append(F.log(count * (sum(sizes.values()) / sizes.get(tone, 1)) + smoothing).alias(name))
+    model = counts.groupBy("term").agg(*weights)
+    intercepts = (None, *(log(articles.get(tone, 1)) for tone in seen))
+    return model.union(small_table(model.sparkSession, [intercepts], ", ".join(map(" ".join, model.dtypes))))
+
+
+def predict_tone(examples: Documents, model: DataFrame) -> DataFrame:
+    """Each article with its ``predicted_tone``; neutral everywhere if the model saw no label."""
+    intercepts = model.where("term IS NULL").first()
+    choices = [
+        F.struct((F.col(name) + intercepts[name]).alias("odds"), F.lit(-rank).alias("rank"), F.lit(tone).alias("tone"))
+        for rank, (tone, name) in enumerate(TONES.items())
+        if name in model.columns
+    ]
+    predicted = F.array_max(F.array(*choices))["tone"].alias("predicted_tone")
+    return _summed_weights(examples, model).select("article_id", "split", "tone_label", predicted)

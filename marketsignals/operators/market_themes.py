@@ -24,7 +24,8 @@ from marketsignals.operators.latent import (
 )
 from marketsignals.operators.matrices import dense_rows, summed_matrix, to_lists, unit_rows
 from marketsignals.operators.terms import Documents, count_vectors, frequent_terms
-from marketsignals.operators.tfidf import VOCABULARY_SIZE, smooth_idf
+from marketsignals.operators.tfidf import smooth_idf
+from marketsignals.settings import DEFAULT_TEXT
 from marketsignals.sources.scratch import materialize
 
 MAX_EXACT_TERMS = 2_000
@@ -72,7 +73,7 @@ def project(vectors: DataFrame, themes: MarketThemes, components: int = COMPONEN
 
 
 def fit_market_themes(
-    documents: Documents, size: int = VOCABULARY_SIZE, components: int = COMPONENTS
+    documents: Documents, size: int = DEFAULT_TEXT.max_terms, components: int = COMPONENTS
 ) -> tuple[MarketThemes, DataFrame]:
     """Learn themes over the ``size`` most frequent terms, and give every news day's coordinates on them."""
     if size > MAX_EXACT_TERMS:

@@ -12,7 +12,7 @@ from marketsignals.operators.bars import BAR
 from marketsignals.operators.latent import daily_text_features, feature_names
 from marketsignals.operators.sentiment import Scorer, daily_sentiment, summarize_days
 from marketsignals.operators.tfidf import SymbolMatrices
-from marketsignals.settings import STUDY_PERIOD, Period
+from marketsignals.settings import DEFAULT_TEXT, STUDY_PERIOD, Period, TextSettings
 
 _MARKET_NAMES = {
     "article_count": "market_articles",
@@ -25,15 +25,20 @@ _MARKET_NAMES = {
 
 
 def daily_news_features(
-    news: DataFrame, scorers: Sequence[Scorer] = (), stop_words: Sequence[str] | None = None
+    news: DataFrame,
+    scorers: Sequence[Scorer] = (),
+    stop_words: Sequence[str] | None = None,
+    text: TextSettings = DEFAULT_TEXT,
 ) -> DataFrame:
     """Per symbol and news day: article counts, each scorer's summary and, given stop words, latent features."""
     articles = dated_articles(news)
-    themes = None if stop_words is None else daily_text_features(SymbolMatrices(news, stop_words))
+    themes = None if stop_words is None else daily_text_features(SymbolMatrices(news, stop_words, text))
     if not scorers:
         return lag_news(daily_article_count(articles), ["article_count"]) if themes is None else themes
     tone = daily_sentiment(articles, scorers)
-    return tone if themes is None else tone.join(themes.select(*NEWS_DAY, *feature_names()), list(NEWS_DAY))
+    if themes is None:
+        return tone
+    return tone.join(themes.select(*NEWS_DAY, *feature_names(text.components)), list(NEWS_DAY))
 
 
 def attach_news(bars: DataFrame, daily: DataFrame) -> DataFrame:
@@ -55,14 +60,14 @@ def attach_market_news(bars: DataFrame, scored: DataFrame, period: Period = STUD
     return attach_news(bars, F.broadcast(market.withColumnsRenamed(_MARKET_NAMES)))
 
 
-def roll_news_forward(bars: DataFrame, scored: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    """Credit each article of the period to its symbol's first trading day on or after its date.
+def roll_news_forward(bars: DataFrame, scored: DataFrame, period: Period | None = STUDY_PERIOD) -> DataFrame:
+    """Credit each article of the period, or of any date, to its symbol's first trading day on or after its date.
 
     Articles are reduced to days first. News days and trading days then share one window, run backwards,
     in place of a range join.
     """
     news_days = (
-        scored.where(period.contains("news_date"))
+        (scored.where(period.contains("news_date")) if period else scored)
         .groupBy(*NEWS_DAY)
         .agg(F.count("*").alias("articles"), *(F.expr(f"{how}(compound) AS {how}") for how in ("sum", "max", "min")))
     )

@@ -113,8 +113,8 @@ def solve_lasso(moments: Moments, features: Sequence[str], penalty: float, targe
             pull = with_target[place] - between[place] @ slopes + slopes[place]
             slopes[place] = pull - np.clip(pull, -penalty, penalty)
         if np.abs(slopes - before).max() < _NOISE:
-            break
-    return dict(zip(features, slopes.tolist(), strict=True))
+            return dict(zip(features, slopes.tolist(), strict=True))
+    raise RuntimeError(f"the lasso did not converge in {_MAX_SWEEPS:,} sweeps")
 
 
 def fit_pooled_models(

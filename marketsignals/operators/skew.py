@@ -124,13 +124,16 @@ def with_group_aggregates(
     return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"], "left").drop("_salt")
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups of at most ``limit`` rows from the larger ones, which are None if there are none.
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], limit: int, size: Column | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the groups within ``limit`` from the larger ones, which are None if there are none.
 
-    This runs one count over the key columns. It is the size check behind every step that hands a
-    whole group of articles or links to one task.
+    A group measures the sum of its rows' ``size``, or their number. This runs one aggregate, and is the size check
+    behind every step that hands a whole group of articles or links to one task.
     """
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > limit).select(*keys)
+    total = F.count("*") if size is None else F.sum(size)
+    crowded = rows.groupBy(*keys).agg(total.alias("_total")).where(F.col("_total") > limit).select(*keys)
     listed = crowded.limit(MAX_BROADCAST_KEYS + 1).toArrow()
     if listed.num_rows == 0:
         return rows, None
@@ -141,17 +144,23 @@ def split_crowded(rows: DataFrame, keys: Sequence[str], limit: int) -> tuple[Dat
     return rows.join(crowded, list(keys), "left_anti"), rows.join(crowded, list(keys), "left_semi")
 
 
+def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows into ranges and store them with their ``_range`` and their ``_place`` in it.
+
+    A row's range depends on its values alone, so a repeated task cannot lose or double it.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    return materialize(placed, "ranges")
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``row_no``, counting from 1 within non-null ``keys``, without sending a group to one task.
 
-    Rows are sorted into ranges and stored with their place in the range. The sizes of a group's earlier
-    ranges then give the offset. A row's range depends on its values alone, so a repeated task cannot lose
-    or double it. Rows that tie in ``order`` share a range: where many may, end it with a tie-break.
+    Rows are sorted into ranges, and the sizes of a group's earlier ranges give the offset. Rows that tie in ``order``
+    share a range: where many may, end it with a tie-break.
     """
-    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = materialize(
-        ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), "ranges"
-    )
+    placed = _sorted_ranges(rows, [*keys, *order])
     ranges = placed.groupBy(*keys, "_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
     offsets = ranges.select(*keys, "_range", (rows_so_far - F.col("_last")).alias("_offset"))
@@ -159,6 +168,19 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias("row_no"))
 
 
+def sum_earlier_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: Column) -> DataFrame:
+    """Add ``size_before``, the total ``size`` of the group's earlier rows, range by range as ``number_rows`` does."""
+    placed = _sorted_ranges(rows.withColumn("_size", size), [*keys, *order])
+
+    def before(group: Sequence[str], place: str) -> Column:
+        return F.sum("_size").over(Window.partitionBy(*group).orderBy(place)) - F.col("_size")
+
+    ranges = placed.groupBy(*keys, "_range").agg(F.sum("_size").alias("_size"))
+    offsets = materialize(ranges.select(*keys, "_range", before(keys, "_range").alias("_offset")), "offsets")
+    size_before = F.col("_offset") + before([*keys, "_range"], "_place")
+    return placed.join(offsets, [*keys, "_range"]).select(*rows.columns, size_before.alias("size_before"))
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """The exact ``median`` of a non-null column per group.
 

@@ -21,7 +21,7 @@ from marketsignals.operators.bars import (
     closed_bars,
     with_price_features,
 )
-from marketsignals.operators.latent import feature_names
+from marketsignals.operators.latent import COMPONENTS, feature_names
 from marketsignals.operators.news_joins import attach_news
 from marketsignals.operators.regression import ModelSpec, fit_and_predict, fit_ols, predict
 from marketsignals.operators.rows import fan_out, keep_first
@@ -51,13 +51,14 @@ SCORED_SPLITS = ("test", "holdout")
 _TIE = 1e-4
 
 
-def news_models(*kinds: str) -> tuple[ModelSpec, ...]:
+def news_models(*kinds: str, components: int = COMPONENTS) -> tuple[ModelSpec, ...]:
     """For each kind of news feature, the two models that add it to the ``sma`` and ``ema`` features."""
     unknown = sorted(set(kinds) - set(NEWS_FEATURES))
     if unknown:
         raise ValueError(f"unknown news features {unknown}; choose from {list(NEWS_FEATURES)}")
+    news_features = NEWS_FEATURES | {"tfidf": (*_COUNTS, *feature_names(components))}
     return tuple(
-        ModelSpec(f"{kind}_{prices}", FEATURE_SETS[prices] + NEWS_FEATURES[kind], sample=prices)
+        ModelSpec(f"{kind}_{prices}", FEATURE_SETS[prices] + news_features[kind], sample=prices)
         for kind in kinds
         for prices in ("sma", "ema")
     )
@@ -69,6 +70,11 @@ STUDY_MODELS = PRICE_MODELS + NEWS_MODELS
 MODELS = {spec.name: spec for spec in STUDY_MODELS}
 
 
+def study_models(settings: StudySettings) -> tuple[ModelSpec, ...]:
+    """The ``STUDY_MODELS`` for the number of latent features in ``settings``."""
+    return PRICE_MODELS + news_models(*NEWS_FEATURES, components=settings.text.components)
+
+
 def feature_rows(bars: DataFrame, daily_news: DataFrame | None = None, period: Period = STUDY_PERIOD) -> DataFrame:
     """One row per trading day with its news and its price features.
 
@@ -237,3 +243,11 @@ def error_quantiles(
             *(quantiles[place].alias(f"error_p{percent}") for place, percent in enumerate(percents)),
         )
     )
+
+
+def mark_simplest_of_best(trials: DataFrame, simplest_first: Sequence[str]) -> DataFrame:
+    """Add ``is_chosen``, true on each symbol's simplest trial among those that tie for its lowest ``test_mse``."""
+    symbol = Window.partitionBy("symbol")
+    is_close = F.col("test_mse") <= F.min("test_mse").over(symbol) * (1 + _TIE) + PERFECT_FIT
+    rank = F.row_number().over(symbol.orderBy(F.desc("is_close"), *simplest_first))
+    return trials.withColumn("is_close", is_close).withColumn("is_chosen", rank == 1).drop("is_close")

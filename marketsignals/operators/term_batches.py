@@ -1,4 +1,4 @@
-"""The map-side count of terms: the words and neighbouring word pairs in one Arrow batch of texts.
+"""The map-side count of terms: the words and runs of neighbouring words in one Arrow batch of texts.
 
 A text has about twice as many terms as words, and most occur in it once. Exploded into rows, each would
 be built as a string and hashed into an aggregate. Here words are numbered and pairs counted as integers,
@@ -24,15 +24,14 @@ _SLICE_BYTES = 4 << 20
 class TermCells:
     """A sparse matrix: row ``rows[i]`` holds term ``columns[i]``, ``counts[i]`` times.
 
-    Terms are numbered in text order, and cells are sorted by term and then by row.
+    Cells are sorted by term and then by row. ``spellings`` has each term's places in ``words``, padded with -1.
     """
 
     rows: np.ndarray
     columns: np.ndarray
     counts: np.ndarray
     words: pa.Array
-    first_word: np.ndarray
-    second_word: np.ndarray
+    spellings: np.ndarray
 
     def totals(self) -> np.ndarray:
         """Each term's count over all rows."""
@@ -40,8 +39,7 @@ class TermCells:
 
     def terms(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
         """The text of the chosen terms, or of all."""
-        first, second = self.first_word[chosen], self.second_word[chosen]
-        parts = self.words.take(first), self.words.take(pa.array(second, mask=second < 0))
+        parts = (self.words.take(pa.array(places, mask=places < 0)) for places in self.spellings[chosen].T)
         return pc.binary_join_element_wise(*parts, " ", null_handling="skip")
 
 
@@ -61,26 +59,40 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[start:stop]
 
 
-def count_terms(texts: pa.Array, stop_words: Sequence[str]) -> TermCells:
+def count_terms(texts: pa.Array, stop_words: Sequence[str], ngrams: tuple[int, int]) -> TermCells:
     """Count the terms of ``spaced_words`` texts, one row per text.
 
-    Stop words and single characters go before pairs are formed. A pair never spans two texts.
+    Stop words and single characters go before longer terms are formed. A term never spans two texts.
     """
     pieces = pc.ascii_split_whitespace(texts)
     encoded = pieces.flatten().dictionary_encode()
     spellings = encoded.dictionary.cast(pa.string())
     is_stop_word = pc.is_in(spellings, pa.array(stop_words, pa.string()))
     words = spellings.filter(pc.and_not(pc.greater_equal(pc.utf8_length(spellings), MIN_WORD_LENGTH), is_stop_word))
-    words = words.sort()
     word_no = pc.index_in(spellings, words).fill_null(-1).to_numpy()[encoded.indices.to_numpy()]
     word_no, text_no = word_no[word_no >= 0], pieces.value_parent_indices().to_numpy()[word_no >= 0]
 
-    # One integer per occurrence, in the order of first word, second word (none first) and row.
-    shape = (len(words) + 1, len(words) + 1, len(texts) + 1)
-    singles = np.ravel_multi_index((word_no, 0, text_no), shape)
-    pairs = np.ravel_multi_index((word_no[:-1], word_no[1:] + 1, text_no[1:]), shape)[text_no[1:] == text_no[:-1]]
-    cells, counts = np.unique(np.concatenate([singles, pairs]), return_counts=True)
-    term_codes, cell_rows = np.divmod(cells, shape[2])
-    opens_term = run_starts(term_codes)
-    first_word, second_word = np.divmod(term_codes[opens_term], shape[1])
-    return TermCells(cell_rows, np.cumsum(opens_term) - 1, counts, words, first_word, second_word - 1)
+    # An occurrence is one integer, made of the number of all its words but the last, that last word, and its row.
+    shortest, longest = ngrams
+    openings, opening_no, found = np.empty((1, 0), np.int64), np.zeros(len(word_no), np.int64), []
+    for length in range(1, longest + 1):
+        last_word, last_text = word_no[length - 1 :], text_no[length - 1 :]
+        codes = opening_no[: len(last_word)] * len(words) + last_word
+        if length >= shortest:
+            occurrences = (codes * len(texts) + last_text)[last_text == text_no[: len(codes)]]
+            cells, counts = np.unique(occurrences, return_counts=True)
+            term_codes, cell_rows = np.divmod(cells, len(texts))
+            opens_term = run_starts(term_codes)
+            spelled = _spell(term_codes[opens_term], openings, len(words))
+            padded = np.pad(spelled, ((0, 0), (0, longest - length)), constant_values=-1)
+            found.append((cell_rows, opens_term, counts, padded))
+        if length < longest:
+            distinct, opening_no = np.unique_inverse(codes) if length > 1 else (np.arange(len(words)), codes)
+            openings = _spell(distinct, openings, len(words))
+    cell_rows, opens_term, counts, padded = map(np.concatenate, zip(*found, strict=True))
+    return TermCells(cell_rows, np.cumsum(opens_term) - 1, counts, words, padded)
+
+
+def _spell(codes: np.ndarray, openings: np.ndarray, n_words: int) -> np.ndarray:
+    opening_no, last_word = np.divmod(codes, n_words)
+    return np.column_stack([openings[opening_no], last_word])

@@ -20,17 +20,20 @@ from pyspark.sql.types import StructField, StructType
 
 from marketsignals.functions.text import spaced_words, sql_is_in
 from marketsignals.functions.times import floor_month
-from marketsignals.operators.articles import NEWS_DAY, READING_ORDER, daily_text, dated_articles, with_news_date
+from marketsignals.operators.articles import NEWS_DAY, READING_ORDER, dated_articles, with_news_date
 from marketsignals.operators.matrices import sparse_vectors
-from marketsignals.operators.rows import top_per_group
-from marketsignals.operators.skew import collect_bounded, number_rows, split_crowded, spread
+from marketsignals.operators.rows import compute_once, top_per_group
+from marketsignals.operators.skew import collect_bounded, split_crowded, spread, sum_earlier_rows
 from marketsignals.operators.term_batches import MIN_WORD_LENGTH, count_terms, text_slices
+from marketsignals.settings import DEFAULT_TEXT, TextSettings
 from marketsignals.sources.scratch import materialize
 
-MAX_ARTICLES_PER_TEXT = 50_000
 MAX_STOP_WORDS = 20_000
 MAX_VOCABULARY_SIZE = 100_000
 
+# What an article weighs apart from its text, so that a flood of short ones is cut into pieces too.
+_BYTES_PER_ARTICLE = 32
+
 
 @dataclass(frozen=True)
 class Documents:
@@ -44,6 +47,7 @@ class Documents:
     keys: Sequence[str]
     stop_words: Sequence[str] = ()
     long_counts: DataFrame | None = None
+    ngrams: tuple[int, int] = DEFAULT_TEXT.ngrams
 
     @property
     def texts(self) -> DataFrame:
@@ -70,43 +74,65 @@ def article_words(news: DataFrame) -> DataFrame:
     return dated_articles(news).select(*NEWS_DAY, *READING_ORDER, spaced_words("text_for_nlp").alias("text_for_nlp"))
 
 
-def _joined_texts(articles: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return daily_text(articles, keys).withColumnRenamed("combined_text", "text")
+def article_bytes(*texts: str) -> Column:
+    """The size of an article whose text is in these columns."""
+    return sum((F.zeroifnull(F.octet_length(text)) for text in texts), F.lit(_BYTES_PER_ARTICLE).cast("bigint"))
+
 
+def joined_texts(articles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``article_count`` and ``text`` of groups of a checked size, whose copies can go within the one aggregate."""
+    in_order = F.sort_array(F.collect_set(F.struct(*READING_ORDER, "text_for_nlp")))
+    return articles.groupBy(*keys).agg(
+        F.size(in_order).cast("bigint").alias("article_count"),
+        F.array_join(in_order["text_for_nlp"], " ").alias("text"),
+    )
 
-def _pairs_across_cuts(passages: DataFrame, stop_words: Sequence[str]) -> DataFrame:
-    """The pair that each passage's first word forms with the day's last word before it."""
+
+def _terms_across_cuts(passages: DataFrame, stop_words: Sequence[str], ngrams: tuple[int, int]) -> DataFrame:
+    """The terms that end among a passage's first words and begin in an earlier passage of the day."""
+    reach = max(ngrams[1] - 1, 1)
     is_word = f"length(piece) >= {MIN_WORD_LENGTH} AND NOT {sql_is_in('piece', stop_words)}"
-    ends = passages.withColumn("words", F.expr(f"filter(split(text, ' '), piece -> {is_word})")).selectExpr(
-        *NEWS_DAY, "passage", "try_element_at(words, 1) AS first", "try_element_at(words, -1) AS last"
+    ends = (
+        compute_once(passages, words=F.expr(f"filter(split(text, ' '), piece -> {is_word})"))
+        .where("size(words) > 0")
+        .withColumn("head", F.slice("words", 1, reach))
+        .withColumn("tail", F.slice("words", -F.size("head"), reach))
+    )
+    earlier = Window.partitionBy(*NEWS_DAY).orderBy("passage").rowsBetween(-reach, -1)
+    return (
+        ends.select(*NEWS_DAY, "head", F.flatten(F.collect_list("tail").over(earlier)).alias("lead"))
+        .selectExpr("*", f"explode(sequence(1, {reach})) AS back")
+        .selectExpr("*", "explode(sequence(1, size(head))) AS forth")
+        .where(f"back <= size(lead) AND back + forth BETWEEN {ngrams[0]} AND {ngrams[1]}")
+        .selectExpr(*NEWS_DAY, "concat_ws(' ', slice(lead, -back, back), slice(head, 1, forth)) AS term")
+        .withColumn("term_count", F.lit(1))
     )
-    earlier = Window.partitionBy(*NEWS_DAY).orderBy("passage").rowsBetween(Window.unboundedPreceding, -1)
-    pair = F.concat(F.last("last", ignorenulls=True).over(earlier), F.lit(" "), "first")
-    return ends.select(*NEWS_DAY, pair.alias("term"), F.lit(1).alias("term_count")).dropna(subset=["term"])
 
 
-def daily_documents(news: DataFrame, stop_words: Sequence[str], max_articles: int = MAX_ARTICLES_PER_TEXT) -> Documents:
+def daily_documents(news: DataFrame, stop_words: Sequence[str], settings: TextSettings = DEFAULT_TEXT) -> Documents:
     """The document of every symbol and news day, with its ``article_count``.
 
-    Days are sized first, from the key columns alone. One with more than ``max_articles`` deliveries is
-    numbered and cut into passages by many tasks, and the passages' counts are added up.
+    Days are sized first. One of over ``settings.max_bytes`` is cut between articles into passages of about that size,
+    by many tasks, and the passages' counts are added up.
     """
-    ordinary, crowded = split_crowded(with_news_date(news), NEWS_DAY, max_articles)
-    whole_days = _joined_texts(spread(article_words(ordinary), *NEWS_DAY), NEWS_DAY)
+    limit, ngrams = settings.max_bytes, settings.ngrams
+    ordinary, crowded = split_crowded(with_news_date(news), NEWS_DAY, limit, article_bytes("title", "summary"))
+    whole_days = joined_texts(spread(article_words(ordinary), *NEWS_DAY), NEWS_DAY)
     if crowded is None:
-        return Documents(whole_days, NEWS_DAY, stop_words)
+        return Documents(whole_days, NEWS_DAY, stop_words, ngrams=ngrams)
 
-    numbered = number_rows(article_words(crowded).distinct(), NEWS_DAY, READING_ORDER)
-    cut = numbered.withColumn("passage", F.expr(f"(row_no - 1) DIV {max_articles}"))
-    passages = materialize(_joined_texts(cut, [*NEWS_DAY, "passage"]), "passages")
+    sized = sum_earlier_rows(article_words(crowded).distinct(), NEWS_DAY, READING_ORDER, article_bytes("text_for_nlp"))
+    cut = sized.withColumn("passage", F.expr(f"size_before DIV {limit}"))
+    passages = materialize(joined_texts(cut, [*NEWS_DAY, "passage"]), "passages")
     long_counts = (
-        term_counts(Documents(passages, NEWS_DAY, stop_words))
-        .unionByName(_pairs_across_cuts(passages, stop_words))
+        term_counts(Documents(passages, NEWS_DAY, stop_words, ngrams=ngrams))
+        .unionByName(_terms_across_cuts(passages, stop_words, ngrams))
         .groupBy(*NEWS_DAY, "term")
         .agg(F.sum("term_count").alias("term_count"))
     )
     long_days = passages.groupBy(*NEWS_DAY).agg(F.sum("article_count").alias("article_count"))
-    return Documents(whole_days.unionByName(long_days, allowMissingColumns=True), NEWS_DAY, stop_words, long_counts)
+    days = whole_days.unionByName(long_days, allowMissingColumns=True)
+    return Documents(days, NEWS_DAY, stop_words, long_counts, ngrams)
 
 
 def _schema_with(frame: DataFrame, columns: Sequence[str], added: str) -> StructType:
@@ -115,11 +141,11 @@ def _schema_with(frame: DataFrame, columns: Sequence[str], added: str) -> Struct
 
 def term_counts(documents: Documents) -> DataFrame:
     """How often each ``term`` occurs in each document. Counting adds no shuffle."""
-    keys, stop_words = list(documents.keys), documents.stop_words
+    keys, stop_words, ngrams = list(documents.keys), documents.stop_words, documents.ngrams
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            cells = count_terms(batch["text"], stop_words)
+            cells = count_terms(batch["text"], stop_words, ngrams)
             found = {"term": cells.terms().take(cells.columns), "term_count": cells.counts}
             yield pa.record_batch({key: batch[key].take(cells.rows) for key in keys} | found)
 
@@ -130,12 +156,12 @@ def term_counts(documents: Documents) -> DataFrame:
 
 def term_totals(documents: Documents, group: str) -> DataFrame:
     """Per value of a non-null column and ``term``: its ``total_count`` and the ``document_count`` that holds it."""
-    stop_words = documents.stop_words
+    stop_words, ngrams = documents.stop_words, documents.ngrams
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for value in batch[group].unique():
-                cells = count_terms(batch["text"].filter(pc.equal(batch[group], value)), stop_words)
+                cells = count_terms(batch["text"].filter(pc.equal(batch[group], value)), stop_words, ngrams)
                 terms = cells.terms()
                 yield pa.record_batch(
                     [pa.repeat(value, len(terms)), terms, cells.totals(), np.bincount(cells.columns)],
@@ -159,20 +185,21 @@ def frequent_terms(documents: Documents, size: int) -> list[Row]:
     return sorted(totals.orderBy(F.desc("total_count"), "term").select("term", "document_count").take(size))
 
 
-def count_vectors(documents: Documents, vocabulary: Sequence[str], *, binary: bool = False) -> DataFrame:
+def count_vectors(documents: Documents, vocabulary: Sequence[str]) -> DataFrame:
     """Replace each document's text by ``features``: an MLlib vector of its counts of the vocabulary's terms."""
     described = documents.rows.drop("text")
     schema = StructType([*described.schema, StructField("features", VectorUDT())])
-    names, stop_words, known = described.columns, documents.stop_words, pa.array(vocabulary, pa.string())
+    names, known = described.columns, pa.array(vocabulary, pa.string())
+    stop_words, ngrams = documents.stop_words, documents.ngrams
 
     def vectors(size: int, rows: np.ndarray, places: pa.Array, counts: np.ndarray) -> pa.Array:
         columns = places.fill_null(-1).to_numpy()
-        values, is_known = np.ones(len(counts)) if binary else counts, columns >= 0
-        return sparse_vectors(rows[is_known], columns[is_known], values[is_known], (size, len(known)))
+        is_known = columns >= 0
+        return sparse_vectors(rows[is_known], columns[is_known], counts[is_known], (size, len(known)))
 
     def from_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            cells = count_terms(batch["text"], stop_words)
+            cells = count_terms(batch["text"], stop_words, ngrams)
             places = pc.index_in(cells.terms(), known).take(cells.columns)
             yield batch.select(names).append_column("features", vectors(len(batch), cells.rows, places, cells.counts))
 

@@ -12,20 +12,27 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsignals.operators.articles import NEWS_DAY, READING_ORDER
-from marketsignals.operators.matrices import unit_rows
+from marketsignals.operators.articles import NEWS_DAY
+from marketsignals.operators.matrices import ragged_lists, unit_rows
 from marketsignals.operators.rows import top_per_group
 from marketsignals.operators.skew import split_crowded, spread
-from marketsignals.operators.term_batches import count_terms, run_starts
-from marketsignals.operators.terms import Documents, article_words, daily_documents, term_counts
+from marketsignals.operators.term_batches import count_terms
+from marketsignals.operators.terms import (
+    Documents,
+    article_bytes,
+    article_words,
+    daily_documents,
+    joined_texts,
+    term_counts,
+)
+from marketsignals.settings import DEFAULT_TEXT, TextSettings
 
-VOCABULARY_SIZE = 300
-MAX_ARTICLES_PER_TASK = 150_000
+# A term's counts by day. The one row of a symbol that has no term lists all its news days and their articles.
+_POSTINGS = "symbol string, term string, total bigint, dates array<date>, counts array<bigint>"
 
 
 def smooth_idf(documents: int, documents_with_term: np.ndarray) -> np.ndarray:
@@ -52,75 +59,78 @@ class SymbolMatrix:
         return unit_rows(self.counts * self.idf)
 
 
-def _matrix_from_articles(articles: pa.Table, stop_words: Sequence[str], size: int) -> SymbolMatrix:
-    articles = articles.sort_by([(name, "ascending") for name in READING_ORDER])
-    articles = articles.filter(run_starts(articles["article_id"].to_numpy()))
-    news_dates, article_counts = np.unique(articles["news_date"].to_numpy(), return_counts=True)
-    texts = articles["text_for_nlp"].cast(pa.large_string()).combine_chunks()
-    by_day = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(article_counts)), texts)
-    cells = count_terms(pc.binary_join(by_day, pa.scalar(" ", pa.large_string())), stop_words)
-
-    chosen = np.sort(np.argsort(-cells.totals(), kind="stable")[:size])
-    kept = np.isin(cells.columns, chosen)
-    counts = np.zeros((len(news_dates), len(chosen)), np.int64)
-    counts[cells.rows[kept], np.searchsorted(chosen, cells.columns[kept])] = cells.counts[kept]
-    return SymbolMatrix(news_dates, article_counts, cells.terms(chosen), counts)
+def _ordinary_postings(news: DataFrame, stop_words: Sequence[str], settings: TextSettings) -> DataFrame:
+    """The ``_POSTINGS`` of symbols whose text is one piece.
 
+    The totals of such a piece are final, so terms that too many others outnumber are not sent on to be ranked.
+    """
 
-def _vocabulary_postings(documents: Documents, size: int) -> DataFrame:
-    """Each symbol's most frequent terms with their ``cells``, of which there is at most one per calendar day."""
-    postings = (
-        term_counts(documents)
-        .groupBy("symbol", "term")
-        .agg(F.sum("term_count").alias("total"), F.collect_list(F.struct("news_date", "term_count")).alias("cells"))
+    def count(days: pa.Table) -> pa.Table:
+        cells = count_terms(days["text"].combine_chunks(), stop_words, settings.ngrams)
+        totals, dates = cells.totals(), days["news_date"].to_numpy()
+        contends = totals >= np.sort(totals)[-settings.max_terms :][:1]
+        is_sent = contends[cells.columns]
+        lengths = np.append(len(dates), np.bincount(cells.columns)[contends])
+        return pa.table(
+            {
+                "symbol": pa.repeat(days["symbol"][0], len(lengths)),
+                "term": pa.concat_arrays([pa.nulls(1, pa.string()), cells.terms(contends)]),
+                "total": np.append(0, totals[contends]),
+                "dates": ragged_lists(lengths, np.append(dates, dates[cells.rows[is_sent]])),
+                "counts": ragged_lists(lengths, np.append(days["article_count"], cells.counts[is_sent])),
+            }
+        )
+
+    days = joined_texts(spread(article_words(news).repartition("symbol"), "symbol"), NEWS_DAY)
+    return days.groupBy("symbol").applyInArrow(count, _POSTINGS)
+
+
+def _busy_postings(news: DataFrame, stop_words: Sequence[str], settings: TextSettings) -> DataFrame:
+    """The ``_POSTINGS`` of symbols that are counted day by day. A term has at most one count per calendar day."""
+    documents = daily_documents(news, stop_words, settings).stored()
+    counts = term_counts(documents).union(documents.rows.select(*NEWS_DAY, F.lit(None), "article_count"))
+    cells = F.collect_list(F.struct("news_date", "term_count"))
+    return counts.groupBy("symbol", "term").agg(
+        F.sum("term_count").alias("total"), cells["news_date"].alias("dates"), cells["term_count"].alias("counts")
     )
-    return top_per_group(postings, ["symbol"], [F.desc("total"), "term"], size, "term_rank")
 
 
-def _matrix_from_postings(days: pa.Table, postings: pa.Table) -> SymbolMatrix:
-    days, postings = days.sort_by("news_date"), postings.sort_by("term")
-    news_dates, cells = days["news_date"].to_numpy(), postings["cells"].combine_chunks()
-    dates, term_count = (np.asarray(field) for field in cells.flatten().flatten())
-    counts = np.zeros((days.num_rows, postings.num_rows), np.int64)
-    counts[np.searchsorted(news_dates, dates), cells.value_parent_indices().to_numpy()] = term_count
-    return SymbolMatrix(news_dates, days["article_count"].to_numpy(), postings["term"].combine_chunks(), counts)
+def _matrix(postings: pa.Table) -> SymbolMatrix:
+    postings = postings.sort_by("term")
+    dates, counts = postings["dates"].combine_chunks(), postings["counts"].combine_chunks()
+    news_dates, day = np.unique_inverse(np.asarray(dates.flatten()))
+    matrix = np.zeros((len(news_dates), postings.num_rows), np.int64)
+    matrix[day, dates.value_parent_indices().to_numpy()] = counts.flatten().to_numpy()
+    return SymbolMatrix(news_dates, matrix[:, -1], postings["term"].combine_chunks()[:-1], matrix[:, :-1])
 
 
 @dataclass(frozen=True)
 class SymbolMatrices:
-    """The ``SymbolMatrix`` of every symbol in the article store ``news``, over its ``size`` most frequent terms.
+    """The ``SymbolMatrix`` of every symbol in the article store ``news``, over its most frequent terms.
 
-    Symbols are sized first, from the symbol column alone. One with at most ``max_articles`` deliveries is
-    counted by a single task. A busier one is counted day by day in many, and its terms ranked by a shuffle.
+    Spark removes copies and joins each day's articles. Terms are counted in pieces of about ``settings.max_bytes``: a
+    whole symbol if it is that small, else a day or a part of one. Spark then merges the counts and ranks the terms.
     """
 
     news: DataFrame
     stop_words: Sequence[str]
-    size: int = VOCABULARY_SIZE
-    max_articles: int = MAX_ARTICLES_PER_TASK
+    settings: TextSettings = DEFAULT_TEXT
 
     def describe(self, columns: Callable[[SymbolMatrix], Mapping[str, ArrayLike]], schema: str) -> DataFrame:
         """A table of ``symbol`` and the ``columns`` of each symbol's matrix, which have the given schema."""
-        stop_words, size, schema = self.stop_words, self.size, f"symbol string, {schema}"
-
-        def described(symbol: pa.Scalar, matrix: SymbolMatrix) -> pa.Table:
-            table = pa.table(columns(matrix))
-            return table.add_column(0, "symbol", pa.repeat(symbol, table.num_rows))
-
-        def from_articles(articles: pa.Table) -> pa.Table:
-            return described(articles["symbol"][0], _matrix_from_articles(articles, stop_words, size))
-
-        def from_postings(days: pa.Table, postings: pa.Table) -> pa.Table:
-            return described(days["symbol"][0], _matrix_from_postings(days, postings))
-
-        ordinary, busy = split_crowded(self.news, ["symbol"], self.max_articles)
-        rows = spread(article_words(ordinary), "symbol").groupBy("symbol").applyInArrow(from_articles, schema)
-        if busy is None:
-            return rows
-        documents = daily_documents(busy, stop_words).stored()
-        days, postings = documents.rows.drop("text"), _vocabulary_postings(documents, size)
-        by_symbol = days.groupBy("symbol").cogroup(postings.groupBy("symbol"))
-        return rows.union(by_symbol.applyInArrow(from_postings, schema))
+
+        def described(postings: pa.Table) -> pa.Table:
+            table = pa.table(columns(_matrix(postings)))
+            return table.add_column(0, "symbol", pa.repeat(postings["symbol"][0], table.num_rows))
+
+        size = article_bytes("title", "summary")
+        ordinary, busy = split_crowded(self.news, ["symbol"], self.settings.max_bytes, size)
+        postings = _ordinary_postings(ordinary, self.stop_words, self.settings)
+        if busy is not None:
+            postings = postings.union(_busy_postings(busy, self.stop_words, self.settings))
+        order = [F.col("term").isNotNull(), F.desc("total"), "term"]
+        vocabulary = top_per_group(postings, ["symbol"], order, self.settings.max_terms + 1, "rank")
+        return vocabulary.drop("total", "rank").groupBy("symbol").applyInArrow(described, f"symbol string, {schema}")
 
 
 def top_vocabulary(matrices: SymbolMatrices) -> DataFrame:

@@ -51,6 +51,32 @@ HOLDOUT_PERIOD = Period(date(2024, 1, 1), date(2024, 2, 1))
 SHUFFLES = ("hash", "permutation")
 
 
+@dataclass(frozen=True)
+class TextSettings:
+    """How a symbol's news becomes latent features.
+
+    Attributes:
+        ngrams: The fewest and the most words in a term.
+        max_terms: The size of each symbol's vocabulary.
+        components: The number of latent features.
+        max_bytes: About how much text is counted in one piece. It bounds memory and does not affect the result.
+    """
+
+    ngrams: tuple[int, int] = (1, 2)
+    max_terms: int = 300
+    components: int = 10
+    max_bytes: int = 4 << 20
+
+    def __post_init__(self) -> None:
+        if not 0 < self.ngrams[0] <= self.ngrams[1]:
+            raise ValueError(f"ngrams must be a rising range from 1 up, got {self.ngrams}")
+        if min(self.max_terms, self.components, self.max_bytes) < 1:
+            raise ValueError("max_terms, components and max_bytes must be positive")
+
+
+DEFAULT_TEXT = TextSettings()
+
+
 @dataclass(frozen=True)
 class StudySettings:
     """Models learn on ``fit``, less a seeded ``test_fraction`` of it, and are judged on ``holdout``.
@@ -65,6 +91,7 @@ class StudySettings:
     seed: int = 42
     test_fraction: float = 0.2
     shuffle: str = "hash"
+    text: TextSettings = DEFAULT_TEXT
 
     def __post_init__(self) -> None:
         if self.holdout.start < self.fit.end:

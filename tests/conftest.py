@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from marketsignals.operators import skew
 from marketsignals.session import build_session
 from tests.odd_tables import write_odd_tables
 from tests.support import data_dir, sql_tables
@@ -28,6 +29,15 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan as if every table were too large to broadcast."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="module")
 def tables(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder: the given tables or, for tests that are ``also_on_odd_tables``, small built ones."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 from collections.abc import Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import date, datetime
@@ -25,6 +26,8 @@ also_on_odd_tables = pytest.mark.parametrize("tables", ["given", "odd"], indirec
 
 def data_dir(scale: str) -> str:
     """The folder of the test tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -58,6 +61,19 @@ def plan_text(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of the columns that any shuffle of the plan carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(rows))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
+    """Make a data folder that holds the given rows under each table's name."""
+    for name, rows in tables.items():
+        frame(spark, name, rows).coalesce(1).write.parquet(table_path(str(folder), name))
+    return str(folder)
+
+
 def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of every table that the folder holds."""
     connection = duckdb.connect()

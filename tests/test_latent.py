@@ -11,6 +11,7 @@ from marketsignals.operators.news_joins import daily_news_features
 from marketsignals.operators.terms import daily_documents, monthly_top_terms
 from marketsignals.operators.wide_themes import approx_term_loadings
 from marketsignals.plans import text, text_sql
+from marketsignals.settings import TextSettings
 from tests.builders import article, news_store
 from tests.support import also_on_odd_tables, assert_same_rows, data_dir, day, frame, run_sql, sql_tables, values
 
@@ -137,7 +138,7 @@ def test_wide_themes_capture_nearly_all_of_the_best_ten(spark):
 def test_shared_themes_with_low_rank_and_crowded_days(spark):
     titles = enumerate(["aa bb"] * 2 + ["cc dd"] * 3, start=1)
     news = news_store(spark, [article(10 * n + k, title, f"2023-03-0{n}") for n, title in titles for k in range(3)])
-    whole, cut = daily_documents(news, []), daily_documents(news, [], max_articles=2)
+    whole, cut = daily_documents(news, []), daily_documents(news, [], TextSettings(max_bytes=90))
     assert_same_rows(monthly_top_terms(cut), monthly_top_terms(whole))
     assert_same_rows(fit_market_themes(cut)[1], fit_market_themes(whole)[1])
     for documents in (whole, cut):

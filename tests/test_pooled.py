@@ -10,6 +10,7 @@ from marketsignals.jobs.learning import train_boosted_returns, train_direction_c
 from marketsignals.operators.pooled import PRICE_SIGNALS, SIGNALS
 from marketsignals.operators.terms import daily_documents
 from marketsignals.plans import pooled, pooled_sql
+from marketsignals.settings import TextSettings
 from tests.builders import article, articles, news_store
 from tests.support import also_on_odd_tables, assert_same_rows, data_dir, day, frame, run_sql, values
 
@@ -85,7 +86,7 @@ def test_wording_is_learned_from_crowded_days_and_days_without_terms(spark, tmp_
     ]
     outcomes = [(symbol, day(dates[split]), split, float(title == titles[0])) for symbol, split, title in days]
     examples = frame(spark, "symbol string, trade_date date, split string, next_return double", outcomes)
-    documents = daily_documents(news_store(spark, rows), [], max_articles=2)
+    documents = daily_documents(news_store(spark, rows), [], TextSettings(max_bytes=90))
     result = train_direction_classifier(documents, examples, str(tmp_path))
     assert (result.rows.count(), result.report["holdout_auc"]) == (len(days), 1)
 
@@ -97,7 +98,7 @@ def test_wording_predicts_direction_on_held_out_days(spark, tmp_path):
         ups, downs = part.went_up.sum(), (~part.went_up).sum()
         area = (part.up_probability.rank()[part.went_up].sum() - ups * (ups + 1) / 2) / (ups * downs)
         assert area >= 0.56
-        assert report(tmp_path)[f"{split}_auc"] == pytest.approx(area, abs=0.002)
+        assert report(tmp_path)[f"{split}_auc"] == pytest.approx(area)
 
 
 def test_learned_tone_beats_the_commonest_label_on_held_out_articles(spark, tables, tmp_path):
@@ -115,3 +116,31 @@ def test_tone_ignores_holdout_and_invalid_labels(spark, tmp_path, train_label, p
     labelled = [article(1, "fine", tone_label=train_label), article(2, "grim", "2024-01-01", tone_label=-1)]
     rows = [*labelled, article(3, "?")]
     assert values(train_tone_scorer(articles(spark, rows), str(tmp_path)).rows, "predicted_tone") == [prediction] * 3
+
+
+def common_words(number):
+    """Words that every text has, enough to push a word of only a few texts out of any fixed vocabulary."""
+    return " ".join(f"w{n}" for n in range(number))
+
+
+def test_a_rare_term_alone_can_carry_the_direction(spark, tmp_path):
+    dates = {"train": "2023-03-01", "holdout": "2024-01-03"}
+    days = [(f"S{number}", split, number % 2) for number in range(8) for split in dates]
+    rows = [
+        article(number, f"{common_words(800)} rare{symbol}", dates[split], symbol=symbol)
+        for number, (symbol, split, _) in enumerate(days)
+    ]
+    outcomes = [(symbol, day(dates[split]), split, float(went_up)) for symbol, split, went_up in days]
+    examples = frame(spark, "symbol string, trade_date date, split string, next_return double", outcomes)
+    result = train_direction_classifier(daily_documents(news_store(spark, rows), []), examples, str(tmp_path))
+    assert result.report["holdout_auc"] == 1
+    assert "rares0" in values(spark.read.parquet(str(tmp_path / "model")), "term")
+
+
+def test_a_rare_term_alone_can_carry_the_tone(spark, tmp_path):
+    rows = [
+        article(10 * year + number, f"{common_words(11_000)} rare{number}", f"{year}-01-05", tone_label=number % 3 - 1)
+        for year in (2023, 2024)
+        for number in range(6)
+    ]
+    assert train_tone_scorer(articles(spark, rows), str(tmp_path)).report["holdout_accuracy"] == 1

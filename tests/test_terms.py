@@ -1,11 +1,11 @@
 import random
 from collections import Counter
-from itertools import pairwise
 
 import pyarrow as pa
 import pytest
 
 from marketsignals.operators import latent, term_batches, terms, tfidf
+from marketsignals.settings import TextSettings
 from tests.builders import article, news_store
 from tests.support import assert_same_rows, values
 
@@ -39,8 +39,10 @@ def test_large_batches_are_sliced_between_whole_texts():
     assert [text for piece in slices for text in piece["text"].to_pylist()] == texts
 
 
-@pytest.mark.parametrize("max_articles", [1_000, 7, 1])
-def test_counts_do_not_depend_on_where_a_day_is_cut(spark, messy_rows, max_articles):
+@pytest.mark.parametrize(
+    ("max_bytes", "ngrams"), [(100_000, (1, 2)), (280, (1, 2)), (1, (1, 2)), (1, (2, 4)), (280, (1, 1))]
+)
+def test_counts_do_not_depend_on_where_a_day_is_cut(spark, messy_rows, max_bytes, ngrams):
     documents = {}
     distinct = {(row["published_at"], row["article_id"]): row for row in messy_rows}
     for _, row in sorted(distinct.items()):
@@ -49,19 +51,22 @@ def test_counts_do_not_depend_on_where_a_day_is_cut(spark, messy_rows, max_artic
     expected = [
         (*news_day, term, count)
         for news_day, words in documents.items()
-        for term, count in Counter([*words, *map(" ".join, pairwise(words))]).items()
+        for length in range(ngrams[0], ngrams[1] + 1)
+        for term, count in Counter(" ".join(words[n : n + length]) for n in range(len(words) - length + 1)).items()
     ]
-    counts = terms.term_counts(terms.daily_documents(news_store(spark, messy_rows), STOP_WORDS, max_articles))
+    settings = TextSettings(ngrams, max_bytes=max_bytes)
+    counts = terms.term_counts(terms.daily_documents(news_store(spark, messy_rows), STOP_WORDS, settings))
     assert values(counts, "symbol", "news_date", "term", "term_count") == sorted(expected)
 
 
 @pytest.mark.parametrize(
-    ("describe", "max_articles"), [(tfidf.top_vocabulary, 100), (tfidf.tfidf, 100), (latent.daily_text_features, 0)]
+    ("describe", "max_bytes"), [(tfidf.top_vocabulary, 5_000), (tfidf.tfidf, 5_000), (latent.daily_text_features, 1)]
 )
-def test_busy_and_ordinary_symbols_get_the_same_matrix(spark, messy_rows, describe, max_articles):
+def test_busy_and_ordinary_symbols_get_the_same_matrix(spark, messy_rows, describe, max_bytes):
+    news = news_store(spark, messy_rows)
     in_one_task, spread_out = (
-        describe(tfidf.SymbolMatrices(news_store(spark, messy_rows), STOP_WORDS, size=20, max_articles=limit))
-        for limit in (1_000, max_articles)
+        describe(tfidf.SymbolMatrices(news, STOP_WORDS, TextSettings(max_terms=20, max_bytes=limit)))
+        for limit in (100_000, max_bytes)
     )
     assert_same_rows(spread_out, in_one_task)
 
@@ -72,3 +77,13 @@ def test_a_day_without_terms_still_counts_as_a_document(spark):
     weights = tfidf.tfidf(tfidf.SymbolMatrices(news, STOP_WORDS)).where("news_date = '2023-03-01'")
     expected = {"battery": 0.473630, "plant": 0.622766, "battery plant": 0.622766}
     assert dict(values(weights, "term", "weight")) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_few_long_articles_are_cut_by_their_bytes_and_lose_nothing(spark, monkeypatch):
+    news = news_store(spark, [article(n, "aa bb " * 5_000, summary=f"end{n}") for n in range(6)])
+    counted, term_counts = [], terms.term_counts
+    monkeypatch.setattr(terms, "term_counts", lambda pieces: counted.append(pieces.rows) or term_counts(pieces))
+    counts = term_counts(terms.daily_documents(news, [], TextSettings(max_bytes=40_000)))
+    assert max(len(text) for text in values(counted[0], "text")) < 40_000 + 30_010
+    assert_same_rows(counts, term_counts(terms.daily_documents(news, [])))
+    assert {("aa", 30_000), ("end4 aa", 1), ("bb end5", 1)} <= set(values(counts, "term", "term_count"))
