@@ -50,7 +50,7 @@ def search_archive(
         .where(period.contains("published_at"))
         .selectExpr("ingest_seq", "published_at", "web_url", "lower(headline) AS headline", "lower(snippet) AS snippet")
     )
-    matches = find_phrases(articles, ["ingest_seq"], ["headline", "snippet"], searches)
+    matches = find_phrases(articles, ["headline", "snippet"], searches)
     oldest = top_per_group(
         matches.withColumn("month_bucket", month_label("published_at")),
         ["phrase", "month_bucket"],

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketsignals.functions.text import spaced_words
 from marketsignals.operators.phrases import find_phrases
 from marketsignals.operators.rows import compute_once
 from marketsignals.operators.skew import join_lookup, split_crowded, spread
@@ -13,23 +12,31 @@ from marketsignals.sources.scratch import materialize
 
 MAX_SHORT_LIST = 100
 
+_WORD_CHARACTER = r"[\p{L}\p{N}_]"
+
 
 def _keyword_phrases(keywords: DataFrame) -> DataFrame:
     return keywords.where(F.col("keyword") != "").select("symbol", "topic", F.lower("keyword").alias("phrase"))
 
 
-def _match_short_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Set each symbol's list beside its articles and try its keywords one by one."""
+def _match_short_lists(articles: DataFrame, text: Column, phrases: DataFrame) -> DataFrame:
+    """Set each symbol's list beside its articles and try its keywords one by one.
+
+    The text is derived after the join, so that a shuffle carries it only once.
+    """
     lists = phrases.groupBy("symbol").agg(F.collect_set(F.struct("topic", "phrase")).alias("matches"))
-    joined = join_lookup(lowered, lists, ["symbol"], "left", salt_by=["published_at", "_text"])
-    return joined.withColumn("matches", F.expr("filter(matches, keyword -> contains(_text, keyword.phrase))"))
+    joined = join_lookup(articles, lists, ["symbol"], "left", salt_by=articles.columns)
+    lowered = joined.withColumn("text_for_nlp", text).withColumn("_text", F.lower("text_for_nlp"))
+    matches = F.expr("filter(matches, keyword -> contains(_text, keyword.phrase))")
+    return lowered.withColumn("matches", matches).drop("_text")
 
 
-def _match_long_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
+def _match_long_lists(articles: DataFrame, text: Column, phrases: DataFrame) -> DataFrame:
     """Search each distinct text once for all keywords, and join those found back to the articles."""
     text_id = ["symbol", "_digest"]
-    rows = materialize(lowered.withColumn("_digest", F.sha2("_text", 256)), "texts")
-    found = find_phrases(rows.select(*text_id, "_text").distinct(), text_id, ["_text"], phrases)
+    rows = articles.withColumn("text_for_nlp", text)
+    rows = materialize(rows.withColumn("_digest", F.sha2("text_for_nlp", 256)), "texts")
+    found = find_phrases(rows.select(*text_id, F.lower("text_for_nlp").alias("_text")).distinct(), ["_text"], phrases)
     own = join_lookup(found, phrases, ["symbol", "phrase"], salt_by=["_digest"])
     matches = own.groupBy(*text_id).agg(F.collect_set(F.struct("topic", "phrase")).alias("matches"))
     # Copies of one text differ only in their place in the stored table.
@@ -38,22 +45,27 @@ def _match_long_lists(lowered: DataFrame, phrases: DataFrame) -> DataFrame:
     return joined.drop("_digest", "_place")
 
 
-def _with_own_matches(articles: DataFrame, keywords: DataFrame, max_short_list: int) -> DataFrame:
+def _with_own_matches(articles: DataFrame, text: Column, keywords: DataFrame, max_short_list: int) -> DataFrame:
     """Add ``matches``: the topic and phrase of each keyword of the article's own symbol that its text holds."""
-    lowered = articles.withColumn("_text", F.lower("text_for_nlp"))
     short_lists, long_lists = split_crowded(_keyword_phrases(keywords), ["symbol"], max_short_list)
     if long_lists is None:
-        return _match_short_lists(lowered, short_lists).drop("_text")
+        return _match_short_lists(articles, text, short_lists)
     owners = long_lists.select("symbol", F.lit(True).alias("_is_long")).distinct()
-    marked = join_lookup(lowered, owners, ["symbol"], "left", salt_by=["published_at", "_text"])
-    with_few = _match_short_lists(marked.where("_is_long IS NULL"), short_lists)
-    return with_few.unionByName(_match_long_lists(marked.where("_is_long"), long_lists)).drop("_text", "_is_long")
+    marked = join_lookup(articles, owners, ["symbol"], "left", salt_by=articles.columns)
+    with_few = _match_short_lists(marked.where("_is_long IS NULL"), text, short_lists)
+    return with_few.unionByName(_match_long_lists(marked.where("_is_long"), text, long_lists)).drop("_is_long")
 
 
-def tag_topics(articles: DataFrame, keywords: DataFrame, max_short_list: int = MAX_SHORT_LIST) -> DataFrame:
-    """Add ``topics``: the sorted topics of the article's own symbol that have a keyword in ``text_for_nlp``."""
+def tag_topics(
+    articles: DataFrame, keywords: DataFrame, max_short_list: int = MAX_SHORT_LIST, text: Column | None = None
+) -> DataFrame:
+    """Add ``topics``: the sorted topics of the article's own symbol that have a keyword in ``text_for_nlp``.
+
+    For articles that do not have that column yet, ``text`` says how to derive it.
+    """
+    matched = _with_own_matches(articles, F.col("text_for_nlp") if text is None else text, keywords, max_short_list)
     topics = F.expr("coalesce(sort_array(array_distinct(matches.topic)), array())")
-    return compute_once(_with_own_matches(articles, keywords, max_short_list), topics=topics).drop("matches")
+    return compute_once(matched, topics=topics).drop("matches")
 
 
 def keyword_audit(articles: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -62,13 +74,14 @@ def keyword_audit(articles: DataFrame, keywords: DataFrame) -> DataFrame:
     ``inside_word_only`` counts those in which it never stands as whole words, like 'model y' in 'model year'.
     ``only_keyword`` counts those that no other keyword matches, which the corpus would lose without it.
     """
-    matched = _with_own_matches(spread(articles), keywords, MAX_SHORT_LIST)
-    words, phrase_words = (F.concat(F.lit(" "), spaced_words(text), F.lit(" ")) for text in ("text_for_nlp", "phrase"))
+    matched = _with_own_matches(spread(articles), F.col("text_for_nlp"), keywords, MAX_SHORT_LIST)
+    literal = F.regexp_replace("phrase", r"\p{Punct}", r"\\$0")
+    standing_alone = F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), literal, F.lit(f"(?!{_WORD_CHARACTER})"))
     counts = (
-        compute_once(matched, words=words, is_alone=F.size(F.array_distinct("matches.phrase")) == 1)
-        .select("article_id", "symbol", "words", "is_alone", F.inline_outer("matches"))
-        .withColumn("whole", F.col("words").contains(phrase_words))
-        .drop("words")
+        compute_once(matched, text=F.lower("text_for_nlp"), is_alone=F.size(F.array_distinct("matches.phrase")) == 1)
+        .select("article_id", "symbol", "text", "is_alone", F.inline_outer("matches"))
+        .withColumn("whole", F.regexp_like("text", standing_alone))
+        .drop("text")
         .distinct()
         .groupBy("symbol", "topic", "phrase")
         .agg(
@@ -85,7 +98,7 @@ def _mentions(articles: DataFrame, keywords: DataFrame) -> DataFrame:
     """One or more rows per article and keyword of any symbol that its text holds."""
     phrases = _keyword_phrases(keywords).withColumnRenamed("symbol", "tagged_symbol").distinct()
     texts = spread(articles).select("article_id", "symbol", F.lower("text_for_nlp").alias("text"))
-    found = find_phrases(texts, ["article_id", "symbol"], ["text"], phrases)
+    found = find_phrases(texts, ["text"], phrases)
     return join_lookup(found, phrases, ["phrase"], salt_by=["article_id"])
 
 

@@ -3,50 +3,60 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsignals.operators.skew import join_lookup
+from marketsignals.operators.rows import union_all
 from marketsignals.sources.scratch import materialize
 
 MAX_AUTOMATON_PHRASES = 500_000
 MAX_AUTOMATON_BYTES = 8 << 20
 
-_ANCHOR_LENGTH = 12
+# Shards are dealt by a hash, so they are planned somewhat smaller than the limits.
+_SHARD_FILL = 0.8
 
 
 def find_phrases(
-    rows: DataFrame,
-    row_id: Sequence[str],
-    texts: Sequence[str],
-    phrases: DataFrame,
-    max_automaton_phrases: int = MAX_AUTOMATON_PHRASES,
+    rows: DataFrame, texts: Sequence[str], phrases: DataFrame, max_automaton_phrases: int = MAX_AUTOMATON_PHRASES
 ) -> DataFrame:
     """Pair each row with every non-empty ``phrases.phrase`` that occurs literally in one of its ``texts``.
 
-    The result has the other columns of ``rows`` and ``phrase``. Rows equal in ``row_id`` must be copies,
-    and may or may not repeat in the result. A phrase list within the size limits is broadcast as an
-    Aho-Corasick automaton, so each text is read once and never shuffled. A longer list is joined.
+    The result has the other columns of ``rows`` and ``phrase``. The phrases are broadcast as an Aho-Corasick
+    automaton, so no text or part of one is ever shuffled. A list beyond the size limits is dealt into shards within
+    them. The texts are then stored and searched once per shard, and each automaton is released before the next.
     """
     phrases = phrases.select("phrase").where(F.col("phrase") != "").distinct()
-    listed = phrases.limit(max_automaton_phrases + 1).toArrow()
-    if listed.num_rows == 0:
+    count, size = phrases.agg(F.count("*"), F.sum(F.octet_length("phrase"))).first()
+    if count == 0:
         return rows.drop(*texts).withColumn("phrase", F.lit("")).limit(0)
-    if listed.num_rows <= max_automaton_phrases and listed.nbytes <= MAX_AUTOMATON_BYTES:
-        return _scan_with_automaton(rows, list(texts), listed["phrase"].to_pylist())
-    return _join_on_anchors(rows, list(row_id), list(texts), phrases)
+    load = max(count / max_automaton_phrases, size / MAX_AUTOMATON_BYTES)
+    if load <= 1:
+        return _scan(rows, list(texts), _shared_automaton(phrases))
 
+    shards, found = ceil(load / _SHARD_FILL), []
+    phrases = materialize(phrases.withColumn("shard", F.pmod(F.xxhash64("phrase"), F.lit(shards))), "phrases")
+    rows = materialize(rows, "texts")
+    for shard in sorted(phrases.agg(F.collect_set("shard")).first()[0]):
+        shared = _shared_automaton(phrases.where(F.col("shard") == shard))
+        found.append(materialize(_scan(rows, list(texts), shared), "found-phrases"))
+        shared.destroy()
+    return union_all(found)
 
-def _scan_with_automaton(rows: DataFrame, texts: list[str], phrases: list[str]) -> DataFrame:
+
+def _shared_automaton(phrases: DataFrame) -> Broadcast:
     automaton = ahocorasick.Automaton()
-    for phrase in phrases:
+    for phrase in phrases.toArrow()["phrase"].to_pylist():
         automaton.add_word(phrase, phrase)
     automaton.make_automaton()
-    shared = rows.sparkSession.sparkContext.broadcast(automaton)
+    return phrases.sparkSession.sparkContext.broadcast(automaton)
+
 
+def _scan(rows: DataFrame, texts: list[str], shared: Broadcast) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         occurrences = shared.value.iter
         for batch in batches:
@@ -59,19 +69,3 @@ def _scan_with_automaton(rows: DataFrame, texts: list[str], phrases: list[str])
             yield matched_rows.append_column("phrase", pa.array(found, pa.string()))
 
     return rows.mapInArrow(scan, rows.drop(*texts).withColumn("phrase", F.lit(None).cast("string")).schema)
-
-
-def _join_on_anchors(rows: DataFrame, row_id: list[str], texts: list[str], phrases: DataFrame) -> DataFrame:
-    """Find candidates by an equi-join of each phrase's opening with all text windows, then check them whole."""
-    anchored = materialize(phrases.withColumn("anchor", F.substring("phrase", 1, _ANCHOR_LENGTH)), "phrases")
-    lengths = sorted(anchored.agg(F.collect_set(F.length("anchor"))).first()[0])
-    rows = materialize(rows.distinct(), "texts")
-    windows = [
-        F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
-        for text in texts
-        for length in lengths
-    ]
-    anchors = rows.select(*row_id, F.explode(F.array_distinct(F.concat(*windows))).alias("anchor"))
-    candidates = join_lookup(anchors, anchored, ["anchor"], salt_by=row_id).drop("anchor")
-    occurs = F.exists(F.array(*texts), lambda text: text.contains(F.col("phrase")))
-    return rows.join(candidates, row_id).where(occurs).select(*rows.drop(*texts).columns, "phrase")

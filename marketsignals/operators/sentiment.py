@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 
 from marketsignals.operators.articles import NEWS_DAY, lag_news
 from marketsignals.operators.rows import compute_once, union_all
-from marketsignals.operators.skew import fits_broadcast, join_lookup, spread
+from marketsignals.operators.skew import fits_broadcast, salted_join, spread
+from marketsignals.sources.scratch import materialize
 
 ARTICLE = ("article_id", *NEWS_DAY)
 STEPS_BACK = (1, 2, 3)
 # The columns that hold the lower-cased tokens around a hit, by their offset from it.
 WORD_AT = {-3: "back_3", -2: "back_2", -1: "back_1", 0: "word", 1: "next_1", 2: "next_2"}
+# The same tokens as they are written.
+TOKEN_AT = {offset: f"written_{name}" for offset, name in WORD_AT.items()}
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,9 @@ class Scorer:
         lexicon: one row per ``token``, with a ``rating`` if the token is a hit, and with a ``shift`` and
             ``is_negation`` for its effect on a hit that follows.
         tokens: the array of tokens of ``text_for_nlp``.
-        hit_score: one hit's score. It can use ``tokens``, the hit's ``place`` in them, its ``rating``, the
-            ``text_facts``, the ``WORD_AT`` columns, and ``shift_<n>`` and ``is_negation_<n>`` for ``STEPS_BACK``.
+        hit_score: one hit's score. It can use the hit's ``place`` among the tokens, its ``rating``, the
+            ``text_facts``, the ``WORD_AT`` and ``TOKEN_AT`` columns, and ``shift_<n>`` and ``is_negation_<n>`` for
+            ``STEPS_BACK``.
         article_score: a template in ``{total}`` and ``{hits}``, the hits' sum and number, and ``{emphasis}``.
         rating: what the lexicon's ``rating`` becomes in its context; null for no hit.
         emphasis: a number that the whole text contributes.
@@ -75,17 +79,25 @@ def _hit_rows(tokens: DataFrame, scorers: Sequence[Scorer]) -> DataFrame:
     lexicon = union_all(scorer.lexicon.withColumn("scorer", F.lit(number)) for number, scorer in enumerate(scorers))
     rated = lexicon.where("rating IS NOT NULL").selectExpr("scorer", "token AS word", "rating")
     shifters = lexicon.where("shift IS NOT NULL OR is_negation").select("scorer", "token", "shift", "is_negation")
-    if fits_broadcast(rated):
+    is_small = fits_broadcast(lexicon)
+
+    def look_up(rows: DataFrame, entries: DataFrame, word: str) -> DataFrame:
+        if is_small:
+            return rows.join(F.broadcast(entries), ["scorer", word], "left")
+        return salted_join(materialize(rows, "tokens"), entries, ["scorer", word], "left", salt_by=["article_id"])
+
+    if is_small:
         # Few tokens are hits. A lookup by number discards the others several times faster than one by text.
         code = F.hash("scorer", "word")
         tokens = tokens.where(F.expr("place = 0") | code.isin(F.broadcast(rated.select(code))))
-
-    hits = join_lookup(tokens, rated, ["scorer", "word"], "left", salt_by=["article_id"])
-    neighbours = (f"lower(get(tokens, place + {offset})) AS {name}" for offset, name in WORD_AT.items() if offset)
-    hits = hits.where("rating IS NOT NULL OR place = 0").selectExpr("*", *neighbours)
+    # A row takes its neighbours along instead of the whole array, which a shuffle would copy for every token.
+    written = (f"get(tokens, place + {offset}) AS {name}" for offset, name in TOKEN_AT.items())
+    hits = look_up(tokens.selectExpr("* EXCEPT (tokens)", *written), rated, "word")
+    lowered = (f"lower({TOKEN_AT[offset]}) AS {name}" for offset, name in WORD_AT.items() if offset)
+    hits = hits.where("rating IS NOT NULL OR place = 0").selectExpr("*", *lowered)
     for steps in STEPS_BACK:
         entries = shifters.toDF("scorer", WORD_AT[-steps], f"shift_{steps}", f"is_negation_{steps}")
-        hits = join_lookup(hits, entries, ["scorer", WORD_AT[-steps]], "left", salt_by=["article_id"])
+        hits = look_up(hits, entries, WORD_AT[-steps])
     return hits.withColumn("rating", F.expr(_by_scorer([scorer.rating for scorer in scorers])))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketsignals.functions.stats import NEGLIGIBLE
 from marketsignals.functions.text import WHITE_SPACE_CLASS, sql_is_in, sql_string
-from marketsignals.operators.sentiment import STEPS_BACK, WORD_AT, Scorer
+from marketsignals.operators.sentiment import STEPS_BACK, TOKEN_AT, WORD_AT, Scorer
 from marketsignals.operators.skew import collect_bounded
 
 # Constants of the polarity rules.
@@ -94,7 +94,7 @@ def _first_but() -> str:
 
 def _capitals_gain(offset: int) -> str:
     """The extra size of a token that is written in capitals while the text is not."""
-    token = f"get(tokens, place + {offset})"
+    token = TOKEN_AT[offset]
     is_shouted = rf"has_small_letters AND {token} NOT RLIKE r'\p{{Ll}}' AND {token} RLIKE r'\p{{Lu}}'"
     return f"IF({is_shouted}, {CAPITALS_GAIN}D, 0)"
 

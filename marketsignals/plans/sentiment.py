@@ -11,6 +11,7 @@ from marketsignals.operators.keywords import tag_topics
 from marketsignals.operators.sentiment import score_articles
 from marketsignals.operators.sentiment_rules import full_compound_scorer
 from marketsignals.plans import inputs
+from marketsignals.settings import STUDY_PERIOD
 from marketsignals.sources.tables import read_table
 
 
@@ -63,7 +64,9 @@ def session_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trading day's sentiment from the last close to its own, so that no close is explained by later news."""
     articles = by_trading_session(inputs.articles(spark, data_dir))
     scored = score_articles(articles, inputs.scorers(spark, data_dir, "compound"))
-    return news_joins.roll_news_forward(_closes(spark, data_dir), scored).drop("rolled_articles")
+    all_bars = closed_bars(read_table(spark, data_dir, "price_bars"), period=None)
+    sessions = news_joins.roll_news_forward(all_bars, scored, period=None)
+    return sessions.where(STUDY_PERIOD.contains("trade_date")).drop("rolled_articles")
 
 
 def sentiment_return_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:

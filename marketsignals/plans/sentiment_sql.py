@@ -100,16 +100,18 @@ FROM bars LEFT JOIN assigned USING (symbol, trade_date) GROUP BY ALL
 """
 
 SESSION_SENTIMENT = f"""
-WITH bars AS (SELECT symbol, trade_date, trade_date + TIME '16:00' AS closed_at FROM ({PRICE_FEATURES})),
+WITH bars AS (
+    SELECT DISTINCT symbol, trade_date, trade_date + TIME '16:00' AS closed_at
+    FROM price_bars WHERE isfinite(close_price)),
 news AS (
     SELECT *, published_at AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York' AS local_time
     FROM ({ARTICLE_COMPOUND}) JOIN ({PREPARED_NEWS}) USING (article_id, symbol, news_date)),
 assigned AS (
-    SELECT n.*, trade_date FROM news n ASOF JOIN bars b ON n.symbol = b.symbol AND local_time < closed_at
-    WHERE local_time >= TIMESTAMP '2022-12-31 16:00')
+    SELECT n.*, trade_date FROM news n ASOF JOIN bars b ON n.symbol = b.symbol AND local_time < closed_at)
 SELECT symbol, trade_date, count(article_id) AS article_count, coalesce(avg(compound), 0) AS compound_avg,
        coalesce(max(compound), 0) AS compound_max, coalesce(min(compound), 0) AS compound_min
-FROM bars LEFT JOIN assigned USING (symbol, trade_date) GROUP BY ALL
+FROM bars LEFT JOIN assigned USING (symbol, trade_date)
+WHERE trade_date >= DATE '2023-01-01' AND trade_date < DATE '2024-02-01' GROUP BY ALL
 """
 
 SENTIMENT_LEAD_LAG = f"""

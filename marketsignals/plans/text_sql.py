@@ -23,8 +23,7 @@ KEYWORD_AUDIT = rf"""
 WITH listed AS (SELECT DISTINCT symbol, topic, lower(keyword) AS keyword FROM topic_keywords WHERE keyword <> ''),
 found AS (
     SELECT symbol, topic, keyword, article_id, count(DISTINCT keyword) OVER (PARTITION BY article_id) AS keywords,
-           contains(regexp_replace(' ' || text || ' ', '[^\pL\pN_]', ' ', 'g'),
-                    regexp_replace(' ' || keyword || ' ', '[^\pL\pN_]', ' ', 'g')) AS is_whole
+           regexp_matches(' ' || text || ' ', '[^\pL\pN_]' || regexp_escape(keyword) || '[^\pL\pN_]') AS is_whole
     FROM (SELECT *, lower(text_for_nlp) AS text FROM ({PREPARED_NEWS})) JOIN listed USING (symbol)
     WHERE contains(text, keyword))
 SELECT symbol, topic, keyword, count(article_id) AS articles, count(*) FILTER (NOT is_whole) AS inside_word_only,

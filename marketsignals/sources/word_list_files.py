@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketsignals.sources.tables import small_table
 
 # The lexicon files rate words but do not list the English words that strengthen, weaken or negate the next one.
+# These are from Hutto and Gilbert, "A Parsimonious Rule-based Model for Sentiment Analysis" (ICWSM 2014).
 BOOSTER_GAIN = 0.293
 STRENGTHENERS = """
     absolutely amazingly awfully completely considerably decidedly deeply enormously entirely especially

@@ -2,6 +2,7 @@ import math
 
 import pytest
 
+from marketsignals.operators import sentiment as scoring
 from marketsignals.operators import skew
 from marketsignals.operators.articles import dated_articles
 from marketsignals.operators.bars import closed_bars
@@ -9,8 +10,9 @@ from marketsignals.operators.news_joins import attach_news, daily_news_features,
 from marketsignals.operators.sentiment import score_articles
 from marketsignals.operators.sentiment_rules import compound_scorer, full_compound_scorer, polarity_scorer
 from marketsignals.plans import inputs, sentiment, study
+from marketsignals.sources.tables import SCHEMAS
 from tests.builders import POLARITIES, VALENCES, article, articles, bar, news_store
-from tests.support import assert_same_rows, frame, values
+from tests.support import assert_same_rows, frame, plan_text, shuffled_columns, values
 
 
 def scores(spark, scorer, texts):
@@ -152,3 +154,18 @@ def test_weekend_news_can_be_rolled_to_monday(spark, week):
 def test_an_unknown_scorer_is_refused(spark, tables, name):
     with pytest.raises(ValueError, match="unknown scorers"):
         study.sentiment_model_metrics(spark, tables, scorers=[name])
+
+
+def test_a_lexicon_in_memory_is_broadcast(spark):
+    scorer = compound_scorer(spark.createDataFrame(VALENCES, SCHEMAS["valence_lexicon"]))
+    scored = score_articles(articles(spark, ["very good"]), [scorer])
+    assert "SortMergeJoin" not in plan_text(scored)
+    assert not {"tokens", "word"} & shuffled_columns(scored)
+
+
+def test_a_lexicon_too_large_to_broadcast_shuffles_no_token_array(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(scoring, "materialize", lambda rows, label: rows)
+    scorer = compound_scorer(spark.createDataFrame(VALENCES, SCHEMAS["valence_lexicon"]))
+    shuffled = shuffled_columns(score_articles(articles(spark, ["very good"]), [scorer]))
+    assert "word" in shuffled
+    assert "tokens" not in shuffled
