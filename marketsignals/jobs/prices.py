@@ -57,7 +57,7 @@ class PriceStore:
     def __init__(self, spark: SparkSession, path: str, period: Period = STUDY_PERIOD) -> None:
         provenance = "revision_id bigint, fetched_at timestamp_ntz, outcome string"
         self.bars = KeyedTable(spark, f"{path}/bars", f"{SCHEMAS['price_bars']}, {provenance}", BAR)
-        self.rejected = KeyedTable(spark, f"{path}/rejected", SCHEMAS["bar_revisions"], ["revision_id"])
+        self.rejected = KeyedTable(spark, f"{path}/rejected", SCHEMAS["bar_revisions"], ["revision_id"], buckets=1)
         self.features = KeyedTable(spark, f"{path}/features", f"{FEATURE_SCHEMA}, revision_id bigint", BAR)
         self._period = period
 
@@ -70,7 +70,7 @@ class PriceStore:
     def apply_revisions(self, batch: str, revisions: DataFrame) -> None:
         """Merge a batch of revisions. Batches may come in any order or twice, and give the same bars."""
         self.rejected.upsert(batch, revisions.where(~is_acceptable_revision()))
-        self.bars.upsert(batch, bar_changes(self.bars.read(), revisions))
+        self.bars.upsert(batch, bar_changes(self.bars.read(near=revisions), revisions))
 
     def refresh_features(self) -> None:
         """Rewrite each symbol's features from its first changed bar on.

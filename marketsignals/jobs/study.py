@@ -20,6 +20,7 @@ from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.csv_files import write_news_csv
 from marketsignals.sources.keyed_table import KeyedTable
 from marketsignals.sources.news_files import read_articles
+from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import read_checked, table_path, write_table
 from marketsignals.sources.word_list_files import read_polarity_file, read_stop_word_file, read_valence_file
 
@@ -63,12 +64,15 @@ def read_study_rows(
     News without a symbol column is filed under ``symbol``.
     """
     bars, articles = read_checked(spark, prices, "price_bars"), read_articles(spark, news, symbol)
+    if not any(file.endswith(".parquet") for file in articles.inputFiles()):
+        # The news is read several times, and CSV would be parsed anew for each.
+        articles = materialize(articles, "articles")
     scorers = [
         polarity_scorer(read_checked(spark, words.polarity_lexicon, "polarity_lexicon")),
         compound_scorer(read_checked(spark, words.valence_lexicon, "valence_lexicon")),
     ]
     stop_words = stop_word_list(read_checked(spark, words.stop_words, "stop_words"))
-    return study.study_rows(bars, daily_news_features(articles, scorers, stop_words), settings)
+    return study.study_rows(bars, daily_news_features(articles, scorers, stop_words, settings.text), settings)
 
 
 def evaluate_models(rows: DataFrame, specs: Sequence[ModelSpec], output: str) -> DataFrame:
@@ -90,7 +94,7 @@ def run_study(
     Writes ``predictions``, ``comparisons`` and ``metrics`` as Parquet, and ``summary`` as CSV in model order.
     """
     rows = read_study_rows(spark, prices, news, words, settings, symbol)
-    predictions = write_table(study.fit_and_score(rows), f"{output}/predictions")
+    predictions = write_table(study.fit_and_score(rows, study.study_models(settings)), f"{output}/predictions")
     write_table(study.compare_predictions(predictions), f"{output}/comparisons")
     metrics = write_table(study.numbered_metrics(predictions), f"{output}/metrics")
     write_news_csv(study.model_summary(metrics), f"{output}/summary", ["symbol", "model_no"])
@@ -104,14 +108,17 @@ class ModelStore:
         self._path = path
         self._table = KeyedTable(spark, path, MODEL_SCHEMA, ["symbol"])
 
-    def save(self, models: DataFrame) -> None:
+    def save(self, models: DataFrame, fitted_on: DataFrame | None = None) -> None:
+        """Store ``models``. Symbols of the rows they were ``fitted_on`` lose their old ones even if they got none."""
+        if fitted_on is not None:
+            models = models.unionByName(fitted_on.select("symbol").distinct(), allowMissingColumns=True)
         self._table.upsert(uuid4().hex, models)
 
     def read(self) -> DataFrame:
         """The current models. A location where none were ever saved is refused, as it is likely mistyped."""
         if not self._table.applied_batches():
             raise FileNotFoundError(f"no models have been saved at {self._path}")
-        return self._table.read()
+        return self._table.read().where("model IS NOT NULL")
 
     def features(self) -> list[str]:
         """The columns that any stored model uses."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +49,7 @@ def upsert_price_bars(spark: SparkSession, data_dir: str, output: str | None = N
     """The bars after merging their corrected, late and new versions into the store at ``output``."""
     store = PriceStore(spark, output or scratch_path(spark, "prices"))
     store.initialize(read_table(spark, data_dir, "price_bars"))
-    store.apply_revisions("bar_revisions", read_table(spark, data_dir, "bar_revisions"))
+    store.apply_revisions(uuid4().hex, read_table(spark, data_dir, "bar_revisions"))
     return store.bars.read().drop("fetched_at")
 
 
@@ -56,7 +58,7 @@ def refresh_price_features(spark: SparkSession, data_dir: str, output: str | Non
     store = PriceStore(spark, output or scratch_path(spark, "prices"))
     store.initialize(read_table(spark, data_dir, "price_bars"))
     store.refresh_features()
-    store.apply_revisions("bar_revisions", read_table(spark, data_dir, "bar_revisions"))
+    store.apply_revisions(uuid4().hex, read_table(spark, data_dir, "bar_revisions"))
     store.refresh_features()
     return store.read_features()
 

@@ -3,18 +3,20 @@
 Each batch writes only its changed rows, into a folder of its own. Spark's ``_SUCCESS`` marker is the
 commit: readers ignore a folder without one, so they always see the last complete state. The folder
 names record which batches were applied, which makes a repeated batch a no-op. There is one writer
-at a time, and nothing is ever deleted.
+at a time, and nothing is ever deleted. Every folder is partitioned by a hash of the first key, so
+that a batch reads and compacts only the buckets that it touches.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,27 +25,40 @@ from marketsignals.sources.tables import empty_table
 
 _BATCH_NAME = r"[\w.-]+"
 _FOLDER_NAME = re.compile(rf"\d+-(?P<kind>full|changes)-(?P<batch>{_BATCH_NAME})-[0-9a-f]{{8}}")
+_BUCKET_FOLDER = "bucket="
+_LAYOUT_FILE = "_layout.json"
 
 
 class _Commit(NamedTuple):
     path: str
     batch: str
     is_full: bool
+    buckets: frozenset[int]
 
 
 class KeyedTable:
     """A table in which a batch replaces all rows of the non-null ``keys`` it holds.
 
-    Once there are more than ``max_changes`` batches of changes, the table is written in full, which keeps reads short.
+    A bucket with more than ``max_changes`` batches of changes is written in full, which keeps reads short. The first
+    batch fixes the number of ``buckets``, by default at ``spark.sql.shuffle.partitions``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        buckets: int | None = None,
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._keys = list(keys)
         self._max_changes = max_changes
-        self._committed: set[str] = set()
+        self._first_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._committed: dict[str, _Commit] = {}
 
     def applied_batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
@@ -52,15 +67,11 @@ class KeyedTable:
     def has_applied(self, batch: str | int) -> bool:
         return str(batch) in self.applied_batches()
 
-    def read(self) -> DataFrame:
-        """The rows as of the last committed batch: each key's rows from the last folder that has it."""
-        layers = [self._spark.read.schema(self._schema).parquet(commit.path) for commit in self._live_commits()]
-        if len(layers) < 2:
-            return layers[0] if layers else empty_table(self._spark, self._schema)
-        numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
-        newest = reduce(DataFrame.union, numbered[1:]).groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
-        older = reduce(DataFrame.union, numbered[:-1]).join(newest, self._keys, "left")
-        return older.where("_layer = coalesce(_newest, 0)").select(*layers[-1].columns).union(layers[-1])
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows as of the last committed batch. With ``near``, only the buckets of its values of the first key."""
+        if near is None or not self._commits():
+            return self._read(range(self._buckets()))
+        return self._read(near.agg(F.collect_set(self._bucket(self._buckets()))).first()[0])
 
     def upsert(self, batch: str | int, rows: DataFrame) -> None:
         """Commit ``rows`` under the name ``batch``, unless a batch of that name is committed already."""
@@ -68,26 +79,58 @@ class KeyedTable:
             raise ValueError(f"a batch name may hold letters, digits, '_', '.' and '-', got {batch!r}")
         if self.has_applied(batch):
             return
-        earlier = self._live_commits()
-        self._commit("changes" if earlier else "full", batch, rows)
-        if len(earlier) > self._max_changes:
-            self._commit("full", batch, self.read())
+        if not self._commits():
+            self._folder.write_json(_LAYOUT_FILE, {"buckets": self._first_buckets})
+        self._commit("changes" if self._commits() else "full", batch, rows)
+        layers = Counter(bucket for commit in self._live_commits(range(self._buckets())) for bucket in commit.buckets)
+        if crowded := [bucket for bucket, count in layers.items() if count > self._max_changes + 1]:
+            self._commit("full", batch, self._read(crowded))
+
+    def _buckets(self) -> int:
+        """A table of one bucket has no partition folders, and needs no layout file."""
+        return (self._folder.read_json(_LAYOUT_FILE) or {"buckets": 1})["buckets"]
+
+    def _bucket(self, buckets: int) -> Column:
+        key = StructType.fromDDL(self._schema)[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(buckets))
+
+    def _read(self, buckets: Collection[int]) -> DataFrame:
+        """Each key's rows from the last folder that has it."""
+        layers, is_partitioned = [], self._buckets() > 1
+        for commit in self._live_commits(buckets):
+            folders = [f"{commit.path}/{_BUCKET_FOLDER}{bucket}" for bucket in sorted(commit.buckets)]
+            layers.append(self._spark.read.schema(self._schema).parquet(*folders if is_partitioned else [commit.path]))
+        if len(layers) < 2:
+            return layers[0] if layers else empty_table(self._spark, self._schema)
+        numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)]
+        newest = reduce(DataFrame.union, numbered[1:]).groupBy(*self._keys).agg(F.max("_layer").alias("_newest"))
+        older = reduce(DataFrame.union, numbered[:-1]).join(newest, self._keys, "left")
+        return older.where("_layer = coalesce(_newest, 0)").select(*layers[-1].columns).union(layers[-1])
 
     def _commit(self, kind: str, batch: str | int, rows: DataFrame) -> None:
         fields = StructType.fromDDL(self._schema)
         typed = rows.selectExpr(*(f"{field.name}::{field.dataType.simpleString()} AS {field.name}" for field in fields))
-        writer = typed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = typed.write
+        if (buckets := self._buckets()) > 1:
+            bucketed = typed.withColumn("bucket", self._bucket(buckets))
+            writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._folder.path}/{len(self._commits()):08d}-{kind}-{batch}-{uuid4().hex[:8]}")
 
     def _commits(self) -> list[_Commit]:
-        unconfirmed = filter(_FOLDER_NAME.fullmatch, set(self._folder.names()) - self._committed)
-        self._committed.update(name for name in unconfirmed if self._folder.exists(f"{name}/_SUCCESS"))
-        return [
-            _Commit(f"{self._folder.path}/{folder[0]}", folder["batch"], folder["kind"] == "full")
-            for folder in map(_FOLDER_NAME.fullmatch, sorted(self._committed))
-        ]
-
-    def _live_commits(self) -> list[_Commit]:
-        """The last full copy of the table and the changes since."""
-        commits = self._commits()
-        return commits[max((number for number, commit in enumerate(commits) if commit.is_full), default=0) :]
+        for name in set(self._folder.names()) - set(self._committed):
+            path, parts = f"{self._folder.path}/{name}", _FOLDER_NAME.fullmatch(name)
+            if parts and "_SUCCESS" in (entries := Folder(self._spark, path).names()):
+                buckets = {int(entry[len(_BUCKET_FOLDER) :]) for entry in entries if entry.startswith(_BUCKET_FOLDER)}
+                buckets |= {0 for entry in entries if entry.startswith("part-")}
+                self._committed[name] = _Commit(path, parts["batch"], parts["kind"] == "full", frozenset(buckets))
+        return [self._committed[name] for name in sorted(self._committed)]
+
+    def _live_commits(self, buckets: Collection[int]) -> list[_Commit]:
+        """The last full copy of each of the buckets and the changes since, narrowed to the buckets they are live in."""
+        live, wanted = [], set(buckets)
+        for commit in reversed(self._commits()):
+            if held := commit.buckets & wanted:
+                live.append(commit._replace(buckets=held))
+                wanted -= held if commit.is_full else set()
+        return live[::-1]

@@ -21,7 +21,6 @@ from marketsignals.streaming.runner import (
     AVAILABLE_NOW,
     RunningJob,
     Trigger,
-    first_arrivals,
     read_appended,
     start_appending,
     start_batches,
@@ -104,8 +103,9 @@ def maintain_daily_sentiment(
     def changed_days(batch: DataFrame) -> DataFrame:
         scored = score_articles(batch, scorers, keep=["late_articles"])
         arrived = materialize(_merge_days(scored.withColumns({"article_count": F.lit(1), **summaries}), scores), "days")
-        return _merge_days(days.read().join(arrived, list(NEWS_DAY), "left_semi").unionByName(arrived), scores)
+        stored = days.read(near=arrived).join(arrived, list(NEWS_DAY), "left_semi")
+        return _merge_days(stored.unionByName(arrived), scores)
 
     is_late = F.expr(f"int(received_at > published_at + INTERVAL {LATE_AFTER_HOURS} HOURS) AS late_articles")
-    new_articles = first_arrivals(dated_articles(news).select(*ARTICLE, "text_for_nlp", is_late), "article_id")
+    new_articles = dated_articles(news).select(*ARTICLE, "text_for_nlp", is_late).dropDuplicates(["article_id"])
     return RunningJob([start_upserts(new_articles, output, days, trigger, changed_days)], days.read)

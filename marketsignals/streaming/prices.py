@@ -26,7 +26,6 @@ from marketsignals.streaming.runner import (
     AVAILABLE_NOW,
     RunningJob,
     Trigger,
-    first_arrivals,
     read_appended,
     start_appending,
     start_upserts,
@@ -36,6 +35,7 @@ REVISED_BAR_SCHEMA = (
     f"{SCHEMAS['price_bars']}, revision_id bigint, revisions bigint, lowest_close double, highest_close double"
 )
 SCORED_BAR_SCHEMA = f"{SCHEMAS['price_bars']}, predicted_close double, running_mae double"
+PAIR_SALTS = 4
 
 
 def _recomputed_features(stored: DataFrame, batch: DataFrame, period: Period) -> DataFrame:
@@ -61,7 +61,7 @@ def maintain_price_features(
     features = KeyedTable(bars.sparkSession, f"{output}/features", FEATURE_SCHEMA, BAR)
 
     def repaired(batch: DataFrame) -> DataFrame:
-        return _recomputed_features(features.read(), batch, period).where("trade_date >= stale_from")
+        return _recomputed_features(features.read(near=batch), batch, period).where("trade_date >= stale_from")
 
     return RunningJob([start_upserts(bars, output, features, trigger, repaired)], features.read)
 
@@ -82,7 +82,7 @@ def maintain_predictions(
     chosen = models.where(F.col("model") == spec.name)
 
     def rescored(batch: DataFrame) -> DataFrame:
-        rows = _recomputed_features(predictions.read(), batch, settings.period)
+        rows = _recomputed_features(predictions.read(near=batch), batch, settings.period)
         rows = rows.withColumn("sample", F.when(settings.holdout.contains("trade_date"), spec.sample))
         scored = predict(rows, chosen, spec.features, how="left").withColumnRenamed("prediction", "predicted_close")
         running_mae = F.expr("avg(abs(predicted_close - close_price))").over(trading_days())
@@ -106,7 +106,7 @@ def maintain_latest_revisions(revisions: DataFrame, output: str, trigger: Trigge
 
 
 def pair_articles_with_bars(
-    news: DataFrame, bars: DataFrame, output: str, salts: int = 4, trigger: Trigger = AVAILABLE_NOW
+    news: DataFrame, bars: DataFrame, output: str, salts: int = PAIR_SALTS, trigger: Trigger = AVAILABLE_NOW
 ) -> RunningJob:
     """Append each article with its symbol's bar of the same day to ``pairs``, whichever arrives first.
 
@@ -119,8 +119,8 @@ def pair_articles_with_bars(
         .dropna(subset=["close_price"])
         .select(*BAR, "close_price", "volume", open_close_diff().alias("open_close_diff"))
     )
-    salted = first_arrivals(articles, "article_id").withColumn("salt", F.pmod(F.hash("article_id"), salts))
-    copies = first_arrivals(closes, *BAR).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = articles.dropDuplicates(["article_id"]).withColumn("salt", F.pmod(F.hash("article_id"), salts))
+    copies = closes.dropDuplicates(list(BAR)).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     pairs = salted.join(copies, [*BAR, "salt"]).select(
         "article_id", "symbol", "published_at", "trade_date", "close_price", "volume", "open_close_diff"
     )

@@ -133,7 +133,7 @@ class TestKeyedTable:
     SCHEMA = "key int, value string"
 
     def test_batches_replace_their_keys_through_full_rewrites(self, spark, tmp_path):
-        table, expected = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], max_changes=2), {}
+        table, expected = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"], max_changes=2, buckets=1), {}
         assert table.read().isEmpty()
         for batch in range(6):
             rows = {batch: f"new in {batch}", batch // 2: f"changed in {batch}"}
@@ -150,8 +150,21 @@ class TestKeyedTable:
             table.upsert("second", failing)
         table.upsert("second", frame(spark, self.SCHEMA, [(1, "half written")]))
         next(tmp_path.glob("*-second-*/_SUCCESS")).unlink()
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["key"])
         assert (table.applied_batches(), values(table.read(), "value")) == (["first"], ["old"])
 
         for value in ("new", "repeated"):
             table.upsert("second", frame(spark, self.SCHEMA, [(1, value)]))
         assert (table.applied_batches(), values(table.read(), "value")) == (["first", "second"], ["new"])
+
+    def test_a_small_batch_reads_and_compacts_only_its_own_bucket(self, spark, tmp_path):
+        table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], max_changes=1, buckets=4)
+        table.upsert("first", spark.range(40).selectExpr("string(id) AS key", "0 AS value"))
+        for number in (1, 2):
+            batch = frame(spark, "key string, value int", [("7", number)])
+            table.upsert(number, batch)
+        near = table.read(near=batch)
+        assert {file.split("/")[-3].split("-")[1] for file in near.inputFiles()} == {"full"}
+        assert ("7", 2) in values(near, "key", "value")
+        assert near.count() < table.read().count() == 40
+        assert [len(list(folder.glob("bucket=*"))) for folder in sorted(tmp_path.glob("0*"))] == [4, 1, 1, 1]
