@@ -10,15 +10,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketsignals.jobs import collect, corpus, end_to_end, prices, study
+from marketsignals.functions.times import NAMED_FORMATS
+from marketsignals.jobs import collect, corpus, end_to_end, prices, study, tuning
 from marketsignals.jobs.reporting import JobResult
 from marketsignals.operators import cards, search
-from marketsignals.operators.study import fit_models
+from marketsignals.operators.corpus import TOPICS
+from marketsignals.operators.study import fit_models, study_models
+from marketsignals.operators.terms import stop_word_list
 from marketsignals.plans.catalog import QUERIES
 from marketsignals.plans.inputs import scorers
 from marketsignals.session import build_session
-from marketsignals.settings import DEFAULT_STUDY, SHUFFLES, STUDY_PERIOD, Period, StudySettings
-from marketsignals.sources.news_files import read_feeds
+from marketsignals.settings import DEFAULT_STUDY, SHUFFLES, STUDY_PERIOD, Period, StudySettings, TextSettings
+from marketsignals.sources.news_files import read_articles, read_feeds
 from marketsignals.sources.tables import read_checked, read_table, write_table
 from marketsignals.streaming import news as news_streams
 from marketsignals.streaming import prices as price_streams
@@ -50,28 +53,31 @@ _PERIOD = {"type": Period.parse, "metavar": "START/END"}
 
 
 def _settings(args: Namespace) -> StudySettings:
-    return StudySettings(args.fit, args.holdout, args.seed, args.test_fraction, args.shuffle)
+    text = TextSettings(tuple(args.ngrams), args.max_terms, args.components, args.max_text_bytes)
+    return StudySettings(args.fit, args.holdout, args.seed, args.test_fraction, args.shuffle, text)
 
 
 def _collect_api(spark: SparkSession, args: Namespace) -> JobResult:
     """Turn stored search responses into the API feed."""
-    return collect.collect_api_articles(spark, args.responses, args.queries, args.output, args.max_pages)
+    locations = args.responses, args.queries, args.output
+    return collect.collect_api_articles(spark, *locations, args.max_pages, args.time_formats)
 
 
 def _collect_web(spark: SparkSession, args: Namespace) -> JobResult:
     """Turn stored result pages into the web feed."""
-    return collect.collect_web_articles(spark, args.pages, args.output, args.period, args.max_pages)
+    layout = cards.CardLayout(time_formats=tuple(args.time_formats))
+    return collect.collect_web_articles(spark, args.pages, args.output, args.period, args.max_pages, layout)
 
 
 def _build_corpus(spark: SparkSession, args: Namespace) -> JobResult:
     """Combine both feeds into a deduplicated, keyword-filtered corpus."""
-    inputs = args.api_feed, args.web_feed, args.keywords
-    return corpus.build_news_corpus(spark, *inputs, args.output, args.period, args.symbol)
+    locations = args.api_feed, args.web_feed, args.keywords, args.output
+    return corpus.build_news_corpus(spark, *locations, args.period, args.symbol, args.topics, args.time_formats)
 
 
 def _merge_corpus(spark: SparkSession, args: Namespace) -> None:
     """Merge one batch of feed rows into a stored corpus."""
-    articles = read_feeds(spark, args.api_feed, args.web_feed)
+    articles = read_feeds(spark, args.api_feed, args.web_feed, time_formats=args.time_formats)
     keywords = read_checked(spark, args.keywords, "topic_keywords")
     corpus.CorpusStore(spark, args.store).merge(args.batch, articles, keywords, args.period)
 
@@ -107,7 +113,8 @@ def _study_rows(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _fit_models(spark: SparkSession, args: Namespace) -> None:
     """Fit every symbol's nine models and store them, replacing its earlier ones."""
-    study.ModelStore(spark, args.models).save(fit_models(_study_rows(spark, args)))
+    models = fit_models(_study_rows(spark, args), study_models(_settings(args)))
+    study.ModelStore(spark, args.models).save(models, read_checked(spark, args.prices, "price_bars"))
 
 
 def _score_models(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +122,15 @@ def _score_models(spark: SparkSession, args: Namespace) -> None:
     write_table(study.ModelStore(spark, args.models).score(_study_rows(spark, args)), args.output)
 
 
+def _tune_text(spark: SparkSession, args: Namespace) -> None:
+    """Choose each symbol's n-gram range, vocabulary size and number of latent features by test error."""
+    bars, news = read_checked(spark, args.prices, "price_bars"), read_articles(spark, args.news, args.symbol)
+    stop_words = stop_word_list(read_table(spark, args.word_lists, "stop_words"))
+    grid = tuning.TextGrid(args.max_ngram, args.max_terms, args.components)
+    trials = tuning.tune_text_settings(bars, news, stop_words, f"{args.output}/chosen", grid)
+    write_table(trials, f"{args.output}/trials")
+
+
 def _run_all(spark: SparkSession, args: Namespace) -> JobResult:
     """Collect both feeds, build the corpus and run the study, skipping finished stages."""
     return end_to_end.run_all(spark, args.data, args.output, _settings(args))
@@ -144,7 +160,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         case "revisions":
             job = price_streams.maintain_latest_revisions(arriving("bar_revisions"), **sink)
         case "pairs":
-            job = price_streams.pair_articles_with_bars(arriving("news_articles"), arriving("price_bars"), **sink)
+            news, bars = arriving("news_articles"), arriving("price_bars")
+            job = price_streams.pair_articles_with_bars(news, bars, salts=args.salts, **sink)
         case _:
             models = study.ModelStore(spark, args.models or f"{args.data}/models").read()
             job = price_streams.maintain_predictions(arriving("price_bars"), models, **sink)
@@ -188,6 +205,10 @@ def build_parser() -> ArgumentParser:
     revise.add_argument("--batch", required=True, help="the batch's name; a repeated one is skipped")
     for dated in (web, build, merge, load, revise):
         dated.add_argument("--period", default=STUDY_PERIOD, help="days to keep (default %(default)s)", **_PERIOD)
+    for timed in (api, web, build, merge):
+        further = f"further time formats to try in turn: {', '.join(NAMED_FORMATS)}, or Spark datetime patterns"
+        timed.add_argument("--time-formats", nargs="+", default=(), metavar="FORMAT", help=further)
+    build.add_argument("--topics", nargs="+", default=TOPICS, help="the keyword lists to use (default %(default)s)")
 
     lists = command("import-word-lists", _import_word_lists, "polarities", "valences", "output")
     lists.add_argument("--stop-words", metavar="PATH", help="one word per line; Spark's English list by default")
@@ -197,7 +218,10 @@ def build_parser() -> ArgumentParser:
         command("fit-models", _fit_models, "prices", "news", "word-lists", "models"),
         command("score-models", _score_models, "prices", "news", "word-lists", "models", "output"),
     ]
-    for reading_news in (build, *studies):
+    tune = command("tune-text", _tune_text, "prices", "news", "word-lists", "output")
+    for setting, tried in vars(tuning.DEFAULT_GRID).items():
+        tune.add_argument(f"--{setting.replace('_', '-')}", type=int, nargs="+", default=tried, help="values to try")
+    for reading_news in (build, tune, *studies):
         reading_news.add_argument("--symbol", help="the symbol of the files that have no symbol column")
     for modelled in (*studies, command("run-all", _run_all, "data", "output")):
         modelled.add_argument("--fit", default=DEFAULT_STUDY.fit, help="default %(default)s", **_PERIOD)
@@ -205,11 +229,17 @@ def build_parser() -> ArgumentParser:
         modelled.add_argument("--seed", type=int, default=DEFAULT_STUDY.seed, help="seed of the train-test split")
         modelled.add_argument("--test-fraction", type=float, default=DEFAULT_STUDY.test_fraction)
         modelled.add_argument("--shuffle", choices=SHUFFLES, default=DEFAULT_STUDY.shuffle, help="of the split")
+        text = DEFAULT_STUDY.text
+        modelled.add_argument("--ngrams", type=int, nargs=2, default=text.ngrams, help="fewest, most words in a term")
+        modelled.add_argument("--max-terms", type=int, default=text.max_terms, help="each symbol's vocabulary size")
+        modelled.add_argument("--components", type=int, default=text.components, help="number of latent features")
+        modelled.add_argument("--max-text-bytes", type=int, default=text.max_bytes, help="text counted in one piece")
 
     stream = command("stream", _stream, "landing", "data", "output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, stop when caught up")
     stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--salts", type=int, default=price_streams.PAIR_SALTS, help="tasks per symbol-day, for pairs")
     stream.add_argument("--models", metavar="PATH", help="model store for predictions (default <data>/models)")
 
     query = command("query", _query, "data")

@@ -2,27 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+from uuid import uuid4
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Drawn at random, so that no stored text holds it.
+_SEAL = uuid4().hex
+
+
+def _parse_sealed(text: Column) -> Column:
+    """Parse the text as the first item of an array whose second is the seal.
+
+    Spark stops reading after the first complete value and would accept ``{} trailing junk``. A text that goes on
+    after its value, or closes the array itself, keeps the seal from being the second item.
+    """
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    return F.explode(F.array(sealed))
+
+
+def _with_last_of_repeated_keys(texts: pa.Array) -> pa.Array:
+    def rewritten(text: str | None) -> str | None:
+        try:
+            # Unlike Python's default, int refuses NaN and Infinity, which are not JSON.
+            return text and json.dumps(json.loads(text, parse_constant=int))
+        except (ValueError, RecursionError):
+            return None
+
+    return pa.array(map(rewritten, texts.to_pylist()), pa.string())
+
 
-def parse_document(text: str) -> Column:
-    """Parse JSON text into a variant for ``json_field`` and ``is_valid_document``.
+def with_document(rows: DataFrame, text: Column) -> DataFrame:
+    """Parse JSON text once per row into ``document``, a variant for ``json_field`` and ``is_valid_document``.
 
-    Spark stops reading after the first complete value and would accept ``{} trailing junk``.
-    The text is therefore parsed inside an envelope, whose last field is reached only by clean input.
+    Whether Spark accepts an object that repeats a key depends on a session setting. So the few texts that it refuses,
+    and only those, get a second reading in Python, in which the last value of a key counts.
     """
-    return F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}')))
+    parsed = rows.withColumn("_direct", _parse_sealed(text))
+    rewritten = F.arrow_udf(_with_last_of_repeated_keys, "string")(F.when(F.col("_direct").isNull(), text))
+    retried = parsed.withColumn("_rewritten", rewritten).withColumn("_retried", _parse_sealed(F.col("_rewritten")))
+    return retried.select(*rows.columns, F.coalesce("_direct", "_retried").alias("document"))
 
 
 def is_valid_document(document: str) -> Column:
-    """Whether the text given to ``parse_document`` was exactly one JSON value."""
-    return F.expr(f"try_variant_get({document}, '$.complete', 'boolean') IS NOT NULL")
+    """Whether the text given to ``with_document`` was exactly one JSON value."""
+    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_SEAL)
 
 
 def json_field(document: str, path: str, data_type: str = "variant") -> Column:
     """The value at a dotted path; null if a key is missing or a parent is not an object."""
-    return F.when(is_valid_document(document), F.try_variant_get(document, f"$.document.{path}", data_type))
+    return F.when(is_valid_document(document), F.try_variant_get(document, f"$[0].{path}", data_type))
 
 
 def json_string(value: str) -> Column:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketsignals.functions.text import sql_string
+
 _MONTHS = "january february march april may june july august september october november december".split()
 
 _ISO_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d"
@@ -12,30 +17,77 @@ _ISO_IN_UTC = rf"\A(?!0000)(\d{{4}}-\d\d-\d\d|{_ISO_TIME}(Z|[+-]00:?00)?)\z"
 _ISO_WITH_OFFSET = rf"\A(?!0000){_ISO_TIME}[+-]([01]\d|2[0-3]):?[0-5]\d\z"
 
 # Date-only forms: the exact shape of the text, and the Spark pattern that reads it.
-_DATE_FORMS = {
+_ENGLISH_DATES = {
     rf"(?i)\A({'|'.join(month[:3] for month in _MONTHS)}) \d\d?, (?!0000)\d{{4}}\z": "MMM d, yyyy",
     rf"(?i)\A({'|'.join(_MONTHS)}) \d\d?, (?!0000)\d{{4}}\z": "MMMM d, yyyy",
-    r"\A\d\d/\d\d/(?!0000)\d{4}\z": "MM/dd/yyyy",
 }
+_STANDARD_DATES = _ENGLISH_DATES | {r"\A\d\d/\d\d/(?!0000)\d{4}\z": "MM/dd/yyyy"}
+_SLASHED = r"\A\d\d?/\d\d?/(?!0000)\d{4}\z"
+_CLOCK = r"(?i)\A(.*) (0?[1-9]|1[0-2]):([0-5]\d) ([AP])M\z"
+
+
+def _by_shape(text: str, readers: Mapping[str, str]) -> str:
+    branches = (f"WHEN {text} RLIKE r'{shape}' THEN {reader}" for shape, reader in readers.items())
+    return f"CASE {' '.join(branches)} END"
+
+
+def _date_readers(text: str, forms: Mapping[str, str]) -> dict[str, str]:
+    return {shape: f"try_to_date({text}, '{pattern}')::timestamp_ntz" for shape, pattern in forms.items()}
+
+
+def _standard(text: str) -> str:
+    wall_clock = f"try_cast(left({text}, 19) AS timestamp_ntz)"
+    hours, minutes = (f"try_cast(substr({text}, {start}, 2) AS int)" for start in (21, -2))
+    offset = f"IF(substr({text}, 20, 1) = '-', -1, 1) * (60 * {hours} + {minutes})"
+    readers = {_ISO_IN_UTC: wall_clock, _ISO_WITH_OFFSET: f"{wall_clock} - make_dt_interval(0, 0, {offset})"}
+    return _by_shape(text, readers | _date_readers(text, _STANDARD_DATES))
+
+
+def _fractional(text: str) -> str:
+    shape = rf"\A({_ISO_TIME})(\.\d{{1,6}})\d{{0,3}}(?!\d)"
+    whole_seconds = _standard(f"regexp_replace({text}, r'{shape}', '$1')")
+    fraction = f"regexp_extract({text}, r'{shape}', 2)::decimal(7, 6)"
+    return _by_shape(text, {shape: f"{whole_seconds} + make_dt_interval(0, 0, 0, {fraction})"})
+
+
+def _clock(text: str) -> str:
+    day, hour, minute, half = (f"regexp_extract({text}, r'{_CLOCK}', {group})" for group in range(1, 5))
+    midnight = _by_shape(day, _date_readers(day, _ENGLISH_DATES | {_SLASHED: "M/d/yyyy"}))
+    hours = f"int({hour}) % 12 + IF(upper({half}) = 'P', 12, 0)"
+    return _by_shape(text, {_CLOCK: f"{midnight} + make_dt_interval(0, {hours}, int({minute}))"})
+
+
+NAMED_FORMATS = {
+    "fractional": _fractional,
+    "month_first": lambda text: _by_shape(text, _date_readers(text, {_SLASHED: "M/d/yyyy"})),
+    "day_first": lambda text: _by_shape(text, _date_readers(text, {_SLASHED: "d/M/yyyy"})),
+    "clock": _clock,
+}
+
+
+def parse_with_format(column: str, time_format: str) -> Column:
+    """Read time text by one of the ``NAMED_FORMATS`` or by a Spark datetime pattern. Times without a zone are UTC.
+
+    ``fractional`` is a standard time with up to nine digits after the seconds. ``month_first`` and ``day_first`` read
+    ``1/5/2023``. ``clock`` reads ``1/5/2023 3:04 PM`` and ``Jan 5, 2023 3:04 PM``.
+    """
+    if time_format in NAMED_FORMATS:
+        return F.expr(NAMED_FORMATS[time_format](column))
+    if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", time_format)):
+        column, time_format = f"{column} || ' Z'", f"{time_format} X"
+    micros = f"unix_micros(try_to_timestamp({column}, {sql_string(time_format)}))"
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {micros}")
 
 
-def parse_timestamp(column: str) -> Column:
+def parse_timestamp(column: str, formats: Sequence[str] = ()) -> Column:
     """Read stripped time text as a zoneless UTC timestamp, or null if it is unreadable or impossible.
 
-    Accepts ``2023-01-05``, optionally with a time of day and ``Z``, ``±HHmm`` or ``±HH:mm``;
-    ``Jan 5, 2023``; ``January 5, 2023``; and ``01/05/2023``. The shape is checked first, because
-    Spark's casts would also accept fragments such as ``2023`` and so invent a date.
+    The standard forms are ``2023-01-05``, optionally with a time of day and ``Z``, ``±HHmm`` or ``±HH:mm``;
+    ``Jan 5, 2023``; ``January 5, 2023``; and ``01/05/2023``. The shape is checked first, because Spark's casts would
+    also accept fragments such as ``2023`` and so invent a date. Other text is tried with the further ``formats`` in
+    turn; see ``parse_with_format``.
     """
-    wall_clock = f"try_cast(left({column}, 19) AS timestamp_ntz)"
-    hours, minutes = (f"try_cast(substr({column}, {start}, 2) AS int)" for start in (21, -2))
-    offset = f"IF(substr({column}, 20, 1) = '-', -1, 1) * (60 * {hours} + {minutes})"
-    readers = {
-        _ISO_IN_UTC: wall_clock,
-        _ISO_WITH_OFFSET: f"{wall_clock} - make_dt_interval(0, 0, {offset})",
-        **{shape: f"try_to_date({column}, '{pattern}')::timestamp_ntz" for shape, pattern in _DATE_FORMS.items()},
-    }
-    branches = (f"WHEN {column} RLIKE r'{shape}' THEN {reader}" for shape, reader in readers.items())
-    return F.expr(f"CASE {' '.join(branches)} END")
+    return F.coalesce(F.expr(_standard(column)), *(parse_with_format(column, further) for further in formats))
 
 
 def floor_day(time: str) -> Column:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import SparkSession
 
-from marketsignals.jobs.reporting import JobResult, finish
+from marketsignals.jobs.reporting import JobResult, finish, store_counting_input
 from marketsignals.operators import cards, search
 from marketsignals.settings import STUDY_PERIOD, Period
 from marketsignals.sources.csv_files import write_news_csv
@@ -13,16 +16,21 @@ from marketsignals.sources.tables import read_checked
 
 
 def collect_api_articles(
-    spark: SparkSession, responses: str, queries: str, output: str, max_pages: int = search.MAX_PAGES
+    spark: SparkSession,
+    responses: str,
+    queries: str,
+    output: str,
+    max_pages: int = search.MAX_PAGES,
+    time_formats: Sequence[str] = (),
 ) -> JobResult:
     """Turn stored search responses into the API feed: CSV files with each symbol's articles in time order."""
     docs = search.delivered_docs(
         read_checked(spark, responses, "api_responses"), read_checked(spark, queries, "search_queries"), max_pages
     )
-    docs = materialize(docs, "api-docs")
-    articles = materialize(search.clean_api_articles(docs), "api-articles")
+    clean = partial(search.clean_api_articles, time_formats=time_formats)
+    articles, delivered, kept = store_counting_input(docs, clean, "api-articles")
     write_news_csv(articles, output, ["symbol", "pub_date", "web_url"])
-    return finish(output, articles, {"rows_before_cleaning": docs.count(), "rows": articles.count()})
+    return finish(output, articles, {"rows_before_cleaning": delivered, "rows": kept})
 
 
 def collect_web_articles(

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketsignals.jobs.reporting import JobResult, finish
-from marketsignals.operators.corpus import CORPUS_COLUMNS, LINK, corpus_candidates, is_on_topic, row_outcomes
+from marketsignals.jobs.reporting import JobResult, finish, store_counting_input
+from marketsignals.operators.corpus import (
+    CORPUS_COLUMNS,
+    LINK,
+    TOPICS,
+    corpus_candidates,
+    flag_every_topic,
+    keep_on_topic,
+    row_outcomes,
+    topic_flags,
+)
 from marketsignals.operators.corpus_merge import LINK_STATE_SCHEMA, corpus_of, link_changes
-from marketsignals.operators.feeds import ARTICLE_COLUMNS
+from marketsignals.operators.feeds import API_FEED, ARTICLE_COLUMNS, WEB_FEED, summarize_time_forms, time_forms
 from marketsignals.settings import STUDY_PERIOD, Period
 from marketsignals.sources.csv_files import write_news_csv
 from marketsignals.sources.keyed_table import KeyedTable
@@ -25,22 +36,44 @@ def build_news_corpus(
     output: str,
     period: Period = STUDY_PERIOD,
     symbol: str | None = None,
+    topics: Sequence[str] = TOPICS,
+    time_formats: Sequence[str] = (),
 ) -> JobResult:
-    """Combine both feeds into the corpus: CSV files in symbol and time order.
+    """Combine both feeds into the corpus: CSV files in symbol and time order, with a flag for each of the ``topics``.
 
     The feeds and the keywords are each a table or CSV files. Those without a symbol column belong to ``symbol``.
     """
-    articles = read_feeds(spark, api_feed, web_feed, symbol)
-    candidates = corpus_candidates(articles, read_keywords(spark, keywords, symbol), period)
-    candidates = materialize(candidates.select(*CORPUS_COLUMNS), "corpus-candidates")
-    corpus = candidates.where(is_on_topic())
-    write_news_csv(corpus, output, ["symbol", "published_at", "url"])
-    counts = candidates.agg(
-        F.count("*").alias("rows_before_keyword_filter"),
-        F.count_if(is_on_topic()).alias("rows"),
-        *(F.count_if(is_on_topic() & (F.col("source") == name)).alias(f"{name}_rows") for name in ("api", "web")),
+    candidates = corpus_candidates(read_feeds(spark, api_feed, web_feed, symbol, time_formats), period)
+    lists, columns = read_keywords(spark, keywords, symbol), (*CORPUS_COLUMNS, *topic_flags(topics).values())
+    corpus, before, kept = store_counting_input(
+        candidates, lambda rows: keep_on_topic(rows, lists, topics).select(*columns), "corpus"
     )
-    return finish(output, corpus, counts.first().asDict())
+    write_news_csv(corpus, output, ["symbol", "published_at", "url"])
+    from_api = corpus.where("source = 'api'").count()
+    counts = {"rows_before_keyword_filter": before, "rows": kept, "api_rows": from_api, "web_rows": kept - from_api}
+    return finish(output, corpus, counts)
+
+
+def flag_corpus_topics(
+    articles: DataFrame, keywords: DataFrame, output: str, topics: Sequence[str] | None = None
+) -> DataFrame:
+    """Write the corpus for the given topics, by default all. Returns one row per article and topic of its symbol."""
+    lists = keywords if topics is None else keywords.where(F.col("topic").isin(*topics))
+    corpus = write_table(flag_every_topic(corpus_candidates(articles), lists), output)
+    flags = corpus.select("*", F.explode("flags").alias("topic", "is_related"))
+    return flags.select(*LINK, "topic", "published_at", "source", "is_related")
+
+
+def audit_feed_times(api_feed: DataFrame, web_feed: DataFrame, time_formats: Sequence[str], output: str) -> DataFrame:
+    """Write the rows that only further formats read to ``recovered``, and those without a time to ``quarantine``.
+
+    Returns the count of each form of time per symbol and source.
+    """
+    forms = time_forms(api_feed, API_FEED, time_formats).union(time_forms(web_feed, WEB_FEED, time_formats))
+    forms = materialize(forms, "time-forms")
+    write_table(forms.where("published_at IS NOT NULL AND time_form != 'standard'"), f"{output}/recovered")
+    write_table(forms.where("published_at IS NULL").drop("published_at"), f"{output}/quarantine")
+    return summarize_time_forms(forms)
 
 
 def quarantine_feed_rows(
@@ -65,7 +98,8 @@ class CorpusStore:
     def merge(self, batch_no: int, articles: DataFrame, keywords: DataFrame, period: Period = STUDY_PERIOD) -> None:
         """Insert, replace and remove corpus rows in one commit. A batch that was merged before is skipped."""
         if not self.links.has_applied(batch_no):
-            self.links.upsert(batch_no, link_changes(self.links.read(), articles, keywords, batch_no, period))
+            stored = self.links.read(near=articles)
+            self.links.upsert(batch_no, link_changes(stored, articles, keywords, batch_no, period))
 
     def read(self) -> DataFrame:
         """The corpus as of the last complete merge."""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from marketsignals.sources.folders import Folder
+from marketsignals.sources.scratch import materialize
 
 REPORT_FILE = "_report.json"
 
@@ -22,6 +25,20 @@ class JobResult:
     report: dict[str, float | None]
 
 
+def store_counting_input(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], label: str
+) -> tuple[DataFrame, int, int]:
+    """Materialize ``step(rows)``, and return it with the numbers of rows that went in and that came out.
+
+    The rows going in are counted on the way. Spark drops that counter along with a plan that turns out empty, so
+    only then are they counted by a run of their own.
+    """
+    seen = Observation()
+    stored = materialize(step(rows.observe(seen, F.count("*").alias("rows"))), label)
+    rows_out = stored.count()
+    return stored, seen.get["rows"] if rows_out else rows.count(), rows_out
+
+
 def finish(output: str, rows: DataFrame, report: dict[str, float | None]) -> JobResult:
     """Log the report and store it in the output folder, under a name that Spark's readers skip."""
     _log.info("wrote %s: %s", output, report)

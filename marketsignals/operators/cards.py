@@ -7,12 +7,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
-from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketsignals.functions.links import escape_bare_ampersands, resolve_link
 from marketsignals.functions.text import clean_text
 from marketsignals.functions.times import parse_timestamp
 from marketsignals.operators.corpus import dedup_by_title_time, dedup_by_url
@@ -29,13 +29,16 @@ CARD_FIELDS = ("url", *TEXT_FIELDS)
 
 # HTML elements that never have an end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_ABSOLUTE_LINK = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://")
+_LEADING_ZEROS = re.compile(r"&#0+(?=[0-9])")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 
 @dataclass(frozen=True)
 class CardLayout:
-    """Where a site puts its cards. Each selector is ``tag``, ``#id``, ``.class`` or ``tag.class``."""
+    """Where a site puts its cards. Each selector is ``tag``, ``#id``, ``.class`` or ``tag.class``.
+
+    ``time_formats`` are the further formats in which it shows dates; see ``parse_timestamp``.
+    """
 
     results: str = "#resultdata"
     card: str = ".queryly_item_row"
@@ -43,6 +46,7 @@ class CardLayout:
     title: str = "h3"
     summary: str = "h4"
     date_text: str = ".date"
+    time_formats: tuple[str, ...] = ()
 
 
 DEFAULT_LAYOUT = CardLayout()
@@ -58,6 +62,18 @@ class _Scope(NamedTuple):
     open_fields: tuple[list[str], ...] = ()
 
 
+class _LinkReader(HTMLParser):
+    """Reads ``href`` from one start tag. Left to itself, Python's parser decodes attributes as it does text."""
+
+    def __init__(self, tag: str) -> None:
+        super().__init__()
+        self.href: str | None = None
+        self.feed(escape_bare_ampersands(tag))
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.href = dict(reversed(attrs)).get("href")
+
+
 class _CardReader(HTMLParser):
     """Collects the raw link and text pieces of each card of one page, in document order."""
 
@@ -77,8 +93,9 @@ class _CardReader(HTMLParser):
 
         _, in_results, cards, cards_in_text_block, open_fields = self._scopes[-1]
         if tag == "a":
+            source = self.get_starttag_text()
             for card in cards:
-                card.setdefault("href", attributes.get("href"))
+                card.setdefault("href", _LinkReader(source).href if "&" in source else attributes.get("href"))
         for card in cards_in_text_block:
             for field in TEXT_FIELDS:
                 if field not in card and getattr(self._layout, field) in selectors:
@@ -106,23 +123,13 @@ class _CardReader(HTMLParser):
             pieces.append(data)
 
 
-def _resolve_link(page_url: str, href: str | None) -> str | None:
-    link = (href or "").strip()
-    if not link or _ABSOLUTE_LINK.match(link):
-        return link or None
-    try:
-        return urljoin(page_url, link)
-    except ValueError:
-        return link
-
-
 def _read_cards(html: str | None, page_url: str, layout: CardLayout) -> list[tuple]:
     reader = _CardReader(layout)
     # Python's parser raises on these two. A browser reads them as a comment and as an unknown character.
-    reader.feed(_OVERLONG_REFERENCE.sub("&#0", (html or "").replace("<![", "<! [")))
+    reader.feed(_OVERLONG_REFERENCE.sub("&#0", _LEADING_ZEROS.sub("&#", html or "").replace("<![", "<! [")))
     reader.close()
     return [
-        (_resolve_link(page_url, card.get("href")), *("".join(card.get(field, ())) for field in TEXT_FIELDS))
+        (resolve_link(page_url, card.get("href")), *("".join(card.get(field, ())) for field in TEXT_FIELDS))
         for card in reader.cards
     ]
 
@@ -169,7 +176,7 @@ def clean_web_cards(
     parsed = parse_pages(pages.where(is_within(page_numbers)), layout)
     cards = _explode_cards(cut_page_chain(parsed, ["crawl_id"], F.size("cards") > 0, page_numbers))
     first_links = dedup_by_url(cards.dropna(subset=["url"]), CARD_ORDER)
-    dated = compute_once(first_links, published_at=parse_timestamp("date_text"))
+    dated = compute_once(first_links, published_at=parse_timestamp("date_text", layout.time_formats))
     whole = dated.where(F.col("title").isNotNull() & period.contains("published_at"))
     return dedup_by_title_time(whole, CARD_ORDER).select(
         "symbol", "url", "title", "date_text", "summary", "published_at"

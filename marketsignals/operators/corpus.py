@@ -7,6 +7,7 @@ is keyed by link or title as well as by symbol, so a busy symbol is spread over
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,15 +18,15 @@ from marketsignals.functions.times import floor_day, month_label
 from marketsignals.operators.feeds import INGEST_ORDER
 from marketsignals.operators.keywords import tag_topics
 from marketsignals.operators.rows import fan_out, keep_first, top_per_group
-from marketsignals.operators.skew import spread, with_group_aggregates
+from marketsignals.operators.skew import join_lookup, spread, with_group_aggregates
 from marketsignals.settings import STUDY_PERIOD, Period
 from marketsignals.sources.scratch import materialize
 
 LINK = ("symbol", "url")
 STORY = ("symbol", "title", "published_at")
 
-TOPIC_FLAGS = {"company": "is_company_related", "leader": "is_leader_related"}
-CORPUS_COLUMNS = (*LINK, "published_at", "title", "summary", "source", "text_for_nlp", *TOPIC_FLAGS.values())
+TOPICS = ("company", "leader")
+CORPUS_COLUMNS = (*LINK, "published_at", "title", "summary", "source", "text_for_nlp")
 STAGES = ("loaded", "complete", "distinct_url", "distinct_title_time", "in_period", "on_topic")
 
 
@@ -38,9 +39,17 @@ def defect() -> Column:
     )
 
 
-def is_on_topic() -> Column:
+def topic_flags(topics: Sequence[str] = TOPICS) -> dict[str, str]:
+    """The name of each topic's flag column, such as ``is_company_related``."""
+    flags = {topic: f"is_{re.sub(r'[^0-9a-z]+', '_', topic.lower())}_related" for topic in topics}
+    if not flags or len(set(flags.values())) < len(flags):
+        raise ValueError(f"expected topics that differ in their ASCII letters or digits, got {list(topics)}")
+    return flags
+
+
+def is_on_topic(topics: Sequence[str] = TOPICS) -> Column:
     """Whether any flag of ``flag_topics`` is set."""
-    return F.greatest(*TOPIC_FLAGS.values()) == 1
+    return F.greatest(F.lit(0), *topic_flags(topics).values()) == 1
 
 
 def drop_incomplete(articles: DataFrame) -> DataFrame:
@@ -58,22 +67,34 @@ def dedup_by_title_time(articles: DataFrame, order: Sequence[str] = INGEST_ORDER
     return keep_first(articles, STORY, order)
 
 
-def flag_topics(articles: DataFrame, keywords: DataFrame) -> DataFrame:
+def flag_topics(articles: DataFrame, keywords: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
     """Add ``text_for_nlp`` and a 0/1 flag per topic, from the keywords of the article's own symbol."""
-    tagged = tag_topics(articles.withColumn("text_for_nlp", article_text("title", "summary")), keywords)
-    flags = {flag: F.array_contains("topics", topic).cast("int") for topic, flag in TOPIC_FLAGS.items()}
+    tagged = tag_topics(articles, keywords, text=article_text("title", "summary"))
+    flags = {flag: F.array_contains("topics", topic).cast("int") for topic, flag in topic_flags(topics).items()}
     return tagged.withColumns(flags).drop("topics")
 
 
-def corpus_candidates(articles: DataFrame, keywords: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
-    """The complete, distinct articles of the period with their topic flags, before the topic filter."""
-    distinct = dedup_by_title_time(dedup_by_url(drop_incomplete(articles)))
-    return flag_topics(distinct.where(period.contains("published_at")), keywords)
+def corpus_candidates(articles: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """The complete, distinct articles of the period, before the topic filter."""
+    return dedup_by_title_time(dedup_by_url(drop_incomplete(articles))).where(period.contains("published_at"))
+
+
+def keep_on_topic(candidates: DataFrame, keywords: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
+    """The articles that mention a keyword of their symbol under one of the topics, with their flags."""
+    return flag_topics(candidates, keywords, topics).where(is_on_topic(topics))
 
 
 def build_corpus(articles: DataFrame, keywords: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
     """The corpus: the ``corpus_candidates`` that mention a keyword of their symbol."""
-    return corpus_candidates(articles, keywords, period).where(is_on_topic())
+    return keep_on_topic(corpus_candidates(articles, period), keywords)
+
+
+def flag_every_topic(candidates: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Like ``keep_on_topic`` for whatever topics each symbol has, with their 0/1 flags in the map ``flags``."""
+    tagged = tag_topics(candidates, keywords, text=article_text("title", "summary")).where(F.size("topics") > 0)
+    listed = keywords.groupBy("symbol").agg(F.sort_array(F.collect_set("topic")).alias("listed"))
+    flags = "map_from_arrays(listed, transform(listed, topic -> int(array_contains(topics, topic)))) AS flags"
+    return join_lookup(tagged, listed, ["symbol"], salt_by=["url"]).selectExpr(*CORPUS_COLUMNS, flags)
 
 
 def _mark_repeats(rows: DataFrame, keys: Sequence[str], outcome: str) -> DataFrame:
@@ -159,7 +180,8 @@ def stage_counts(articles: DataFrame, keywords: DataFrame, period: Period = STUD
 def source_counts(corpus: DataFrame) -> DataFrame:
     """Each symbol's articles per source and topic, with the sources ranked by size."""
     counts = corpus.groupBy("symbol", "source").agg(
-        F.count("*").alias("articles"), *(F.sum(flag).alias(f"{topic}_articles") for topic, flag in TOPIC_FLAGS.items())
+        F.count("*").alias("articles"),
+        *(F.sum(flag).alias(f"{topic}_articles") for topic, flag in topic_flags().items()),
     )
     by_size = Window.partitionBy("symbol").orderBy(F.desc("articles"), "source")
     return counts.withColumn("source_rank", F.row_number().over(by_size))

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from marketsignals.operators.corpus import (
     LINK,
     STORY,
-    TOPIC_FLAGS,
     dedup_by_title_time,
     dedup_by_url,
     drop_incomplete,
     flag_topics,
     is_on_topic,
+    topic_flags,
 )
 from marketsignals.operators.feeds import INGEST_ORDER
 from marketsignals.settings import STUDY_PERIOD, Period
@@ -27,7 +27,7 @@ from marketsignals.sources.scratch import materialize
 
 LINK_STATE_SCHEMA = (
     "symbol string, url string, source string, ingest_seq bigint, published_at timestamp_ntz, title string, "
-    f"summary string, {', '.join(f'{flag} int' for flag in TOPIC_FLAGS.values())}, since_batch int, raw_url string"
+    f"summary string, {', '.join(f'{flag} int' for flag in topic_flags().values())}, since_batch int, raw_url string"
 )
 
 
@@ -42,7 +42,7 @@ def link_changes(
     """The rows of the link state that a batch of standardized feed rows adds or changes.
 
     Only the titles that the batch touches are decided again. The stored state is narrowed by semi joins
-    first, so a small batch scans it but does not shuffle it.
+    first, so a small batch does not shuffle it. It need hold only the symbols of the batch.
     """
     flagged = flag_topics(dedup_by_url(drop_incomplete(arriving)), keywords).drop("text_for_nlp")
     arrived = materialize(flagged, "arrived-links").withColumn("is_new", F.lit(True))

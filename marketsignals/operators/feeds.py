@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.functions.text import fill_empty_text, strip_text
-from marketsignals.functions.times import parse_timestamp
+from marketsignals.functions.times import parse_timestamp, parse_with_format
 from marketsignals.operators.rows import compute_once
+from marketsignals.settings import STUDY_PERIOD, Period
 from marketsignals.sources.tables import MissingColumnsError, require_columns
 
 # The order that decides between repeats; 'api' sorts before 'web'. Files that carry no ingest_seq were
@@ -44,18 +45,18 @@ def find_column(frame: DataFrame, names: Sequence[str], what: str) -> str:
     raise MissingColumnsError(f"{what} lacks {' or '.join(names)}; it has {', '.join(frame.columns)}")
 
 
-def with_published_at(frame: DataFrame, time: str) -> DataFrame:
+def with_published_at(frame: DataFrame, time: str, time_formats: Sequence[str] = ()) -> DataFrame:
     """Add ``published_at`` in UTC from column ``time``, which holds text, dates or timestamps."""
     data_type = dict(frame.dtypes)[time]
     if data_type == "string":
         stripped = frame.withColumn("published_at", strip_text(time))
-        return compute_once(stripped, published_at=parse_timestamp("published_at"))
+        return compute_once(stripped, published_at=parse_timestamp("published_at", time_formats))
     wall_clock = F.col(time).cast("timestamp_ntz")
     in_utc = F.convert_timezone(None, F.lit("UTC"), wall_clock) if data_type == "timestamp" else wall_clock
     return frame.withColumn("published_at", in_utc)
 
 
-def standardize_feed(feed: DataFrame, layout: FeedLayout) -> DataFrame:
+def standardize_feed(feed: DataFrame, layout: FeedLayout, time_formats: Sequence[str] = ()) -> DataFrame:
     """One article per feed row, with stripped non-null text and a UTC time that is null if unreadable.
 
     A feed without a summary column gets empty summaries. One without title, link or time is refused.
@@ -65,7 +66,7 @@ def standardize_feed(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     title, url, time = (find_column(feed, names, what) for names in (layout.title, layout.url, layout.time))
     summary = next((strip_text(name) for name in layout.summary if name in feed.columns), F.lit(""))
     is_numbered = "ingest_seq" in feed.columns
-    return with_published_at(feed, time).select(
+    return with_published_at(feed, time, time_formats).select(
         F.lit(layout.source).alias("source"),
         (F.col("ingest_seq") if is_numbered else F.lit(None)).cast("bigint").alias("ingest_seq"),
         "symbol",
@@ -80,3 +81,29 @@ def standardize_feed(feed: DataFrame, layout: FeedLayout) -> DataFrame:
 def union_feeds(api_feed: DataFrame, web_feed: DataFrame) -> DataFrame:
     """Both feeds in the common article form. Nothing is dropped."""
     return standardize_feed(api_feed, API_FEED).unionByName(standardize_feed(web_feed, WEB_FEED))
+
+
+def time_forms(feed: DataFrame, layout: FeedLayout, time_formats: Sequence[str]) -> DataFrame:
+    """Each feed row's ``time_text`` and ``published_at``, and as ``time_form`` the first way to read it that works.
+
+    That is ``standard`` or one of the further formats, and else ``missing`` or ``unreadable``.
+    """
+    time = find_column(feed, layout.time, f"the {layout.source} feed")
+    text = strip_text(time).alias("time_text")
+    rows = feed.select(F.lit(layout.source).alias("source"), "ingest_seq", "symbol", text)
+    timed = compute_once(rows, published_at=parse_timestamp("time_text", time_formats))
+    form = F.when(fill_empty_text(F.col("time_text")) == "", "missing")
+    form = form.when(parse_timestamp("time_text").isNotNull(), "standard")
+    for further in time_formats:
+        form = form.when(parse_with_format("time_text", further).isNotNull(), further)
+    return timed.withColumn("time_form", form.otherwise("unreadable"))
+
+
+def summarize_time_forms(forms: DataFrame, period: Period = STUDY_PERIOD) -> DataFrame:
+    """Per symbol, source and ``time_form``: its rows, those in the period, and their first and last time."""
+    return forms.groupBy("symbol", "source", "time_form").agg(
+        F.count("*").alias("feed_rows"),
+        F.count_if(period.contains("published_at")).alias("rows_in_period"),
+        F.min("published_at").alias("first_time"),
+        F.max("published_at").alias("last_time"),
+    )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketsignals.functions.json import is_valid_document, json_field, json_integer, json_string, parse_document
+from marketsignals.functions.json import is_valid_document, json_field, json_integer, json_string, with_document
 from marketsignals.functions.text import strip_text
 from marketsignals.functions.times import month_label, parse_timestamp
 from marketsignals.operators.paging import cut_page_chain, is_reached, is_within
@@ -55,7 +57,6 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     The verdict is ``ok`` for a page with documents, else why paging cannot go on after it:
     ``rate_limited``, ``failed``, ``malformed`` or ``exhausted``. No body makes the job fail.
     """
-    document = F.when(F.col("http_status") == _OK, parse_document("body"))
     paths = {"raw_docs": "docs", "meta": "meta", "meta_hits": "meta.hits", "metadata_hits": "metadata.hits"}
     fields = {
         "is_json": is_valid_document("document"),
@@ -68,7 +69,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "hits": json_integer(_REPORTED_HITS),
         "verdict": F.expr(_VERDICT),
     }
-    parsed = compute_once(spread(responses), document=document)
+    parsed = with_document(spread(responses), F.when(F.col("http_status") == _OK, F.col("body")))
     return parsed.withColumns(fields).withColumns(findings).drop("document", *paths)
 
 
@@ -86,27 +87,34 @@ def with_query(rows: DataFrame, queries: DataFrame) -> DataFrame:
 
 
 def delivered_docs(responses: DataFrame, queries: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The documents that a reader gets by paging through each search, taking each page's last attempt."""
+    """The documents that a reader gets by paging through each search, taking each page's last attempt.
+
+    Bodies are parsed where they are scanned. One aggregate by search drops earlier attempts on the map side, and
+    its shuffle also serves the stop rule.
+    """
     page_numbers = range(max_pages)
-    last_attempts = keep_first(responses.where(is_within(page_numbers)), PAGE, [F.desc("response_id")])
-    pages = cut_page_chain(parse_responses(last_attempts), SEARCH, F.col("doc_count") > 0, page_numbers)
+    parsed = parse_responses(responses.where(is_within(page_numbers)))
+    page = "struct(page_no, response_id, doc_count, docs)"
+    last = F.array(*(F.expr(f"max_by({page}, response_id) FILTER (WHERE page_no = {n})") for n in page_numbers))
+    last_attempts = parsed.groupBy(*SEARCH).agg(last.alias("pages")).select(*SEARCH, F.inline("pages"))
+    pages = cut_page_chain(last_attempts, SEARCH, F.col("doc_count") > 0, page_numbers)
     docs = flatten_search_json(with_query(pages, queries))
     return docs.select("symbol", "query_text", *PAGE, "item_no", "month_bucket", *DOC_FIELDS)
 
 
-def usable_docs(docs: DataFrame) -> DataFrame:
+def usable_docs(docs: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Documents with a headline, a link and a readable time, which is added as ``published_at``."""
     stripped = compute_once(docs, published_at=strip_text("pub_date"))
-    timed = compute_once(stripped, published_at=parse_timestamp("published_at"))
+    timed = compute_once(stripped, published_at=parse_timestamp("published_at", time_formats))
     return timed.dropna(subset=["headline", "web_url", "published_at"])
 
 
-def clean_api_articles(docs: DataFrame) -> DataFrame:
+def clean_api_articles(docs: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Each symbol's usable ``delivered_docs``, a link counting for the first search that found it.
 
     Broken documents go first, so a whole repeat of a broken document survives.
     """
-    articles = keep_first(usable_docs(docs), ["symbol", "web_url"], [*PAGE, "item_no"])
+    articles = keep_first(usable_docs(docs, time_formats), ["symbol", "web_url"], [*PAGE, "item_no"])
     pub_date = F.col("published_at").alias("pub_date")
     return articles.select(
         "symbol", "web_url", "query_text", "headline", "snippet", pub_date, *FACET_FIELDS, "month_bucket"

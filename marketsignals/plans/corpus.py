@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketsignals.functions.times import NAMED_FORMATS
 from marketsignals.jobs import corpus as corpus_jobs
 from marketsignals.operators import corpus
 from marketsignals.operators.feeds import ARTICLE_COLUMNS
@@ -29,6 +32,22 @@ def build_news_corpus(spark: SparkSession, data_dir: str, output: str | None = N
     return corpus_jobs.build_news_corpus(spark, api_feed, web_feed, keywords, output).rows
 
 
+def audit_feed_times(
+    spark: SparkSession, data_dir: str, output: str | None = None, formats: Sequence[str] = tuple(NAMED_FORMATS)
+) -> DataFrame:
+    """Which rows each further time format recovers, and how many stay unreadable. Both kinds go to ``output``."""
+    api_feed, web_feed = (read_table(spark, data_dir, name) for name in ("api_feed", "web_feed"))
+    return corpus_jobs.audit_feed_times(api_feed, web_feed, formats, output or scratch_path(spark, "times"))
+
+
+def flag_corpus_topics(
+    spark: SparkSession, data_dir: str, output: str | None = None, topics: Sequence[str] | None = None
+) -> DataFrame:
+    """The corpus filtered and flagged by all keyword lists of each symbol. Its articles go to ``output``."""
+    keywords, output = read_table(spark, data_dir, "topic_keywords"), output or scratch_path(spark, "flagged")
+    return corpus_jobs.flag_corpus_topics(feed_rows(spark, data_dir), keywords, output, topics)
+
+
 def feed_row_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Why each feed row did or did not reach the corpus. The dropped rows are written to ``output``."""
     keywords, quarantine = read_table(spark, data_dir, "topic_keywords"), output or scratch_path(spark, "quarantine")

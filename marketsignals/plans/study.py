@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketsignals.jobs import tuning
 from marketsignals.jobs.end_to_end import run_all
 from marketsignals.jobs.study import ModelStore, WordLists, evaluate_models, run_study
 from marketsignals.operators import forecasting, study
@@ -53,6 +54,13 @@ def tfidf_model_metrics(spark: SparkSession, data_dir: str, output: str | None =
     return evaluate_models(_rows(spark, data_dir, "tfidf"), specs, output or scratch_path(spark, "predictions"))
 
 
+def tune_text_settings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The errors of each symbol's text model under twelve text settings. The chosen one is written to ``output``."""
+    news, stop_words = inputs.news(spark, data_dir), inputs.stop_words(spark, data_dir)
+    bars, output = read_table(spark, data_dir, "price_bars"), output or scratch_path(spark, "chosen")
+    return tuning.tune_text_settings(bars, news, stop_words, output)
+
+
 def run_model_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scores of all nine models of every symbol. Predictions, comparisons and summary go to ``output``."""
     prices, news = table_path(data_dir, "price_bars"), table_path(data_dir, "news_articles")
@@ -67,7 +75,8 @@ def raw_pages_to_study(spark: SparkSession, data_dir: str, output: str | None =
 def fit_linear_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The coefficients of every symbol's nine models, which are stored at ``output`` for later scoring."""
     store = ModelStore(spark, output or scratch_path(spark, "models"))
-    store.save(study.fit_models(_rows(spark, data_dir, *study.NEWS_FEATURES)))
+    models = study.fit_models(_rows(spark, data_dir, *study.NEWS_FEATURES))
+    store.save(models, read_table(spark, data_dir, "price_bars"))
     return coefficient_rows(store.read())
 
 
@@ -76,7 +85,7 @@ def score_saved_models(spark: SparkSession, data_dir: str, output: str | None =
     output = output or scratch_path(spark, "scoring")
     rows = materialize(_rows(spark, data_dir, *study.NEWS_FEATURES), "study-rows")
     store = ModelStore(spark, f"{output}/models")
-    store.save(study.fit_models(rows))
+    store.save(study.fit_models(rows), read_table(spark, data_dir, "price_bars"))
     return write_table(store.score(rows), f"{output}/predictions")
 
 

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself runs in any session and changes no setting."""
+"""A Spark session for the command line. The library runs in any classic session and changes no setting."""
 
 from __future__ import annotations
 
@@ -14,11 +14,7 @@ _AT_START = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # A JSON object that repeats a key is read with its last value instead of counting as broken.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+_SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 # The streams never expire a key, so on a cluster their state belongs on disk rather than on the heap.
 _CLUSTER_DEFAULTS = {

@@ -5,6 +5,8 @@ Files without a symbol column are filed under the ``symbol`` argument, and refus
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +27,20 @@ def _layouts(spark: SparkSession, path: str, table: str, symbol: str | None) ->
     return [with_symbol(rows, symbol) for rows in scan_layouts(spark, path)] or [empty_table(spark, SCHEMAS[table])]
 
 
-def read_feed(spark: SparkSession, path: str, layout: FeedLayout, symbol: str | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, layout: FeedLayout, symbol: str | None = None, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """All rows of a feed in the common article form. Its files may differ in their columns and their order."""
-    return union_all(standardize_feed(rows, layout) for rows in _layouts(spark, path, f"{layout.source}_feed", symbol))
+    layouts = _layouts(spark, path, f"{layout.source}_feed", symbol)
+    return union_all(standardize_feed(rows, layout, time_formats) for rows in layouts)
 
 
-def read_feeds(spark: SparkSession, api_feed: str, web_feed: str, symbol: str | None = None) -> DataFrame:
+def read_feeds(
+    spark: SparkSession, api_feed: str, web_feed: str, symbol: str | None = None, time_formats: Sequence[str] = ()
+) -> DataFrame:
     """The rows of both feeds in the common article form."""
-    return read_feed(spark, api_feed, API_FEED, symbol).unionByName(read_feed(spark, web_feed, WEB_FEED, symbol))
+    feeds = ((api_feed, API_FEED), (web_feed, WEB_FEED))
+    return union_all(read_feed(spark, path, layout, symbol, time_formats) for path, layout in feeds)
 
 
 def read_keywords(spark: SparkSession, path: str, symbol: str | None = None) -> DataFrame:

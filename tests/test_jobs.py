@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from marketsignals import cli
 from marketsignals.jobs.end_to_end import STAGE_FILE, run_all
 from marketsignals.jobs.study import WordLists, run_study
-from marketsignals.plans import collection, corpus_sql
+from marketsignals.plans import collection, corpus_sql, study
 from marketsignals.plans.catalog import QUERIES
 from marketsignals.sources.tables import SCHEMAS, read_checked, table_path
-from tests.support import assert_same_rows, data_dir, run_sql, sql_tables, values
+from tests.builders import api_row
+from tests.support import assert_same_rows, data_dir, run_sql, sql_tables, values, write_tables
 
 
 def read_csv_files(folder):
@@ -164,3 +165,35 @@ def test_every_query_is_listed_with_a_description(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(QUERIES)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_corpus_takes_further_topics_and_time_formats(spark, command, tmp_path):
+    api = [api_row(1, "u1", "Zed wins", "1/5/2023 3:04 PM"), api_row(2, "u2", "Acme")]
+    lists = [("A", "main rival", "zed"), ("A", "company", "acme")]
+    folder = write_tables(spark, tmp_path / "data", api_feed=api, web_feed=[], topic_keywords=lists)
+    inputs = {name: table_path(folder, name) for name in ("api_feed", "web_feed")}
+    options = {"keywords": table_path(folder, "topic_keywords"), "topics": "main rival", "time_formats": "clock"}
+    command("build-corpus", **inputs, **options, output=tmp_path / "corpus")
+    written = read_csv_files(tmp_path / "corpus")[["url", "published_at", "is_main_rival_related"]]
+    assert written.values.tolist() == [["u1", "2023-01-05 15:04:00", "1"]]
+
+
+def test_tuned_text_settings_score_as_the_study_does_under_them(spark, command, tmp_path):
+    folder = data_dir("sf0.001")
+    inputs = {"prices": table_path(folder, "price_bars"), "news": table_path(folder, "news_articles")}
+    command("tune-text", **inputs, word_lists=folder, output=tmp_path / "tuned")
+    options = {"max_terms": 600, "components": 5, "word_lists": folder}
+    command("study", "--ngrams", "1", "1", **inputs, **options, output=tmp_path / "study")
+
+    trials = spark.read.parquet(str(tmp_path / "tuned" / "trials"))
+    studies = {
+        "(2, 300, 10)": study.tfidf_model_metrics(spark, folder),
+        "(1, 600, 5)": spark.read.parquet(str(tmp_path / "study" / "metrics")),
+    }
+    errors = ["symbol", "test_mse", "holdout_mse"]
+    for setting, metrics in studies.items():
+        tried = trials.where(f"(max_ngram, max_terms, components) = {setting}")
+        assert_same_rows(tried.select(errors), metrics.where("model = 'tfidf_ema'").select(errors), rtol=1e-6)
+    best = trials.groupBy("symbol").min("test_mse").toDF("symbol", "test_mse")
+    assert_same_rows(trials.where("is_chosen").select(best.columns), best, rtol=1.1e-4)
+    assert spark.read.parquet(str(tmp_path / "tuned" / "chosen")).count() == best.count() > 0

@@ -2,13 +2,14 @@ import random
 
 import pytest
 
+from marketsignals.operators.corpus import flag_topics
 from marketsignals.operators.keywords import co_mentions, keyword_audit, tag_all_symbols, tag_topics
 from marketsignals.operators.phrases import MAX_AUTOMATON_PHRASES, find_phrases
-from tests.builders import KEYWORDS, article, articles
-from tests.support import frame, values
+from tests.builders import KEYWORDS, article, articles, news_store
+from tests.support import frame, shuffled_columns, values
 
 
-@pytest.mark.parametrize("max_automaton_phrases", [MAX_AUTOMATON_PHRASES, 0], ids=["automaton", "join"])
+@pytest.mark.parametrize("max_automaton_phrases", [MAX_AUTOMATON_PHRASES, 20], ids=["automaton", "shards"])
 def test_phrases_are_found_as_by_brute_force(spark, max_automaton_phrases):
     draw = random.Random(3)
 
@@ -21,7 +22,6 @@ def test_phrases_are_found_as_by_brute_force(spark, max_automaton_phrases):
     phrases |= {text[3:25] for _, text, _ in texts[:10]}
     found = find_phrases(
         frame(spark, "id int, first string, second string", texts),
-        ["id"],
         ["first", "second"],
         frame(spark, "phrase string", [(phrase,) for phrase in [*phrases, *phrases]]),
         max_automaton_phrases,
@@ -63,3 +63,17 @@ def test_own_topics_do_not_depend_on_the_length_of_the_list(spark, max_short_lis
     tagged = tag_topics(articles(spark, rows), frame(spark, "topic_keywords", KEYWORDS), max_short_list)
     expected = [*[(1, ["company", "leader"])] * 2, (2, []), (3, ["company"]), (4, [])]
     assert values(tagged, "article_id", "topics") == expected
+
+
+def test_a_punctuated_keyword_is_whole_only_as_it_is_written(spark):
+    texts = ["xb.zy and b z", "(B.Z)", "b.zz b.z", "c++x", "c++"]
+    news = articles(spark, [article(number, text, symbol="B") for number, text in enumerate(texts)])
+    audit = keyword_audit(news, frame(spark, "topic_keywords", [("B", "company", "b.z"), ("B", "company", "C++")]))
+    assert values(audit, "keyword", "articles", "inside_word_only") == [("b.z", 3, 1), ("c++", 2, 1)]
+
+
+def test_a_keyword_join_that_shuffles_carries_each_text_once(spark, no_broadcasts):
+    flagged = flag_topics(news_store(spark, ["Acme", "Vole"]), frame(spark, "topic_keywords", KEYWORDS))
+    assert "title" in shuffled_columns(flagged)
+    assert not {"text_for_nlp", "_text"} & shuffled_columns(flagged)
+    assert values(flagged, "is_company_related", "is_leader_related") == [(0, 1), (1, 0)]

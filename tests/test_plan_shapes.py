@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from marketsignals.operators import skew, terms, tfidf
+from marketsignals.operators import search, skew, terms, tfidf
 from marketsignals.plans import collection, corpus, prices, sentiment, study, text
-from tests.support import plan_text
+from marketsignals.sources.tables import read_table
+from tests.support import plan_text, shuffled_columns
 
 
 @pytest.fixture(autouse=True)
@@ -22,8 +24,8 @@ def large_inputs(monkeypatch):
         (collection.extract_result_cards, 0),
         (corpus.standardize_feeds, 0),
         (text.daily_term_counts, 1),
-        (text.daily_tfidf, 1),
-        (text.daily_text_features, 1),
+        (text.daily_tfidf, 2),
+        (text.daily_text_features, 2),
         (sentiment.article_polarity, 1),
         (sentiment.article_compound, 1),
         (prices.price_features, 2),
@@ -47,17 +49,30 @@ def test_both_scorers_share_one_scan_and_shuffle_no_text(spark, tables):
 
 
 @pytest.mark.parametrize(("module", "query"), [(terms, text.daily_term_counts), (tfidf, text.top_vocabulary)])
-def test_size_checks_read_no_text(spark, tables, monkeypatch, module, query):
-    plans = []
+def test_size_checks_measure_bytes_and_shuffle_no_text(spark, tables, monkeypatch, module, query):
+    checks = []
 
-    def recording(rows, keys, limit):
-        plans.append(plan_text(rows.groupBy(*keys).count()))
-        return skew.split_crowded(rows, keys, limit)
+    def recording(rows, keys, limit, size):
+        checks.append(rows.groupBy(*keys).agg(F.sum(size)))
+        return skew.split_crowded(rows, keys, limit, size)
 
     monkeypatch.setattr(module, "split_crowded", recording)
     query(spark, tables)
-    assert len(plans) == 1
-    assert not re.search("title|summary", plans[0])
+    assert len(checks) == 1
+    assert "octet_length(summary" in plan_text(checks[0])
+    assert not {"title", "summary"} & shuffled_columns(checks[0])
+
+
+def test_term_weights_shuffle_the_text_once_and_are_ranked_by_spark(spark, tables):
+    plan = plan_text(text.daily_tfidf(spark, tables))
+    assert len(re.findall(r"\) Exchange\nInput .*text_for_nlp", plan)) == 1
+    assert "row_number()" in plan
+
+
+def test_responses_are_shuffled_once_and_without_their_bodies(spark, tables):
+    docs = search.delivered_docs(*(read_table(spark, tables, name) for name in ("api_responses", "search_queries")))
+    assert len(re.findall(r"- Exchange", plan_text(docs))) == 1
+    assert "body" not in shuffled_columns(docs)
 
 
 def test_repeats_are_thinned_before_each_shuffle(spark, tables):
