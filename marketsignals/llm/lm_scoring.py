@@ -21,12 +21,20 @@ from pyspark.sql import functions as F
 
 from marketsignals.llm.arrays import offsets_of, row_sums, scramble, to_lists
 from marketsignals.llm.gru import Network, Shape, Trainer
-from marketsignals.llm.texts import Words, count_words, ids_and_texts, places_in, plain_words, row_slices, utf8_bytes
+from marketsignals.llm.texts import (
+    BATCH_BYTES,
+    Words,
+    count_words,
+    ids_and_texts,
+    places_in,
+    plain_words,
+    row_slices,
+    utf8_bytes,
+)
 from marketsignals.operators.skew import join_lookup, spread
 from marketsignals.sources.scratch import materialize
 
 _MAX_CARRIED_WORD_BYTES = 64
-_NETWORK_SLICE_BYTES = 32 << 20
 _PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, by_symbol double"
 
 
@@ -105,6 +113,14 @@ class RecurrentModel:
     parameters: np.ndarray
 
 
+def _batch_words(rows: pa.RecordBatch) -> Words:
+    """The words of a whole batch, split slice by slice. A word is listed once for each slice that holds it."""
+    slices = [plain_words(few["text"]) for few in row_slices([rows])]
+    distinct, codes, lengths = zip(*slices, strict=True)
+    shifted = map(np.add, codes, offsets_of(np.array(list(map(len, distinct)))).tolist())
+    return Words(pa.concat_arrays(distinct), np.concatenate(list(shifted)), np.concatenate(lengths))
+
+
 def _most_frequent(counts: DataFrame, n: int) -> pa.Table:
     short = counts.where(F.octet_length("word") <= _MAX_CARRIED_WORD_BYTES)
     return short.orderBy(F.desc("count"), "word").limit(n).toArrow()
@@ -137,8 +153,8 @@ def _train_phase(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, tokens = Network(shape, start.copy()), 0
         trainer = Trainer(network, rate, settings.window, settings.lanes, settings.min_updates)
-        for rows in row_slices(batches, _NETWORK_SLICE_BYTES):
-            symbols = np.concatenate([alphabet.spell(plain_words(few["text"])) for few in row_slices([rows])])
+        for rows in row_slices(batches, BATCH_BYTES):
+            symbols = alphabet.spell(_batch_words(rows))
             trainer.learn(symbols)
             tokens += len(symbols)
         if tokens:
@@ -180,31 +196,23 @@ def _partial_scores(texts: DataFrame, model: RecurrentModel) -> DataFrame:
     alphabet, shape, parameters = model.alphabet, model.shape, model.parameters
     log_parts, n_texts = np.log10(model.parts), model.n_texts
 
-    def look_up(doc_ids: pa.Array, words: Words) -> pa.RecordBatch:
-        places = places_in(words.distinct, frequent)[words.codes]
-        n_rare = row_sums(places < 0, words.lengths).astype(np.int64)
-        return pa.record_batch(
-            {
-                "doc_id": doc_ids,
-                "n_tokens": words.lengths + 1,
-                "n_known": words.lengths - n_rare + (n_texts > 0),
-                "log_counts": row_sums(log_counts[places], words.lengths) + log10(n_texts + 1),
-                "rare": to_lists(words.distinct.take(words.codes[places < 0]), n_rare),
-            }
-        )
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(shape, parameters)
-        for rows in row_slices(batches, _NETWORK_SLICE_BYTES):
-            looked_up, spelled = [], []
-            for few in row_slices([rows]):
-                words = plain_words(few["text"])
-                looked_up.append(look_up(few["doc_id"], words))
-                spelled.append(alphabet.spell(words))
-            partial, symbols = pa.concat_batches(looked_up), np.concatenate(spelled)
-            lengths = np.asarray(partial["n_tokens"])
-            by_symbol = network.log_likelihoods(symbols, lengths) / log(10) - row_sums(log_parts[symbols], lengths)
-            yield partial.append_column("by_symbol", pa.array(by_symbol))
+        for rows in row_slices(batches, BATCH_BYTES):
+            words = _batch_words(rows)
+            places, symbols = places_in(words.distinct, frequent)[words.codes], alphabet.spell(words)
+            n_tokens, n_rare = words.lengths + 1, row_sums(places < 0, words.lengths).astype(np.int64)
+            by_symbol = network.log_likelihoods(symbols, n_tokens) / log(10) - row_sums(log_parts[symbols], n_tokens)
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "n_tokens": n_tokens,
+                    "n_known": words.lengths - n_rare + (n_texts > 0),
+                    "log_counts": row_sums(log_counts[places], words.lengths) + log10(n_texts + 1),
+                    "rare": to_lists(words.distinct.take(words.codes[places < 0]), n_rare),
+                    "by_symbol": by_symbol,
+                }
+            )
 
     return texts.mapInArrow(score, _PARTIAL_SCORES)
 

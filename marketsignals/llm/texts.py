@@ -18,6 +18,7 @@ from marketsignals.llm.arrays import offsets_of, scramble, steps_within
 
 SLICE_BYTES = 2 << 20
 COUNTING_SLICE_BYTES = 8 << 20
+BATCH_BYTES = 32 << 20
 SPACE = ord(" ")
 
 # Charged to every text, so that a slice of empty texts is bounded too.
@@ -126,12 +127,18 @@ def hash_words(words: pa.Array) -> np.ndarray:
 
 
 def count_words(docs: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
-    """Every ``word`` of the ``text`` column with its ``count``. Tasks count their own texts before the shuffle."""
+    """Every ``word`` of the ``text`` column with its ``count``.
+
+    Tasks count each batch of texts before the shuffle. That leaves next to nothing for Spark's own map-side
+    aggregate to merge, so the counts go straight into the shuffle.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in row_slices(batches, COUNTING_SLICE_BYTES):
-            words = split(rows["text"])
-            yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes).astype(np.int64)})
+        for batch in row_slices(batches, BATCH_BYTES):
+            slices = (split(rows["text"]) for rows in row_slices([batch]))
+            counts = [pa.table({"word": words.distinct, "count": np.bincount(words.codes)}) for words in slices]
+            merged = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("count", "sum")])
+            yield from merged.rename_columns(["word", "count"]).to_batches()
 
     counted = docs.select(whole_text("text").alias("text")).mapInArrow(count, "word string, count long")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+    return counted.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
