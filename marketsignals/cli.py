@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from marketsignals.functions.times import NAMED_FORMATS
 from marketsignals.jobs import collect, corpus, end_to_end, prices, study, tuning
 from marketsignals.jobs.reporting import JobResult
-from marketsignals.operators import cards, search
+from marketsignals.operators import cards, markets, search
 from marketsignals.operators.corpus import TOPICS
 from marketsignals.operators.study import fit_models, study_models
 from marketsignals.operators.terms import stop_word_list
 from marketsignals.plans.catalog import QUERIES
 from marketsignals.plans.inputs import scorers
+from marketsignals.plans.study import backtest_forecast_portfolio, refresh_model_study
 from marketsignals.session import build_session
 from marketsignals.settings import DEFAULT_STUDY, SHUFFLES, STUDY_PERIOD, Period, StudySettings, TextSettings
 from marketsignals.sources.news_files import read_articles, read_feeds
@@ -131,6 +132,17 @@ def _tune_text(spark: SparkSession, args: Namespace) -> None:
     write_table(trials, f"{args.output}/trials")
 
 
+def _refresh_study(spark: SparkSession, args: Namespace) -> None:
+    """Bring a stored study up to date with revised bars and late news, refitting only the symbols that changed."""
+    write_table(refresh_model_study(spark, args.data, args.store), args.output)
+
+
+def _backtest(spark: SparkSession, args: Namespace) -> None:
+    """Trade the next-day forecasts as one long-short portfolio, after costs."""
+    days = backtest_forecast_portfolio(spark, args.data, f"{args.output}/positions", args.cost_rate)
+    write_table(days, f"{args.output}/days")
+
+
 def _run_all(spark: SparkSession, args: Namespace) -> JobResult:
     """Collect both feeds, build the corpus and run the study, skipping finished stages."""
     return end_to_end.run_all(spark, args.data, args.output, _settings(args))
@@ -235,6 +247,10 @@ def build_parser() -> ArgumentParser:
         modelled.add_argument("--components", type=int, default=text.components, help="number of latent features")
         modelled.add_argument("--max-text-bytes", type=int, default=text.max_bytes, help="text counted in one piece")
 
+    command("refresh-study", _refresh_study, "data", "store", "output")
+    backtest = command("backtest", _backtest, "data", "output")
+    backtest.add_argument("--cost-rate", type=float, default=markets.COST_RATE, help="cost per unit traded")
+
     stream = command("stream", _stream, "landing", "data", "output")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, stop when caught up")

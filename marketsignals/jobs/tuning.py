@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from marketsignals.operators import study
 from marketsignals.operators.news_joins import daily_news_features
-from marketsignals.operators.regression import features_of
 from marketsignals.operators.rows import union_all
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.scratch import materialize

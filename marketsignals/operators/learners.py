@@ -27,17 +27,17 @@ from marketsignals.sources.tables import small_table
 # The editors' labels. Of equally likely tones, the earlier one is predicted.
 TONES = {0: "neutral", 1: "positive", -1: "negative"}
 
-_MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES = 20_000, 1_000_000
+_MIN_TASK_EXAMPLES, _MAX_TASK_EXAMPLES, _TASKS_TO_FILL_FIRST = 20_000, 1_000_000, 64
 
 
 def fit_boosted_trees(train: DataFrame, trees: int = 10, depth: int = 3, seed: int = 42) -> PipelineModel:
     """Gradient-boosted trees for the next return. Returns are mostly noise, so the trees are few and shallow.
 
     MLlib samples its split points partition by partition. The examples are laid out by their own keys
-    first, so that neither other rows of their table nor its files have any influence on the model.
+    first, so that neither other rows of their table, its files nor the cluster influence the model.
     """
-    examples, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, examples // _MIN_TASK_EXAMPLES), examples // _MAX_TASK_EXAMPLES)
+    examples = train.count()
+    tasks = max(1, min(_TASKS_TO_FILL_FIRST, examples // _MIN_TASK_EXAMPLES), examples // _MAX_TASK_EXAMPLES)
     train = train.repartition(tasks, *BAR).sortWithinPartitions(*BAR)
     booster = GBTRegressor(
         labelCol=TARGET, maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=20, seed=seed

@@ -8,7 +8,7 @@ in the task that holds it.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from marketsignals.operators.terms import (
     term_counts,
 )
 from marketsignals.settings import DEFAULT_TEXT, TextSettings
+from marketsignals.sources.scratch import materialize
 
 # A term's counts by day. The one row of a symbol that has no term lists all its news days and their articles.
 _POSTINGS = "symbol string, term string, total bigint, dates array<date>, counts array<bigint>"
@@ -115,6 +116,11 @@ class SymbolMatrices:
     news: DataFrame
     stop_words: Sequence[str]
     settings: TextSettings = DEFAULT_TEXT
+    stored_postings: DataFrame | None = None
+
+    def stored(self) -> SymbolMatrices:
+        """The same matrices from a scratch table, to describe them more than once without counting again."""
+        return replace(self, stored_postings=materialize(self._postings(), "postings"))
 
     def describe(self, columns: Callable[[SymbolMatrix], Mapping[str, ArrayLike]], schema: str) -> DataFrame:
         """A table of ``symbol`` and the ``columns`` of each symbol's matrix, which have the given schema."""
@@ -123,14 +129,19 @@ class SymbolMatrices:
             table = pa.table(columns(_matrix(postings)))
             return table.add_column(0, "symbol", pa.repeat(postings["symbol"][0], table.num_rows))
 
+        return self._postings().groupBy("symbol").applyInArrow(described, f"symbol string, {schema}")
+
+    def _postings(self) -> DataFrame:
+        """The ``_POSTINGS`` of each symbol's vocabulary."""
+        if self.stored_postings is not None:
+            return self.stored_postings
         size = article_bytes("title", "summary")
         ordinary, busy = split_crowded(self.news, ["symbol"], self.settings.max_bytes, size)
         postings = _ordinary_postings(ordinary, self.stop_words, self.settings)
         if busy is not None:
             postings = postings.union(_busy_postings(busy, self.stop_words, self.settings))
         order = [F.col("term").isNotNull(), F.desc("total"), "term"]
-        vocabulary = top_per_group(postings, ["symbol"], order, self.settings.max_terms + 1, "rank")
-        return vocabulary.drop("total", "rank").groupBy("symbol").applyInArrow(described, f"symbol string, {schema}")
+        return top_per_group(postings, ["symbol"], order, self.settings.max_terms + 1, "rank").drop("total", "rank")
 
 
 def top_vocabulary(matrices: SymbolMatrices) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketsignals.operators import diagnostics, news_joins
+from marketsignals.operators import diagnostics, markets, news_joins
 from marketsignals.operators.articles import by_trading_session
 from marketsignals.operators.bars import BAR, closed_bars
 from marketsignals.operators.keywords import tag_topics
@@ -80,6 +80,12 @@ def news_burst_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.news_bursts(news_joins.attach_news(_closes(spark, data_dir), daily))
 
 
+def market_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's own price moves, apart from those of the whole market, beside that day's news."""
+    news = inputs.daily_news(spark, data_dir, "compound").select("symbol", "news_date", "article_count", "compound_avg")
+    return news_joins.attach_news(markets.market_adjusted_returns(_closes(spark, data_dir)), news)
+
+
 def scorer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two sentiment scorers agree, by source and month."""
     both = inputs.scorers(spark, data_dir, "polarity", "compound")

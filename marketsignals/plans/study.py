@@ -3,18 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketsignals.jobs import tuning
 from marketsignals.jobs.end_to_end import run_all
+from marketsignals.jobs.prices import PriceStore
 from marketsignals.jobs.study import ModelStore, WordLists, evaluate_models, run_study
-from marketsignals.operators import forecasting, study
+from marketsignals.jobs.study_store import StudyStore
+from marketsignals.operators import forecasting, markets, study, term_effects
+from marketsignals.operators.articles import dated_articles
+from marketsignals.operators.news_joins import daily_news_features
 from marketsignals.operators.regression import coefficient_rows
 from marketsignals.operators.splits import by_feature_set
+from marketsignals.operators.tfidf import SymbolMatrices
 from marketsignals.plans import inputs
+from marketsignals.settings import STUDY_PERIOD
 from marketsignals.sources.scratch import materialize, scratch_path
-from marketsignals.sources.tables import read_table, table_path, write_table
+from marketsignals.sources.tables import read_table, table_columns, table_path, write_table
 
 
 def _rows(spark: SparkSession, data_dir: str, *news_kinds: str) -> DataFrame:
@@ -67,6 +76,32 @@ def run_model_study(spark: SparkSession, data_dir: str, output: str | None = Non
     return run_study(spark, prices, news, WordLists.in_folder(data_dir), output or scratch_path(spark, "study")).rows
 
 
+def refresh_model_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The study stored at ``output``, refitted for the symbols with revised bars or with news that came after it."""
+    output, news = output or scratch_path(spark, "study"), inputs.news(spark, data_dir)
+    scorers, stop_words = inputs.scorers(spark, data_dir, "polarity", "compound"), inputs.stop_words(spark, data_dir)
+    store = StudyStore(spark, f"{output}/study", partial(daily_news_features, scorers=scorers, stop_words=stop_words))
+    prices, first_bars = PriceStore(spark, f"{output}/prices"), read_table(spark, data_dir, "price_bars")
+    was_there = F.expr(f"(received_at < DATE '{STUDY_PERIOD.end}') IS TRUE")
+    store.initialize(first_bars, news.where(was_there))
+    prices.initialize(first_bars)
+    prices.apply_revisions(uuid4().hex, read_table(spark, data_dir, "bar_revisions"))
+    bars = materialize(prices.bars.read().where(STUDY_PERIOD.contains("trade_date")), "bars")
+    store.refresh(bars.select(table_columns("price_bars")), news)
+
+    revised = bars.groupBy("symbol").agg(F.count("revision_id").alias("revised_bars"))
+    arrived = dated_articles(news.where(~was_there)).groupBy("symbol")
+    arrived = arrived.agg(F.count_distinct("article_id").alias("new_articles"))
+    previous = store.read_first().selectExpr("symbol", "model", "holdout_mse AS previous_holdout_mse")
+    scores = ("test_r2", "test_mse", "holdout_r2", "holdout_mse", "previous_holdout_mse")
+    return (
+        store.read()
+        .join(revised.join(arrived, "symbol", "left").fillna(0), "symbol")
+        .join(previous, ["symbol", "model"], "left")
+        .select("symbol", "model", "revised_bars", "new_articles", *scores)
+    )
+
+
 def raw_pages_to_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The study on a corpus built from the stored responses and pages, with every stage stored at ``output``."""
     return run_all(spark, data_dir, output or scratch_path(spark, "stages")).rows
@@ -89,6 +124,12 @@ def score_saved_models(spark: SparkSession, data_dir: str, output: str | None =
     return write_table(store.score(rows), f"{output}/predictions")
 
 
+def term_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words and word pairs raise or lower each symbol's predicted close, and by how much."""
+    matrices = SymbolMatrices(inputs.news(spark, data_dir), inputs.stop_words(spark, data_dir))
+    return term_effects.term_price_effects(read_table(spark, data_dir, "price_bars"), matrices)
+
+
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every symbol's nine models with their test and holdout R² and MSE, to four decimals."""
     return study.model_summary(study.numbered_metrics(_all_predictions(spark, data_dir)))
@@ -135,6 +176,15 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_skill(next_day_forecast(spark, data_dir))
 
 
+def backtest_forecast_portfolio(
+    spark: SparkSession, data_dir: str, output: str | None = None, cost_rate: float = markets.COST_RATE
+) -> DataFrame:
+    """The next-day forecasts traded as one long-short portfolio, after costs. Its positions go to ``output``."""
+    weights = markets.portfolio_weights(next_day_forecast(spark, data_dir), cost_rate)
+    write_table(weights.where("weight != 0"), output or scratch_path(spark, "positions"))
+    return markets.backtest_portfolio(weights, cost_rate)
+
+
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every month's errors with and without news, refitting on all earlier days."""
     return forecasting.walk_forward_backtest(_unsplit_rows(spark, data_dir))

@@ -12,7 +12,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from marketsignals.sources.folders import Folder
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this is the NUL character, which would then be lost between two quotes.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _GLOB_ESCAPES = str.maketrans({special: "\\" + special for special in "\\*?[]{}"})
 
 

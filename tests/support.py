@@ -77,10 +77,8 @@ def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[tuple | M
 def sql_tables(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view of every table that the folder holds."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(folder, name))
-        if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -115,7 +115,8 @@ def test_a_frozen_vocabulary_ignores_unseen_terms_and_later_days(run):
 
 
 def test_market_news_counts_symbols_without_bars_and_lags_by_news_day(run):
-    news = [article(1, "good", "2022-12-31"), article(2, "bad", "2023-01-02", symbol="B"), article(3, "x", "2023-01-02")]
+    news = [article(1, "good", "2022-12-31"), article(2, "bad", "2023-01-02", symbol="B")]
+    news.append(article(3, "plain", "2023-01-02"))
     days = run(sentiment.bars_with_market_news, price_bars=daily_bars("2023-01-01", [1, 2]), news_articles=news)
     assert values(days, *days.columns[2:]) == near((1, 0, 0, 0, 0, 0, 0), (2, 2, -GOOD / 2, 0, -GOOD, 1, GOOD))
 

@@ -5,7 +5,7 @@ import math
 import pytest
 
 from marketsignals.plans import prices, study
-from tests.builders import POLARITIES, VALENCES, daily_bars, revision
+from tests.builders import POLARITIES, VALENCES, article, daily_bars, revision
 from tests.support import assert_same_rows, values, write_tables
 
 
@@ -34,3 +34,28 @@ def test_a_symbol_that_can_no_longer_be_fitted_loses_its_stored_models(spark, tm
     rerun = study.fit_linear_models(spark, shortened, store)
     assert set(values(rerun, "symbol")) == {"A"}
     assert_same_rows(rerun, study.fit_linear_models(spark, shortened))
+
+
+def test_a_refreshed_study_equals_a_new_one_and_rewrites_only_changed_symbols(spark, tmp_path):
+    closes = [100 + math.sin(number * number) for number in range(70)]
+    bars = [bar for symbol in "ABC" for bar in daily_bars("2023-11-01", closes, symbol=symbol)]
+    late = article(1, "good news", "2023-12-01", symbol="B") | {"received_at": None}
+    words = {"polarity_lexicon": POLARITIES, "valence_lexicon": VALENCES, "stop_words": []}
+
+    def folder(name, stored_bars, revisions, news):
+        tables = {"price_bars": stored_bars, "bar_revisions": revisions, "news_articles": news}
+        return write_tables(spark, tmp_path / name, **tables, **words)
+
+    store = tmp_path / "store"
+    first = study.refresh_model_study(spark, folder("first", bars, [], []), str(store)).toArrow()
+    changed = folder("changed", bars, [revision(1, "2023-11-01", 90.0)], [late, late])
+    refreshed = study.refresh_model_study(spark, changed, str(store))
+    merged = folder("merged", [*daily_bars("2023-11-01", [90]), *bars[1:]], [], [late])
+
+    scores = ["symbol", "model", "test_r2", "test_mse", "holdout_r2", "holdout_mse"]
+    assert_same_rows(refreshed.select(scores), study.run_model_study(spark, merged).select(scores))
+    previous = refreshed.selectExpr("symbol", "model", "previous_holdout_mse AS holdout_mse")
+    assert_same_rows(previous, first.select(previous.columns))
+    assert set(values(refreshed, "symbol", "revised_bars", "new_articles")) == {("A", 1, 0), ("B", 0, 1), ("C", 0, 0)}
+    _, second_commit = sorted((store / "study" / "current").glob("0*"))
+    assert set(values(spark.read.parquet(str(second_commit)), "symbol")) == {"A", "B"}

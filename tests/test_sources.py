@@ -29,7 +29,7 @@ def write_files(folder, **texts):
 def test_awkward_text_survives_csv(spark, tmp_path):
     # Made-up values that tend to break CSV readers.
     texts = ["a,b", '"q"', '""', "a\nb", "a\r\nb", "\r", "end\\", '\\"', "NA", "null"]
-    texts += [" x ", "#", "岚 🚀\u2028", "x" * 50_000]
+    texts += [" x ", '"\x00"', "#", "岚 🚀\u2028", "x" * 50_000]
     write_news_csv(frame(spark, "text string, id int", zip(texts, count())), str(tmp_path), ["id"])
     (read_back,) = scan_csv_layouts(spark, str(tmp_path))
     assert values(read_back.withColumn("id", F.col("id").cast("int")), "id", "text") == list(enumerate(texts))
