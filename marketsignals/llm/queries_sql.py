@@ -18,7 +18,8 @@ WITH RECURSIVE shingles AS (
     FROM ({_WORDS}) WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 shared AS (
-    SELECT a.doc_id, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT shared.doc_id, other FROM shared JOIN sizes a ON a.doc_id = shared.doc_id JOIN sizes b ON b.doc_id = other
     WHERE 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from marketsignals.llm.arrays import SparseRows, count_cells, from_lists, row_sums, sigmoid, steps_within, to_lists
+from marketsignals.llm.arrays import SparseRows, count_cells, from_lists, sigmoid, steps_within, to_lists
 from marketsignals.llm.block_max import BlockMaxIndex
 from marketsignals.llm.sampling import MAX_SAMPLE_BYTES, draw_rows, fetch_sample
 from marketsignals.llm.texts import (

@@ -45,7 +45,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
 
 def by_id(rows: DataFrame, *columns: str) -> dict:
     """Some columns by the first one, as a tuple or, if there is one, as it is."""
-    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in rows.select(rows.columns[0], *columns).collect()}
+    collected = rows.select(rows.columns[0], *columns).collect()
+    return {row[0]: row[1] if len(columns) == 1 else row[1:] for row in collected}
 
 
 def components_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

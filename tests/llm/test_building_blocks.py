@@ -1,6 +1,7 @@
 import random
 import re
 import zlib
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -58,7 +59,7 @@ def test_a_sample_is_bounded_serves_rare_classes_and_ignores_partitioning(spark)
 @pytest.mark.parametrize("max_edges", [1000, 40])
 def test_components_of_a_chain_a_star_and_pairs(spark, max_edges):
     nodes = random.Random(1).sample(range(-500, 500), 220)
-    links = [*zip(nodes[:99], nodes[1:100]), *((nodes[100], n) for n in nodes[101:200]), *zip(nodes[200::2], nodes[201::2])]
+    links = [*pairwise(nodes[:100]), *((nodes[100], n) for n in nodes[101:200]), *list(pairwise(nodes[200:]))[::2]]
     found = connected_components(frame(spark, "node long, other long", [*links, *links[:5]]), max_edges)
     assert by_id(found, "component") == components_of(nodes, links)
 
@@ -69,6 +70,7 @@ def test_a_hot_shard_is_cut_into_bounded_tiles_in_which_all_pairs_meet_once(spar
     def sizes(indexed, queries):
         return pa.table({"indexed": [indexed.num_rows], "queries": [queries.num_rows]})
 
-    tiles = values(search_tiles(rows, rows.where("node % 2 = 0"), sizes, "indexed long, queries long", 100), *"indexed queries".split())
+    searched = search_tiles(rows, rows.where("node % 2 = 0"), sizes, "indexed long, queries long", 100)
+    tiles = values(searched, "indexed", "queries")
     assert max(map(max, tiles)) < 150
     assert sum(indexed * queries for indexed, queries in tiles) == 600 * 300 + 5 * 30 * 30

@@ -23,7 +23,8 @@ def network():
 
 def next_chances(network, state, symbol):
     """One step of a gated recurrent unit and the full softmax, written out plainly."""
-    inputs, recalled = np.split(network.from_input @ network.embedding[symbol], 3), np.split(network.from_state @ state, 3)
+    inputs = np.split(network.from_input @ network.embedding[symbol], 3)
+    recalled = np.split(network.from_state @ state, 3)
     update, reset = (1 / (1 + np.exp(-2 * (inputs[gate] + recalled[gate]))) for gate in (0, 1))
     state = (1 - update) * state + update * np.tanh(inputs[2] + reset * recalled[2])
     classes, members = (np.exp(layer @ np.append(state, 1)) for layer in (network.to_class, network.to_member))

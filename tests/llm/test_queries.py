@@ -3,7 +3,6 @@
 import random
 from zlib import crc32
 
-import duckdb
 import pyarrow as pa
 import pytest
 
@@ -11,7 +10,7 @@ import corpus_pipeline
 from marketsignals.llm import queries, queries_sql
 from marketsignals.sources.tables import table_path
 from tests.llm.corpora import documents, prose
-from tests.support import assert_same_rows, data_dir, frame, run_sql, values
+from tests.support import assert_same_rows, data_dir, frame, run_sql, sql_tables, values
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -32,9 +31,8 @@ SCHEMAS = {
     ids=["duplicates", "likelihoods", "urls"],
 )
 def test_query_matches_its_sql(spark, query, statement):
-    connection, folder = duckdb.connect(), data_dir("sf0.01")
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(folder, name)}'")
+    folder = data_dir("sf0.01")
+    connection = sql_tables(folder)
     ids = run_sql(connection, "SELECT doc_id FROM documents")["doc_id"].to_pylist()
     connection.register("folds", pa.table({"doc_id": ids, "held_out": [crc32(b"%d" % n) % 7 == 2 for n in ids]}))
     expected = run_sql(connection, statement)
@@ -60,7 +58,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, tmp_path):
     item = prose(draw, 30)
     # The insult is made up. The last two toxic texts have no label.
     rows += [(number, f"{prose(draw, 80)} grumph grumph", "aa") for number in range(100, 114)]
-    rows += [(200, None, "aa"), (201, "4 8 15", None), (300, rows[0][1], None), (301, rows[1][1] + " zu", "bb"), rows[2]]
+    rows += [(200, None, "aa"), (201, "4 8 15", None)]
+    rows += [(300, rows[0][1], None), (301, rows[1][1] + " zu", "bb"), rows[2]]
     rows += [(400, f"{prose(draw, 50)} {item}", "aa"), (None, prose(draw, 30_000), None)]
     labels = [(number, None, int(number >= 100)) for number in range(112)]
     frame(spark, SCHEMAS["labels"], labels).write.parquet(table_path(folder, "labels"))

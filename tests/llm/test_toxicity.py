@@ -61,10 +61,11 @@ def test_held_out_texts_are_judged_right_with_true_evidence(spark, rows, model):
     assert np.mean([(score - is_toxic(doc_id)) ** 2 for doc_id, (_, score, *_) in found.items()]) < 0.01
 
     vectors = dense(model.vectors(pa.array([text for _, text in rows])), len(model.term_weights))
+    indexed = vectors[model.doc_ids[model.doc_ids < 500]]
     for doc_id, (predicted, _, terms, neighbours) in found.items():
         assert bool(set(terms) & set(INSULTS)) == predicted
         assert neighbours[0].cosine == pytest.approx(vectors[doc_id] @ vectors[neighbours[0].doc_id])
-        assert neighbours[0].cosine == pytest.approx((vectors[model.doc_ids[model.doc_ids < 500]] @ vectors[doc_id]).max())
+        assert neighbours[0].cosine == pytest.approx((indexed @ vectors[doc_id]).max())
 
 
 def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark, model):

@@ -19,11 +19,12 @@ RULES = "host string, path string, verdict string"
 
 def tokenized(spark, rows):
     counts = frame(spark, "word string, count long", [(word, 50) for word in [*SHADY, *SOBER, "best", "example", None]])
-    return tokenize_urls(frame(spark, "page_id long, url string", rows).selectExpr("*", "1 AS host", "2 AS row"), counts)
+    pages = frame(spark, "page_id long, url string", rows)
+    return tokenize_urls(pages.selectExpr("*", "1 AS host", "2 AS row"), counts)
 
 
 @settings(deadline=None)
-@given(st.text("abc", min_size=1, max_size=8), st.dictionaries(st.text("abc", min_size=1, max_size=3), st.integers(1, 99)))
+@given(st.text("abc", min_size=1, max_size=8), st.dictionaries(st.text("abc", max_size=3), st.integers(1, 99)))
 def test_the_split_is_the_most_probable_of_all(name, counts):
     def chance(split):
         return math.prod(counts.get(word, 10.0 ** -len(word)) / 5000 for word in split)
