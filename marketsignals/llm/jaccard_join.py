@@ -185,11 +185,11 @@ def drop_near_copies(docs: DataFrame, settings: JaccardSettings = JaccardSetting
     ids = jaccard_groups(docs, settings).where("doc_id IS NOT NULL").groupBy("doc_id")
     ids = ids.agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(ids.where("NOT kept OR rows > 1"), "copy-ids")
-    plain = join_lookup(docs, exceptions.select("doc_id"), ["doc_id"], "left_anti", salt_by=["text"])
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    rows = rows.withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    plain = join_lookup(rows, exceptions.select("doc_id"), ["doc_id"], "left_anti", salt_by=["content"]).select("row.*")
     repeated_ids = exceptions.where("kept").select("doc_id")
     if repeated_ids.isEmpty():
-        return plain.select(docs["*"])
-    repeated = join_lookup(docs, repeated_ids, ["doc_id"], "left_semi", salt_by=["text"]).select(docs["*"])
-    row = F.struct("*")
-    first = repeated.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(row.cast("string"))).alias("row"))
-    return plain.select(docs["*"]).union(first.select("row.*"))
+        return plain
+    repeated = join_lookup(rows, repeated_ids, ["doc_id"], "left_semi", salt_by=["content"])
+    return plain.union(repeated.groupBy("doc_id").agg(F.min_by("row", "content").alias("row")).select("row.*"))
