@@ -30,12 +30,16 @@ def _without_dot_segments(path: str) -> str:
 
 
 def resolve_link(page_url: str | None, href: str | None) -> str | None:
-    """The stripped ``href`` made absolute by RFC 3986, or None if it is blank. An absolute one stays as it is."""
+    """The stripped ``href`` made absolute by RFC 3986, or None if it is blank.
+
+    One that is absolute already, or whose host is broken, stays as it is.
+    """
     if not (link := (href or "").strip()):
         return None
     scheme, host, path, query, fragment = _PARTS.fullmatch(link).groups("")
     page_scheme, page_host, page_path, page_query, _ = _PARTS.fullmatch(page_url or "").groups("")
-    if not page_url or (scheme and (host or scheme.lower() != page_scheme.lower())):
+    is_absolute = scheme and (host or scheme.lower() != page_scheme.lower())
+    if not page_url or is_absolute or ("[" in host) != ("]" in host):
         return link
     if not host and not path:
         path, query = page_path, query or page_query
