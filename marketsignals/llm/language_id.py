@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 
 # The odd number nearest to 2^32 divided by the golden ratio.
 _HASH_FACTOR = np.uint32(0x9E3779B9)
+# Counting n-grams takes some sixty bytes per character, so the slices are smaller than for words.
+_SLICE_BYTES = 256 << 10
 _CALIBRATION_EVERY = 8
 _TEMPERATURES = np.geomspace(0.02, 20, 200)
 
@@ -107,7 +109,7 @@ class LanguageModel:
         A text that is null or has no letter gets ``und`` and 0, as does every text if there was nothing to learn
         from. A tie goes to the language whose name sorts first.
         """
-        return text_function(self._predict, "lang_pred string, score double")(text)
+        return text_function(self._predict, "lang_pred string, score double", _SLICE_BYTES)(text)
 
 
 def _inverse_frequencies(labelled: DataFrame, settings: LanguageSettings) -> np.ndarray:
@@ -117,7 +119,7 @@ def _inverse_frequencies(labelled: DataFrame, settings: LanguageSettings) -> np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One further feature, which every text has, counts the texts.
         counts = np.zeros(width + 1, np.int64)
-        for rows in row_slices(batches):
+        for rows in row_slices(batches, _SLICE_BYTES):
             counts[:width] += np.bincount(count_ngrams(rows["text"], settings).columns, minlength=width)
             counts[width] += len(rows)
         yield pa.record_batch({"feature": np.flatnonzero(counts), "texts": counts[counts > 0]})
@@ -180,7 +182,7 @@ def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSet
     idf = _inverse_frequencies(labelled.where(has_letter), settings)
     model = LanguageModel(settings, languages.tolist(), idf, np.empty(0))
     texts = sample["text"].chunk(0)
-    examples = [row for bounds in slice_bounds(texts) for row in model.vectors(texts[bounds]).each()]
+    examples = [row for bounds in slice_bounds(texts, _SLICE_BYTES) for row in model.vectors(texts[bounds]).each()]
     held_back = np.zeros(len(classes), bool)
     for language in range(len(languages)):
         held_back[np.flatnonzero(classes == language)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True

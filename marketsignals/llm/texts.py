@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -48,11 +50,21 @@ def row_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> I
     return (batch[bounds] for batch in batches for bounds in slice_bounds(batch["text"], limit))
 
 
-def text_function(kernel: Callable[[pa.Array], pa.Array], returns: DataType | str) -> Callable[[Column | str], Column]:
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and its allocators would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
+def text_function(
+    kernel: Callable[[pa.Array], pa.Array], returns: DataType | str, limit: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """A column function that gives ``kernel`` slices of whole texts and takes one value per text from it."""
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (kernel(texts[bounds]) for texts in arrays for bounds in slice_bounds(texts))
+        yield from (kernel(texts[bounds]) for texts in arrays for bounds in slice_bounds(texts, limit))
+        _release_memory()
 
     return lambda text: F.arrow_udf(run, returns)(whole_text(text))
 
