@@ -197,9 +197,9 @@ class Trainer:
     def _windows(self, symbols: np.ndarray, lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Cut sequences that lie end to end into equal lanes. The last lane is filled up from the beginning."""
         steps = -(-len(symbols) // lanes)
-        inputs, targets = (np.resize(row, (lanes, steps)).T for row in (np.roll(symbols, 1), symbols))
         for start in range(0, steps, self.window):
-            yield inputs[start : start + self.window].copy(), targets[start : start + self.window].copy()
+            places = np.arange(start, min(start + self.window, steps))[:, None] + steps * np.arange(lanes)
+            yield symbols.take(places - 1, mode="wrap"), symbols.take(places, mode="wrap")
 
     def learn(self, symbols: np.ndarray) -> None:
         """Pass once over whole sequences. Few symbols go through few lanes, so that they still make many updates."""

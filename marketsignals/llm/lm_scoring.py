@@ -5,6 +5,8 @@ network predicts symbols. The end and each frequent word are a symbol. Any other
 begin and end as it does, and takes a part of that symbol's probability in proportion to its count plus one. Each
 shared symbol keeps one such part for unseen words. So the model is a distribution over the whole vocabulary, and
 every word's own count enters its score, while the network's size is fixed.
+
+Texts are read twice: to count their words, and to store them as symbols, which training and scoring then read.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from math import log, log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.llm.arrays import offsets_of, row_sums, scramble, to_lists
@@ -35,7 +37,11 @@ from marketsignals.operators.skew import join_lookup, spread
 from marketsignals.sources.scratch import materialize
 
 _MAX_CARRIED_WORD_BYTES = 64
-_PARTIAL_SCORES = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<string>, by_symbol double"
+_SYMBOL = np.dtype("<u2")
+_MIN_TOKENS_PER_TRAINER = 4_000_000
+_SPELLED = (
+    "doc_id long, n_tokens long, n_known long, log_counts double, log_parts double, rare array<string>, symbols binary"
+)
 
 
 @dataclass(frozen=True)
@@ -67,8 +73,8 @@ class RecurrentSettings:
     carried_words: int = 250_000
 
     def __post_init__(self) -> None:
-        if not 0 < self.shared_symbols < self.classes * self.class_size:
-            raise ValueError("shared_symbols must be positive and fewer than classes * class_size")
+        if not 0 < self.shared_symbols < self.classes * self.class_size <= 1 << 15:
+            raise ValueError("expected 0 < shared_symbols < classes * class_size <= 32,768")
 
 
 @dataclass(frozen=True)
@@ -99,26 +105,25 @@ class Alphabet:
 
 
 @dataclass(frozen=True)
-class RecurrentModel:
-    """The training corpus's ``counts`` of all words, as a table, and the network of fixed size."""
+class Vocabulary:
+    """The training corpus's ``counts`` of all words, as a table, and the sum of the ``parts`` of each symbol."""
 
-    settings: RecurrentSettings
     counts: DataFrame
     n_texts: int
     n_tokens: int
     n_distinct: int
     alphabet: Alphabet
     parts: np.ndarray
-    shape: Shape
-    parameters: np.ndarray
 
 
-def _batch_words(rows: pa.RecordBatch) -> Words:
-    """The words of a whole batch, split slice by slice. A word is listed once for each slice that holds it."""
-    slices = [plain_words(few["text"]) for few in row_slices([rows])]
-    distinct, codes, lengths = zip(*slices, strict=True)
-    shifted = map(np.add, codes, offsets_of(np.array(list(map(len, distinct)))).tolist())
-    return Words(pa.concat_arrays(distinct), np.concatenate(list(shifted)), np.concatenate(lengths))
+@dataclass(frozen=True)
+class RecurrentModel:
+    """A vocabulary that grows with the corpus, and a network of fixed size."""
+
+    settings: RecurrentSettings
+    vocabulary: Vocabulary
+    shape: Shape
+    parameters: np.ndarray
 
 
 def _most_frequent(counts: DataFrame, n: int) -> pa.Table:
@@ -145,76 +150,116 @@ def _fit_alphabet(counts: DataFrame, n_texts: int, settings: RecurrentSettings)
     return replace(alphabet, numbers=np.argsort(order).astype(np.int32)), parts[order].clip(min=1e-6)
 
 
+def _fit_vocabulary(docs: DataFrame, settings: RecurrentSettings) -> Vocabulary:
+    counts, n_texts = materialize(count_words(spread(docs.select("text")), plain_words), "word-counts"), docs.count()
+    n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    alphabet, parts = _fit_alphabet(counts, n_texts, settings)
+    return Vocabulary(counts, n_texts, n_words + n_texts, n_distinct + (n_texts > 0), alphabet, parts)
+
+
+def _spell(docs: DataFrame, vocabulary: Vocabulary, carried_words: int) -> DataFrame:
+    """Store each text's ``symbols``, what the counts of its frequent words add up to, and its other, ``rare`` words."""
+    carried = _most_frequent(vocabulary.counts, carried_words)
+    frequent, log_counts = carried["word"].combine_chunks(), np.append(np.log10(np.asarray(carried["count"]) + 1), 0)
+    alphabet, n_texts, log_parts = vocabulary.alphabet, vocabulary.n_texts, np.log10(vocabulary.parts)
+
+    def described(doc_ids: pa.Array, words: Words, places: np.ndarray) -> pa.RecordBatch:
+        is_rare, symbols = (places < 0)[words.codes], alphabet.spell(words).astype(_SYMBOL)
+        n_tokens, n_rare = words.lengths + 1, row_sums(is_rare, words.lengths).astype(np.int64)
+        return pa.record_batch(
+            {
+                "doc_id": doc_ids,
+                "n_tokens": n_tokens,
+                "n_known": words.lengths - n_rare + (n_texts > 0),
+                "log_counts": row_sums(log_counts[places][words.codes], words.lengths) + log10(n_texts + 1),
+                "log_parts": row_sums(log_parts[symbols], n_tokens),
+                "rare": to_lists(words.distinct.take(words.codes[is_rare]), n_rare),
+                "symbols": [some.tobytes() for some in np.split(symbols, np.cumsum(n_tokens)[:-1])],
+            }
+        )
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, BATCH_BYTES):
+            slices = list(row_slices([batch]))
+            split = [plain_words(rows["text"]) for rows in slices]
+            # Each lookup builds a table of the frequent words, so all slices share one.
+            places = places_in(pa.chunked_array([words.distinct for words in split]), frequent)
+            by_slice = np.split(places, np.cumsum([len(words.distinct) for words in split]))
+            yield from map(described, (rows["doc_id"] for rows in slices), split, by_slice)
+
+    spelled = spread(ids_and_texts(docs)).mapInArrow(spell, _SPELLED)
+    return materialize(spelled.withColumn("row", F.monotonically_increasing_id()), "symbols")
+
+
+def _unpack(symbols: pa.Array) -> np.ndarray:
+    return utf8_bytes(symbols)[0].view(_SYMBOL)
+
+
 def _train_phase(
-    texts: DataFrame, alphabet: Alphabet, shape: Shape, start: np.ndarray, rate: float, settings: RecurrentSettings
+    spelled: DataFrame, shape: Shape, start: np.ndarray, rate: float, settings: RecurrentSettings
 ) -> np.ndarray:
     """Let each task train from ``start`` on its own texts, and average the changes by the tokens behind them."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, tokens = Network(shape, start.copy()), 0
         trainer = Trainer(network, rate, settings.window, settings.lanes, settings.min_updates)
-        for rows in row_slices(batches, BATCH_BYTES):
-            symbols = alphabet.spell(_batch_words(rows))
+        for symbols in (_unpack(rows["symbols"]) for rows in batches):
             trainer.learn(symbols)
             tokens += len(symbols)
         if tokens:
             places, change = np.arange(len(start)), network.parameters - start
             yield pa.record_batch({"place": places, "change": change, "tokens": np.full(len(start), tokens)})
 
-    changes = texts.select("text").mapInArrow(train, "place long, change float, tokens long")
+    changes = spelled.select("symbols").mapInArrow(train, "place long, change float, tokens long")
     means = changes.groupBy("place").agg(F.expr("sum(double(change) * tokens) / sum(tokens) AS change")).toArrow()
     trained = start.copy()
     trained[np.asarray(means["place"])] += np.asarray(means["change"])
     return trained
 
 
-def fit_recurrent_model(docs: DataFrame, settings: RecurrentSettings = RecurrentSettings()) -> RecurrentModel:
-    """Count and train on every whole text of ``docs(doc_id, text)``. Null is empty, and repeated rows each count.
-
-    The counts are exact. The weights depend a little on how the rows are partitioned.
-    """
-    texts = ids_and_texts(docs)
-    counts, n_texts = materialize(count_words(spread(texts), plain_words), "word-counts"), texts.count()
-    n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    alphabet, parts = _fit_alphabet(counts, n_texts, settings)
-
-    shape = Shape(settings.units, settings.classes, settings.class_size, alphabet.end)
-    parameters = Network.initial(shape, parts).parameters
+def _train(spelled: DataFrame, vocabulary: Vocabulary, settings: RecurrentSettings) -> RecurrentModel:
+    shape = Shape(settings.units, settings.classes, settings.class_size, vocabulary.alphabet.end)
+    parameters = Network.initial(shape, vocabulary.parts).parameters
     bounds = [0, *accumulate(size for size, _ in settings.phases)]
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(bounds[-1]))
-    for (low, high), (_, rate) in zip(pairwise(bounds), settings.phases, strict=True):
-        parameters = _train_phase(texts.where(lot.between(low, high - 1)), alphabet, shape, parameters, rate, settings)
-    return RecurrentModel(
-        settings, counts, n_texts, n_words + n_texts, n_distinct + (n_texts > 0), alphabet, parts, shape, parameters
+    for (low, high), (size, rate) in zip(pairwise(bounds), settings.phases, strict=True):
+        # The average of many short runs learns less than one long run does.
+        trainers = 1 + vocabulary.n_tokens * size // bounds[-1] // _MIN_TOKENS_PER_TRAINER
+        phase = spelled.where(lot.between(low, high - 1)).coalesce(trainers)
+        parameters = _train_phase(phase, shape, parameters, rate, settings)
+    return RecurrentModel(settings, vocabulary, shape, parameters)
+
+
+def _score(spelled: DataFrame, model: RecurrentModel) -> DataFrame:
+    vocabulary, shape, parameters = model.vocabulary, model.shape, model.parameters
+
+    def by_symbol(packed: pa.Array) -> pa.Array:
+        symbols, lengths = _unpack(packed), utf8_bytes(packed)[1] // _SYMBOL.itemsize
+        return pa.array(Network(shape, parameters).log_likelihoods(symbols, lengths) / log(10))
+
+    texts = spelled.withColumn("by_symbol", F.arrow_udf(by_symbol, "double")("symbols"))
+    rare = spelled.select("row", F.explode("rare").alias("word"))
+    counted = join_lookup(rare, vocabulary.counts, ["word"], salt_by=["row"]).groupBy("row")
+    counted = counted.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
+    log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
+    scored = texts.join(counted, "row", "left").select(
+        "doc_id",
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
+        (log_counts - F.col("n_tokens") * log10(vocabulary.n_tokens + vocabulary.n_distinct + 1)).alias("base_score"),
+        (F.col("by_symbol") + log_counts - F.col("log_parts")).alias("score"),
     )
+    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
-def _partial_scores(texts: DataFrame, model: RecurrentModel) -> DataFrame:
-    """All of each text's score but the counts of its ``rare`` words, which the tasks do not carry."""
-    carried = _most_frequent(model.counts, model.settings.carried_words)
-    frequent, log_counts = carried["word"].combine_chunks(), np.append(np.log10(np.asarray(carried["count"]) + 1), 0)
-    alphabet, shape, parameters = model.alphabet, model.shape, model.parameters
-    log_parts, n_texts = np.log10(model.parts), model.n_texts
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(shape, parameters)
-        for rows in row_slices(batches, BATCH_BYTES):
-            words = _batch_words(rows)
-            places, symbols = places_in(words.distinct, frequent)[words.codes], alphabet.spell(words)
-            n_tokens, n_rare = words.lengths + 1, row_sums(places < 0, words.lengths).astype(np.int64)
-            by_symbol = network.log_likelihoods(symbols, n_tokens) / log(10) - row_sums(log_parts[symbols], n_tokens)
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "n_tokens": n_tokens,
-                    "n_known": words.lengths - n_rare + (n_texts > 0),
-                    "log_counts": row_sums(log_counts[places], words.lengths) + log10(n_texts + 1),
-                    "rare": to_lists(words.distinct.take(words.codes[places < 0]), n_rare),
-                    "by_symbol": by_symbol,
-                }
-            )
-
-    return texts.mapInArrow(score, _PARTIAL_SCORES)
+def fit_recurrent_model(docs: DataFrame, settings: RecurrentSettings = RecurrentSettings()) -> RecurrentModel:
+    """Count and train on every whole text of ``docs(doc_id, text)``. Null is empty, and repeated rows each count.
+
+    The counts are exact. The weights depend a little on how the rows are partitioned.
+    """
+    vocabulary = _fit_vocabulary(docs, settings)
+    return _train(_spell(docs, vocabulary, settings.carried_words), vocabulary, settings)
 
 
 def score_documents(docs: DataFrame, model: RecurrentModel) -> DataFrame:
@@ -225,18 +270,11 @@ def score_documents(docs: DataFrame, model: RecurrentModel) -> DataFrame:
     state is carried through a text of any length. A null or blank text is just its end token. With no training
     text, no token is known and ``base_score`` is 0.
     """
-    partial = _partial_scores(spread(ids_and_texts(docs)), model)
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    rare = partial.select("row", F.explode("rare").alias("word"))
-    counted = join_lookup(rare, model.counts, ["word"], salt_by=["row"]).groupBy("row")
-    counted = counted.agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-    log_counts = F.col("log_counts") + F.zeroifnull("rare_logs")
-    scored = partial.join(counted, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-        (log_counts - F.col("n_tokens") * log10(model.n_tokens + model.n_distinct + 1)).alias("base_score"),
-        (log_counts + F.col("by_symbol")).alias("score"),
-    )
-    return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    return _score(_spell(docs, model.vocabulary, model.settings.carried_words), model)
+
+
+def fit_and_score(docs: DataFrame, trains: Column, settings: RecurrentSettings = RecurrentSettings()) -> DataFrame:
+    """Fit on the rows whose ``doc_id`` meets the condition ``trains``, and score all, from one table of symbols."""
+    vocabulary = _fit_vocabulary(docs.where(trains), settings)
+    spelled = _spell(docs, vocabulary, settings.carried_words)
+    return _score(spelled, _train(spelled.where(trains), vocabulary, settings))

@@ -12,7 +12,7 @@ from marketsignals.llm.embedding_dedup import embedding_groups
 from marketsignals.llm.jaccard_join import jaccard_groups
 from marketsignals.llm.language_id import fit_language_model, identify_languages
 from marketsignals.llm.licenses import scan_licenses
-from marketsignals.llm.lm_scoring import fit_recurrent_model, score_documents
+from marketsignals.llm.lm_scoring import fit_and_score
 from marketsignals.llm.quality import fit_quality_model, score_quality
 from marketsignals.llm.sampling import in_fold
 from marketsignals.llm.sentence_pieces import PieceModel, tokenize_documents
@@ -78,7 +78,7 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a language model. A seventh is ``held_out`` from its training."""
     docs, held_out = read(spark, data_dir, "documents"), in_fold(2, of=7)
-    return _marked(score_documents(docs, fit_recurrent_model(docs.where(~held_out))), held_out)
+    return _marked(fit_and_score(docs, ~held_out), held_out)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

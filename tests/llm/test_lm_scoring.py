@@ -6,9 +6,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketsignals.llm import gru
-from marketsignals.llm.lm_scoring import RecurrentSettings, fit_recurrent_model, score_documents
+from marketsignals.llm.lm_scoring import RecurrentSettings, fit_and_score, fit_recurrent_model, score_documents
 from tests.llm.corpora import by_id, documents, odd_rows, prose
 from tests.support import assert_same_rows, values
 
@@ -70,7 +71,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return fit_recurrent_model(documents(spark, training), RecurrentSettings(carried_words=50))
+    return fit_recurrent_model(documents(spark, training, 1), RecurrentSettings(carried_words=50))
 
 
 def test_counts_and_base_scores_are_exact_on_odd_rows(spark, training, model):
@@ -104,9 +105,15 @@ def test_the_model_beats_unigrams_on_held_out_texts_but_not_on_mixed_up_ones(spa
 
 
 def test_the_words_of_a_symbol_share_all_of_its_probability(model):
-    counts = model.counts.toArrow()
-    symbols = model.alphabet.symbols(counts["word"].combine_chunks())
-    shares = np.bincount(symbols, np.asarray(counts["count"]) + 1, len(model.parts))
-    shares[model.alphabet.numbers[1 : 1 + model.alphabet.shared]] += 1
-    shares[model.alphabet.end] = model.n_texts + 1
-    np.testing.assert_allclose(shares, model.parts, atol=1e-5)
+    vocabulary, alphabet, counts = model.vocabulary, model.vocabulary.alphabet, model.vocabulary.counts.toArrow()
+    symbols = alphabet.symbols(counts["word"].combine_chunks())
+    shares = np.bincount(symbols, np.asarray(counts["count"]) + 1, len(vocabulary.parts))
+    shares[alphabet.numbers[1 : 1 + alphabet.shared]] += 1
+    shares[alphabet.end] = vocabulary.n_texts + 1
+    np.testing.assert_allclose(shares, vocabulary.parts, atol=1e-5)
+
+
+def test_held_out_texts_have_no_effect_on_the_model(spark, training, model):
+    rows, trains = [*training, (-1, "held out " * 5000)], F.expr("doc_id IS DISTINCT FROM -1")
+    scored = fit_and_score(documents(spark, rows, 1), trains, model.settings)
+    assert_same_rows(scored.where(trains), score_documents(documents(spark, training), model), rtol=1e-5)
