@@ -20,6 +20,7 @@ MAX_VALUES_PER_MEDIAN = 1_000_000
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 _MIN_BYTES_PER_TASK = 256 << 10
+_SAMPLED_PER_SALT = 2_000
 _MAX_MEASURED_BYTES = 64 << 20
 _UNKNOWN_BYTES = (1 << 63) - 1
 
@@ -70,9 +71,12 @@ def _salted(rows: DataFrame, salt_by: Sequence[str], salts: int) -> DataFrame:
 def hot_key_salts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with over ``ROWS_PER_SALT`` rows, and as ``_salts`` the number of parts that each must be cut into.
 
-    Only the ``MAX_BROADCAST_KEYS`` largest are listed. Any other holds too small a share to unbalance a shuffle.
+    Salts change a plan but no result, so the sizes are estimated from a sample. Only the ``MAX_BROADCAST_KEYS`` largest
+    are listed. Any other holds too small a share to unbalance a shuffle.
     """
-    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).cast("int").alias("_salts"))
+    sampled_per_salt = min(ROWS_PER_SALT, _SAMPLED_PER_SALT)
+    sampled = rows.select(*keys).sample(sampled_per_salt / ROWS_PER_SALT, seed=0)
+    salts = sampled.groupBy(*keys).agg(F.ceil(F.count("*") / sampled_per_salt).cast("int").alias("_salts"))
     hot = salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_BROADCAST_KEYS)
     return rows.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
