@@ -1,16 +1,17 @@
 """Encoding texts with a SentencePiece vocabulary by streaming Viterbi, and decoding them again.
 
-For a unigram model the ids are its most probable segmentation (Kudo, ACL 2018). A BPE model stores ranks of merges
-instead of probabilities, so its pieces are scored by Zipf's law on those ranks. Its ids then decode to the same
-text in any SentencePiece decoder, but need not be the ones that applying its merges in order would give.
+For a unigram model the best path is the most probable segmentation (Kudo, ACL 2018). A BPE model has an order of
+merges instead of probabilities. Its segmentation is the only one in which every two neighbouring pieces would also
+come out of merging their own characters (Berglund and van der Merwe, 2023). So all its pieces score alike, and the
+lattice allows only the steps between such neighbours. Either way the ids are those of the model's own encoder.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
-from math import inf, log
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -28,27 +29,29 @@ _SPACE_MARK = "▁"
 _UNKNOWN_SURFACE = " ⁇ "
 _UNKNOWN_PENALTY = 10
 
-_MAX_REMEMBERED_RUNS = 400_000
-_MAX_REMEMBERED_LENGTH = 32
+_MAX_REMEMBERED = 400_000
 _ROWS_TO_DECODE_AT_ONCE = 256
 
 
 class _Path:
-    """The best way to reach a boundary between characters: its last piece's ids, and a pointer to what came before."""
+    """The best way to reach a boundary between characters: its last piece, and a pointer to what came before."""
 
-    def __init__(self, boundary: int, score: float, ids: tuple[int, ...], before: _Path | None) -> None:
-        self.boundary, self.score, self.ids, self.before = boundary, score, ids, before
+    def __init__(self, boundary: int, score: float, piece: str, ids: tuple[int, ...], before: _Path | None) -> None:
+        self.boundary, self.score, self.piece, self.ids, self.before = boundary, score, piece, ids, before
 
-    def commit(self) -> list[int]:
-        """The ids since the last commit. The path forgets them, which frees everything behind it."""
+    def trace(self) -> list[int]:
+        """The ids since the last commit."""
         pieces, step = [], self
         while step.before is not None:
             pieces.append(step.ids)
             step = step.before
-        self.before = None
         return [number for ids in reversed(pieces) for number in ids]
 
 
+# The pieces that have begun and may go on, each with the path to its start.
+_Window = list[tuple[str, _Path]]
+
+
 def _meeting_point(paths: Iterable[_Path]) -> _Path:
     """The latest boundary that all the paths run through."""
     tips = {path.boundary: path for path in paths}
@@ -61,7 +64,8 @@ def _meeting_point(paths: Iterable[_Path]) -> _Path:
 class PieceModel:
     """A vocabulary, read from the bytes of a ``.model`` file. It travels with the tasks, so they need no file.
 
-    Texts are taken as they are: apply Unicode normalisation beforehand if the model was trained with it.
+    Texts are taken as they are: apply Unicode normalisation beforehand if the model was trained with it. The mark
+    that stands for a space in the vocabulary is an ordinary unknown character in a text, so that it survives too.
     """
 
     def __init__(self, model_file: bytes) -> None:
@@ -84,8 +88,10 @@ class PieceModel:
         self.surfaces = pa.array(surfaces, pa.binary())
 
         scores = [source.get_score(number) for number in pieces.values()]
-        if all(score.is_integer() for score in scores):
-            scores = [-log(rank * log(len(scores) + 1)) for rank in range(1, len(scores) + 1)]
+        # The scores of a BPE model are whole numbers: the higher, the earlier its two halves merge.
+        self.merge_order = dict(zip(pieces, scores, strict=True)) if all(map(float.is_integer, scores)) else {}
+        if self.merge_order:
+            scores = [0.0] * len(scores)
         self.unknown_score = min(scores) - _UNKNOWN_PENALTY
         self.max_length = max(map(len, pieces))
         # For every beginning of a piece: its score and ids if it is a piece itself, and whether it can go on.
@@ -95,53 +101,75 @@ class PieceModel:
         self._is_inner_pair = np.zeros(1 << 16, bool)
         self._is_inner_pair[[a << 8 | b for piece in pieces for a, b in pairwise(piece.encode())]] = True
         self._remembered: dict[str, bytes] = {}
+        self._steps: dict[tuple[str, str], bool] = {}
+
+    def _may_follow(self, before: str, piece: str) -> bool:
+        """Whether a BPE model's merges, applied to the characters of two pieces, give just those pieces."""
+        if (allowed := self._steps.get((before, piece))) is None:
+            parts, order = [*before, *piece], self.merge_order.get
+            while max(merges := [order(left + right, -inf) for left, right in pairwise(parts)], default=-inf) > -inf:
+                first = merges.index(max(merges))
+                parts[first] += parts.pop(first + 1)
+            if len(self._steps) >= _MAX_REMEMBERED:
+                self._steps.clear()
+            allowed = self._steps[before, piece] = parts in ([before, piece], [piece])
+        return allowed
 
     def _fallback(self, character: str) -> tuple[int, ...]:
         return tuple(self.byte_ids[byte] for byte in character.encode()) if self.byte_ids else (self.unknown_id,)
 
+    def _advance(self, window: _Window, path: _Path, character: str) -> tuple[_Window, _Path]:
+        """One step of Viterbi. Of two equally good paths, the one with the longer last piece wins."""
+        growing, best, step = [], -inf, None
+        for prefix, start in (*window, ("", path)):
+            if entry := self.prefixes.get(longer := prefix + character):
+                score, ids, can_grow = entry
+                if can_grow:
+                    growing.append((longer, start))
+                if start.score + score > best and (not self.merge_order or self._may_follow(start.piece, longer)):
+                    best, step = start.score + score, (longer, ids, start)
+        if path.score + self.unknown_score > best:
+            best, step = path.score + self.unknown_score, (character, self._fallback(character), path)
+        return growing, _Path(path.boundary + 1, best, *step)
+
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of the best segmentation, given out while the characters are still being read.
 
-        The window holds the pieces that have begun and may go on, so never more than ``max_length``. Only the paths
-        to their starts can still win. Whatever lies before the point where those paths meet is final, and is
-        committed. Of two equally good paths, the one with the longer last piece wins.
+        The window never holds more than ``max_length`` pieces, and only the paths to their starts can still win.
+        Whatever lies before the point where those paths meet is final. It is committed and forgotten.
         """
-        look_up, path = self.prefixes.get, _Path(0, 0.0, (), None)
-        window: list[tuple[str, _Path]] = []
-        next_check = self.max_length
-        for boundary, character in enumerate(characters, 1):
-            window.append(("", path))
-            growing, best, best_ids, best_start = [], -inf, (), path
-            for prefix, start in window:
-                if entry := look_up(longer := prefix + character):
-                    score, ids, can_grow = entry
-                    if can_grow:
-                        growing.append((longer, start))
-                    if (score := score + start.score) > best:
-                        best, best_ids, best_start = score, ids, start
-            if path.score + self.unknown_score > best:
-                best, best_ids, best_start = path.score + self.unknown_score, self._fallback(character), path
-            window, path = growing, _Path(boundary, best, best_ids, best_start)
-            if boundary >= next_check:
+        window, path, next_check = [], _Path(0, 0.0, "", (), None), self.max_length
+        for character in characters:
+            window, path = self._advance(window, path, character)
+            if path.boundary >= next_check:
                 met = _meeting_point([path, *(start for _, start in window)])
-                yield from met.commit()
+                yield from met.trace()
+                met.before = None
                 # Paths that stay apart, as in a long run of one letter, are traced ever more rarely.
-                next_check = boundary + max(self.max_length, boundary - met.boundary)
-        yield from path.commit()
+                next_check = path.boundary + max(self.max_length, path.boundary - met.boundary)
+        yield from path.trace()
 
-    def _encode_run(self, run: str) -> bytes:
-        packed = array("i", self.stream(run)).tobytes()
-        if len(run) <= _MAX_REMEMBERED_LENGTH:
-            if len(self._remembered) >= _MAX_REMEMBERED_RUNS:
-                self._remembered.clear()
-            self._remembered[run] = packed
-        return packed
+    def _encode_runs(self, runs: Sequence[str]) -> list[bytes]:
+        """The packed ids of distinct runs. Those that fit in one window are remembered.
+
+        New ones are taken in alphabetical order, and go on from the steps that they share with the one before.
+        """
+        if len(self._remembered) >= _MAX_REMEMBERED:
+            self._remembered.clear()
+        states, previous = [([], _Path(0, 0.0, "", (), None))], ""
+        for run in sorted(run for run in runs if run not in self._remembered and len(run) <= self.max_length):
+            while not run.startswith(previous[: len(states) - 1]):
+                states.pop()
+            for character in run[len(states) - 1 :]:
+                states.append(self._advance(*states[-1], character))
+            self._remembered[run], previous = array("i", states[-1][1].trace()).tobytes(), run
+        return [self._remembered.get(run) or array("i", self.stream(run)).tobytes() for run in runs]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each non-null text.
 
         All paths meet between two characters that no piece holds side by side. The runs between such points are
-        mostly words and recur, so each distinct run is streamed once.
+        mostly words and recur, so each distinct run is searched once.
         """
         led = pc.binary_join_element_wise(self.lead, texts.cast(pa.string()), "")
         data, lengths = utf8_bytes(pc.if_else(pc.equal(texts, ""), "", led))
@@ -151,8 +179,8 @@ class PieceModel:
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         runs = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-        runs, recall = runs.dictionary_encode(), self._remembered.get
-        packed = pa.array([recall(run) or self._encode_run(run) for run in np.asarray(runs.dictionary)], pa.binary())
+        runs = runs.dictionary_encode()
+        packed = pa.array(self._encode_runs(np.asarray(runs.dictionary).tolist()), pa.binary())
         ids, sizes = utf8_bytes(packed.take(runs.indices))
         return to_lists(ids.view(np.int32), np.diff(offsets_of(sizes)[np.searchsorted(starts, text_starts)]) // 4)
 

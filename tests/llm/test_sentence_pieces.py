@@ -19,6 +19,11 @@ def model():
     return load_piece_model()
 
 
+@pytest.fixture(scope="module")
+def library():
+    return SentencePieceProcessor(model_file=piece_model_path())
+
+
 @pytest.fixture(scope="module")
 def unigram_file():
     """A small made-up unigram model, written field by field in the Protocol Buffers encoding."""
@@ -49,6 +54,13 @@ def test_any_text_survives_the_round_trip_and_runs_encode_as_the_whole_stream_do
     assert ids.to_pylist() == [list(model.stream(f" {text}" if text else "")) for text in texts]
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text(" aerst-.", max_size=99)))
+def test_a_bpe_model_gives_the_ids_of_the_library(model, library, texts):
+    texts = [*texts, " " * 70 + "-" * 70 + "a" * 70]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts, num_threads=1)
+
+
 def test_ids_are_committed_while_an_endless_text_is_read(model):
     read = []
     endless = (read.append(character) or character for character in cycle("unbrokenstreamofcharacters"))
@@ -62,16 +74,17 @@ def test_a_model_without_byte_pieces_marks_unknown_characters(unigram_file):
     assert small.decode(small.encode(pa.array(["azb"]))).to_pylist() == ["a ⁇ b"]
 
 
-def test_odd_rows_are_encoded_whole_and_the_library_decodes_them(spark, model):
+def test_odd_rows_are_encoded_whole_and_the_library_decodes_them(spark, model, library):
     encoded = tokenize_documents(documents(spark, odd_rows()), model)
     assert values(encoded, "round_trip") == [True] * len(odd_rows())
-    found, library = by_id(encoded, "ids", "n_tokens"), SentencePieceProcessor(model_file=piece_model_path())
+    found = by_id(encoded, "ids", "n_tokens")
     assert found[9000] == found[9001] == ([], 0)
     assert all(library.decode(found[doc_id][0]) == text for doc_id, text in odd_rows()[5:-1])
 
 
 def test_ids_decode_as_a_column(spark, model):
     texts = frame(spark, "text string", [("Grüße,  world",), (None,)])
-    assert values(texts.select(decode_ids(encode_text("text", model), model).alias("text")), "text") == ["", "Grüße,  world"]
+    decoded = texts.select(decode_ids(encode_text("text", model), model).alias("text"))
+    assert values(decoded, "text") == ["", "Grüße,  world"]
     odd = frame(spark, "id int, ids array<int>", [(1, None), (2, [1, 2]), (3, [None, 99_999]), (4, [3 + 0xFF])])
     assert by_id(odd.withColumn("text", decode_ids("ids", model)), "text") == {1: "", 2: "", 3: "⁇  ⁇ ", 4: "\ufffd"}
