@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. All but the last return those rows' own columns, whatever they are,
 and the operators they call define what happens to null, empty and repeated values. An empty table stays empty.
+
+The stages share executors, whose memory would add up from one to the next. So those that run Python lower the
+session's size of Arrow batches, which ``run`` restores at its end.
 """
 
 from __future__ import annotations
@@ -16,19 +19,37 @@ from marketsignals.llm.sentence_pieces import tokenize_documents
 from marketsignals.llm.toxicity import drop_toxic, fit_toxicity_model
 from marketsignals.sources.scratch import materialize
 
+ARROW_BATCH_BYTES = 1_500_000
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    spark.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+def _shrink_heaps(spark: SparkSession) -> None:
+    """Have the executors give back the heap that shuffles made them take, to leave room for Python's workers."""
+    tasks = spark.sparkContext.defaultParallelism
+    collections = spark.range(0, tasks, 1, tasks).selectExpr("java_method('java.lang.System', 'gc')")
+    collections.write.format("noop").mode("overwrite").save()
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from ``lang``, and drop texts that are null, have no letter or fit none of them."""
+    _use_small_batches(spark)
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts whose nearest examples in ``labels`` are toxic. Without labels, all stay."""
+    _use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity_model(docs, read(spark, sf_dir, "labels")))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the lowest id, of each group of copies. Texts without words and null ids stay."""
+    _use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -39,6 +60,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its SentencePiece ids, checked by decoding them. A null or empty text has none."""
+    _use_small_batches(spark)
+    _shrink_heaps(spark)
     return tokenize_documents(docs, load_piece_model())
 
 
@@ -53,7 +76,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the folder's ``documents``. Each result is stored as Parquet for the next to read."""
-    docs = read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    docs, batch_bytes = read(spark, sf_dir, "documents"), spark.conf.get(_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
+    finally:
+        spark.conf.set(_BATCH_SETTING, batch_bytes)
     return docs
