@@ -90,8 +90,8 @@ class _Shard:
         while group in self.merged_into:
             group = self.merged_into[group]
         size = len(shingles)
-        overlap = -(-size * self.percent // 100)
-        low, high = np.searchsorted(self.sizes, [overlap, size * 100 // self.percent + 1]).tolist()
+        smallest, largest = -(-size * self.percent // 100), size * 100 // self.percent
+        low, high = np.searchsorted(self.sizes, [smallest, largest + 1]).tolist()
 
         def open_sets() -> memoryview:
             is_open = self.nodes[low:high] != node if self.count_links else self.groups[low:high] != group
@@ -100,6 +100,8 @@ class _Shard:
         wanted, joined, n_links = open_sets(), [], 0
         if len(wanted) == 1:
             return joined, n_links
+        # The overlap that a link needs grows with the partner, so the smallest open set gives the bound for all.
+        overlap = -(-self.percent * (size + int(self.sizes[wanted[0]])) // (100 + self.percent))
         for found, shared in self.index.search(shingles, overlap, lambda start: wanted[bisect_left(wanted, start)]):
             if 100 * shared >= self.percent * (size + self.sizes[found] - shared):
                 n_links += int(self.copies[found])
