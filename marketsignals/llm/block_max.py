@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from marketsignals.llm.arrays import SparseRows, offsets_of, steps_within
+from marketsignals.llm.arrays import SparseRows, offsets_of, run_starts, steps_within
 
 BLOCK_SIZE = 64
 
@@ -12,40 +12,55 @@ BLOCK_SIZE = 64
 _ROUNDING = 1e-12
 
 
+def _members(offsets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all members of some groups that lie end to end, and the size of each group."""
+    lengths = offsets[groups + 1] - offsets[groups]
+    return np.repeat(offsets[groups], lengths) + steps_within(lengths), lengths
+
+
 class BlockMaxIndex:
-    """Each term's list of rows and non-negative weights, cut into blocks of consecutive rows with their maxima."""
+    """Each term's list of rows and non-negative weights, cut into blocks of consecutive rows with their maxima.
+
+    A run is the part of one list in one block. Empty runs are not stored, so the index is as large as its vectors,
+    however many terms there are.
+    """
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE) -> None:
         self.block_size = block_size
         self.n_blocks = -(-len(vectors.lengths) // block_size)
-        rows = np.repeat(np.arange(len(vectors.lengths)), vectors.lengths)
-        blocks = vectors.columns.astype(np.int64) * self.n_blocks + rows // block_size
-        order = np.argsort(blocks, kind="stable")
-        self.places, self.weights = (rows % block_size)[order].astype(np.int32), vectors.values[order]
-        self.starts = offsets_of(np.bincount(blocks, minlength=n_terms * self.n_blocks)).astype(np.int32)
-        self.maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.maxima.reshape(-1), blocks, vectors.values)
-
-    def _score(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The dot product with every row of some blocks."""
-        pieces = (terms[:, None].astype(np.int64) * self.n_blocks + blocks).ravel()
-        lengths = self.starts[pieces + 1] - self.starts[pieces]
-        postings = np.repeat(self.starts[pieces], lengths) + steps_within(lengths)
-        term, block = np.divmod(np.repeat(np.arange(len(pieces)), lengths), len(blocks))
-        products = weights[term] * self.weights[postings]
-        return np.bincount(block * self.block_size + self.places[postings], products, len(blocks) * self.block_size)
+        order = np.argsort(vectors.columns, kind="stable")
+        terms, self.weights = vectors.columns[order].astype(np.int64), vectors.values[order]
+        rows = np.repeat(np.arange(len(vectors.lengths), dtype=np.int32), vectors.lengths)[order]
+        blocks, self.places = np.divmod(rows, block_size)
+        starts = run_starts(terms * self.n_blocks + blocks)
+        self.blocks, self.maxima = blocks[starts], np.maximum.reduceat(self.weights, starts)
+        self.first_postings = np.append(starts, len(rows))
+        self.first_runs = offsets_of(np.bincount(terms[starts], minlength=n_terms))
+
+    def _score(self, runs: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The dot product with every row of some blocks, given the query's weight for each run of its terms."""
+        slots = np.full(self.n_blocks, -1)
+        slots[blocks] = np.arange(len(blocks))
+        slots = slots[self.blocks[runs]]
+        is_read = slots >= 0
+        postings, lengths = _members(self.first_postings, runs[is_read])
+        cells = np.repeat(slots[is_read] * self.block_size, lengths) + self.places[postings]
+        products = np.repeat(weights[is_read], lengths) * self.weights[postings]
+        return np.bincount(cells, products, len(blocks) * self.block_size)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the largest positive dot products, and those products. Ties go to the earlier row.
 
         Blocks are scored in the order of their upper bounds, in growing waves, until no bound reaches the k-th score.
         """
-        bounds = weights @ self.maxima[terms]
+        runs, lengths = _members(self.first_runs, terms)
+        weights = np.repeat(weights, lengths)
+        bounds = np.bincount(self.blocks[runs], weights * self.maxima[runs])
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         rows, scores, wave = np.empty(0, np.int64), np.empty(0), 4
         while len(waiting):
             blocks, waiting, wave = waiting[:wave], waiting[wave:], 4 * wave
-            products = self._score(terms, weights, blocks)
+            products = self._score(runs, weights, blocks)
             entering = np.flatnonzero(products >= scores[-1] if len(scores) == k else products > 0)
             block, place = np.divmod(entering, self.block_size)
             rows = np.concatenate([rows, blocks[block] * self.block_size + place])

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from marketsignals.llm.arrays import SparseRows, count_cells, from_lists, sigmoid, steps_within, to_lists
+from marketsignals.llm.arrays import SparseRows, count_cells, from_lists, sigmoid, to_lists
 from marketsignals.llm.block_max import BlockMaxIndex
 from marketsignals.llm.sampling import MAX_SAMPLE_BYTES, draw_rows, fetch_sample
 from marketsignals.llm.texts import (
@@ -28,8 +28,10 @@ from marketsignals.llm.texts import (
     row_slices,
     text_function,
 )
+from marketsignals.operators.rows import top_per_group
 from marketsignals.operators.skew import join_lookup, spread
 from marketsignals.sources.scratch import materialize
+from marketsignals.sources.tables import empty_table
 
 THRESHOLD = 0.5
 
@@ -51,8 +53,7 @@ class ToxicitySettings:
         evidence: How many of those a result names.
         max_examples: The index holds at most this many labelled texts, drawn evenly.
         max_example_bytes: The sample also ends once its vectors take this much.
-        max_terms: At most this many words, the most significant, have a term of their own.
-        min_significance: The least likelihood-ratio statistic of such a word; 10.83 is p = 0.001.
+        min_significance: The least likelihood-ratio statistic of a word with a term of its own; 10.83 is p = 0.001.
         terms_per_example: A word must also be among this many most significant ones of some toxic example. That
             removes words which merely stood beside an insult, as all words of a much-copied toxic text do.
         background_weight: The weight of the background term, where other terms have their inverse frequency.
@@ -62,7 +63,6 @@ class ToxicitySettings:
     evidence: int = 3
     max_examples: int = 50_000
     max_example_bytes: int = MAX_SAMPLE_BYTES
-    max_terms: int = 4096
     min_significance: float = 10.83
     terms_per_example: int = 2
     background_weight: float = 0.3
@@ -145,16 +145,21 @@ class ToxicityModel:
         return text_function(self._judge, from_arrow_type(_JUDGEMENT))(text)
 
 
-def _significant_words(labelled: DataFrame, settings: ToxicitySettings) -> pa.Array:
-    """The words that are far more common in toxic texts, the most significant first, over all labelled texts."""
+def _count_words(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
+    """The distinct words of a slice, and how often each text has them."""
+    words = letter_words(texts)
+    return words.distinct, count_cells(words.rows, words.codes, len(texts), max(len(words.distinct), 1))
+
+
+def _significant_words(labelled: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """Every ``word`` that is far more common in toxic texts, with its ``significance`` over all labelled texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, COUNTING_SLICE_BYTES):
-            words = letter_words(rows["text"])
-            cells = count_cells(words.rows, words.codes, len(rows), max(len(words.distinct), 1))
+            words, cells = _count_words(rows["text"])
             texts, is_toxic = np.bincount(cells.columns), np.repeat(np.asarray(rows["toxic"]), cells.lengths)
             toxic = np.bincount(cells.columns[is_toxic], minlength=len(texts))
-            yield pa.record_batch({"word": words.distinct, "toxic": toxic, "clean": texts - toxic})
+            yield pa.record_batch({"word": words, "toxic": toxic, "clean": texts - toxic})
             # The empty word carries the totals.
             yield pa.record_batch({"word": [""], "toxic": [toxic.sum()], "clean": [(texts - toxic).sum()]})
 
@@ -163,25 +168,27 @@ def _significant_words(labelled: DataFrame, settings: ToxicitySettings) -> pa.Ar
     counts = materialize(counts.where("toxic > 0"), "toxic-words")
     totals = counts.where("word = ''").first()
     if totals is None or not totals.clean:
-        return pa.array([], pa.string())
+        return empty_table(labelled.sparkSession, "word string, significance double")
     toxic, clean, expected = F.col("toxic"), F.col("clean"), totals.toxic / (totals.toxic + totals.clean)
     share = toxic / (toxic + clean)
     significance = 2 * (toxic * F.log(share / expected) + F.zeroifnull(clean * F.log((1 - share) / (1 - expected))))
     is_telling = toxic / totals.toxic >= _MIN_RATE_RATIO * clean / totals.clean
     telling = counts.where(is_telling & (significance >= settings.min_significance))
-    return telling.orderBy(significance.desc(), "word").limit(settings.max_terms).toArrow()["word"].combine_chunks()
+    return telling.select("word", significance.alias("significance"))
 
 
-def _keep_leading_words(counts: SparseRows, toxic: np.ndarray, words: pa.Array, n: int) -> tuple[SparseRows, pa.Array]:
-    """Merge into the background every word that is not among the first ``n`` of a toxic example."""
-    is_leading = np.repeat(toxic, counts.lengths) & (steps_within(counts.lengths) < n) & (counts.columns < len(words))
-    kept = np.unique(counts.columns[is_leading])
-    terms = np.full(len(words) + 1, len(kept))
-    terms[kept] = np.arange(len(kept))
-    rows, width = np.repeat(np.arange(len(toxic)), counts.lengths), len(kept) + 1
-    cells, places = np.unique(rows * width + terms[counts.columns], return_inverse=True)
-    lengths = np.bincount(cells // width, minlength=len(toxic))
-    return SparseRows(cells % width, np.bincount(places, counts.values), lengths), words.take(kept)
+def _leading_words(examples: DataFrame, significant: DataFrame, n: int) -> pa.Array:
+    """The words that are among the ``n`` most significant of some example, so at most ``n`` for each of them."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        words, cells = _count_words(texts)
+        return to_lists(words.take(cells.columns), cells.lengths)
+
+    held = examples.select("doc_id", F.explode(text_function(listed, "array<string>")("text")).alias("word"))
+    rated = join_lookup(held, significant, ["word"], salt_by=["doc_id"]).distinct()
+    leading = top_per_group(rated, ["doc_id"], [F.desc("significance"), "word"], n, "rank")
+    words = leading.select("word", "significance").distinct().toArrow()
+    return words.sort_by([("significance", "descending"), ("word", "ascending")])["word"].combine_chunks()
 
 
 def _term_weights(docs: DataFrame, vocabulary: pa.Array, background_weight: float) -> np.ndarray:
@@ -227,15 +234,16 @@ def fit_toxicity_model(
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("boolean").alias("toxic"))
     marks = materialize(marks.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic-labels")
     labelled = join_lookup(docs, marks, ["doc_id"], salt_by=["text"])
-    words = _significant_words(labelled, settings)
+    significant = _significant_words(labelled, settings)
 
     drawn = draw_rows(labelled.select("doc_id", "toxic").distinct(), ["doc_id"], settings.max_examples)
-    drawn = join_lookup(docs, materialize(drawn, "drawn"), ["doc_id"], salt_by=["text"])
-    drawn = drawn.withColumn("text", _term_counts("text", words)).select("doc_id", "toxic", "turn", "text.*")
+    drawn = materialize(drawn.orderBy("turn").limit(settings.max_examples), "drawn")
+    drawn = join_lookup(docs, drawn, ["doc_id"], salt_by=["text"])
+    vocabulary = _leading_words(drawn.where("toxic"), significant, settings.terms_per_example)
+    drawn = drawn.withColumn("text", _term_counts("text", vocabulary)).select("doc_id", "toxic", "turn", "text.*")
     sample = fetch_sample(drawn.distinct(), settings.max_examples, 12 * F.size("terms"), settings.max_example_bytes)
     toxic = np.asarray(sample["toxic"]).astype(bool)
     counts = SparseRows(from_lists(sample["terms"])[0], *from_lists(sample["counts"]))
-    counts, vocabulary = _keep_leading_words(counts, toxic, words, settings.terms_per_example)
     term_weights = _term_weights(docs, vocabulary, settings.background_weight)
 
     # Examples with a like share of background go into the same blocks, which makes the blocks' bounds tight.

@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +78,18 @@ def test_odd_rows_and_insults_at_the_end_of_a_long_text(spark, model):
     assert (kept.dtypes, kept.count()) == (docs.dtypes, len(odd_rows()))
 
 
+def test_each_of_thousands_of_rare_insults_gets_a_term(spark):
+    # Made-up insults, two to a text and none used twice.
+    insults = ["zz" + "".join(letters) for letters in product("abcdefghijklmnopqr", repeat=3)]
+    pairs, plain = list(zip(insults[::2], insults[1::2], strict=True)), "the weather is mild"
+    texts = [f"{plain} {first} {second}" for first, second in pairs] + [plain] * (2 * len(pairs))
+    labels = frame(spark, LABELS, [(doc_id, int(doc_id < len(pairs))) for doc_id in range(len(texts))])
+    fitted = fit_toxicity_model(documents(spark, list(enumerate(texts))), labels, ToxicitySettings(min_significance=1))
+    assert fitted.vocabulary.to_pylist() == insults
+    found = by_id(score_toxicity(documents(spark, [(1, f"you {insults[-1]}")]), fitted), "terms", "neighbours")
+    assert (found[1][0], found[1][1][0].doc_id) == (insults[-1:], len(pairs) - 1)
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_labels_of_one_kind_or_none(spark, rows, labels, predicted):
     docs = documents(spark, rows[:5])
