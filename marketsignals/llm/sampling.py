@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketsignals.operators.skew import collect_bounded
-from marketsignals.sources.tables import small_table
 
 MAX_SAMPLE_BYTES = 48 << 20
 MAX_STRATA = 1000
@@ -27,11 +26,11 @@ def draw_rows(rows: DataFrame, by: Sequence[str], max_rows: int, stratum: Column
 
     The choice does not depend on partitioning. The added ``turn`` orders the rows so that the strata alternate.
     """
-    rows = rows.withColumn("_stratum", F.xxhash64(F.lit(0) if stratum is None else stratum))
-    sizes = collect_bounded(rows.groupBy("_stratum").count(), MAX_STRATA, "classes")
-    sized = rows.join(F.broadcast(small_table(rows.sparkSession, sizes, "_stratum long, _rows long")), "_stratum")
-    turn = F.pmod(F.xxhash64(*by), F.lit(_DRAWS)) / _DRAWS * F.col("_rows")
-    return sized.withColumn("turn", turn).where(F.col("turn") < max_rows / max(len(sizes), 1)).drop("_stratum", "_rows")
+    code = F.xxhash64(F.lit(0) if stratum is None else stratum)
+    sizes = dict(collect_bounded(rows.groupBy(code).count(), MAX_STRATA, "classes"))
+    size_of = F.map_from_arrays(*(F.lit(list(side)).cast("array<long>") for side in (sizes.keys(), sizes.values())))
+    turn = F.pmod(F.xxhash64(*by), F.lit(_DRAWS)) / _DRAWS * size_of[code]
+    return rows.withColumn("turn", turn).where(F.col("turn") < max_rows / max(len(sizes), 1))
 
 
 def fetch_sample(drawn: DataFrame, max_rows: int, row_bytes: Column, max_bytes: int = MAX_SAMPLE_BYTES) -> pa.Table:
