@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from marketsignals.llm.arrays import SparseRows, count_cells
 from marketsignals.llm.sampling import MAX_SAMPLE_BYTES, draw_rows, fetch_sample
-from marketsignals.llm.texts import SPACE, letter_codes, row_slices, slice_bounds, text_function, whole_text
+from marketsignals.llm.texts import (
+    SPACE,
+    letter_codes,
+    releasing_memory,
+    row_slices,
+    slice_bounds,
+    text_function,
+    whole_text,
+)
 from marketsignals.operators.skew import spread
 
 UNDETERMINED = "und"
@@ -164,6 +172,7 @@ def fit_temperature(logits: np.ndarray, classes: np.ndarray) -> float:
     return float(_TEMPERATURES[np.argmin(losses)])
 
 
+@releasing_memory()
 def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn from the rows of ``docs(text, lang)`` that have a language and a letter; no other column is read.
 

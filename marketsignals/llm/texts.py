@@ -6,6 +6,7 @@ import ctypes
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -50,8 +51,10 @@ def row_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> I
     return (batch[bounds] for batch in batches for bounds in slice_bounds(batch["text"], limit))
 
 
-def _release_memory() -> None:
-    """Give freed memory back to the system. A worker outlives its task, and its allocators would keep their peak."""
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Give freed memory back to the system after a block or function, as the allocators would keep their peak."""
+    yield
     pa.default_memory_pool().release_unused()
     if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
         library.malloc_trim(0)
@@ -63,8 +66,8 @@ def text_function(
     """A column function that gives ``kernel`` slices of whole texts and takes one value per text from it."""
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from (kernel(texts[bounds]) for texts in arrays for bounds in slice_bounds(texts, limit))
-        _release_memory()
+        with releasing_memory():
+            yield from (kernel(texts[bounds]) for texts in arrays for bounds in slice_bounds(texts, limit))
 
     return lambda text: F.arrow_udf(run, returns)(whole_text(text))
 
