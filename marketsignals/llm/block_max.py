@@ -3,39 +3,59 @@
 from __future__ import annotations
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from marketsignals.llm.arrays import SparseRows, offsets_of, run_starts, steps_within
+from marketsignals.llm.arrays import SparseRows, offsets_of, run_starts
 
 BLOCK_SIZE = 64
 
 # Bounds and scores are summed in different orders, so a bound may fall short of a score by rounding.
 _ROUNDING = 1e-12
+# A list is long if it reaches more than this share of the blocks.
+_LONG_SHARE = 0.25
 
 
 def _members(offsets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all members of some groups that lie end to end, and the size of each group."""
     lengths = offsets[groups + 1] - offsets[groups]
-    return np.repeat(offsets[groups], lengths) + steps_within(lengths), lengths
+    firsts = offsets_of(lengths)
+    return np.repeat(offsets[groups] - firsts[:-1], lengths) + np.arange(firsts[-1]), lengths
+
+
+def _integer_type(highest: int) -> type:
+    return np.int32 if highest < 1 << 31 else np.int64
 
 
 class BlockMaxIndex:
     """Each term's list of rows and non-negative weights, cut into blocks of consecutive rows with their maxima.
 
-    A run is the part of one list in one block. Empty runs are not stored, so the index is as large as its vectors,
-    however many terms there are.
+    A run is the part of one list in one block. A long list has a run for every block, so that it is read by position.
+    Other empty runs are not stored, so the index grows only with its vectors, however many terms there are.
     """
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE) -> None:
         self.block_size = block_size
-        self.n_blocks = -(-len(vectors.lengths) // block_size)
+        self.n_blocks = max(1, -(-len(vectors.lengths) // block_size))
+        keys = self._store_postings(vectors, _integer_type(n_terms * self.n_blocks))
+        runs = keys[run_starts(keys)]
+        lengths = np.bincount(runs // self.n_blocks, minlength=n_terms)
+        self.is_long = lengths > _LONG_SHARE * self.n_blocks
+        self.first_runs = offsets_of(np.where(self.is_long, self.n_blocks, lengths))
+        long_terms = np.flatnonzero(self.is_long).astype(keys.dtype)
+        filled = long_terms[:, None] * self.n_blocks + np.arange(self.n_blocks, dtype=keys.dtype)
+        runs = np.sort(np.append(runs[~self.is_long[runs // self.n_blocks]], filled))
+        self.blocks = (runs % self.n_blocks).astype(np.min_scalar_type(self.n_blocks))
+        self.first_postings = np.append(np.searchsorted(keys, runs), len(keys)).astype(_integer_type(len(keys)))
+        self.maxima, is_held = np.zeros(len(runs)), np.diff(self.first_postings) > 0
+        self.maxima[is_held] = np.maximum.reduceat(self.weights, self.first_postings[:-1][is_held])
+
+    def _store_postings(self, vectors: SparseRows, kind: type) -> np.ndarray:
+        """Lay the lists end to end, and return the term and block of each posting as one ascending key."""
         order = np.argsort(vectors.columns, kind="stable")
-        terms, self.weights = vectors.columns[order].astype(np.int64), vectors.values[order]
         rows = np.repeat(np.arange(len(vectors.lengths), dtype=np.int32), vectors.lengths)[order]
-        blocks, self.places = np.divmod(rows, block_size)
-        starts = run_starts(terms * self.n_blocks + blocks)
-        self.blocks, self.maxima = blocks[starts], np.maximum.reduceat(self.weights, starts)
-        self.first_postings = np.append(starts, len(rows))
-        self.first_runs = offsets_of(np.bincount(terms[starts], minlength=n_terms))
+        self.weights = vectors.values[order]
+        self.places = (rows % self.block_size).astype(np.min_scalar_type(self.block_size))
+        return vectors.columns[order].astype(kind, copy=False) * self.n_blocks + rows // self.block_size
 
     def _score(self, runs: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
         """The dot product with every row of some blocks, given the query's weight for each run of its terms."""
@@ -53,14 +73,19 @@ class BlockMaxIndex:
 
         Blocks are scored in the order of their upper bounds, in growing waves, until no bound reaches the k-th score.
         """
-        runs, lengths = _members(self.first_runs, terms)
-        weights = np.repeat(weights, lengths)
-        bounds = np.bincount(self.blocks[runs], weights * self.maxima[runs])
+        is_long = self.is_long[terms]
+        long_runs, long_weights = self.first_runs[terms[is_long]], weights[is_long]
+        runs, lengths = _members(self.first_runs, terms[~is_long])
+        weights = np.repeat(weights[~is_long], lengths)
+        bounds = np.bincount(self.blocks[runs], weights * self.maxima[runs], self.n_blocks)
+        if len(long_runs):
+            bounds = bounds + long_weights @ sliding_window_view(self.maxima, self.n_blocks)[long_runs]
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         rows, scores, wave = np.empty(0, np.int64), np.empty(0), 4
         while len(waiting):
             blocks, waiting, wave = waiting[:wave], waiting[wave:], 4 * wave
-            products = self._score(runs, weights, blocks)
+            read = np.append(runs, long_runs[:, None] + blocks)
+            products = self._score(read, np.append(weights, np.repeat(long_weights, len(blocks))), blocks)
             entering = np.flatnonzero(products >= scores[-1] if len(scores) == k else products > 0)
             block, place = np.divmod(entering, self.block_size)
             rows = np.concatenate([rows, blocks[block] * self.block_size + place])

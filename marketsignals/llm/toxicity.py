@@ -1,8 +1,9 @@
 """Toxicity by the votes of the nearest labelled examples, which are also the evidence for a score.
 
-A few insults make a long text toxic, and a cosine over all words would hardly see them. So the TF-IDF space has the
-words that go with the toxic label as its terms, plus one background term that stands for all other words. The angle
-between two texts then tells which of those words they use, and how densely.
+A few insults make a long text toxic, and a plain cosine over all words would hardly see them. So in the TF-IDF space
+each word of the examples is also weighted by the evidence that it goes with the toxic label, and one background term
+counts all words alike. The angle between two texts then tells which telling words they use, and how densely. A word
+that is no more common in toxic texts than in clean ones has the weight 0, so its cells need not be stored.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from marketsignals.llm.arrays import SparseRows, count_cells, from_lists, sigmoid, to_lists
 from marketsignals.llm.block_max import BlockMaxIndex
-from marketsignals.llm.sampling import MAX_SAMPLE_BYTES, draw_rows, fetch_sample
+from marketsignals.llm.sampling import draw_rows
 from marketsignals.llm.texts import (
     COUNTING_SLICE_BYTES,
     ids_and_texts,
     letter_words,
     places_in,
+    releasing_memory,
     row_slices,
     text_function,
 )
-from marketsignals.operators.rows import top_per_group
 from marketsignals.operators.skew import join_lookup, spread
 from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import empty_table
@@ -37,7 +38,6 @@ THRESHOLD = 0.5
 
 _NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.float64()})
 _JUDGEMENT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string()), "neighbours": pa.list_(_NEIGHBOUR)})
-_MIN_RATE_RATIO = 3
 _NEWTON_STEPS = 25
 _MIN_SLOPE = 0.01
 _MIN_DISTANCE = 0.01
@@ -52,35 +52,29 @@ class ToxicitySettings:
         neighbours: How many of the nearest examples vote.
         evidence: How many of those a result names.
         max_examples: The index holds at most this many labelled texts, drawn evenly.
-        max_example_bytes: The sample also ends once its vectors take this much.
-        min_significance: The least likelihood-ratio statistic of a word with a term of its own; 10.83 is p = 0.001.
-        terms_per_example: A word must also be among this many most significant ones of some toxic example. That
-            removes words which merely stood beside an insult, as all words of a much-copied toxic text do.
+        max_example_bytes: Fitting fails if the vectors of those texts take more than this; none is left out to fit.
+        min_significance: The least likelihood-ratio statistic that gives a word its full weight; 10.83 is p = 0.001.
+            A word below it keeps its term, with a weight that falls with its likelihood ratio.
         background_weight: The weight of the background term, where other terms have their inverse frequency.
     """
 
     neighbours: int = 15
     evidence: int = 3
     max_examples: int = 50_000
-    max_example_bytes: int = MAX_SAMPLE_BYTES
+    max_example_bytes: int = 512 << 20
     min_significance: float = 10.83
-    terms_per_example: int = 2
     background_weight: float = 0.3
 
 
 def _count_terms(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
-    """Count each word of the vocabulary and, in one further column, all other words."""
+    """Count each word of the vocabulary and, in one further column, all words."""
     words = letter_words(texts)
-    columns = places_in(words.distinct, vocabulary, len(vocabulary))[words.codes]
-    return count_cells(words.rows, columns, len(texts), len(vocabulary) + 1)
-
-
-def _term_counts(text: str, vocabulary: pa.Array) -> Column:
-    def listed(texts: pa.Array) -> pa.Array:
-        terms, counts, lengths = _count_terms(texts, vocabulary)
-        return pa.StructArray.from_arrays([to_lists(terms, lengths), to_lists(counts, lengths)], ["terms", "counts"])
-
-    return text_function(listed, "terms array<int>, counts array<long>")(text)
+    rows, columns = words.rows, places_in(words.distinct, vocabulary)[words.codes]
+    is_term, worded = columns >= 0, np.flatnonzero(words.lengths)
+    columns = np.append(columns[is_term], np.full(len(worded), len(vocabulary), columns.dtype))
+    cells = count_cells(np.append(rows[is_term], worded), columns, len(texts), len(vocabulary) + 1)
+    cells.values[cells.columns == len(vocabulary)] = words.lengths[worded]
+    return cells
 
 
 def _weigh(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
@@ -88,6 +82,10 @@ def _weigh(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
     return counts.normalised(np.sqrt(counts.values) * term_weights[counts.columns])
 
 
+def _stored_vectors(rows: pa.Table | pa.RecordBatch) -> SparseRows:
+    return SparseRows(from_lists(rows["terms"])[0], *from_lists(rows["weights"]))
+
+
 def _log_odds(cosines: np.ndarray, toxic: np.ndarray, examples: np.ndarray) -> float:
     """The vote of some entries, each weighted by its inverse cosine distance and, damped, by its examples."""
     share = np.average(toxic / examples, weights=np.log2(1 + examples) * cosines / (1 - cosines + _MIN_DISTANCE))
@@ -123,20 +121,22 @@ class ToxicityModel:
     def _judge_vector(self, terms: np.ndarray, weights: np.ndarray) -> tuple:
         rows, cosines = self.index.nearest(terms, weights, self.settings.neighbours)
         if not len(rows):
-            return 0.0, [], []
+            return 0.0, terms[:0], []
         score = sigmoid(self.slope * _log_odds(cosines, self.toxic[rows], self.examples[rows]) + self.offset)
         heaviest = terms[np.argsort(-weights, kind="stable")]
-        words = self.vocabulary.take(heaviest[heaviest < len(self.vocabulary)]).to_pylist()
         evidence = zip(self.doc_ids[rows], cosines.clip(max=1), self.toxic[rows] / self.examples[rows], strict=True)
-        return score, words, list(islice(evidence, self.settings.evidence))
+        return score, heaviest[heaviest < len(self.vocabulary)], list(islice(evidence, self.settings.evidence))
 
     def _judge(self, texts: pa.Array) -> pa.Array:
-        """Most texts have only the background term, so each distinct vector is searched for once."""
+        """Each distinct vector is searched for once."""
         distinct, places = _distinct_vectors(self.vectors(texts))
-        return pa.array([self._judge_vector(*vector) for vector in distinct.each()], _JUDGEMENT).take(places)
+        scores, terms, neighbours = zip(*(self._judge_vector(*vector) for vector in distinct.each()), strict=True)
+        words = to_lists(self.vocabulary.take(np.concatenate(terms)), np.fromiter(map(len, terms), np.int64))
+        columns = [pa.array(scores, pa.float64()), words, pa.array(neighbours, pa.list_(_NEIGHBOUR))]
+        return pa.StructArray.from_arrays(columns, fields=list(_JUDGEMENT)).take(places)
 
     def judge(self, text: Column | str) -> Column:
-        """A struct of the calibrated ``score`` of a whole text, its ``terms``, and its nearest ``neighbours``.
+        """A struct of the calibrated ``score`` of a whole text, its ``terms`` by weight, and its ``neighbours``.
 
         A neighbour has a ``doc_id``, its ``cosine``, and as ``toxic`` the toxic share of its examples. Ties go to
         the earlier entry. A text that is null or has no letter has no neighbours and scores 0, as does every text
@@ -151,69 +151,108 @@ def _count_words(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
     return words.distinct, count_cells(words.rows, words.codes, len(texts), max(len(words.distinct), 1))
 
 
-def _significant_words(labelled: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """Every ``word`` that is far more common in toxic texts, with its ``significance`` over all labelled texts."""
+def _word_weights(labelled: DataFrame, min_significance: float) -> DataFrame:
+    """Every ``word`` that is at all more common in toxic texts, with a ``weight`` of up to 1 from all labelled texts.
+
+    The weight is how far the word's toxic share is above the usual one, times how sure that is. The second factor
+    grows with the likelihood ratio, so that a rare word which merely stood beside an insult counts for little.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, COUNTING_SLICE_BYTES):
             words, cells = _count_words(rows["text"])
-            texts, is_toxic = np.bincount(cells.columns), np.repeat(np.asarray(rows["toxic"]), cells.lengths)
-            toxic = np.bincount(cells.columns[is_toxic], minlength=len(texts))
+            texts = np.bincount(cells.columns).astype(np.float64)
+            toxic = np.bincount(cells.columns, np.repeat(np.asarray(rows["toxic"]), cells.lengths)).astype(np.float64)
             yield pa.record_batch({"word": words, "toxic": toxic, "clean": texts - toxic})
             # The empty word carries the totals.
             yield pa.record_batch({"word": [""], "toxic": [toxic.sum()], "clean": [(texts - toxic).sum()]})
 
-    counts = labelled.mapInArrow(count, "word string, toxic long, clean long").groupBy("word")
-    counts = counts.agg(*(F.sum(label).cast("double").alias(label) for label in ("toxic", "clean")))
+    counts = labelled.mapInArrow(count, "word string, toxic double, clean double").groupBy("word")
+    counts = counts.agg(*(F.sum(label).alias(label) for label in ("toxic", "clean")))
     counts = materialize(counts.where("toxic > 0"), "toxic-words")
     totals = counts.where("word = ''").first()
     if totals is None or not totals.clean:
-        return empty_table(labelled.sparkSession, "word string, significance double")
+        return empty_table(labelled.sparkSession, "word string, weight double")
     toxic, clean, expected = F.col("toxic"), F.col("clean"), totals.toxic / (totals.toxic + totals.clean)
     share = toxic / (toxic + clean)
     significance = 2 * (toxic * F.log(share / expected) + F.zeroifnull(clean * F.log((1 - share) / (1 - expected))))
-    is_telling = toxic / totals.toxic >= _MIN_RATE_RATIO * clean / totals.clean
-    telling = counts.where(is_telling & (significance >= settings.min_significance))
-    return telling.select("word", significance.alias("significance"))
+    ratio = F.try_divide(F.expm1(significance / 2), F.expm1(F.lit(min_significance / 2)))
+    weight = (share - expected) / (1 - expected) * F.when(significance >= min_significance, 1.0).otherwise(ratio)
+    return counts.where("word != ''").select("word", weight.alias("weight")).where("weight > 0")
 
 
-def _leading_words(examples: DataFrame, significant: DataFrame, n: int) -> pa.Array:
-    """The words that are among the ``n`` most significant of some example, so at most ``n`` for each of them."""
+def _example_words(examples: DataFrame, weighted: DataFrame) -> pa.Table:
+    """The rows of ``weighted`` for all words that some example holds, the heaviest first."""
 
-    def listed(texts: pa.Array) -> pa.Array:
-        words, cells = _count_words(texts)
-        return to_lists(words.take(cells.columns), cells.lengths)
-
-    held = examples.select("doc_id", F.explode(text_function(listed, "array<string>")("text")).alias("word"))
-    rated = join_lookup(held, significant, ["word"], salt_by=["doc_id"]).distinct()
-    leading = top_per_group(rated, ["doc_id"], [F.desc("significance"), "word"], n, "rank")
-    words = leading.select("word", "significance").distinct().toArrow()
-    return words.sort_by([("significance", "descending"), ("word", "ascending")])["word"].combine_chunks()
-
-
-def _term_weights(docs: DataFrame, vocabulary: pa.Array, background_weight: float) -> np.ndarray:
-    """Smoothed inverse document frequencies over all documents, labelled or not, and then the background's weight."""
-    terms = _term_counts("text", vocabulary)["terms"]
-    # One further term, which every text gets, counts the texts.
-    listed = docs.select(F.explode(F.array_append(terms, len(vocabulary) + 1)).alias("term"))
-    totals = listed.groupBy("term").count().toArrow()
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches, COUNTING_SLICE_BYTES):
+            yield pa.record_batch({"word": letter_words(rows["text"]).distinct})
+
+    held = examples.select("text").mapInArrow(listed, "word string").distinct()
+    words = weighted.join(held.hint("merge"), "word").toArrow()
+    return words.sort_by([("weight", "descending"), ("word", "ascending")])
+
+
+def _inverse_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+    """Smoothed inverse document frequencies over all documents, labelled or not."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One further term after the background counts the texts.
+        texts = np.zeros(len(vocabulary) + 2, np.int64)
+        for rows in row_slices(batches):
+            texts += np.bincount(_count_terms(rows["text"], vocabulary).columns, minlength=len(texts))
+            texts[-1] += rows.num_rows
+        yield pa.record_batch({"term": np.flatnonzero(texts), "count": texts[texts > 0]})
+
+    counted = docs.select("text").mapInArrow(count, "term long, count long")
+    totals = counted.groupBy("term").agg(F.sum("count").alias("count")).toArrow()
     texts = np.zeros(len(vocabulary) + 2)
     texts[np.asarray(totals["term"])] = np.asarray(totals["count"])
-    return np.append(1 + np.log((1 + texts[-1]) / (1 + texts[:-2])), background_weight)
+    return 1 + np.log((1 + texts[-1]) / (1 + texts[:-2]))
+
+
+def _entries(examples: DataFrame, vocabulary: pa.Array, term_weights: np.ndarray) -> DataFrame:
+    """Each distinct vector under a ``key``, with its number of ``examples``, the ``toxic`` ones and their lowest id."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        terms, weights, lengths = _weigh(_count_terms(texts, vocabulary), term_weights)
+        return pa.StructArray.from_arrays([to_lists(terms, lengths), to_lists(weights, lengths)], ["terms", "weights"])
+
+    vectors = examples.withColumn("text", text_function(listed, "terms array<int>, weights array<double>")("text"))
+    totals = F.min("doc_id").alias("doc_id"), F.sum("toxic").alias("toxic"), F.count("*").alias("examples")
+    entries = vectors.select("doc_id", "toxic", "text.*").groupBy("terms", "weights").agg(*totals)
+    return materialize(entries.withColumn("key", F.xxhash64("terms", "weights")), "toxic-entries")
 
 
-def _calibrate(model: ToxicityModel, entries: SparseRows) -> ToxicityModel:
+@releasing_memory()
+def _fetch_entries(entries: DataFrame, max_bytes: int) -> tuple[SparseRows, dict[str, np.ndarray]]:
+    """The vectors and the other columns of ``_entries``, in the order of the index."""
+    if (entries.agg(F.sum(12 * F.size("terms"))).first()[0] or 0) > max_bytes:
+        raise ValueError(f"expected at most {max_bytes:,} bytes of example vectors; raise max_example_bytes")
+    # Examples with a like share of background go into the same blocks, which makes the blocks' bounds tight.
+    table = entries.orderBy(F.try_element_at("weights", F.lit(-1)).desc(), "doc_id", "key").toArrow()
+    return _stored_vectors(table), {name: np.array(table[name]) for name in ("key", "doc_id", "toxic", "examples")}
+
+
+def _calibrate(model: ToxicityModel, entries: DataFrame, keys: np.ndarray) -> ToxicityModel:
     """Platt scaling of the votes that each example gets from the others, drawn towards leaving them as they are."""
-    cases, k = [], model.settings.neighbours
-    for entry, vector in enumerate(entries.each()):
-        rows, cosines = model.index.nearest(*vector, k + 1)
-        examples = model.examples[rows] - (rows == entry)
-        voters = np.flatnonzero(examples)[:k]
-        for label, copies in ((1, model.toxic[entry]), (0, model.examples[entry] - model.toxic[entry])):
-            if copies and len(voters):
-                toxic = model.toxic[rows] - label * (rows == entry)
-                cases.append((_log_odds(cosines[voters], toxic[voters], examples[voters]), label, copies))
-    votes, labels, copies = np.array(cases).reshape(-1, 3).T
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        k, places = model.settings.neighbours, {key: place for place, key in enumerate(keys.tolist())}
+        for batch in batches:
+            cases = []
+            for key, vector in zip(batch["key"].to_pylist(), _stored_vectors(batch).each(), strict=True):
+                entry, (rows, cosines) = places[key], model.index.nearest(*vector, k + 1)
+                examples = model.examples[rows] - (rows == entry)
+                voters = np.flatnonzero(examples)[:k]
+                for label, copies in ((1, model.toxic[entry]), (0, model.examples[entry] - model.toxic[entry])):
+                    if copies and len(voters):
+                        toxic = model.toxic[rows] - label * (rows == entry)
+                        cases.append((_log_odds(cosines[voters], toxic[voters], examples[voters]), label, copies))
+            yield pa.record_batch(list(np.array(cases).reshape(-1, 3).T), names=["vote", "label", "copies"])
+
+    cases = entries.mapInArrow(vote, "vote double, label double, copies double").collect()
+    votes, labels, copies = np.array(sorted(cases)).reshape(-1, 3).T
     inputs, prior, fitted = np.column_stack([votes, np.ones(len(votes))]), np.array([1.0, 0.0]), np.zeros(2)
     for _ in range(_NEWTON_STEPS):
         chances = sigmoid(inputs @ fitted)
@@ -222,44 +261,37 @@ def _calibrate(model: ToxicityModel, entries: SparseRows) -> ToxicityModel:
     return replace(model, slope=max(float(fitted[0]), _MIN_SLOPE), offset=float(fitted[1]))
 
 
+@releasing_memory()
 def fit_toxicity_model(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
     """Index the texts of ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` marks with 0 or 1.
 
     Labels that are null or name no document are ignored, and a document with conflicting labels is toxic. The words
-    are chosen on all labelled texts and weighted over all texts. The index holds the bounded sample of ``settings``.
+    are weighted on all labelled texts and counted in all texts. The index holds the bounded sample of ``settings``.
     """
     docs = spread(ids_and_texts(docs))
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("boolean").alias("toxic"))
-    marks = materialize(marks.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic-labels")
-    labelled = join_lookup(docs, marks, ["doc_id"], salt_by=["text"])
-    significant = _significant_words(labelled, settings)
-
-    drawn = draw_rows(labelled.select("doc_id", "toxic").distinct(), ["doc_id"], settings.max_examples)
-    drawn = materialize(drawn.orderBy("turn").limit(settings.max_examples), "drawn")
-    drawn = join_lookup(docs, drawn, ["doc_id"], salt_by=["text"])
-    vocabulary = _leading_words(drawn.where("toxic"), significant, settings.terms_per_example)
-    drawn = drawn.withColumn("text", _term_counts("text", vocabulary)).select("doc_id", "toxic", "turn", "text.*")
-    sample = fetch_sample(drawn.distinct(), settings.max_examples, 12 * F.size("terms"), settings.max_example_bytes)
-    toxic = np.asarray(sample["toxic"]).astype(bool)
-    counts = SparseRows(from_lists(sample["terms"])[0], *from_lists(sample["counts"]))
-    term_weights = _term_weights(docs, vocabulary, settings.background_weight)
-
-    # Examples with a like share of background go into the same blocks, which makes the blocks' bounds tight.
-    vectors, doc_ids = _weigh(counts, term_weights), np.asarray(sample["doc_id"])
-    order = np.lexsort((doc_ids, -vectors.dot(np.arange(len(term_weights)) == len(vocabulary))))
-    entries, places = _distinct_vectors(vectors.take(order))
+    marks = marks.dropna().groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
+    labelled = join_lookup(docs, materialize(marks, "toxic-labels"), ["doc_id"], salt_by=["text"])
+
+    drawn = draw_rows(labelled.select("doc_id").distinct(), ["doc_id"], settings.max_examples)
+    drawn = materialize(drawn.orderBy("turn").limit(settings.max_examples).select("doc_id"), "drawn")
+    examples = join_lookup(labelled, drawn, ["doc_id"], "left_semi", salt_by=["text"]).distinct()
+    words = _example_words(examples, _word_weights(labelled, settings.min_significance))
+    vocabulary = words["word"].combine_chunks()
+    term_weights = np.asarray(words["weight"]) * _inverse_frequencies(docs, vocabulary)
+    term_weights = np.append(term_weights, settings.background_weight)
+
+    entries = _entries(examples, vocabulary, term_weights)
+    vectors, columns = _fetch_entries(entries, settings.max_example_bytes)
+    with releasing_memory():
+        index = BlockMaxIndex(vectors, len(term_weights))
+        del vectors
     model = ToxicityModel(
-        settings,
-        vocabulary,
-        term_weights,
-        BlockMaxIndex(entries, len(term_weights)),
-        doc_ids=doc_ids[order][np.unique(places, return_index=True)[1]],
-        toxic=np.bincount(places, toxic[order]),
-        examples=np.bincount(places),
+        settings, vocabulary, term_weights, index, columns["doc_id"], columns["toxic"], columns["examples"]
     )
-    return _calibrate(model, entries)
+    return _calibrate(model, spread(entries), columns["key"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -55,6 +55,15 @@ def test_block_max_search_equals_brute_force_with_ties(k):
         assert (found.tolist(), scores.tolist()) == (expected.tolist(), products[expected].tolist())
 
 
+def test_block_max_search_equals_brute_force_over_long_and_short_lists():
+    generator = np.random.default_rng(0)
+    matrix = generator.integers(1, 4, (330, 60)) * (generator.random((330, 60)) < np.geomspace(0.003, 1, 60)) / 4
+    index = BlockMaxIndex(SparseRows(matrix.nonzero()[1], matrix[matrix > 0], (matrix > 0).sum(axis=1)), 60, 4)
+    for query in matrix:
+        found, _ = index.nearest(np.flatnonzero(query), query[query > 0], 10)
+        assert found.tolist() == np.argsort(-(matrix @ query), kind="stable")[:10].tolist()
+
+
 def test_held_out_texts_are_judged_right_with_true_evidence(spark, rows, model):
     found = by_id(score_toxicity(documents(spark, rows[500:]), model), "predicted", "score", "terms", "neighbours")
     assert model.examples.sum() <= 400
@@ -90,6 +99,37 @@ def test_each_of_thousands_of_rare_insults_gets_a_term(spark):
     assert (found[1][0], found[1][1][0].doc_id) == (insults[-1:], len(pairs) - 1)
 
 
+def fit_on(spark, texts_and_labels, settings=ToxicitySettings()):
+    texts, labels = zip(*texts_and_labels, strict=True)
+    docs = documents(spark, list(enumerate(texts)))
+    return fit_toxicity_model(docs, frame(spark, LABELS, list(enumerate(labels))), settings)
+
+
+def text_with(draw, insults, length=60):
+    return " ".join([*words(draw, length), *insults])
+
+
+def test_an_insult_that_only_stood_beside_two_stronger_ones_is_found_alone(spark):
+    draw = random.Random(3)
+    toxic = [(text_with(draw, INSULTS[:2] + ["blort"] * 2 * (number < 14)), 1) for number in range(40)]
+    fitted = fit_on(spark, [*toxic, *((text_with(draw, []), 0) for _ in range(200))])
+    docs = documents(spark, [(1, text_with(draw, ["blort"] * 6)), (2, text_with(draw, []))])
+    assert by_id(score_toxicity(docs, fitted), "predicted") == {1: 1, 2: 0}
+
+
+def test_a_word_with_little_evidence_keeps_a_lighter_term(spark):
+    draw = random.Random(4)
+    toxic = [(text_with(draw, ["grumph"] + ["snarg"] * (number == 0)), 1) for number in range(20)]
+    fitted = fit_on(spark, [*toxic, *((text_with(draw, []), 0) for _ in range(100))])
+    weights = dict(zip(fitted.vocabulary.to_pylist(), fitted.term_weights[:-1], strict=True))
+    assert 0 < weights.get("snarg", 0) < weights["grumph"]
+
+
+def test_examples_beyond_the_byte_limit_are_refused_and_not_dropped(spark):
+    with pytest.raises(ValueError, match="max_example_bytes"):
+        fit_on(spark, [("ka grumph", 1), ("ka lo", 0)], ToxicitySettings(max_example_bytes=12))
+
+
 @pytest.mark.parametrize(("labels", "predicted"), [([], 0), ([(1, 0), (2, 0)], 0), ([(1, 1), (2, 1)], 1)])
 def test_labels_of_one_kind_or_none(spark, rows, labels, predicted):
     docs = documents(spark, rows[:5])
