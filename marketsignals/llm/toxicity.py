@@ -14,11 +14,12 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from marketsignals.llm.arrays import SparseRows, count_cells, from_lists, sigmoid, to_lists
+from marketsignals.llm.arrays import SparseRows, count_cells, from_lists, offsets_of, sigmoid, to_lists
 from marketsignals.llm.block_max import BlockMaxIndex
 from marketsignals.llm.sampling import draw_rows
 from marketsignals.llm.texts import (
@@ -82,8 +83,8 @@ def _weigh(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
     return counts.normalised(np.sqrt(counts.values) * term_weights[counts.columns])
 
 
-def _stored_vectors(rows: pa.Table | pa.RecordBatch) -> SparseRows:
-    return SparseRows(from_lists(rows["terms"])[0], *from_lists(rows["weights"]))
+def _stored_vectors(rows: pa.Table | pa.RecordBatch, term_weights: np.ndarray) -> SparseRows:
+    return _weigh(SparseRows(from_lists(rows["terms"])[0], *from_lists(rows["counts"])), term_weights)
 
 
 def _log_odds(cosines: np.ndarray, toxic: np.ndarray, examples: np.ndarray) -> float:
@@ -102,18 +103,32 @@ def _distinct_vectors(vectors: SparseRows) -> tuple[SparseRows, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """An index of labelled examples. Examples with the same vector are one entry, named by their lowest id."""
+    """An index of labelled examples. Examples with the same vector are one entry, named by their lowest id.
+
+    The entries travel to the executors as ``packed_counts``, a Parquet table that is far smaller than their index.
+    """
 
     settings: ToxicitySettings
     vocabulary: pa.Array
     term_weights: np.ndarray
-    index: BlockMaxIndex
+    packed_counts: bytes
     doc_ids: np.ndarray
     toxic: np.ndarray
     examples: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
 
+    @property
+    def index(self) -> BlockMaxIndex:
+        """The index of the entries, built where it is first searched."""
+        if "_index" not in vars(self):
+            with releasing_memory():
+                packed = pq.ParquetFile(pa.BufferReader(self.packed_counts))
+                vectors = _stored_vectors(packed.read(use_threads=False), self.term_weights)
+            with releasing_memory():
+                vars(self)["_index"] = BlockMaxIndex(vectors, len(self.term_weights))
+        return vars(self)["_index"]
+
     def vectors(self, texts: pa.Array) -> SparseRows:
         """The texts in the space of the index."""
         return _weigh(_count_terms(texts, self.vocabulary), self.term_weights)
@@ -151,6 +166,24 @@ def _count_words(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
     return words.distinct, count_cells(words.rows, words.codes, len(texts), max(len(words.distinct), 1))
 
 
+def _distinct_texts(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Each labelled ``text`` once, with its lowest ``doc_id`` and the ``toxic`` share of its documents.
+
+    Texts are compared by 64-bit hashes, so only those that are repeated under one id have to be shuffled.
+    """
+    docs = docs.withColumn("digest", F.xxhash64("text"))
+    rows = join_lookup(docs.drop("text"), marks, ["doc_id"], salt_by=["digest"])
+    texts = rows.groupBy("digest", "doc_id", "toxic").count().groupBy("digest")
+    first = F.min("doc_id").alias("doc_id"), F.min_by("count", "doc_id").alias("rows")
+    texts = materialize(texts.agg(*first, F.avg("toxic").alias("toxic")), "labelled-texts")
+
+    def read(chosen: DataFrame) -> DataFrame:
+        return join_lookup(docs, chosen, ["doc_id", "digest"], salt_by=["text"]).select("doc_id", "text", "toxic")
+
+    single, repeated = read(texts.where("rows = 1")), texts.where("rows > 1")
+    return single if repeated.isEmpty() else single.union(read(repeated).distinct())
+
+
 def _word_weights(labelled: DataFrame, min_significance: float) -> DataFrame:
     """Every ``word`` that is at all more common in toxic texts, with a ``weight`` of up to 1 from all labelled texts.
 
@@ -215,23 +248,31 @@ def _entries(examples: DataFrame, vocabulary: pa.Array, term_weights: np.ndarray
     """Each distinct vector under a ``key``, with its number of ``examples``, the ``toxic`` ones and their lowest id."""
 
     def listed(texts: pa.Array) -> pa.Array:
-        terms, weights, lengths = _weigh(_count_terms(texts, vocabulary), term_weights)
-        return pa.StructArray.from_arrays([to_lists(terms, lengths), to_lists(weights, lengths)], ["terms", "weights"])
-
-    vectors = examples.withColumn("text", text_function(listed, "terms array<int>, weights array<double>")("text"))
+        terms, counts, lengths = _count_terms(texts, vocabulary)
+        # Counts in the same proportions make the same vector.
+        counts //= np.repeat(np.gcd.reduceat(counts, offsets_of(lengths)[:-1][lengths > 0]), lengths[lengths > 0])
+        background = _weigh(SparseRows(terms, counts, lengths), term_weights).dot(is_background)
+        columns = [to_lists(terms, lengths), to_lists(counts.astype(np.int32), lengths), pa.array(background)]
+        return pa.StructArray.from_arrays(columns, ["terms", "counts", "background"])
+
+    is_background = np.arange(len(term_weights)) == len(vocabulary)
+    vector = text_function(listed, "terms array<int>, counts array<int>, background double")("text")
+    vectors = examples.withColumn("text", vector).select("doc_id", "toxic", "text.*")
     totals = F.min("doc_id").alias("doc_id"), F.sum("toxic").alias("toxic"), F.count("*").alias("examples")
-    entries = vectors.select("doc_id", "toxic", "text.*").groupBy("terms", "weights").agg(*totals)
-    return materialize(entries.withColumn("key", F.xxhash64("terms", "weights")), "toxic-entries")
+    entries = vectors.groupBy("terms", "counts", "background").agg(*totals)
+    return materialize(entries.withColumn("key", F.xxhash64("terms", "counts")), "toxic-entries")
 
 
 @releasing_memory()
-def _fetch_entries(entries: DataFrame, max_bytes: int) -> tuple[SparseRows, dict[str, np.ndarray]]:
-    """The vectors and the other columns of ``_entries``, in the order of the index."""
+def _fetch_entries(entries: DataFrame, max_bytes: int) -> tuple[bytes, dict[str, np.ndarray]]:
+    """The packed counts and the other columns of ``_entries``, in the order of the index."""
     if (entries.agg(F.sum(12 * F.size("terms"))).first()[0] or 0) > max_bytes:
         raise ValueError(f"expected at most {max_bytes:,} bytes of example vectors; raise max_example_bytes")
     # Examples with a like share of background go into the same blocks, which makes the blocks' bounds tight.
-    table = entries.orderBy(F.try_element_at("weights", F.lit(-1)).desc(), "doc_id", "key").toArrow()
-    return _stored_vectors(table), {name: np.array(table[name]) for name in ("key", "doc_id", "toxic", "examples")}
+    table, packed = entries.orderBy(F.desc("background"), "doc_id", "key").toArrow(), pa.BufferOutputStream()
+    pq.write_table(table.select(["terms", "counts"]), packed, compression="zstd")
+    columns = {name: np.array(table[name]) for name in ("key", "doc_id", "toxic", "examples")}
+    return packed.getvalue().to_pybytes(), columns
 
 
 def _calibrate(model: ToxicityModel, entries: DataFrame, keys: np.ndarray) -> ToxicityModel:
@@ -240,14 +281,14 @@ def _calibrate(model: ToxicityModel, entries: DataFrame, keys: np.ndarray) -> To
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k, places = model.settings.neighbours, {key: place for place, key in enumerate(keys.tolist())}
         for batch in batches:
-            cases = []
-            for key, vector in zip(batch["key"].to_pylist(), _stored_vectors(batch).each(), strict=True):
+            cases, vectors = [], _stored_vectors(batch, model.term_weights)
+            for key, vector in zip(batch["key"].to_pylist(), vectors.each(), strict=True):
                 entry, (rows, cosines) = places[key], model.index.nearest(*vector, k + 1)
                 examples = model.examples[rows] - (rows == entry)
                 voters = np.flatnonzero(examples)[:k]
                 for label, copies in ((1, model.toxic[entry]), (0, model.examples[entry] - model.toxic[entry])):
                     if copies and len(voters):
-                        toxic = model.toxic[rows] - label * (rows == entry)
+                        toxic = (model.toxic[rows] - label * (rows == entry)).clip(0, examples)
                         cases.append((_log_odds(cosines[voters], toxic[voters], examples[voters]), label, copies))
             yield pa.record_batch(list(np.array(cases).reshape(-1, 3).T), names=["vote", "label", "copies"])
 
@@ -269,27 +310,27 @@ def fit_toxicity_model(
 
     Labels that are null or name no document are ignored, and a document with conflicting labels is toxic. The words
     are weighted on all labelled texts and counted in all texts. The index holds the bounded sample of ``settings``.
+
+    Copies are no further evidence: a labelled text counts once in the word weights, the sample and the calibration,
+    under its lowest id and with the share of its documents that are toxic.
     """
     docs = spread(ids_and_texts(docs))
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("boolean").alias("toxic"))
     marks = marks.dropna().groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
-    labelled = join_lookup(docs, materialize(marks, "toxic-labels"), ["doc_id"], salt_by=["text"])
+    labelled = _distinct_texts(docs, materialize(marks, "toxic-labels"))
 
     drawn = draw_rows(labelled.select("doc_id").distinct(), ["doc_id"], settings.max_examples)
     drawn = materialize(drawn.orderBy("turn").limit(settings.max_examples).select("doc_id"), "drawn")
-    examples = join_lookup(labelled, drawn, ["doc_id"], "left_semi", salt_by=["text"]).distinct()
+    examples = join_lookup(labelled, drawn, ["doc_id"], "left_semi", salt_by=["text"])
     words = _example_words(examples, _word_weights(labelled, settings.min_significance))
     vocabulary = words["word"].combine_chunks()
     term_weights = np.asarray(words["weight"]) * _inverse_frequencies(docs, vocabulary)
     term_weights = np.append(term_weights, settings.background_weight)
 
     entries = _entries(examples, vocabulary, term_weights)
-    vectors, columns = _fetch_entries(entries, settings.max_example_bytes)
-    with releasing_memory():
-        index = BlockMaxIndex(vectors, len(term_weights))
-        del vectors
+    packed, columns = _fetch_entries(entries, settings.max_example_bytes)
     model = ToxicityModel(
-        settings, vocabulary, term_weights, index, columns["doc_id"], columns["toxic"], columns["examples"]
+        settings, vocabulary, term_weights, packed, columns["doc_id"], columns["toxic"], columns["examples"]
     )
     return _calibrate(model, spread(entries), columns["key"])
 

@@ -125,6 +125,19 @@ def test_a_word_with_little_evidence_keeps_a_lighter_term(spark):
     assert 0 < weights.get("snarg", 0) < weights["grumph"]
 
 
+def test_copies_of_one_long_toxic_text_cost_no_held_out_recall(spark):
+    draw = random.Random(5)
+    labelled = [(text_with(draw, [insult] * 3), 1) for insult in INSULTS * 6]
+    labelled += [(text_with(draw, []), 0) for _ in range(176)]
+    copied = (" ".join(words(draw, 1500, "bb") + ["vrunk"] * 30), 1)
+    held_out = [text_with(draw, [insult] * 3) for insult in INSULTS * 3] + [text_with(draw, []) for _ in range(20)]
+    once, flooded = (fit_on(spark, labelled + [copied] * copies) for copies in (1, len(labelled) // 2))
+    found = by_id(score_toxicity(documents(spark, list(enumerate(held_out))), flooded), "predicted")
+    assert found == {number: int(number < 12) for number in range(len(held_out))}
+    assert flooded.vocabulary.equals(once.vocabulary)
+    assert flooded.examples.sum() == len(labelled) + 1
+
+
 def test_examples_beyond_the_byte_limit_are_refused_and_not_dropped(spark):
     with pytest.raises(ValueError, match="max_example_bytes"):
         fit_on(spark, [("ka grumph", 1), ("ka lo", 0)], ToxicitySettings(max_example_bytes=12))
