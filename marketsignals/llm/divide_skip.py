@@ -14,6 +14,8 @@ from marketsignals.llm.arrays import from_lists, offsets_of
 
 # The cost of one step of a binary probe, relative to merging one more list.
 _PROBE_COST = 0.0085
+# Lists with enough entries for this many matches leave too little to skip.
+_CROWD = 4
 
 
 class InvertedIndex:
@@ -26,6 +28,19 @@ class InvertedIndex:
         self.entries = np.sort(lists * self.n_sets + np.repeat(np.arange(self.n_sets), sizes))
         self.members = memoryview(self.entries % self.n_sets)
 
+    def _lists(self, shingles: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.shingles, shingles).clip(max=len(self.shingles) - 1)
+        return places[self.shingles[places] == shingles]
+
+    def count_if_crowded(self, shingles: np.ndarray, occurrences: int) -> np.ndarray | None:
+        """How many of the shingles each set holds, or None if so few can reach ``occurrences`` that a search pays."""
+        lists = self._lists(shingles)
+        if len(lists) < occurrences or self.lengths[lists].sum() < _CROWD * occurrences:
+            return None
+        spans = zip(self.starts[lists].tolist(), self.starts[lists + 1].tolist(), strict=True)
+        members = np.asarray(self.members)
+        return np.bincount(np.concatenate([members[start:end] for start, end in spans]), minlength=self.n_sets)
+
     def search(
         self, shingles: np.ndarray, occurrences: int, wanted_from: Callable[[int], int]
     ) -> Iterator[tuple[int, int]]:
@@ -34,8 +49,7 @@ class InvertedIndex:
         The longest lists are set aside and only probed, for the sets that occur often enough on the short ones.
         ``wanted_from`` gives the first set from a number on that the caller still cares about, or ``n_sets``.
         """
-        places = np.searchsorted(self.shingles, shingles).clip(max=len(self.shingles) - 1)
-        lists = places[self.shingles[places] == shingles]
+        lists = self._lists(shingles)
         if len(lists) < occurrences:
             return
         lists = lists[np.argsort(-self.lengths[lists], kind="stable")]
@@ -102,8 +116,21 @@ class _Shard:
             return joined, n_links
         # The overlap that a link needs grows with the partner, so the smallest open set gives the bound for all.
         overlap = -(-self.percent * (size + int(self.sizes[wanted[0]])) // (100 + self.percent))
-        for found, shared in self.index.search(shingles, overlap, lambda start: wanted[bisect_left(wanted, start)]):
-            if 100 * shared >= self.percent * (size + self.sizes[found] - shared):
+
+        def is_link(found: int | np.ndarray, shared: int | np.ndarray) -> bool | np.ndarray:
+            return 100 * shared >= self.percent * (size + self.sizes[found] - shared)
+
+        if self.count_links and (held := self.index.count_if_crowded(shingles, overlap)) is not None:
+            linked = np.asarray(wanted)[:-1]
+            linked = linked[is_link(linked, held[linked])]
+            # One set of each group is enough to join it; the others are only counted.
+            firsts = linked[np.unique(self.groups[linked], return_index=True)[1]]
+            n_links = int(self.copies[linked].sum() - self.copies[firsts].sum())
+            candidates = zip(firsts, held[firsts], strict=True)
+        else:
+            candidates = self.index.search(shingles, overlap, lambda start: wanted[bisect_left(wanted, start)])
+        for found, shared in candidates:
+            if is_link(found, shared):
                 n_links += int(self.copies[found])
                 if (other := int(self.groups[found])) != group:
                     joined.append(int(self.nodes[found]))

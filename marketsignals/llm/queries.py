@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from marketsignals.llm.decontamination import find_contamination
 from marketsignals.llm.embedding_dedup import embedding_groups
-from marketsignals.llm.jaccard_join import jaccard_groups
+from marketsignals.llm.jaccard_join import JaccardSettings, jaccard_groups
 from marketsignals.llm.language_id import fit_language_model, identify_languages
 from marketsignals.llm.licenses import scan_licenses
 from marketsignals.llm.lm_scoring import fit_and_score
@@ -71,8 +71,11 @@ def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None =
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents that a Jaccard similarity of at least 0.8 on five-word shingles connects."""
-    return jaccard_groups(read(spark, data_dir, "documents"))
+    """The groups of documents that a Jaccard similarity of at least 0.8 on five-word shingles connects.
+
+    ``n_links`` is the number of other documents that each one is linked with directly.
+    """
+    return jaccard_groups(read(spark, data_dir, "documents"), JaccardSettings(count_links=True))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,8 +25,10 @@ links AS (
     WHERE 100 * common >= 80 * (a.n_shingles + b.n_shingles - common)),
 reached AS (
     SELECT doc_id, doc_id AS other FROM documents
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
-SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other),
+degrees AS (SELECT doc_id, count(*) AS degree FROM links WHERE doc_id != other GROUP BY ALL)
+SELECT doc_id, n_shingles, min(other) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 # DuckDB has no CRC-32, so this reads a further table, folds(doc_id, held_out).

@@ -39,6 +39,15 @@ def test_query_matches_its_sql(spark, query, statement):
     assert_same_rows(query(spark, folder).select(expected.column_names), expected)
 
 
+def test_duplicates_come_with_their_number_of_links(spark, tmp_path):
+    draw, folder = random.Random(2), str(tmp_path)
+    original = prose(draw, 100)
+    texts = [original, original, *(f"{original} end{number}" for number in range(40)), prose(draw, 100)]
+    documents(spark, list(enumerate(texts))).write.parquet(table_path(folder, "documents"))
+    groups = values(queries.document_duplicates(spark, folder), "doc_id", "component_id", "n_links")
+    assert groups == [*((number, 0, 41) for number in range(42)), (42, 42, 0)]
+
+
 @pytest.fixture(scope="module")
 def empty_folder(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
