@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketsignals.operators import study
-from marketsignals.operators.news_joins import daily_news_features
-from marketsignals.operators.rows import union_all
+from marketsignals.operators.latent import VOCABULARY_MARK, daily_text_features, feature_names, vocabulary_feature_names
+from marketsignals.operators.news_joins import attach_news
+from marketsignals.operators.regression import ModelSpec
+from marketsignals.operators.tfidf import SymbolMatrices
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import write_table
@@ -31,17 +33,23 @@ class TextGrid:
 DEFAULT_GRID = TextGrid()
 
 
-def _trials(rows: DataFrame, components: Sequence[int]) -> DataFrame:
-    """Each symbol's fitted model and errors for every number of components. Fewer are a prefix of more."""
-    specs = [
-        replace(spec, name=str(count))
-        for count in sorted(set(components))
-        for spec in study.news_models("tfidf", components=count)
-        if spec.sample == "ema"
-    ]
-    metrics = study.model_metrics(study.fit_and_score(rows, specs)).select("symbol", "model", "test_mse", "holdout_mse")
-    trials = study.fit_models(rows, specs).join(metrics, ["symbol", "model"], "left")
-    return trials.withColumn("components", F.col("model").cast("int"))
+def _spec(max_ngram: int, max_terms: int, components: int) -> ModelSpec:
+    """The ``tfidf_ema`` model on one vocabulary's features, named by its setting. Fewer are a prefix of more."""
+    spec = next(spec for spec in study.news_models("tfidf", components=components) if spec.sample == "ema")
+    own = vocabulary_feature_names((max_ngram, max_terms), components)
+    renamed = dict(zip(feature_names(components), own, strict=True))
+    features = tuple(renamed.get(name, name) for name in spec.features)
+    return replace(spec, name=f"{max_ngram} {max_terms} {components}", features=features)
+
+
+def _trials(rows: DataFrame, specs: Sequence[ModelSpec]) -> DataFrame:
+    """Each symbol's fitted model and errors for every setting."""
+    models = materialize(study.fit_models(rows, specs, scored=True), "models")
+    metrics = study.model_metrics(study.predictions_of(models)).select("symbol", "model", "test_mse", "holdout_mse")
+    trials = models.drop("predictions").join(metrics, ["symbol", "model"], "left")
+    usual_names = F.transform_keys("coefficients", lambda name, _: F.substring_index(name, VOCABULARY_MARK, 1))
+    trials = trials.withColumn("coefficients", usual_names)
+    return trials.withColumns({name: F.split("model", " ")[place].cast("int") for place, name in enumerate(_SETTING)})
 
 
 def tune_text_settings(
@@ -52,13 +60,19 @@ def tune_text_settings(
     grid: TextGrid = DEFAULT_GRID,
     settings: StudySettings = DEFAULT_STUDY,
 ) -> DataFrame:
-    """Score every combination of ``grid`` for every symbol, and write the chosen one with its coefficients."""
-    trials = []
-    for max_ngram, max_terms in sorted(set(product(grid.max_ngram, grid.max_terms))):
-        text = replace(settings.text, ngrams=(1, max_ngram), max_terms=max_terms, components=max(grid.components))
-        rows = study.study_rows(bars, daily_news_features(news, stop_words=stop_words, text=text), settings)
-        tried = _trials(materialize(rows, "study-rows"), grid.components)
-        trials.append(tried.withColumns({"max_ngram": F.lit(max_ngram), "max_terms": F.lit(max_terms)}))
-    judged = materialize(study.mark_simplest_of_best(union_all(trials), _SETTING[::-1]), "trials")
+    """Score every combination of ``grid`` for every symbol, and write the chosen one with its coefficients.
+
+    The terms are counted and the price features made once, however large the grid is.
+    """
+    vocabularies = sorted(set(product(grid.max_ngram, grid.max_terms)))
+    texts = [
+        replace(settings.text, ngrams=(1, max_ngram), max_terms=max_terms, components=max(grid.components))
+        for max_ngram, max_terms in vocabularies
+    ]
+    daily = daily_text_features(SymbolMatrices(news, stop_words, texts[-1], per_length=True), vocabularies)
+    # The splits depend on prices alone, so the many news columns need not pass through their windows.
+    rows = attach_news(study.study_rows(bars, settings=settings), daily.where(settings.period.contains("news_date")))
+    specs = [_spec(*vocabulary, count) for vocabulary in vocabularies for count in sorted(set(grid.components))]
+    judged = materialize(study.mark_simplest_of_best(_trials(rows, specs), _SETTING[::-1]), "trials")
     write_table(judged.where("is_chosen").select("symbol", *_SETTING, "intercept", "coefficients"), output)
     return judged.select("symbol", *_SETTING, "test_mse", "holdout_mse", "is_chosen")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -14,6 +14,7 @@ from marketsignals.settings import DEFAULT_TEXT
 
 COMPONENTS = DEFAULT_TEXT.components
 MIN_SINGULAR_VALUE = 1e-6
+VOCABULARY_MARK = "_of_"
 _SIGN_TIE = 1e-9
 
 
@@ -81,21 +82,35 @@ def term_loadings(matrices: SymbolMatrices) -> DataFrame:
     return matrices.describe(loadings, "component int, term string, loading double, singular_value double")
 
 
-def daily_text_features(matrices: SymbolMatrices) -> DataFrame:
+def vocabulary_feature_names(vocabulary: tuple[int, int], components: int) -> list[str]:
+    """The ``feature_names`` for one of several vocabularies, given as its longest n-gram and its size."""
+    return [f"{name}{VOCABULARY_MARK}{vocabulary[0]}_{vocabulary[1]}" for name in feature_names(components)]
+
+
+def daily_text_features(matrices: SymbolMatrices, vocabularies: Sequence[tuple[int, int]] = ()) -> DataFrame:
     """Per symbol and news day: its articles, those of the news day before, and its coordinates on the themes.
 
-    A day without vocabulary terms gets zeros, as do components beyond the rank of the symbol's matrix.
+    A day without vocabulary terms gets zeros, as do components beyond the rank of the symbol's matrix. Given
+    ``vocabularies``, the matrices are ``narrowed`` to each, and its coordinates get its ``vocabulary_feature_names``.
     """
     components = matrices.settings.components
+    names = [name for vocabulary in vocabularies for name in vocabulary_feature_names(vocabulary, components)]
+    names = names or feature_names(components)
 
     def features(matrix: SymbolMatrix) -> Mapping[str, ArrayLike]:
-        weights = matrix.weights
+        columns, last_terms = [], None
+        for part in [matrix.narrowed(*vocabulary) for vocabulary in vocabularies] or [matrix]:
+            # A symbol with few terms has the same vocabulary at several sizes.
+            if last_terms is None or not part.terms.equals(last_terms):
+                weights, last_terms = part.weights, part.terms
+                projected = projected_columns(weights, _decompose(weights, components)[1], components)
+            columns += projected.values()
         return {
             "news_date": matrix.news_dates,
             "article_count": matrix.article_counts,
             "article_count_lag_1": np.append(0, matrix.article_counts[:-1]),
-            **projected_columns(weights, _decompose(weights, components)[1], components),
+            **dict(zip(names, columns, strict=True)),
         }
 
     counts = "article_count bigint, article_count_lag_1 bigint"
-    return matrices.describe(features, f"news_date date, {counts}, {features_schema(components)}")
+    return matrices.describe(features, f"news_date date, {counts}, {', '.join(f'{name} double' for name in names)}")

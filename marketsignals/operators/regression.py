@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketsignals.operators.matrices import to_matrix
+from marketsignals.operators.matrices import ragged_lists, to_matrix
 from marketsignals.operators.splits import split_column
 from marketsignals.sources.tables import require_columns
 
@@ -37,6 +37,8 @@ _ARROW_MODEL_SCHEMA = pa.schema(
     }
 )
 
+_PREDICTIONS = "predictions array<struct<trade_date: date, split: string, actual: double, prediction: double>>"
+
 # A direction in which the features vary by less than this share of their size is floating-point noise.
 _NOISE_FLOOR = 1e-13
 
@@ -121,6 +123,15 @@ def _fit_symbol(days: pa.Table, specs: Sequence[ModelSpec], min_rows: int) -> It
                 yield _Fit(spec, len(train), intercept, slopes, scored, splits, predictions)
 
 
+def _model_rows(days: pa.Table, fits: Iterable[_Fit]) -> pa.Table:
+    found = []
+    for spec, train_rows, intercept, slopes, *_ in fits:
+        coefficients = dict(zip(spec.features, slopes.tolist(), strict=True))
+        model = (days["symbol"][0].as_py(), spec.name, spec.sample, train_rows, intercept, coefficients)
+        found.append(dict(zip(_ARROW_MODEL_SCHEMA.names, model, strict=True)))
+    return pa.Table.from_pylist(found, _ARROW_MODEL_SCHEMA)
+
+
 def fit_ols(rows: DataFrame, specs: Sequence[ModelSpec], target: str, min_rows: int = 0) -> DataFrame:
     """Fit every spec for every symbol, giving one ``MODEL_SCHEMA`` row per fit.
 
@@ -128,16 +139,32 @@ def fit_ols(rows: DataFrame, specs: Sequence[ModelSpec], target: str, min_rows:
     """
 
     def models(days: pa.Table) -> pa.Table:
-        found = []
-        for spec, train_rows, intercept, slopes, *_ in _fit_symbol(days, specs, min_rows):
-            coefficients = dict(zip(spec.features, slopes.tolist(), strict=True))
-            model = (days["symbol"][0].as_py(), spec.name, spec.sample, train_rows, intercept, coefficients)
-            found.append(dict(zip(_ARROW_MODEL_SCHEMA.names, model, strict=True)))
-        return pa.Table.from_pylist(found, _ARROW_MODEL_SCHEMA)
+        return _model_rows(days, _fit_symbol(days, specs, min_rows))
 
     return _model_input(rows, specs, target).groupBy("symbol").applyInArrow(models, MODEL_SCHEMA)
 
 
+def fit_with_predictions(rows: DataFrame, specs: Sequence[ModelSpec], target: str) -> DataFrame:
+    """The rows of ``fit_ols``, each with the ``predictions`` that ``fit_and_predict`` gives for it, from one fit."""
+
+    def models(days: pa.Table) -> pa.Table:
+        fits = list(_fit_symbol(days, specs, 0))
+        if not fits:
+            return pa.table({})
+        scored = np.concatenate([fit.scored for fit in fits])
+        columns = {
+            "trade_date": days["trade_date"].combine_chunks().take(scored),
+            "split": pa.concat_arrays([fit.splits for fit in fits]),
+            "actual": to_matrix(days["_numbers"], len(features_of(specs)) + 1)[scored, -1],
+            "prediction": np.concatenate([fit.predictions for fit in fits]),
+        }
+        predictions = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        lengths = np.array([len(fit.scored) for fit in fits])
+        return _model_rows(days, fits).append_column("predictions", ragged_lists(lengths, predictions))
+
+    return _model_input(rows, specs, target).groupBy("symbol").applyInArrow(models, f"{MODEL_SCHEMA}, {_PREDICTIONS}")
+
+
 def fit_and_predict(
     rows: DataFrame, specs: Sequence[ModelSpec], target: str, keep: Sequence[str] = (), min_rows: int = 0
 ) -> DataFrame:

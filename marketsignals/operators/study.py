@@ -23,7 +23,7 @@ from marketsignals.operators.bars import (
 )
 from marketsignals.operators.latent import COMPONENTS, feature_names
 from marketsignals.operators.news_joins import attach_news
-from marketsignals.operators.regression import ModelSpec, fit_and_predict, fit_ols, predict
+from marketsignals.operators.regression import ModelSpec, fit_and_predict, fit_ols, fit_with_predictions, predict
 from marketsignals.operators.rows import fan_out, keep_first
 from marketsignals.operators.skew import exact_medians
 from marketsignals.operators.splits import by_feature_set, split_train_test
@@ -92,9 +92,9 @@ def study_rows(
     return split_train_test(feature_rows(bars, daily_news, settings.period), FEATURE_SETS, settings)
 
 
-def fit_models(rows: DataFrame, specs: Sequence[ModelSpec] = STUDY_MODELS) -> DataFrame:
-    """Fit the close on the train rows of each model's feature set."""
-    return fit_ols(rows, specs, "close_price")
+def fit_models(rows: DataFrame, specs: Sequence[ModelSpec] = STUDY_MODELS, *, scored: bool = False) -> DataFrame:
+    """Fit the close on the train rows of each model's feature set. ``scored`` models carry their ``predictions``."""
+    return (fit_with_predictions if scored else fit_ols)(rows, specs, "close_price")
 
 
 def _as_closes(predictions: DataFrame) -> DataFrame:
@@ -114,6 +114,12 @@ def fit_and_score(rows: DataFrame, specs: Sequence[ModelSpec] = STUDY_MODELS) ->
     return _as_closes(fit_and_predict(rows, specs, "close_price", keep=["trade_date"]))
 
 
+def predictions_of(models: DataFrame) -> DataFrame:
+    """What ``fit_and_score`` gives, read from the ``scored`` models of ``fit_models`` without fitting again."""
+    listed = models.select("symbol", "model", "train_rows", F.inline("predictions"))
+    return _as_closes(listed.withColumnRenamed("actual", "close_price"))
+
+
 def holdout_predictions(predictions: DataFrame) -> DataFrame:
     """Every model's holdout predictions beside the actual closes."""
     holdout = predictions.where(F.col("split") == "holdout")

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,8 +60,16 @@ class SymbolMatrix:
         """The TF-IDF weights, with each day scaled to Euclidean length 1."""
         return unit_rows(self.counts * self.idf)
 
+    def narrowed(self, max_ngram: int, max_terms: int) -> SymbolMatrix:
+        """The columns of the ``max_terms`` most frequent terms of at most ``max_ngram`` words. Ties go by text."""
+        short = np.flatnonzero(np.asarray(pc.count_substring(self.terms, " ")) < max_ngram)
+        kept = np.sort(short[np.argsort(-self.counts.sum(axis=0)[short], kind="stable")[:max_terms]])
+        return replace(self, terms=self.terms.take(kept), counts=self.counts.take(kept, axis=1))
 
-def _ordinary_postings(news: DataFrame, stop_words: Sequence[str], settings: TextSettings) -> DataFrame:
+
+def _ordinary_postings(
+    news: DataFrame, stop_words: Sequence[str], settings: TextSettings, per_length: bool
+) -> DataFrame:
     """The ``_POSTINGS`` of symbols whose text is one piece.
 
     The totals of such a piece are final, so terms that too many others outnumber are not sent on to be ranked.
@@ -69,7 +78,10 @@ def _ordinary_postings(news: DataFrame, stop_words: Sequence[str], settings: Tex
     def count(days: pa.Table) -> pa.Table:
         cells = count_terms(days["text"].combine_chunks(), stop_words, settings.ngrams)
         totals, dates = cells.totals(), days["news_date"].to_numpy()
-        contends = totals >= np.sort(totals)[-settings.max_terms :][:1]
+        rankings, contends = (cells.spellings >= 0).sum(axis=1) * per_length, np.zeros(len(totals), bool)
+        for ranking in np.flatnonzero(np.bincount(rankings)):
+            rivals = totals[rankings == ranking]
+            contends[rankings == ranking] = rivals >= np.sort(rivals)[-settings.max_terms :][0]
         is_sent = contends[cells.columns]
         lengths = np.append(len(dates), np.bincount(cells.columns)[contends])
         return pa.table(
@@ -111,12 +123,16 @@ class SymbolMatrices:
 
     Spark removes copies and joins each day's articles. Terms are counted in pieces of about ``settings.max_bytes``: a
     whole symbol if it is that small, else a day or a part of one. Spark then merges the counts and ranks the terms.
+
+    With ``per_length``, terms of each number of words get ``settings.max_terms`` places of their own, so that a matrix
+    can be ``narrowed`` to any vocabulary of fewer or shorter terms.
     """
 
     news: DataFrame
     stop_words: Sequence[str]
     settings: TextSettings = DEFAULT_TEXT
     stored_postings: DataFrame | None = None
+    per_length: bool = False
 
     def stored(self) -> SymbolMatrices:
         """The same matrices from a scratch table, to describe them more than once without counting again."""
@@ -137,11 +153,19 @@ class SymbolMatrices:
             return self.stored_postings
         size = article_bytes("title", "summary")
         ordinary, busy = split_crowded(self.news, ["symbol"], self.settings.max_bytes, size)
-        postings = _ordinary_postings(ordinary, self.stop_words, self.settings)
+        postings = _ordinary_postings(ordinary, self.stop_words, self.settings, self.per_length)
         if busy is not None:
-            postings = postings.union(_busy_postings(busy, self.stop_words, self.settings))
+            counted = _busy_postings(busy, self.stop_words, self.settings)
+            postings = postings.union(self._most_frequent(counted) if self.per_length else counted)
+        # Once the busy symbols' terms are bounded too, one shuffle by symbol serves every length and ``describe``.
+        return self._most_frequent(postings.repartition("symbol") if self.per_length else postings).drop("total")
+
+    def _most_frequent(self, postings: DataFrame) -> DataFrame:
         order = [F.col("term").isNotNull(), F.desc("total"), "term"]
-        return top_per_group(postings, ["symbol"], order, self.settings.max_terms + 1, "rank").drop("total", "rank")
+        if not self.per_length:
+            return top_per_group(postings, ["symbol"], order, self.settings.max_terms + 1, "rank").drop("rank")
+        sized = postings.withColumn("gaps", F.expr("length(term) - length(replace(term, ' '))"))
+        return top_per_group(sized, ["symbol", "gaps"], order, self.settings.max_terms, "rank").drop("gaps", "rank")
 
 
 def top_vocabulary(matrices: SymbolMatrices) -> DataFrame:
