@@ -1,7 +1,7 @@
 """Models that all symbols share: boosted returns, next-day direction from wording, and article tone.
 
 The two text models are tables with a row for every term of their training texts, however rare. They are fitted by
-an aggregate and applied by a join. Their one row without a term holds the intercepts.
+an aggregate and applied by ``summed_weights``. Their one row without a term holds the intercepts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from marketsignals.operators.articles import NEWS_DAY
 from marketsignals.operators.bars import BAR
 from marketsignals.operators.pooled import SIGNALS, TARGET
 from marketsignals.operators.skew import join_lookup, spread
+from marketsignals.operators.term_weights import summed_weights
 from marketsignals.operators.terms import Documents, term_counts, term_totals
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.scratch import materialize
@@ -50,18 +51,6 @@ def predict_returns(examples: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(examples).select(*BAR, "split", TARGET, F.col("prediction").alias("predicted_return"))
 
 
-def _summed_weights(documents: Documents, model: DataFrame) -> DataFrame:
-    """Beside each document's other columns: its number of distinct ``terms``, and their sum of each of the weights.
-
-    The sums are decimal, so that equal texts get equal sums in whatever order their terms are added.
-    """
-    keys, weights = list(documents.keys), model.drop("term").columns
-    weighted = join_lookup(term_counts(documents), model, ["term"], "left", salt_by=keys)
-    sums = (F.sum(F.col(name).cast("decimal(8, 6)")).cast("double").alias(name) for name in weights)
-    summed = weighted.groupBy(*keys).agg(F.count("*").alias("terms"), *sums)
-    return documents.rows.drop("text").join(summed, keys, "left").fillna(0, ["terms", *weights])
-
-
 def direction_examples(days: Documents, examples: DataFrame) -> Documents:
     """The daily documents that have a return example, with its ``split`` and whether the price ``went_up``."""
     outcomes = examples.selectExpr("symbol", "trade_date AS news_date", "split", f"{TARGET} > 0 AS went_up")
@@ -88,7 +77,7 @@ def fit_direction_model(train: Documents, penalty: float = 20.0) -> DataFrame:
 def predict_direction(days: Documents, model: DataFrame) -> DataFrame:
     """Each day's outcome and ``up_probability``."""
     log_odds = model.where("term IS NULL").first().weight + F.expr("weight / sqrt(greatest(terms, 1))")
-    predicted = _summed_weights(days, model).withColumnRenamed("news_date", "trade_date")
+    predicted = summed_weights(days, model).withColumnRenamed("news_date", "trade_date")
     return predicted.select(*BAR, "split", "went_up", (1 / (1 + F.exp(-log_odds))).alias("up_probability"))
 
 
@@ -133,4 +122,4 @@ def predict_tone(examples: Documents, model: DataFrame) -> DataFrame:
         if name in model.columns
     ]
     predicted = F.array_max(F.array(*choices))["tone"].alias("predicted_tone")
-    return _summed_weights(examples, model).select("article_id", "split", "tone_label", predicted)
+    return summed_weights(examples, model).select("article_id", "split", "tone_label", predicted)
