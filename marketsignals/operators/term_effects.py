@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from marketsignals.operators import study
 from marketsignals.operators.articles import NEWS_DAY
 from marketsignals.operators.latent import daily_text_features, feature_names, term_loadings
-from marketsignals.operators.splits import split_column
 from marketsignals.operators.tfidf import SymbolMatrices, tfidf
+from marketsignals.settings import DEFAULT_STUDY
 from marketsignals.sources.scratch import materialize
 
 
@@ -20,15 +20,18 @@ def term_price_effects(bars: DataFrame, matrices: SymbolMatrices) -> DataFrame:
     to all holdout predictions.
     """
     matrices, components = matrices.stored(), matrices.settings.components
-    rows = materialize(study.study_rows(bars, daily_text_features(matrices)), "study-rows")
+    rows = study.study_rows(bars, daily_text_features(matrices))
     spec = next(spec for spec in study.news_models("tfidf", components=components) if spec.sample == "ema")
     slopes = F.array(*(F.col("coefficients")[name] for name in feature_names(components)))
-    models = study.fit_models(rows, [spec]).select("symbol", slopes.alias("slopes"))
+    fitted = materialize(study.fit_models(rows, [spec], scored=True), "models")
+    models = fitted.select("symbol", slopes.alias("slopes"))
     effect = F.sum(F.col("loading") * F.element_at("slopes", F.col("component"))).alias("effect")
     effects = term_loadings(matrices).join(models, "symbol").groupBy("symbol", "term").agg(effect)
 
-    holdout = rows.where(F.col(split_column(spec.sample)) == "holdout").selectExpr("symbol", "trade_date AS news_date")
-    used = tfidf(matrices).join(holdout, list(NEWS_DAY)).groupBy("symbol", "term")
+    holdout = study.holdout_predictions(study.predictions_of(fitted)).selectExpr("symbol", "trade_date AS news_date")
+    # Only the holdout period's weights can match, and the others would make up most of the join's shuffle.
+    weights = tfidf(matrices).where(DEFAULT_STUDY.holdout.contains("news_date"))
+    used = weights.join(holdout, list(NEWS_DAY)).groupBy("symbol", "term")
     used = used.agg(F.count("*").alias("holdout_days"), F.sum("weight").alias("weight"))
     return (
         effects.join(used, ["symbol", "term"], "left")

@@ -1,7 +1,9 @@
+import re
+
 import pytest
 
 from marketsignals.plans import study, text
-from tests.support import data_dir
+from tests.support import data_dir, plan_text
 
 
 def test_the_terms_add_up_to_what_the_latent_features_add_to_the_holdout(spark):
@@ -21,3 +23,8 @@ def test_the_terms_add_up_to_what_the_latent_features_add_to_the_holdout(spark):
     found = effects.groupby("symbol").holdout_contribution.sum()
     assert found.to_dict() == pytest.approx(added[found.index].to_dict())
     assert len(effects) == vocabulary.symbol.isin(slopes.index).sum() > 0
+
+
+def test_weights_outside_the_holdout_period_are_dropped_before_they_are_shuffled(spark, no_broadcasts):
+    plan = plan_text(study.term_price_effects(spark, data_dir("sf0.001")))
+    assert re.search(r"\) Filter\nInput .*weight#.*\nCondition : .*news_date#\d+ >= 2024-01-01", plan)
