@@ -6,8 +6,11 @@ an aggregate and applied by ``summed_weights``. Their one row without a term hol
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import log
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -19,8 +22,9 @@ from marketsignals.operators.articles import NEWS_DAY
 from marketsignals.operators.bars import BAR
 from marketsignals.operators.pooled import SIGNALS, TARGET
 from marketsignals.operators.skew import join_lookup, spread
+from marketsignals.operators.term_batches import count_terms, text_slices
 from marketsignals.operators.term_weights import summed_weights
-from marketsignals.operators.terms import Documents, term_counts, term_totals
+from marketsignals.operators.terms import Documents, term_totals
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import small_table
@@ -57,21 +61,39 @@ def direction_examples(days: Documents, examples: DataFrame) -> Documents:
     return days.transform(lambda table: table.join(outcomes, list(NEWS_DAY)))
 
 
+def _newton_shares(train: Documents, rate: float) -> DataFrame:
+    """Rows that add up to each term's ``gradient`` and ``curvature``. Texts are summed where they are counted."""
+    keys, stop_words, ngrams = list(train.keys), train.stop_words, train.ngrams
+    surprise = (F.col("went_up").cast("double") - rate).alias("surprise")
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            cells = count_terms(batch["text"], stop_words, ngrams)
+            value = 1 / np.sqrt(np.bincount(cells.rows)[cells.rows])
+            gradient = np.bincount(cells.columns, value * batch["surprise"].fill_null(0).to_numpy()[cells.rows])
+            sums = {"gradient": gradient.astype(float), "curvature": np.bincount(cells.columns, value**2).astype(float)}
+            yield pa.record_batch({"term": cells.terms(), **sums})
+
+    shares = train.texts.select("text", surprise).mapInArrow(add_up, "term string, gradient double, curvature double")
+    if train.long_counts is None:
+        return shares
+    terms = train.long_counts.select(*keys, "term")
+    days = terms.groupBy(*keys).agg((1 / F.sqrt(F.count("*"))).alias("value"))
+    days = materialize(days.join(train.rows.select(*keys, surprise), keys), "train-days")
+    long = join_lookup(terms, days, keys, salt_by=["term"])
+    return shares.union(long.selectExpr("term", "value * surprise", "value * value"))
+
+
 def fit_direction_model(train: Documents, penalty: float = 20.0) -> DataFrame:
     """Each term's ``weight`` in the log odds of a rise: one diagonal Newton step of ridge logistic regression.
 
     A day is the unit vector of the terms that it holds, so that a heavy news day counts like any other.
     """
-    keys = list(train.keys)
     ups, size = train.rows.agg(F.count_if("went_up"), F.count("*")).first()
     rate = (ups + 0.5) / (size + 1)
-    terms = materialize(term_counts(train).drop("term_count"), "train-terms")
-    days = terms.groupBy(*keys).agg((1 / F.sqrt(F.count("*"))).alias("value"))
-    days = days.join(train.rows.select(*keys, (F.col("went_up").cast("double") - rate).alias("surprise")), keys)
-    examples = join_lookup(terms, materialize(days, "train-days"), keys, salt_by=["term"])
-    weight = F.expr("sum(value * surprise)") / (rate * (1 - rate) * F.expr("sum(value * value)") + penalty)
-    intercept = small_table(terms.sparkSession, [(None, log(rate / (1 - rate)))], "term string, weight double")
-    return examples.groupBy("term").agg(weight.alias("weight")).union(intercept)
+    weight = F.sum("gradient") / (rate * (1 - rate) * F.sum("curvature") + penalty)
+    intercept = small_table(train.rows.sparkSession, [(None, log(rate / (1 - rate)))], "term string, weight double")
+    return _newton_shares(train, rate).groupBy("term").agg(weight.alias("weight")).union(intercept)
 
 
 def predict_direction(days: Documents, model: DataFrame) -> DataFrame:

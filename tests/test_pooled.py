@@ -7,12 +7,13 @@ import pandas as pd
 import pytest
 
 from marketsignals.jobs.learning import train_boosted_returns, train_direction_classifier, train_tone_scorer
+from marketsignals.operators.learners import direction_examples, fit_direction_model
 from marketsignals.operators.pooled import PRICE_SIGNALS, SIGNALS
 from marketsignals.operators.terms import daily_documents
 from marketsignals.plans import pooled, pooled_sql
 from marketsignals.settings import TextSettings
 from tests.builders import article, articles, news_store
-from tests.support import also_on_odd_tables, assert_same_rows, data_dir, day, frame, run_sql, values
+from tests.support import also_on_odd_tables, assert_same_rows, data_dir, day, frame, plan_text, run_sql, values
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +92,16 @@ def test_wording_is_learned_from_crowded_days_and_days_without_terms(spark, tmp_
     assert (result.rows.count(), result.report["holdout_auc"]) == (len(days), 1)
 
 
+def test_direction_weights_are_summed_without_storing_a_row_per_day_and_term(spark):
+    news = news_store(spark, [article(1, "aa bb", symbol="up"), article(2, "aa", symbol="down")])
+    outcomes = [("up", day("2023-03-01"), "train", 1.0), ("down", day("2023-03-01"), "train", -1.0)]
+    examples = frame(spark, "symbol string, trade_date date, split string, next_return double", outcomes)
+    model = fit_direction_model(direction_examples(daily_documents(news, []), examples))
+    alone, shared = 0.5 / 3**0.5 / (0.25 / 3 + 20), (0.5 / 3**0.5 - 0.5) / (0.25 * 4 / 3 + 20)
+    assert dict(values(model, "term", "weight")) == pytest.approx({None: 0, "aa": shared, "aa bb": alone, "bb": alone})
+    assert "Scan parquet" not in plan_text(model)
+
+
 def test_wording_predicts_direction_on_held_out_days(spark, tmp_path):
     rows = pooled.news_direction_classifier(spark, data_dir("sf0.1"), str(tmp_path)).toArrow().to_pandas()
     assert rows.up_probability.between(0, 1).all()
