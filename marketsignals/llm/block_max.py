@@ -1,9 +1,12 @@
-"""Exact top-k search by dot product in a block-max inverted index (Ding and Suel, SIGIR 2011)."""
+"""Exact top-k search by dot product in a block-max inverted index (Ding and Suel, SIGIR 2011).
+
+Most terms of a long query weigh next to nothing. As in MaxScore (Turtle and Flood, 1995), their lists are not read:
+what they can add to a row is bounded, and the rows that could still rank are then scored on all terms.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from marketsignals.llm.arrays import SparseRows, offsets_of, run_starts
 
@@ -11,87 +14,135 @@ BLOCK_SIZE = 64
 
 # Bounds and scores are summed in different orders, so a bound may fall short of a score by rounding.
 _ROUNDING = 1e-12
-# A list is long if it reaches more than this share of the blocks.
-_LONG_SHARE = 0.25
+# Finding a list takes about as long as reading this many postings.
+_LIST_COST = 64
+# The unread terms may have these shares of the query's squared length in turn, until few enough rows contend. That
+# length leaves out the heaviest band, which is always read, and the terms that are too rare to fill the ranking.
+_LIGHT_SHARES = (3e-4, 1e-6, 1e-9)
+_FEW_CONTENDERS = 2_000
+_BANDS = 8
+_FIRST_WAVE = 32
 
 
 def _members(offsets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all members of some groups that lie end to end, and the size of each group."""
-    lengths = offsets[groups + 1] - offsets[groups]
-    firsts = offsets_of(lengths)
-    return np.repeat(offsets[groups] - firsts[:-1], lengths) + np.arange(firsts[-1]), lengths
+    lasts = offsets[groups + 1]
+    lengths = lasts - offsets[groups]
+    shifts = (lasts - lengths.cumsum()).repeat(lengths)
+    return shifts + np.arange(len(shifts)), lengths
 
 
 def _integer_type(highest: int) -> type:
     return np.int32 if highest < 1 << 31 else np.int64
 
 
+def _kth_largest(values: np.ndarray, k: int) -> float:
+    return np.partition(values, -k)[-k] if len(values) >= k else 0.0
+
+
 class BlockMaxIndex:
     """Each term's list of rows and non-negative weights, cut into blocks of consecutive rows with their maxima.
 
-    A run is the part of one list in one block. A long list has a run for every block, so that it is read by position.
-    Other empty runs are not stored, so the index grows only with its vectors, however many terms there are.
+    A run is the part of one list in one block. Empty runs are not stored, so the index grows only with its vectors,
+    however many terms there are. Terms of like mean weight form a band, and each row knows its length in each band.
     """
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE) -> None:
+        self.vectors, self.first_cells = vectors, offsets_of(vectors.lengths)
         self.block_size = block_size
         self.n_blocks = max(1, -(-len(vectors.lengths) // block_size))
+        self._query = np.zeros(n_terms)
+        self._store_bands(vectors, n_terms)
         keys = self._store_postings(vectors, _integer_type(n_terms * self.n_blocks))
-        runs = keys[run_starts(keys)]
-        lengths = np.bincount(runs // self.n_blocks, minlength=n_terms)
-        self.is_long = lengths > _LONG_SHARE * self.n_blocks
-        self.first_runs = offsets_of(np.where(self.is_long, self.n_blocks, lengths))
-        long_terms = np.flatnonzero(self.is_long).astype(keys.dtype)
-        filled = long_terms[:, None] * self.n_blocks + np.arange(self.n_blocks, dtype=keys.dtype)
-        runs = np.sort(np.append(runs[~self.is_long[runs // self.n_blocks]], filled))
-        self.blocks = (runs % self.n_blocks).astype(np.min_scalar_type(self.n_blocks))
-        self.first_postings = np.append(np.searchsorted(keys, runs), len(keys)).astype(_integer_type(len(keys)))
-        self.maxima, is_held = np.zeros(len(runs)), np.diff(self.first_postings) > 0
-        self.maxima[is_held] = np.maximum.reduceat(self.weights, self.first_postings[:-1][is_held])
+        self.first_postings = np.append(run_starts(keys), len(keys)).astype(_integer_type(len(keys)))
+        keys = keys[self.first_postings[:-1]]
+        self.first_runs = np.searchsorted(keys, np.arange(n_terms + 1, dtype=keys.dtype) * self.n_blocks)
+        self.blocks = (keys % self.n_blocks).astype(np.min_scalar_type(self.n_blocks))
+        self.maxima = np.maximum.reduceat(self.weights, self.first_postings[:-1])
+        self.list_lengths = np.diff(self.first_postings[self.first_runs])
+
+    def _store_bands(self, vectors: SparseRows, n_terms: int) -> None:
+        columns, values, lengths = vectors
+        means = np.bincount(columns, values, n_terms) / np.bincount(columns, minlength=n_terms).clip(min=1)
+        self.bands = np.searchsorted(means.max(initial=0) / 4.0 ** np.arange(_BANDS - 1, 0, -1), means)
+        cells = self.bands[columns]
+        cells += np.repeat(np.arange(len(lengths), dtype=np.int32) * _BANDS, lengths)
+        squares = np.bincount(cells, values * values, self.n_blocks * self.block_size * _BANDS)
+        self.band_lengths = np.sqrt(squares).reshape(-1, _BANDS)
+        self.band_maxima = self.band_lengths.reshape(self.n_blocks, self.block_size, _BANDS).max(axis=1)
 
     def _store_postings(self, vectors: SparseRows, kind: type) -> np.ndarray:
         """Lay the lists end to end, and return the term and block of each posting as one ascending key."""
-        order = np.argsort(vectors.columns, kind="stable")
+        # Sorting term and place as one number is several times faster than a stable argsort.
+        order = vectors.columns.astype(np.int64) << 32
+        order |= np.arange(len(order), dtype=np.uint32)
+        order.sort()
+        order &= (1 << 32) - 1
         rows = np.repeat(np.arange(len(vectors.lengths), dtype=np.int32), vectors.lengths)[order]
         self.weights = vectors.values[order]
         self.places = (rows % self.block_size).astype(np.min_scalar_type(self.block_size))
         return vectors.columns[order].astype(kind, copy=False) * self.n_blocks + rows // self.block_size
 
-    def _score(self, runs: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The dot product with every row of some blocks, given the query's weight for each run of its terms."""
+    def _score(self, runs: np.ndarray, weights: np.ndarray, run_blocks: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """The dot product with every row of some blocks, given the query's weight for each run that is read."""
         slots = np.full(self.n_blocks, -1)
-        slots[blocks] = np.arange(len(blocks))
-        slots = slots[self.blocks[runs]]
-        is_read = slots >= 0
-        postings, lengths = _members(self.first_postings, runs[is_read])
-        cells = np.repeat(slots[is_read] * self.block_size, lengths) + self.places[postings]
-        products = np.repeat(weights[is_read], lengths) * self.weights[postings]
+        slots[blocks] = np.arange(len(blocks)) * self.block_size
+        slots = slots.take(run_blocks)
+        (read,) = (slots >= 0).nonzero()
+        postings, lengths = _members(self.first_postings, runs[read])
+        cells = slots[read].repeat(lengths) + self.places.take(postings)
+        products = weights[read].repeat(lengths) * self.weights.take(postings)
         return np.bincount(cells, products, len(blocks) * self.block_size)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the largest positive dot products, and those products. Ties go to the earlier row.
+    def _contenders(self, terms: np.ndarray, weights: np.ndarray, unread: np.ndarray, k: int) -> np.ndarray:
+        """The rows that can be among the best ``k``, from some terms and the length of the ``unread`` ones by band.
 
+        By the Cauchy-Schwarz inequality, a band adds at most the product of the query's and the row's lengths in it.
         Blocks are scored in the order of their upper bounds, in growing waves, until no bound reaches the k-th score.
         """
-        is_long = self.is_long[terms]
-        long_runs, long_weights = self.first_runs[terms[is_long]], weights[is_long]
-        runs, lengths = _members(self.first_runs, terms[~is_long])
-        weights = np.repeat(weights[~is_long], lengths)
-        bounds = np.bincount(self.blocks[runs], weights * self.maxima[runs], self.n_blocks)
-        if len(long_runs):
-            bounds = bounds + long_weights @ sliding_window_view(self.maxima, self.n_blocks)[long_runs]
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        rows, scores, wave = np.empty(0, np.int64), np.empty(0), 4
+        runs, lengths = _members(self.first_runs, terms)
+        weights, run_blocks = weights.repeat(lengths), self.blocks.take(runs).astype(np.intp)
+        slack = self.band_maxima @ unread
+        bounds = np.bincount(run_blocks, weights * self.maxima.take(runs), self.n_blocks) + slack
+        waiting, wave, least = bounds.nonzero()[0], _FIRST_WAVE, 0.0
+        rows, lows, highs = np.empty(0, np.int64), np.empty(0), np.empty(0)
         while len(waiting):
+            if len(waiting) > wave:
+                waiting = waiting[(-bounds[waiting]).argpartition(wave)]
             blocks, waiting, wave = waiting[:wave], waiting[wave:], 4 * wave
-            read = np.append(runs, long_runs[:, None] + blocks)
-            products = self._score(read, np.append(weights, np.repeat(long_weights, len(blocks))), blocks)
-            entering = np.flatnonzero(products >= scores[-1] if len(scores) == k else products > 0)
-            block, place = np.divmod(entering, self.block_size)
-            rows = np.concatenate([rows, blocks[block] * self.block_size + place])
-            scores = np.concatenate([scores, products[entering]])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            if len(scores) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1] - _ROUNDING]
-        return rows, scores
+            low = self._score(runs, weights, run_blocks, blocks)
+            (cells,) = (low.reshape(len(blocks), -1) >= (least - slack[blocks])[:, None]).ravel().nonzero()
+            least = _kth_largest(np.concatenate([lows, low[cells]]), k) - _ROUNDING
+            block, place = np.divmod(cells, self.block_size)
+            (close,) = (low[cells] + slack[blocks][block] >= least).nonzero()
+            entering, low = blocks[block[close]] * self.block_size + place[close], low[cells[close]]
+            rows, lows = np.concatenate([rows, entering]), np.concatenate([lows, low])
+            highs = np.concatenate([highs, low + self.band_lengths.take(entering, axis=0) @ unread])
+            waiting = waiting[bounds[waiting] >= least]
+        return rows[(highs >= least) & (highs > 0)]
+
+    def _products(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The dot products of some rows with the whole query."""
+        cells, lengths = _members(self.first_cells, rows)
+        self._query[terms] = weights
+        products = self._query.take(self.vectors.columns.take(cells)) * self.vectors.values.take(cells)
+        self._query[terms] = 0
+        return np.bincount(np.arange(len(rows)).repeat(lengths), products, len(rows))
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` rows with the largest positive dot products, and those products. Ties go to the earlier row."""
+        sizes, is_optional = self.list_lengths.take(terms), self.bands.take(terms) < _BANDS - 1
+        shared = weights[is_optional & (sizes > k)]
+        # The lists that tell least for their length are the first to stay unread.
+        order = np.where(is_optional, weights * weights / (sizes + _LIST_COST), np.inf).argsort()
+        terms, weights = terms[order].astype(np.intp), weights[order]
+        squares = weights[: np.count_nonzero(is_optional)] ** 2
+        for share in _LIGHT_SHARES:
+            light = squares.cumsum().searchsorted(share * (shared @ shared))
+            unread = np.sqrt(np.bincount(self.bands[terms[:light]], squares[:light], _BANDS))
+            rows = self._contenders(terms[light:], weights[light:], unread, k)
+            if len(rows) <= k + _FEW_CONTENDERS or not light:
+                break
+        scores = self._products(rows, terms, weights)
+        best = np.lexsort((rows, -scores))[: min(k, np.count_nonzero(scores))]
+        return rows[best], scores[best]

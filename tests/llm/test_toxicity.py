@@ -64,6 +64,21 @@ def test_block_max_search_equals_brute_force_over_long_and_short_lists():
         assert found.tolist() == np.argsort(-(matrix @ query), kind="stable")[:10].tolist()
 
 
+def test_block_max_search_is_exact_without_reading_the_lists_of_light_terms(monkeypatch):
+    generator = np.random.default_rng(1)
+    matrix = generator.random((900, 200)) * (generator.random((900, 200)) < 0.3) * np.geomspace(1e-7, 0.2, 200)
+    matrix[:, -1] = 1
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    index = BlockMaxIndex(SparseRows(matrix.nonzero()[1], matrix[matrix > 0], (matrix > 0).sum(axis=1)), 200, 4)
+    read, score = [], index._score
+    monkeypatch.setattr(index, "_score", lambda *given: read.append(len(set(given[1]))) or score(*given))
+    for query in matrix[:200]:
+        found, scores = index.nearest(np.flatnonzero(query), query[query > 0], 10)
+        assert found.tolist() == np.argsort(-(matrix @ query), kind="stable")[:10].tolist()
+        np.testing.assert_allclose(scores, matrix[found] @ query, rtol=1e-14)
+        assert read[-1] < np.count_nonzero(query) / 2
+
+
 def test_held_out_texts_are_judged_right_with_true_evidence(spark, rows, model):
     found = by_id(score_toxicity(documents(spark, rows[500:]), model), "predicted", "score", "terms", "neighbours")
     assert model.examples.sum() <= 400
