@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketsignals.operators import latent
+from marketsignals.operators import latent, wide_themes
 from marketsignals.operators.clustering import cluster_days
 from marketsignals.operators.market_themes import fit_market_themes
 from marketsignals.operators.news_joins import daily_news_features
@@ -135,6 +135,31 @@ def test_wide_themes_capture_nearly_all_of_the_best_ten(spark):
     assert (lengths**2).sum() >= 0.98 * (decompose(matrix)[0] ** 2).sum()
 
 
+@pytest.mark.parametrize(("guessed_terms", "block_bytes", "sends_vectors"), [(1_000, 1_400, False), (20, 400, True)])
+def test_wide_themes_send_vectors_to_blocks_only_if_the_guess_falls_short(
+    spark, monkeypatch, guessed_terms, block_bytes, sends_vectors
+):
+    generator, passes, with_product = np.random.default_rng(0), [], wide_themes._with_product
+    counts = np.kron(np.eye(10, dtype=int)[np.arange(60) % 10], np.ones(4, int)) * generator.integers(3, 6, (60, 40))
+    titles = (" ".join(np.repeat([f"w{term:02}" for term in range(40)], row)) for row in counts)
+    news = news_store(spark, [article(number, title, symbol=f"S{number}") for number, title in enumerate(titles)])
+    # Ten blocks in both cases.
+    monkeypatch.setattr(wide_themes, "MAX_BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(wide_themes, "MAX_GUESSED_TERMS", guessed_terms)
+    monkeypatch.setattr(wide_themes, "_with_product", lambda *given: passes.append(1) or with_product(*given))
+    if not sends_vectors:
+        # Every block then holds every term.
+        everywhere = " ".join(f"w{term:02}" for term in range(40))
+        news, counts = news.fillna({"summary": everywhere}), counts + 1
+
+    found = approx_term_loadings(daily_documents(news, [], TextSettings(ngrams=(1, 1)))).toArrow().to_pandas()
+    axes = found.pivot(index="term", columns="component", values="loading").to_numpy()
+    matrix = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    np.testing.assert_allclose(axes.T @ axes, np.eye(10), atol=1e-6)
+    assert ((matrix @ axes) ** 2).sum() >= 0.98 * (np.linalg.svdvals(matrix)[:10] ** 2).sum()
+    assert bool(passes) == sends_vectors
+
+
 def test_shared_themes_with_low_rank_and_crowded_days(spark):
     titles = enumerate(["aa bb"] * 2 + ["cc dd"] * 3, start=1)
     news = news_store(spark, [article(10 * n + k, title, f"2023-03-0{n}") for n, title in titles for k in range(3)])
