@@ -21,13 +21,14 @@ from marketsignals.operators.regression import ModelSpec, predict
 from marketsignals.operators.study import MODELS
 from marketsignals.settings import DEFAULT_STUDY, STUDY_PERIOD, Period, StudySettings
 from marketsignals.sources.keyed_table import KeyedTable
+from marketsignals.sources.scratch import materialize
 from marketsignals.sources.tables import SCHEMAS
 from marketsignals.streaming.runner import (
     AVAILABLE_NOW,
     RunningJob,
     Trigger,
-    read_appended,
     start_appending,
+    start_batches,
     start_upserts,
 )
 
@@ -35,6 +36,8 @@ REVISED_BAR_SCHEMA = (
     f"{SCHEMAS['price_bars']}, revision_id bigint, revisions bigint, lowest_close double, highest_close double"
 )
 SCORED_BAR_SCHEMA = f"{SCHEMAS['price_bars']}, predicted_close double, running_mae double"
+WAITING_SCHEMA = "article_id bigint, symbol string, published_at timestamp_ntz, trade_date date"
+PAIR_SCHEMA = f"{WAITING_SCHEMA}, close_price double, volume bigint, open_close_diff double"
 PAIR_SALTS = 4
 
 
@@ -110,8 +113,11 @@ def pair_articles_with_bars(
 ) -> RunningJob:
     """Append each article with its symbol's bar of the same day to ``pairs``, whichever arrives first.
 
-    A live batch is mostly one day, so a busy symbol is a hot join key. Each bar is kept ``salts`` times
-    and its articles are divided among the copies. The number must stay the same across restarts.
+    No row is ever too late, so a join of the streams would hold all rows in its state for good. Instead, the ``bars``
+    and the articles that came ``waiting`` for theirs are stored as tables, and each batch is joined with those.
+
+    A live batch is mostly one day, so a busy symbol is a hot join key. Each bar enters the join ``salts`` times
+    and its articles are divided among the copies.
     """
     articles = dated_articles(news).selectExpr("article_id", "symbol", "published_at", "news_date AS trade_date")
     closes = (
@@ -119,9 +125,27 @@ def pair_articles_with_bars(
         .dropna(subset=["close_price"])
         .select(*BAR, "close_price", "volume", open_close_diff().alias("open_close_diff"))
     )
-    salted = articles.dropDuplicates(["article_id"]).withColumn("salt", F.pmod(F.hash("article_id"), salts))
-    copies = closes.dropDuplicates(list(BAR)).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    pairs = salted.join(copies, [*BAR, "salt"]).select(
-        "article_id", "symbol", "published_at", "trade_date", "close_price", "volume", "open_close_diff"
-    )
-    return RunningJob([start_appending(pairs, output, "pairs", trigger)], lambda: read_appended(pairs, output, "pairs"))
+    spark = news.sparkSession
+    known = KeyedTable(spark, f"{output}/bars", closes.schema.toDDL(), BAR)
+    waiting = KeyedTable(spark, f"{output}/waiting", WAITING_SCHEMA, ["trade_date", "article_id"])
+    pairs = KeyedTable(spark, f"{output}/pairs", PAIR_SCHEMA, ["article_id"])
+
+    def with_bars(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+        salted = rows.withColumn("salt", F.pmod(F.hash("article_id"), salts))
+        copies = days.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return salted.join(copies, [*BAR, "salt"], how).drop("salt")
+
+    def pair(batch: DataFrame, batch_no: int) -> None:
+        # Each table commits a batch once, and each step gives the same rows when it is repeated after a stop.
+        batch = materialize(batch, "arrived")
+        new_bars = batch.where("is_bar").select(closes.columns).dropDuplicates(list(BAR))
+        new_articles = batch.where("is_bar IS NULL").select(articles.columns)
+        known.upsert(batch_no, new_bars)
+        tried = materialize(with_bars(new_articles, known.read(near=new_articles), "left"), "tried")
+        found = with_bars(waiting.read(near=new_bars), new_bars, "inner")
+        found = found.unionByName(tried.where("close_price IS NOT NULL")).repartition("article_id")
+        pairs.upsert(batch_no, found.join(pairs.read(), "article_id", "left_anti").dropDuplicates(["article_id"]))
+        waiting.upsert(batch_no, tried.where("close_price IS NULL").select(articles.columns).distinct())
+
+    arrivals = articles.unionByName(closes.withColumn("is_bar", F.lit(True)), allowMissingColumns=True)
+    return RunningJob([start_batches(arrivals, output, pair, trigger)], pairs.read)

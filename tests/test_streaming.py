@@ -122,6 +122,20 @@ def test_either_side_of_a_pair_may_arrive_first(deliver):
     assert values(pairs, "article_id", "close_price", "open_close_diff") == [(1, 1.0, 0.5), (2, 2.0, 0.0)]
 
 
+def test_pairing_holds_no_rows_in_stream_state_and_stores_each_pair_once(spark, deliver, tmp_path):
+    early, late = rows.article(1, "early", "2023-03-01"), rows.article(2, "late", "2023-03-02")
+    first, second = rows.bar("2023-03-01", 1.0), rows.bar("2023-03-02", 2.0)
+    deliver(
+        prices.pair_articles_with_bars,
+        {"news_articles": [early, early], "price_bars": [second]},
+        {"news_articles": [late, late], "price_bars": [first]},
+        {"news_articles": [early, late], "price_bars": [first, second]},
+    )
+    assert not list((tmp_path / "output" / "_checkpoints").glob("*/state"))
+    stored = spark.read.parquet(str(tmp_path / "output" / "pairs"), recursiveFileLookup=True)
+    assert values(stored, "article_id", "close_price") == [(1, 1.0), (2, 2.0)]
+
+
 @pytest.fixture(scope="module")
 def scattered_bars():
     """Three deliveries of bars in random order, with repeats, gaps in the values and a symbol too short to model."""
