@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketsignals.operators import study
 from marketsignals.operators.bars import BAR_VALUES, select_bars
 from marketsignals.operators.regression import MODEL_SCHEMA
-from marketsignals.operators.skew import join_lookup
+from marketsignals.operators.skew import fits_broadcast, join_lookup
 from marketsignals.settings import DEFAULT_STUDY, StudySettings
 from marketsignals.sources.keyed_table import KeyedTable
 from marketsignals.sources.scratch import materialize
@@ -56,8 +56,11 @@ class StudyStore:
             return
         symbols = changed.select("symbol")
         bars = bars.join(symbols, "symbol", "left_semi")
-        news = materialize(join_lookup(news, symbols, ["symbol"], "left_semi", salt_by=["article_id"]), "changed-news")
-        rows = materialize(study.study_rows(bars, self._news_features(news), self._settings), "study-rows")
+        # The first study covers all symbols, so its news needs no filtered copy.
+        if self._current.applied_batches():
+            news = join_lookup(news, symbols, ["symbol"], "left_semi", salt_by=["article_id"])
+            news = news if fits_broadcast(symbols) else materialize(news, "changed-news")
+        rows = study.study_rows(bars, self._news_features(news), self._settings)
         # A symbol without models keeps one row without a model, which replaces its old ones.
         self._current.upsert(uuid4().hex, changed.join(self._fit(rows), "symbol", "left"))
 
@@ -76,9 +79,9 @@ class StudyStore:
         return of_bars.union(of_news).groupBy("symbol").agg(F.bit_xor("digest").alias("input_digest"))
 
     def _fit(self, rows: DataFrame) -> DataFrame:
-        specs = study.study_models(self._settings)
-        predictions = materialize(study.fit_and_score(rows, specs), "predictions")
+        models = materialize(study.fit_models(rows, study.study_models(self._settings), scored=True), "models")
+        predictions = study.predictions_of(models)
         days = F.sort_array(F.collect_list(F.struct("trade_date", "close_price", "predicted_close")))
         holdout = study.holdout_predictions(predictions).groupBy(*_MODEL).agg(days.alias("holdout"))
         metrics = study.model_metrics(predictions).select(*_MODEL, *_METRICS)
-        return study.fit_models(rows, specs).join(metrics, _MODEL, "left").join(holdout, _MODEL, "left")
+        return models.drop("predictions").join(metrics, _MODEL, "left").join(holdout, _MODEL, "left")

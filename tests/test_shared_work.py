@@ -1,9 +1,11 @@
 """Jobs that need one costly step for several results run it once."""
 
+from functools import partial
 from itertools import product
 
 import pytest
 
+from marketsignals.jobs.study_store import StudyStore
 from marketsignals.jobs.tuning import TextGrid, tune_text_settings
 from marketsignals.operators import regression, study, tfidf
 from marketsignals.operators.news_joins import daily_news_features
@@ -37,3 +39,15 @@ def test_tuning_counts_terms_and_fits_once_for_the_whole_grid(spark, bars_and_ne
     expected = study.model_metrics(study.fit_and_score(alone, study.news_models("tfidf", components=2)[1:]))
     found, errors = trials.where("max_ngram = 1 AND max_terms = 20 AND components = 2"), ["test_mse", "holdout_mse"]
     assert_same_rows(found.select("symbol", *errors), expected.select("symbol", *errors))
+
+
+def test_a_stored_study_gets_models_and_predictions_from_one_fit(spark, bars_and_news, monkeypatch, tmp_path):
+    scorers = inputs.scorers(spark, data_dir("sf0.001"), "polarity", "compound")
+    store = StudyStore(spark, str(tmp_path), partial(daily_news_features, scorers=scorers, stop_words=[]))
+    fits = calls_of(monkeypatch, regression, "_model_input")
+    store.refresh(*bars_and_news)
+    models = store.read().collect()
+    assert (len(fits), {model.model for model in models}) == (1, set(study.MODELS))
+    for model in models:
+        errors = [(day.close_price - day.predicted_close) ** 2 for day in model.holdout]
+        assert model.holdout_mse == pytest.approx(sum(errors) / len(errors))
