@@ -6,9 +6,13 @@ what they can add to a row is bounded, and the rows that could still rank are th
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 
-from marketsignals.llm.arrays import SparseRows, offsets_of, run_starts
+from marketsignals.llm.arrays import SparseRows, offsets_of, run_starts, steps_within
 
 BLOCK_SIZE = 64
 
@@ -22,6 +26,16 @@ _LIGHT_SHARES = (3e-4, 1e-6, 1e-9)
 _FEW_CONTENDERS = 2_000
 _BANDS = 8
 _FIRST_WAVE = 32
+# Working on a cell takes many times the memory that storing it does, so only about this many are in hand at once.
+_PIECE_CELLS = 1 << 17
+
+
+class Weighting(NamedTuple):
+    """A cell weighs ``damp(value) * terms[term] / norms[row]``, so that small counts can be stored for its weight."""
+
+    damp: Callable[[np.ndarray], np.ndarray]
+    terms: np.ndarray
+    norms: np.ndarray
 
 
 def _members(offsets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,6 +46,15 @@ def _members(offsets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.nd
     return shifts + np.arange(len(shifts)), lengths
 
 
+def _claim(free: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """A place for each of some ascending terms in its own list. ``free`` has each list's next place, and moves on."""
+    starts = run_starts(terms)
+    lengths = np.diff(starts, append=len(terms))
+    places = free[terms] + steps_within(lengths)
+    free[terms[starts]] += lengths
+    return places
+
+
 def _integer_type(highest: int) -> type:
     return np.int32 if highest < 1 << 31 else np.int64
 
@@ -45,54 +68,78 @@ class BlockMaxIndex:
 
     A run is the part of one list in one block. Empty runs are not stored, so the index grows only with its vectors,
     however many terms there are. Terms of like mean weight form a band, and each row knows its length in each band.
+
+    Values are stored in the type that ``vectors`` has them in. Without a ``weighting``, they are the weights.
     """
 
-    def __init__(self, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE) -> None:
+    def __init__(
+        self, vectors: SparseRows, n_terms: int, block_size: int = BLOCK_SIZE, weighting: Weighting | None = None
+    ) -> None:
         self.vectors, self.first_cells = vectors, offsets_of(vectors.lengths)
-        self.block_size = block_size
-        self.n_blocks = max(1, -(-len(vectors.lengths) // block_size))
+        self.block_size, n_rows = block_size, len(vectors.lengths)
+        self.n_blocks = max(1, -(-n_rows // block_size))
+        self.damp, self.term_weights, norms = weighting or Weighting(np.asarray, np.ones(n_terms), np.ones(n_rows))
+        self.norms = np.ones((self.n_blocks, block_size))
+        self.norms.flat[:n_rows] = np.where(norms > 0, norms, 1)
         self._query = np.zeros(n_terms)
-        self._store_bands(vectors, n_terms)
-        keys = self._store_postings(vectors, _integer_type(n_terms * self.n_blocks))
-        self.first_postings = np.append(run_starts(keys), len(keys)).astype(_integer_type(len(keys)))
-        keys = keys[self.first_postings[:-1]]
-        self.first_runs = np.searchsorted(keys, np.arange(n_terms + 1, dtype=keys.dtype) * self.n_blocks)
-        self.blocks = (keys % self.n_blocks).astype(np.min_scalar_type(self.n_blocks))
-        self.maxima = np.maximum.reduceat(self.weights, self.first_postings[:-1])
-        self.list_lengths = np.diff(self.first_postings[self.first_runs])
-
-    def _store_bands(self, vectors: SparseRows, n_terms: int) -> None:
-        columns, values, lengths = vectors
-        means = np.bincount(columns, values, n_terms) / np.bincount(columns, minlength=n_terms).clip(min=1)
+        self._size_lists(n_terms)
+        self._fill_lists()
+
+    def _weights(self, values: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return self.damp(values) * self.term_weights.take(terms) / self.norms.take(rows)
+
+    def _pieces(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For a few whole blocks at a time: the cells' values, terms and rows in list order, and where runs start."""
+        columns, values, lengths = self.vectors
+        cuts = run_starts(self.first_cells[: -1 : self.block_size] // _PIECE_CELLS) * self.block_size
+        for first, end in pairwise([*cuts.tolist(), len(lengths)]):
+            cells = slice(self.first_cells[first], self.first_cells[end])
+            # Sorting term and place as one number is several times faster than a stable argsort.
+            keys = np.sort(columns[cells].astype(np.int64) << 32 | np.arange(cells.stop - cells.start))
+            terms, order = keys >> 32, keys & ((1 << 32) - 1)
+            rows = np.arange(first, end).repeat(lengths[first:end])[order]
+            yield values[cells][order], terms, rows, run_starts(terms * self.n_blocks + rows // self.block_size)
+
+    def _size_lists(self, n_terms: int) -> None:
+        """Count each term's postings and runs, and find its band."""
+        self.list_lengths, n_runs, sums = np.zeros(n_terms, np.int64), np.zeros(n_terms, np.int64), np.zeros(n_terms)
+        for values, terms, rows, starts in self._pieces():
+            np.add.at(self.list_lengths, terms, 1)
+            np.add.at(n_runs, terms[starts], 1)
+            np.add.at(sums, terms, self._weights(values, terms, rows))
+        self.first_runs, means = offsets_of(n_runs), sums / self.list_lengths.clip(min=1)
         self.bands = np.searchsorted(means.max(initial=0) / 4.0 ** np.arange(_BANDS - 1, 0, -1), means)
-        cells = self.bands[columns]
-        cells += np.repeat(np.arange(len(lengths), dtype=np.int32) * _BANDS, lengths)
-        squares = np.bincount(cells, values * values, self.n_blocks * self.block_size * _BANDS)
+
+    def _fill_lists(self) -> None:
+        """Lay the lists and their runs end to end, and measure each row in each band."""
+        n_postings, n_runs = self.first_cells[-1], self.first_runs[-1]
+        self.values = np.empty(n_postings, self.vectors.values.dtype)
+        self.places = np.empty(n_postings, np.min_scalar_type(self.block_size))
+        self.first_postings = np.full(n_runs + 1, n_postings, _integer_type(n_postings))
+        self.blocks, self.maxima = np.empty(n_runs, np.min_scalar_type(self.n_blocks)), np.empty(n_runs, np.float32)
+        free_postings, free_runs = offsets_of(self.list_lengths), self.first_runs.copy()
+        squares = np.zeros(self.norms.size * _BANDS)
+        for values, terms, rows, starts in self._pieces():
+            postings, runs = _claim(free_postings, terms), _claim(free_runs, terms[starts])
+            self.values[postings], self.places[postings] = values, rows % self.block_size
+            self.first_postings[runs], self.blocks[runs] = postings[starts], rows[starts] // self.block_size
+            # The term's own weight comes with the query. Rounded up, a maximum is still a bound in single precision.
+            maxima = np.maximum.reduceat(self.damp(values) / self.norms.take(rows), starts)
+            self.maxima[runs] = np.nextafter(maxima.astype(np.float32), np.float32(np.inf))
+            np.add.at(squares, rows * _BANDS + self.bands[terms], self._weights(values, terms, rows) ** 2)
         self.band_lengths = np.sqrt(squares).reshape(-1, _BANDS)
         self.band_maxima = self.band_lengths.reshape(self.n_blocks, self.block_size, _BANDS).max(axis=1)
 
-    def _store_postings(self, vectors: SparseRows, kind: type) -> np.ndarray:
-        """Lay the lists end to end, and return the term and block of each posting as one ascending key."""
-        # Sorting term and place as one number is several times faster than a stable argsort.
-        order = vectors.columns.astype(np.int64) << 32
-        order |= np.arange(len(order), dtype=np.uint32)
-        order.sort()
-        order &= (1 << 32) - 1
-        rows = np.repeat(np.arange(len(vectors.lengths), dtype=np.int32), vectors.lengths)[order]
-        self.weights = vectors.values[order]
-        self.places = (rows % self.block_size).astype(np.min_scalar_type(self.block_size))
-        return vectors.columns[order].astype(kind, copy=False) * self.n_blocks + rows // self.block_size
-
     def _score(self, runs: np.ndarray, weights: np.ndarray, run_blocks: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The dot product with every row of some blocks, given the query's weight for each run that is read."""
+        """The dot product with every row of some blocks, given the query's times the term's weight for each run."""
         slots = np.full(self.n_blocks, -1)
         slots[blocks] = np.arange(len(blocks)) * self.block_size
         slots = slots.take(run_blocks)
         (read,) = (slots >= 0).nonzero()
         postings, lengths = _members(self.first_postings, runs[read])
         cells = slots[read].repeat(lengths) + self.places.take(postings)
-        products = weights[read].repeat(lengths) * self.weights.take(postings)
-        return np.bincount(cells, products, len(blocks) * self.block_size)
+        products = weights[read].repeat(lengths) * self.damp(self.values.take(postings))
+        return np.bincount(cells, products, len(blocks) * self.block_size) / self.norms.take(blocks, axis=0).ravel()
 
     def _contenders(self, terms: np.ndarray, weights: np.ndarray, unread: np.ndarray, k: int) -> np.ndarray:
         """The rows that can be among the best ``k``, from some terms and the length of the ``unread`` ones by band.
@@ -101,7 +148,8 @@ class BlockMaxIndex:
         Blocks are scored in the order of their upper bounds, in growing waves, until no bound reaches the k-th score.
         """
         runs, lengths = _members(self.first_runs, terms)
-        weights, run_blocks = weights.repeat(lengths), self.blocks.take(runs).astype(np.intp)
+        weights = (weights * self.term_weights.take(terms)).repeat(lengths)
+        run_blocks = self.blocks.take(runs).astype(np.intp)
         slack = self.band_maxima @ unread
         bounds = np.bincount(run_blocks, weights * self.maxima.take(runs), self.n_blocks) + slack
         waiting, wave, least = bounds.nonzero()[0], _FIRST_WAVE, 0.0
@@ -123,11 +171,19 @@ class BlockMaxIndex:
 
     def _products(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The dot products of some rows with the whole query."""
-        cells, lengths = _members(self.first_cells, rows)
+        products = np.zeros(len(rows))
+        cuts = run_starts(self.vectors.lengths.take(rows).cumsum() // _PIECE_CELLS)
         self._query[terms] = weights
-        products = self._query.take(self.vectors.columns.take(cells)) * self.vectors.values.take(cells)
+        for first, end in pairwise([*cuts.tolist(), len(rows)]):
+            cells, lengths = _members(self.first_cells, rows[first:end])
+            columns = self.vectors.columns.take(cells)
+            query = self._query.take(columns)
+            (shared,) = (query > 0).nonzero()
+            owners = np.arange(first, end).repeat(lengths)[shared]
+            stored = self._weights(self.vectors.values.take(cells[shared]), columns[shared], rows[owners])
+            products += np.bincount(owners, query[shared] * stored, len(rows))
         self._query[terms] = 0
-        return np.bincount(np.arange(len(rows)).repeat(lengths), products, len(rows))
+        return products
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the largest positive dot products, and those products. Ties go to the earlier row."""
