@@ -2,17 +2,20 @@
 
 Most terms of a long query weigh next to nothing. As in MaxScore (Turtle and Flood, 1995), their lists are not read:
 what they can add to a row is bounded, and the rows that could still rank are then scored on all terms.
+
+One query reads so little that starting each array operation would be most of its cost, so queries go in groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from marketsignals.llm.arrays import SparseRows, offsets_of, run_starts, steps_within
+from marketsignals.llm.arrays import SparseRows, offsets_of, row_sums, run_starts, steps_within
 
 BLOCK_SIZE = 64
 
@@ -28,6 +31,10 @@ _BANDS = 8
 _FIRST_WAVE = 32
 # Working on a cell takes many times the memory that storing it does, so only about this many are in hand at once.
 _PIECE_CELLS = 1 << 17
+# A group of queries could touch about this many postings and rows, were no block skipped.
+_GROUP_CELLS = 1 << 21
+# A list is long if it reaches into this share of the blocks.
+_LONG_SHARE = 1 / 3
 
 
 class Weighting(NamedTuple):
@@ -38,6 +45,14 @@ class Weighting(NamedTuple):
     norms: np.ndarray
 
 
+class _Runs(NamedTuple):
+    """Runs by their places in the index, each with a weight and the number of its pair of a query and a block."""
+
+    places: np.ndarray
+    weights: np.ndarray
+    pairs: np.ndarray
+
+
 def _members(offsets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all members of some groups that lie end to end, and the size of each group."""
     lasts = offsets[groups + 1]
@@ -59,15 +74,31 @@ def _integer_type(highest: int) -> type:
     return np.int32 if highest < 1 << 31 else np.int64
 
 
-def _kth_largest(values: np.ndarray, k: int) -> float:
-    return np.partition(values, -k)[-k] if len(values) >= k else 0.0
+def _spans(ordered: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where each run of equal values starts and ends."""
+    return pairwise([*run_starts(ordered).tolist(), len(ordered)])
+
+
+def _only(queries: SparseRows, kept: np.ndarray) -> SparseRows:
+    lengths = np.diff(offsets_of(kept)[offsets_of(queries.lengths)])
+    return SparseRows(queries.columns[kept], queries.values[kept], lengths)
+
+
+def _keep_best(best: np.ndarray, owners: np.ndarray, scores: np.ndarray) -> None:
+    """Merge scores into the rows of ``best`` that their ascending ``owners`` name. Each row starts with its least."""
+    for first, end in _spans(owners):
+        merged = np.concatenate([best[owners[first]], scores[first:end]])
+        merged.partition(end - first)
+        best[owners[first]] = merged[end - first :]
 
 
 class BlockMaxIndex:
     """Each term's list of rows and non-negative weights, cut into blocks of consecutive rows with their maxima.
 
-    A run is the part of one list in one block. Empty runs are not stored, so the index grows only with its vectors,
-    however many terms there are. Terms of like mean weight form a band, and each row knows its length in each band.
+    A run is the part of one list in one block. Only long lists store their empty runs, so that any block of theirs is
+    found at once, while the index grows only with its vectors, however many terms there are. Terms of like mean weight
+    form a band, and each row knows its length in each band. It also knows its weight in the base term, the one that
+    weighs most over all rows.
 
     Values are stored in the type that ``vectors`` has them in. Without a ``weighting``, they are the weights.
     """
@@ -107,6 +138,8 @@ class BlockMaxIndex:
             np.add.at(self.list_lengths, terms, 1)
             np.add.at(n_runs, terms[starts], 1)
             np.add.at(sums, terms, self._weights(values, terms, rows))
+        self.is_long, self.base_term = n_runs >= _LONG_SHARE * self.n_blocks, sums.argmax() if n_terms else -1
+        n_runs[self.is_long] = self.n_blocks
         self.first_runs, means = offsets_of(n_runs), sums / self.list_lengths.clip(min=1)
         self.bands = np.searchsorted(means.max(initial=0) / 4.0 ** np.arange(_BANDS - 1, 0, -1), means)
 
@@ -116,89 +149,170 @@ class BlockMaxIndex:
         self.values = np.empty(n_postings, self.vectors.values.dtype)
         self.places = np.empty(n_postings, np.min_scalar_type(self.block_size))
         self.first_postings = np.full(n_runs + 1, n_postings, _integer_type(n_postings))
-        self.blocks, self.maxima = np.empty(n_runs, np.min_scalar_type(self.n_blocks)), np.empty(n_runs, np.float32)
+        self.blocks, self.maxima = np.zeros(n_runs, np.min_scalar_type(self.n_blocks)), np.zeros(n_runs, np.float32)
         free_postings, free_runs = offsets_of(self.list_lengths), self.first_runs.copy()
-        squares = np.zeros(self.norms.size * _BANDS)
+        squares, self.base = np.zeros(self.norms.size * _BANDS), np.zeros(self.norms.shape)
         for values, terms, rows, starts in self._pieces():
-            postings, runs = _claim(free_postings, terms), _claim(free_runs, terms[starts])
+            postings, lists, blocks = _claim(free_postings, terms), terms[starts], rows[starts] // self.block_size
+            runs = np.where(self.is_long[lists], self.first_runs[lists] + blocks, _claim(free_runs, lists))
             self.values[postings], self.places[postings] = values, rows % self.block_size
-            self.first_postings[runs], self.blocks[runs] = postings[starts], rows[starts] // self.block_size
+            self.first_postings[runs], self.blocks[runs] = postings[starts], blocks
             # The term's own weight comes with the query. Rounded up, a maximum is still a bound in single precision.
             maxima = np.maximum.reduceat(self.damp(values) / self.norms.take(rows), starts)
             self.maxima[runs] = np.nextafter(maxima.astype(np.float32), np.float32(np.inf))
-            np.add.at(squares, rows * _BANDS + self.bands[terms], self._weights(values, terms, rows) ** 2)
+            weights, is_base = self._weights(values, terms, rows), terms == self.base_term
+            np.add.at(squares, rows * _BANDS + self.bands[terms], weights**2)
+            self.base.flat[rows[is_base]] = weights[is_base]
+        # An empty run starts where the next one does.
+        np.minimum.accumulate(self.first_postings[::-1], out=self.first_postings[::-1])
+        self.base_maxima, self.base_ranking = self.base.max(axis=1), np.sort(self.base, axis=None)[::-1]
         self.band_lengths = np.sqrt(squares).reshape(-1, _BANDS)
         self.band_maxima = self.band_lengths.reshape(self.n_blocks, self.block_size, _BANDS).max(axis=1)
 
-    def _score(self, runs: np.ndarray, weights: np.ndarray, run_blocks: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The dot product with every row of some blocks, given the query's times the term's weight for each run."""
-        slots = np.full(self.n_blocks, -1)
-        slots[blocks] = np.arange(len(blocks)) * self.block_size
-        slots = slots.take(run_blocks)
+    def _split(self, queries: SparseRows, k: int, share: float) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+        """Each query's weight in the base term, its other terms to read, and the length of its unread ones by band."""
+        terms, weights, lengths = queries
+        owners, sizes, bands = np.arange(len(lengths)).repeat(lengths), self.list_lengths[terms], self.bands[terms]
+        squares, is_base = np.square(weights, dtype=np.float64), terms == self.base_term
+        is_optional = (bands < _BANDS - 1) & ~is_base
+        allowed = share * row_sums(squares * (is_optional & (sizes > k)), lengths)[owners]
+        (light,) = (is_optional & (squares < allowed)).nonzero()
+        # The lists that tell least for their length are the first to stay unread.
+        light = light[(squares[light] / (sizes[light] + _LIST_COST)).argsort()]
+        light = light[owners[light].astype(np.min_scalar_type(len(lengths))).argsort(kind="stable")]
+        spent = np.append(0, (squares[light] / allowed[light]).cumsum())
+        light = light[spent[1:] - spent[offsets_of(np.bincount(owners[light]))[owners[light]]] < 1]
+        unread = np.bincount(owners[light] * _BANDS + bands[light], squares[light], len(lengths) * _BANDS)
+        is_read = ~is_base
+        is_read[light] = False
+        return row_sums(weights * is_base, lengths), _only(queries, is_read), np.sqrt(unread).reshape(-1, _BANDS)
+
+    def _score(self, runs: np.ndarray, weights: np.ndarray, slots: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """What runs add to the rows of their ``slots`` in ``blocks``, given the query's times the term's weight."""
+        sums, ends = np.zeros((len(blocks), self.block_size)), self.first_postings.take(runs + 1)
+        lengths = (ends - self.first_postings.take(runs)).astype(np.intp)
+        offsets = offsets_of(lengths)
+        for first, end in _spans(offsets[1:] // _PIECE_CELLS):
+            part, sizes = slice(first, end), lengths[first:end]
+            postings = (ends[part] - offsets[1:][part]).repeat(sizes) + np.arange(offsets[first], offsets[end])
+            cells = (slots[part] * self.block_size).repeat(sizes) + self.places.take(postings)
+            np.add.at(sums.ravel(), cells, weights[part].repeat(sizes) * self.damp(self.values.take(postings)))
+        return np.divide(sums, self.norms.take(blocks, axis=0), out=sums)
+
+    def _lists(self, queries: SparseRows) -> tuple[SparseRows, _Runs, np.ndarray]:
+        """The queries' long lists by their first runs, the runs of their others, and what all can add to each block."""
+        queries = queries._replace(values=queries.values * self.term_weights.take(queries.columns))
+        is_long, n_queries = self.is_long.take(queries.columns), len(queries.lengths)
+        long, short = _only(queries, is_long), _only(queries, ~is_long)
+        long = long._replace(columns=self.first_runs.take(long.columns))
+        places, lengths = _members(self.first_runs, short.columns)
+        pairs = (np.arange(n_queries) * self.n_blocks).repeat(short.lengths).repeat(lengths) + self.blocks.take(places)
+        runs, bounds = _Runs(places, short.values.repeat(lengths), pairs), np.zeros((n_queries, self.n_blocks))
+        np.add.at(bounds.ravel(), pairs, runs.weights * self.maxima.take(places))
+        if is_long.any():
+            maxima = sliding_window_view(self.maxima, self.n_blocks)
+            bounds += [weights.dot(maxima[firsts]) for firsts, weights in long.each()]
+        return long, runs, bounds
+
+    def _partial_scores(self, long: SparseRows, short: _Runs, pairs: np.ndarray) -> np.ndarray:
+        """What the ``_lists`` add to every row, for some pairs of a query and a block."""
+        owners, blocks = np.divmod(pairs, self.n_blocks)
+        slots = np.full(len(long.lengths) * self.n_blocks, -1, np.int32)
+        slots[pairs] = np.arange(len(pairs))
+        slots = slots.take(short.pairs)
         (read,) = (slots >= 0).nonzero()
-        postings, lengths = _members(self.first_postings, runs[read])
-        cells = slots[read].repeat(lengths) + self.places.take(postings)
-        products = weights[read].repeat(lengths) * self.damp(self.values.take(postings))
-        return np.bincount(cells, products, len(blocks) * self.block_size) / self.norms.take(blocks, axis=0).ravel()
+        lists, lengths = _members(offsets_of(long.lengths), owners)
+        runs = np.concatenate([short.places.take(read), long.columns.take(lists) + blocks.repeat(lengths)])
+        weights = np.concatenate([short.weights.take(read), long.values.take(lists)])
+        slots = np.concatenate([slots.take(read), np.arange(len(pairs)).repeat(lengths)])
+        return self._score(runs, weights, slots, blocks)
 
-    def _contenders(self, terms: np.ndarray, weights: np.ndarray, unread: np.ndarray, k: int) -> np.ndarray:
-        """The rows that can be among the best ``k``, from some terms and the length of the ``unread`` ones by band.
+    def _contenders(
+        self, base: np.ndarray, read: SparseRows, unread: np.ndarray, k: int, is_open: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """In ascending order, each query of a ``_split`` group with each row that can be among its best ``k``.
 
         By the Cauchy-Schwarz inequality, a band adds at most the product of the query's and the row's lengths in it.
         Blocks are scored in the order of their upper bounds, in growing waves, until no bound reaches the k-th score.
+        That score is at least what the base term alone gives to ``k`` rows. A block counts only if it ``is_open``.
         """
-        runs, lengths = _members(self.first_runs, terms)
-        weights = (weights * self.term_weights.take(terms)).repeat(lengths)
-        run_blocks = self.blocks.take(runs).astype(np.intp)
-        slack = self.band_maxima @ unread
-        bounds = np.bincount(run_blocks, weights * self.maxima.take(runs), self.n_blocks) + slack
-        waiting, wave, least = bounds.nonzero()[0], _FIRST_WAVE, 0.0
-        rows, lows, highs = np.empty(0, np.int64), np.empty(0), np.empty(0)
-        while len(waiting):
-            if len(waiting) > wave:
-                waiting = waiting[(-bounds[waiting]).argpartition(wave)]
-            blocks, waiting, wave = waiting[:wave], waiting[wave:], 4 * wave
-            low = self._score(runs, weights, run_blocks, blocks)
-            (cells,) = (low.reshape(len(blocks), -1) >= (least - slack[blocks])[:, None]).ravel().nonzero()
-            least = _kth_largest(np.concatenate([lows, low[cells]]), k) - _ROUNDING
-            block, place = np.divmod(cells, self.block_size)
-            (close,) = (low[cells] + slack[blocks][block] >= least).nonzero()
-            entering, low = blocks[block[close]] * self.block_size + place[close], low[cells[close]]
-            rows, lows = np.concatenate([rows, entering]), np.concatenate([lows, low])
-            highs = np.concatenate([highs, low + self.band_lengths.take(entering, axis=0) @ unread])
-            waiting = waiting[bounds[waiting] >= least]
-        return rows[(highs >= least) & (highs > 0)]
-
-    def _products(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The dot products of some rows with the whole query."""
-        products = np.zeros(len(rows))
-        cuts = run_starts(self.vectors.lengths.take(rows).cumsum() // _PIECE_CELLS)
+        long, short, bounds = self._lists(read)
+        slack = unread @ self.band_maxima.T
+        bounds = (bounds + slack + base[:, None] * self.base_maxima) * is_open
+        best, least = np.zeros((len(base), k)), base * self.base_ranking[k - 1] - _ROUNDING
+        wave, found = _FIRST_WAVE, [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        while (due := (bounds >= least[:, None]) & (bounds > 0)).any():
+            if (crowded := due.sum(axis=1) > wave).any():
+                due[crowded] = bounds[crowded] >= np.partition(bounds[crowded], -wave)[:, -wave, None]
+            pairs, wave = np.flatnonzero(due), 4 * wave
+            sizes = long.lengths.take(pairs // self.n_blocks) + self.block_size
+            pairs = pairs[: 1 + sizes.cumsum().searchsorted(_PIECE_CELLS)]
+            bounds.put(pairs, 0)
+            owners, blocks = np.divmod(pairs, self.n_blocks)
+            low = self._partial_scores(long, short, pairs)
+            low += base[owners, None] * self.base.take(blocks, axis=0)
+            cells = np.flatnonzero(low >= (least[owners] - slack.take(pairs))[:, None])
+            slots, low = cells // self.block_size, low.take(cells)
+            _keep_best(best, owners.take(slots), low)
+            least = np.maximum(least, best[:, 0] - _ROUNDING)
+            (close,) = (low >= (least[owners] - slack.take(pairs)).take(slots)).nonzero()
+            slots, cells, low = slots.take(close), cells.take(close), low.take(close)
+            owners, rows = owners.take(slots), (blocks.take(slots) - slots) * self.block_size + cells
+            rest = np.einsum("ij,ij->i", self.band_lengths.take(rows, axis=0), unread.take(owners, axis=0))
+            found.append((owners, rows, low + rest))
+        owners, rows, highs = map(np.concatenate, zip(*found, strict=True))
+        keys = np.sort((owners << 32 | rows)[(highs >= least[owners]) & (highs > 0)])
+        return keys >> 32, keys & ((1 << 32) - 1)
+
+    def _query_weights(self, terms: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """A query's weights in the ``wanted`` terms."""
         self._query[terms] = weights
-        for first, end in pairwise([*cuts.tolist(), len(rows)]):
+        found = self._query.take(wanted)
+        self._query[terms] = 0
+        return found
+
+    def _products(self, queries: SparseRows, owners: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The dot products of some rows with the whole queries that their ascending ``owners`` name."""
+        products, vectors = np.zeros(len(rows)), list(queries.each())
+        for first, end in _spans(self.vectors.lengths.take(rows).cumsum() // _PIECE_CELLS):
             cells, lengths = _members(self.first_cells, rows[first:end])
-            columns = self.vectors.columns.take(cells)
-            query = self._query.take(columns)
+            columns, offsets = self.vectors.columns.take(cells), offsets_of(lengths)
+            parts = ((owners[first + a], columns[offsets[a] : offsets[b]]) for a, b in _spans(owners[first:end]))
+            query = np.concatenate([self._query_weights(*vectors[owner], wanted) for owner, wanted in parts])
             (shared,) = (query > 0).nonzero()
-            owners = np.arange(first, end).repeat(lengths)[shared]
-            stored = self._weights(self.vectors.values.take(cells[shared]), columns[shared], rows[owners])
-            products += np.bincount(owners, query[shared] * stored, len(rows))
-        self._query[terms] = 0
+            places = np.arange(end - first).repeat(np.diff(shared.searchsorted(offsets)))
+            values = self.vectors.values.take(cells.take(shared))
+            stored = self._weights(values, columns.take(shared), rows[first:end].take(places))
+            products[first:end] = np.bincount(places, query.take(shared) * stored, end - first)
         return products
 
+    def _search(
+        self, queries: SparseRows, k: int, shares: Sequence[float], is_open: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Leave the first of the ``shares`` unread. If too many rows contend, search their blocks with the next."""
+        (base, read, unread), kth = self._split(queries, k, shares[0]), min(max(k, 1), self.norms.size)
+        reach = row_sums(self.list_lengths.take(read.columns), read.lengths) + self.norms.size
+        for span in _spans(reach.cumsum() // _GROUP_CELLS):
+            group = np.arange(*span)
+            owners, rows = self._contenders(base[group], read.take(group), unread[group], kth, is_open)
+            counts = np.bincount(owners, minlength=len(group))
+            is_costly = row_sums(self.vectors.lengths.take(rows), counts) > _PIECE_CELLS
+            again = is_costly & (counts > k + _FEW_CONTENDERS) & unread[group].any(axis=1) & (len(shares) > 1)
+            products, is_final = np.zeros(len(rows)), ~again.take(owners)
+            products[is_final] = self._products(queries.take(group), owners[is_final], rows[is_final])
+            for query, (found, scores) in enumerate(SparseRows(rows, products, counts).each()):
+                if again[query]:
+                    contended = np.bincount(found // self.block_size, minlength=self.n_blocks) > 0
+                    yield from self._search(queries.take(group[[query]]), k, shares[1:], contended)
+                else:
+                    best = (-scores).argsort(kind="stable")[: min(k, np.count_nonzero(scores))]
+                    yield found[best], scores[best]
+
+    def nearest_to_each(self, queries: SparseRows, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """What ``nearest`` gives for one query after the other, in far less time."""
+        queries = queries._replace(columns=queries.columns.astype(np.intp))
+        return self._search(queries, k, _LIGHT_SHARES, np.ones(self.n_blocks, bool))
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the largest positive dot products, and those products. Ties go to the earlier row."""
-        sizes, is_optional = self.list_lengths.take(terms), self.bands.take(terms) < _BANDS - 1
-        shared = weights[is_optional & (sizes > k)]
-        # The lists that tell least for their length are the first to stay unread.
-        order = np.where(is_optional, weights * weights / (sizes + _LIST_COST), np.inf).argsort()
-        terms, weights = terms[order].astype(np.intp), weights[order]
-        squares = weights[: np.count_nonzero(is_optional)] ** 2
-        for share in _LIGHT_SHARES:
-            light = squares.cumsum().searchsorted(share * (shared @ shared))
-            unread = np.sqrt(np.bincount(self.bands[terms[:light]], squares[:light], _BANDS))
-            rows = self._contenders(terms[light:], weights[light:], unread, k)
-            if len(rows) <= k + _FEW_CONTENDERS or not light:
-                break
-        scores = self._products(rows, terms, weights)
-        best = np.lexsort((rows, -scores))[: min(k, np.count_nonzero(scores))]
-        return rows[best], scores[best]
+        return next(self.nearest_to_each(SparseRows(terms, weights, np.array([len(terms)])), k))

@@ -26,6 +26,7 @@ SPACE = ord(" ")
 
 # Charged to every text, so that a slice of empty texts is bounded too.
 _BYTES_PER_ROW = 256
+_ASCII_LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else SPACE for byte in range(256))
 
 
 def whole_text(text: Column | str) -> Column:
@@ -102,22 +103,34 @@ def plain_words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
 
-def letter_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts' code points and lengths, with letters in lower case, all else as spaces, and a space at both ends."""
-    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+def _letters_only(codes: np.ndarray) -> np.ndarray:
+    """Code points with a space for each that is neither a letter nor a mark."""
     occurrences = np.bincount(codes)
     table = np.full(len(occurrences), SPACE, np.uint32)
     letters = [code for code in np.flatnonzero(occurrences).tolist() if unicodedata.category(chr(code))[0] in "LM"]
     table[letters] = letters
-    return table.take(codes), np.fromiter(map(len, padded), np.int64, len(padded))
+    return table.take(codes)
+
+
+def letter_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' code points and lengths, with letters in lower case, all else as spaces, and a space at both ends."""
+    padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+    return _letters_only(codes), np.fromiter(map(len, padded), np.int64, len(padded))
 
 
 def letter_words(texts: pa.Array) -> Words:
-    """Runs of letters, in lower case."""
-    codes, lengths = letter_codes(texts)
-    joined = codes.tobytes().decode("utf-32-le")
-    return split_words(pa.array([joined[a:b] for a, b in pairwise(offsets_of(lengths).tolist())], pa.string()))
+    """Runs of letters, in lower case. Only the characters beyond ASCII are decoded."""
+    data, lengths = utf8_bytes(pc.utf8_lower(texts))
+    data = np.frombuffer(bytearray(data).translate(_ASCII_LETTERS_ONLY), np.uint8)
+    is_wide = data >= 0x80
+    wide = data[is_wide]
+    codes = _letters_only(np.frombuffer(wide.tobytes().decode().encode("utf-32-le"), np.uint32))
+    # The first byte of such a character is at least 0xC0, and its others are below that.
+    wide[(codes == SPACE)[np.cumsum(wide >= 0xC0, dtype=np.int32) - 1]] = SPACE
+    data[is_wide] = wide
+    spaced = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data))
+    return split_words(spaced.cast(pa.string()))
 
 
 def places_in(words: pa.Array, vocabulary: pa.Array, missing: int = -1) -> np.ndarray:

@@ -78,10 +78,10 @@ def _count_terms(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     # A slice has far fewer words than the vocabulary, so the lookup table is built from those.
     places = np.full(len(words.distinct) + 1, -1, np.int32)
     places[places_in(vocabulary, words.distinct)] = np.arange(len(vocabulary))
-    rows, columns = words.rows, places[words.codes]
-    is_term, worded = columns >= 0, np.flatnonzero(words.lengths)
-    columns = np.append(columns[is_term], np.full(len(worded), len(vocabulary), columns.dtype))
-    cells = count_cells(np.append(rows[is_term], worded), columns, len(texts), len(vocabulary) + 1)
+    rows, columns = words.rows, places.take(words.codes)
+    known, worded = np.flatnonzero(columns >= 0), np.flatnonzero(words.lengths)
+    columns = np.append(columns.take(known), np.full(len(worded), len(vocabulary), columns.dtype))
+    cells = count_cells(np.append(rows.take(known), worded), columns, len(texts), len(vocabulary) + 1)
     cells.values[cells.columns == len(vocabulary)] = words.lengths[worded]
     return cells
 
@@ -163,9 +163,8 @@ class ToxicityModel:
         """The texts in the space of the index."""
         return _weigh(_count_terms(texts, self.vocabulary), self.term_weights)
 
-    def _judge_vector(self, terms: np.ndarray, weights: np.ndarray) -> tuple:
-        """The vote, the words by weight, and the entries and cosines to show."""
-        rows, cosines = self.index.nearest(terms, weights, self.settings.neighbours)
+    def _judge_vector(self, terms: np.ndarray, weights: np.ndarray, rows: np.ndarray, cosines: np.ndarray) -> tuple:
+        """The vote of the nearest entries, the words by weight, and the entries and cosines to show."""
         if not len(rows):
             return -math.inf, terms[:0], rows, cosines
         # The last term is the background.
@@ -175,7 +174,9 @@ class ToxicityModel:
     def _judge(self, texts: pa.Array) -> pa.Array:
         """Each distinct vector is searched for once."""
         distinct, places = _distinct_vectors(self.vectors(texts))
-        votes, terms, entries, cosines = zip(*(self._judge_vector(*vector) for vector in distinct.each()), strict=True)
+        found = zip(distinct.each(), self.index.nearest_to_each(distinct, self.settings.neighbours), strict=True)
+        verdicts = (self._judge_vector(*vector, *nearest) for vector, nearest in found)
+        votes, terms, entries, cosines = zip(*verdicts, strict=True)
         rows, cosines = np.concatenate(entries), np.concatenate(cosines, dtype=np.float64).clip(max=1)
         evidence = [self.doc_ids[rows], cosines, self.toxic[rows] / self.examples[rows]]
         neighbours = pa.StructArray.from_arrays(evidence, fields=list(_NEIGHBOUR))
@@ -316,10 +317,11 @@ def _calibrate(model: ToxicityModel, entries: DataFrame, keys: np.ndarray) -> To
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         k, places = model.settings.neighbours, {key: place for place, key in enumerate(keys.tolist())}
-        for batch in batches:
-            cases, vectors = [], _weigh(_stored_counts(batch), model.term_weights)
-            for key, vector in zip(batch["key"].to_pylist(), vectors.each(), strict=True):
-                entry, (rows, cosines) = places[key], model.index.nearest(*vector, k + 1)
+        parts = (batch.slice(at, _UNPACKED_ROWS) for batch in batches for at in range(0, len(batch), _UNPACKED_ROWS))
+        for part in parts:
+            cases, found = [], model.index.nearest_to_each(_weigh(_stored_counts(part), model.term_weights), k + 1)
+            for key, (rows, cosines) in zip(part["key"].to_pylist(), found, strict=True):
+                entry = places[key]
                 examples = model.examples[rows] - (rows == entry)
                 voters = np.flatnonzero(examples)[:k]
                 for label, copies in ((1, model.toxic[entry]), (0, model.examples[entry] - model.toxic[entry])):

@@ -1,5 +1,6 @@
 import random
 import re
+import unicodedata
 import zlib
 from itertools import pairwise
 
@@ -27,6 +28,15 @@ def test_words_end_only_at_ascii_white_space(some):
     assert len(set(texts.hash_words(words.distinct).tolist())) == len(words.distinct)
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("aZÉßȺ\u0301字𐐀1_@[. \0\n\x7f\x85\u00a0×—🚀", max_size=12), max_size=5))
+def test_letter_words_end_at_all_but_letters_and_marks_of_any_width(some):
+    words = texts.letter_words(pa.array(["sliced — off", *some], pa.string())[1:])
+    spaced = ["".join(c if unicodedata.category(c)[0] in "LM" else " " for c in text.lower()) for text in some]
+    assert words.lengths.tolist() == [len(text.split()) for text in spaced]
+    assert words.distinct.take(words.codes).to_pylist() == " ".join(spaced).split()
+
+
 def test_slices_hold_whole_texts_and_all_of_them():
     some = pa.array(["a" * 5000, "", "b" * 100, "c" * 700, "d" * 700, ""])
     slices = [some[bounds].to_pylist() for bounds in texts.slice_bounds(some, 1000)]
